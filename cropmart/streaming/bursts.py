@@ -50,17 +50,18 @@ class BurstStream:
     def start(self, request_log: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start, or restart from saved progress, on a stream of request log rows."""
         length = f"{micros(self.window)} microseconds"
-        # Counting per path first keeps a scanner's paths in many small state rows instead of one growing set.
-        per_path = (
-            self._suspects(request_log)
-            .dropDuplicates(["event_id", "ts"])
-            .groupBy(F.window("ts", length), "client_key", "url_path")
-            .agg(F.count("*").alias("requests"))
+        # Copies and paths are reduced by aggregations, which combine before their shuffles and keep a scanner in
+        # many small state rows rather than one growing set.
+        events = (
+            self._watermarked(request_log).groupBy(F.window("ts", length), "client_key", "url_path", "event_id").count()
         )
-        per_client = per_path.groupBy("window", "client_key").agg(
-            F.sum("requests").alias("requests"), F.count("*").alias("paths")
+        paths = events.groupBy("window", "client_key", "url_path").agg(F.count("event_id").alias("requests"))
+        clients = paths.groupBy("window", "client_key").agg(
+            F.col("window.start").alias("window_start"),
+            F.sum("requests").alias("requests"),
+            F.count("*").alias("paths"),
         )
-        bursts = per_client.where(F.col("requests") >= self.min_requests).withColumn("window_start", F.col("window.start"))
+        bursts = clients.where(F.col("requests") >= max(1, self.min_requests))
         return start_committing(bursts, self.warehouse, UNAUTHORIZED_BURSTS.name, _record, every=every)
 
     def drain(self, request_log: DataFrame, delivered: DataFrame) -> None:
@@ -71,21 +72,17 @@ class BurstStream:
         heartbeat.write.parquet(self._heartbeat_folder, mode="append")
         self.start(request_log).awaitTermination()
 
-    def _suspects(self, request_log: DataFrame) -> DataFrame:
-        """The timely requests without a token, under a watermark that every row of the log advances."""
+    def _watermarked(self, request_log: DataFrame) -> DataFrame:
+        """The log and the heartbeats. Rows that do not count keep only their time, which moves the watermark."""
         spark, delay = self.warehouse.spark, f"{micros(self._delay)} microseconds"
         files.make_folder(spark, self._heartbeat_folder)
+        rows = union_all([describe(request_log), read_landing(spark, self._heartbeat_folder, _HEARTBEATS)])
         counts = ~F.col("authorized") & ~F.col("is_health_check") & ~is_late(self.lateness)
-        rows = union_all(
-            [describe(request_log).withColumn("counts", counts), read_landing(spark, self._heartbeat_folder, _HEARTBEATS)]
-        )
+        details = [F.when(counts, F.col(column)).alias(column) for column in ("client_key", "url_path", "event_id")]
         # Spark follows the lower of two watermarks. The one on arrival times keeps a request that is stamped in the
         # future from closing windows early.
-        by_request = rows.select("ts", "event_id", "client_key", "url_path", "counts")
-        by_arrival = rows.select(F.col("received_at").alias("ts"))
-        timed = union_all(side.withWatermark("ts", delay) for side in (by_request, by_arrival))
-        # A filter that reads ``ts`` stays above the watermarks, so the rows that it drops still move them.
-        return timed.where(F.when(F.col("counts"), F.col("ts")).isNotNull())
+        sides = rows.select("ts", *details), rows.select(F.col("received_at").alias("ts"))
+        return union_all(side.withWatermark("ts", delay) for side in sides)
 
 
 def _record(changes: Transaction, bursts: DataFrame) -> None:
