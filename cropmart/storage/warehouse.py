@@ -93,17 +93,19 @@ class Warehouse:
             written = {table.name: {"schema": table.schema, "parts": parts} for table, parts in changes.wait()}
         with self._publishing:
             self._catch_up()
-            current = self._manifest
-            if clashes := [name for name in written if current["tables"].get(name) != before.get(name)]:
+            if clashes := [name for name in written if self._manifest["tables"].get(name) != before.get(name)]:
                 raise WriteConflict(f"another load changed {', '.join(clashes)} meanwhile; run this one again")
-            manifest = {
-                **current,
-                "version": current["version"] + 1,
-                "tables": {**current["tables"], **written},
-                "notes": {**current["notes"], **changes.notes},
-            }
-            files.publish_text(self.spark, self._manifest_file(manifest["version"]), json.dumps(manifest, indent=1))
-            self._manifest = manifest
+            self._publish(written, changes.notes)
+
+    def _publish(self, tables: dict[str, Any], notes: dict[str, Any]) -> None:
+        manifest = {
+            **self._manifest,
+            "version": self._manifest["version"] + 1,
+            "tables": self._manifest["tables"] | tables,
+            "notes": self._manifest["notes"] | notes,
+        }
+        files.publish_text(self.spark, self._manifest_file(manifest["version"]), json.dumps(manifest, indent=1))
+        self._manifest = manifest
 
     def _manifest_file(self, version: int) -> str:
         return f"{self.root}/{MANIFESTS}/{version:010d}.json"

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import math
 import os
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
@@ -107,3 +108,16 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: pa.Table | Iterable
     for one, other in zip(found, wanted, strict=False):
         assert all(map(same, one, other)), f"{one} != {other} ({len(found)} rows, expected {len(wanted)})"
     assert len(found) == len(wanted), f"{len(found)} rows, expected {len(wanted)}"
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, Any]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    try:
+        for key, value in values.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
