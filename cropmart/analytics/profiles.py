@@ -50,10 +50,9 @@ def farming_profiles(fact_production: DataFrame, profiles: int = 5, seed: int =
     features = array_to_vector(F.array(*SHARES)).alias("features")
     # Equal vectors enter as one weighted point, so that no two centres can start on the same spot.
     points = shares.groupBy(*SHARES).agg(F.count("*").alias("weight")).select(features, "weight")
+    kmeans = KMeans(k=profiles, solver="row", maxIter=300, tol=1e-4, weightCol="weight")
     for attempt in range(_ATTEMPTS):
-        start = "random" if attempt else "k-means||"
-        kmeans = KMeans(k=profiles, initMode=start, maxIter=300, tol=1e-4, seed=seed + attempt, weightCol="weight")
-        model = kmeans.fit(points)
+        model = kmeans.setSeed(seed + attempt).setInitMode("random" if attempt else "k-means||").fit(points)
         if all(model.summary.clusterSizes):
             assigned = model.transform(shares.select("*", features))
             return assigned.select(*shares.columns, (F.col("prediction") + 1).alias("cluster_no"))

@@ -43,13 +43,16 @@ def name_census(raw_production: DataFrame, dimension: Table, region: Region = DE
         .agg(
             F.min("name").alias("first_name"),
             F.max("name").alias("last_name"),
-            F.bool_or(F.col("name").isNull()).alias("has_nameless_row"),
+            (F.count("name") > 0).alias("is_named"),
+            (F.count("name") < F.count("*")).alias("has_nameless_row"),
         )
     )
 
 
 def _has_one_name() -> Column:
-    return F.col("first_name") == F.col("last_name")
+    # The count behind ``is_named`` also stops Catalyst from dropping the distinct step as redundant, after which
+    # it would clean and sort every raw row.
+    return F.col("is_named") & (F.col("first_name") == F.col("last_name"))
 
 
 def accepted_members(census: DataFrame, dimension: Table, region: Region = DEFAULT_REGION) -> DataFrame:
@@ -61,8 +64,8 @@ def accepted_members(census: DataFrame, dimension: Table, region: Region = DEFAU
 
 def rejected_members(census: DataFrame) -> DataFrame:
     """The codes that stay out of a dimension, with the ``reason``."""
-    reason = F.when(F.col("first_name").isNull(), "no_name").otherwise("conflicting_names")
-    return census.where(~_has_one_name().eqNullSafe(True)).withColumn("reason", reason)
+    reason = F.when(F.col("is_named"), "conflicting_names").otherwise("no_name")
+    return census.where(~_has_one_name()).withColumn("reason", reason)
 
 
 def dim_municipality(raw_production: DataFrame, region: Region = DEFAULT_REGION) -> DataFrame:

@@ -122,18 +122,21 @@ def answer_calls(mart: Mart, tool_calls: DataFrame, lookup: Lookup, limit: int =
     logged = tool_calls.where(F.col("tool_name") == lookup.tool_name).withColumns(patterns | years)
     calls = materialize(logged.select("call_id", *arguments).dropna().distinct(), "calls")
 
-    questions, rows, meet_on = calls.select(*arguments).distinct(), lookup.view(mart), []
+    questions, rows, meet_on, order = calls.select(*arguments).distinct(), lookup.view(mart), [], lookup.order
     if "crop" in lookup.names:
         crops = match_patterns(calls, "crop_pattern", mart.crops, "crop").select("crop_pattern", "crop_code")
         questions = join_lookup(questions, crops, ["crop_pattern"])
         meet_on.append("crop_code")
     if "municipality" in lookup.names:
-        places = match_patterns(calls, "municipality_pattern", mart.municipalities, "municipality")
-        rows = join_lookup(rows, places.select("municipality_pattern", "municipality_id"), ["municipality_id"])
+        # Collation is slow, so municipalities are put in order once and the many matches sort by that number.
+        listed = number_rows(mart.municipalities, [alphabetical("municipality"), "municipality_id"], "place")
+        order = ["place" if column == "municipality" else column for column in order]
+        places = match_patterns(calls, "municipality_pattern", listed, "municipality")
+        rows = join_lookup(rows, places.select("municipality_pattern", "municipality_id", "place"), ["municipality_id"])
         meet_on.append("municipality_pattern")
         # A question takes a crop and year whole or not at all, so no later row of one can reach an answer.
-        rows = first_per_group(rows, [*meet_on, lookup.year], lookup.sort_keys(), limit, "row_no")
+        rows = first_per_group(rows, [*meet_on, lookup.year], order, limit, "row_no")
 
     found = join_lookup(rows, questions, meet_on).where(F.col(lookup.year).between(*map(F.col, years)))
-    answers = first_per_group(found, arguments, lookup.sort_keys(), limit, "row_no")
+    answers = first_per_group(found, arguments, order, limit, "row_no")
     return join_salted(calls, answers, arguments, "call_id").select("call_id", "row_no", *lookup.columns)

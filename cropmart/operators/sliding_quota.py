@@ -4,13 +4,16 @@ An event is admitted if fewer than ``cap`` *admitted* events of its key lie with
 decision depends on earlier ones, so no window function can state the rule, and sorting a key's events into one
 task would not survive a flood. The work is arranged so that the events themselves never gather:
 
-1. Events are counted per key and instant. Only the first ``cap`` of an instant can be admitted, and the others
-   are set aside before the shuffle.
-2. The counts are packed into one row per key and frame, a frame being one window long. The size of such a row is
-   bounded by the clock's resolution, whatever the traffic.
-3. An empty frame frees every slot, so a key's frames fall into independent bursts, which are spread over tasks.
+1. Events are counted per key and frame, a frame being one window long. A frame that fits under the cap together
+   with the one before it is calm: all its events are admitted, whatever happened earlier.
+2. Calm frames cut a key's traffic into bursts, which are independent and are spread over tasks.
+3. A burst's events are counted per instant, and the counts are packed into one row per frame. The clock's
+   resolution bounds the size of such a row, however heavy the traffic.
 4. A task streams through its frames in order, remembering only the last one, and grants slots to instants.
-5. The grants, at most ``cap`` per frame, are joined back to the events.
+5. The grants, at most ``cap`` per frame, are joined to the first events of each instant.
+
+Events have a unique ``event_id``, a timestamp ``ts`` and non-null keys, and are decided in order of ``ts``, then
+``event_id``. They are read more than once, so they should come from a stored table.
 """
 
 from __future__ import annotations
@@ -24,10 +27,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from cropmart.functions.dates import frame_number, micros
+from cropmart.operators.joins import join_lookup
 from cropmart.operators.ranking import first_per_group
+from cropmart.storage.scratch import materialize
+
+_GRANTS = "burst bigint, instant bigint, granted int, in_use int"
 
 
 @dataclass(frozen=True)
@@ -43,68 +49,85 @@ class Quota:
 
 
 def admitted_events(events: DataFrame, keys: Sequence[str], quota: Quota) -> DataFrame:
-    """The admitted rows of ``events``, each with the ``slots_used`` by its key when it came.
-
-    ``events`` has one row per ``event_id``, a timestamp ``ts`` and non-null ``keys``. Each key's events are
-    decided in order of ``ts``, then ``event_id``.
-    """
-    instant = [*keys, "ts"]
-    # Both uses of the contenders share one shuffle only if they need the same columns and rows. Hence the
-    # ordering names every column, and the null tests that the join implies are stated up front.
-    order = ["event_id", *(column for column in events.columns if column not in (*instant, "event_id"))]
-    keyed = events.where(" AND ".join(f"{column} IS NOT NULL" for column in instant))
-    contenders = first_per_group(keyed, instant, order, quota.cap, "place")
-    grants = _grants(contenders.groupBy(*instant).agg(F.max("place").alias("asked")), keys, quota)
-    winners = contenders.join(grants, instant).where(F.col("place") <= F.col("granted"))
-    return winners.select(*events.columns, (F.col("in_use") + F.col("place") - 1).alias("slots_used"))
+    """The ``event_id`` of each admitted event, with the ``slots_used`` by its key when it came."""
+    return _winners(_burst_events(events, keys, quota.window, calm_up_to=0), quota)
 
 
-def _grants(demand: DataFrame, keys: Sequence[str], quota: Quota) -> DataFrame:
-    """The instants that get slots: how many were ``granted``, and how many were ``in_use`` before."""
-    window = micros(quota.window)
-    tick = F.struct(F.pmod(F.unix_micros("ts"), F.lit(window)).alias("offset"), "asked")
-    frames = demand.groupBy(*keys, frame_number(F.col("ts"), quota.window).alias("frame"))
-    packed = frames.agg(F.sort_array(F.collect_list(tick)).alias("ticks"))
-
-    # Consecutive frames share the difference between their number and their position.
-    position = F.row_number().over(Window.partitionBy(*keys).orderBy("frame"))
-    bursts = packed.where(F.size("ticks") > 0).select(*keys, "frame", (F.col("frame") - position).alias("burst"))
-    in_burst = Window.partitionBy(*keys, "burst").orderBy("frame")
-    ordered = (
-        packed.join(bursts, [*keys, "frame"])
-        .repartition(*keys, "burst")
-        .withColumn("continues", F.row_number().over(in_burst) > 1)
-        .sortWithinPartitions(*keys, "burst", "frame")
+def refused_events(events: DataFrame, keys: Sequence[str], quota: Quota) -> DataFrame:
+    """The ``event_id`` of each refused event. Calm traffic is only counted, which makes this the cheaper question."""
+    at_risk = materialize(_burst_events(events, keys, quota.window, calm_up_to=quota.cap), "at-risk")
+    return at_risk.join(_winners(at_risk, quota), "event_id", "left_anti").select("event_id")
+
+
+def _burst_events(events: DataFrame, keys: Sequence[str], window: timedelta, calm_up_to: int) -> DataFrame:
+    """The events of all bursts. A ``burst`` is named after an event of its first frame."""
+    framed = events.withColumn("frame", frame_number(F.col("ts"), window))
+    frames = framed.groupBy(*keys, "frame").agg(F.count("*").alias("rows"), F.min("event_id").alias("name"))
+
+    in_order = Window.partitionBy(*keys).orderBy("frame")
+    before, after = (
+        F.when(F.lag("frame", step).over(in_order) == F.col("frame") - step, F.lag("rows", step).over(in_order))
+        for step in (1, -1)
+    )
+    linked = frames.withColumns(
+        {"continues": F.col("rows") + before > calm_up_to, "leads_on": F.col("rows") + after > calm_up_to}
     )
+    opening = F.when(F.col("continues"), None).otherwise(F.col("name"))
+    bursts = (
+        linked.withColumn("burst", F.last(opening, ignorenulls=True).over(in_order))
+        .where(F.col("continues") | F.col("leads_on") | (F.col("rows") > calm_up_to))
+        .select(*keys, "frame", "burst")
+    )
+    return join_lookup(framed, bursts, [*keys, "frame"]).select("burst", "ts", "event_id")
 
-    schema = StructType([demand.schema[key] for key in keys])
-    schema.add("instant", "long").add("granted", "integer").add("in_use", "integer")
-    grants = ordered.mapInArrow(partial(_replay, keys=list(keys), cap=quota.cap, window=window), schema)
-    return grants.withColumn("ts", F.timestamp_micros("instant")).drop("instant")
+
+def _winners(burst_events: DataFrame, quota: Quota) -> DataFrame:
+    window, instant = micros(quota.window), ["burst", "ts"]
+    # Stating the null tests that the joins imply keeps both uses of the contenders equal, so they share a shuffle.
+    known = burst_events.where("burst IS NOT NULL AND ts IS NOT NULL AND event_id IS NOT NULL")
+    contenders = first_per_group(known, instant, ["event_id"], quota.cap, "place")
+    tick = F.struct(F.pmod(F.unix_micros("ts"), F.lit(window)).alias("offset"), "asked")
+    frames = (
+        contenders.groupBy(*instant)
+        .agg(F.max("place").alias("asked"))
+        .groupBy("burst", frame_number(F.col("ts"), quota.window).alias("frame"))
+        .agg(F.sort_array(F.collect_list(tick)).alias("ticks"))
+    )
+    grants = (
+        frames.repartition("burst")
+        .sortWithinPartitions("burst", "frame")
+        .mapInArrow(partial(_replay, cap=quota.cap, window=window), _GRANTS)
+        .withColumn("ts", F.timestamp_micros("instant"))
+    )
+    winners = contenders.join(grants, instant).where(F.col("place") <= F.col("granted"))
+    return winners.select("event_id", (F.col("in_use") + F.col("place") - 1).alias("slots_used"))
 
 
-def _replay(batches: Iterator[pa.RecordBatch], keys: list[str], cap: int, window: int) -> Iterator[pa.RecordBatch]:
+def _replay(batches: Iterator[pa.RecordBatch], cap: int, window: int) -> Iterator[pa.RecordBatch]:
     """Grant slots along a partition's frames. ``held`` carries the last frame's slots from batch to batch."""
-    held = np.empty(0, dtype=np.int64)
+    held, last_burst = np.empty(0, dtype=np.int64), None
     for batch in batches:
-        ticks = batch["ticks"].flatten()
+        ticks, sizes = batch["ticks"].flatten(), batch["ticks"].value_lengths().to_numpy()
         offsets, asked = ticks.field("offset").to_numpy(), ticks.field("asked").to_numpy()
-        sizes = batch["ticks"].value_lengths().to_numpy()
-        continues = batch["continues"].to_numpy(zero_copy_only=False)
+        bursts, frames = batch["burst"].to_numpy(), batch["frame"].to_numpy()
+        continues = np.concatenate([[bursts[0] == last_burst], bursts[1:] == bursts[:-1]])
 
-        # Lay all frames on one time line, with an empty frame before each burst and the carried frame at zero.
-        frame_row = np.repeat(np.arange(batch.num_rows), sizes)
-        clock = np.cumsum(2 - continues)[frame_row] * window + offsets
+        # Lay all frames on one time line, with the carried frame at zero and an empty frame before each burst.
+        row = np.arange(batch.num_rows).repeat(sizes)
+        clock = np.cumsum(2 - continues)[row] * window + offsets
         granted = _grant_frames(clock, asked, sizes, continues, held, cap, window)
 
-        slots = np.concatenate([held, np.repeat(clock, granted)])
-        lucky = np.flatnonzero(granted)
-        in_use = np.searchsorted(slots, clock[lucky]) - np.searchsorted(slots, clock[lucky] - window, side="right")
-        held = np.repeat(offsets[-sizes[-1] :], granted[-sizes[-1] :])
-
-        instants = batch["frame"].to_numpy()[frame_row[lucky]] * window + offsets[lucky]
-        columns = [*batch.select(keys).take(frame_row[lucky]).columns, instants, granted[lucky], in_use.astype("int32")]
-        yield pa.record_batch(columns, names=[*keys, "instant", "granted", "in_use"])
+        slots, lucky = np.concatenate([held, clock.repeat(granted)]), np.flatnonzero(granted)
+        in_use = slots.searchsorted(clock[lucky]) - slots.searchsorted(clock[lucky] - window, side="right")
+        held, last_burst = offsets[-sizes[-1] :].repeat(granted[-sizes[-1] :]), bursts[-1]
+        yield pa.record_batch(
+            {
+                "burst": bursts[row[lucky]],
+                "instant": frames[row[lucky]] * window + offsets[lucky],
+                "granted": granted[lucky],
+                "in_use": in_use.astype(np.int32),
+            }
+        )
 
 
 def _grant_frames(
@@ -121,15 +144,14 @@ def _grant_frames(
     demand = np.add.reduceat(asked.astype(np.int64), edges[:-1])
     demand_before = np.concatenate([[len(held)], demand[:-1]]) * continues
 
-    # A frame that fits under the cap together with the one before it gets all that it asks for.
     granted = asked.copy()
     for row in np.flatnonzero(demand + demand_before > cap):
         frame = slice(edges[row], edges[row + 1])
         if row:
             before = slice(edges[row - 1], edges[row])
             held = clock[before].repeat(granted[before])
-        # No slot frees twice in a frame. Its admissions so far are thus its demand so far, less the worst
-        # shortfall yet between that demand and the slots which the previous frame has let go.
+        # No slot frees twice in a frame. Its refusals so far are thus the worst shortfall yet between its demand
+        # so far and the slots that the previous frame has let go.
         released = cap - len(held) + held.searchsorted(clock[frame] - window, side="right")
         refused = np.maximum.accumulate(np.maximum(asked[frame].cumsum() - released, 0))
         granted[frame] -= np.diff(refused, prepend=0)

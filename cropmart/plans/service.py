@@ -11,12 +11,10 @@ from cropmart.storage.warehouse import Warehouse
 from cropmart.tables import REQUEST_LOG, TOOL_CALLS
 from cropmart.traffic import admission, usage
 from cropmart.traffic.admission import DEFAULT_RULES, REQUEST_OUTCOMES, AdmissionRules
-from cropmart.traffic.events import distinct_events
 
 
-def _outcomes(spark: SparkSession, input_dir: str, rules: AdmissionRules) -> DataFrame:
-    events = admission.admission_events(read_table(spark, input_dir, REQUEST_LOG))
-    return REQUEST_OUTCOMES.conform(admission.label_outcomes(events, rules))
+def _events(spark: SparkSession, input_dir: str) -> DataFrame:
+    return admission.admission_events(read_table(spark, input_dir, REQUEST_LOG))
 
 
 def label_request_outcomes(
@@ -25,22 +23,21 @@ def label_request_outcomes(
     """Store what the admission rules decide for every request: exemption, both quotas and authorisation."""
     warehouse = Warehouse(spark, warehouse_dir)
     with warehouse.transaction() as changes:
-        changes.replace(REQUEST_OUTCOMES, _outcomes(spark, input_dir, rules))
+        changes.replace(REQUEST_OUTCOMES, admission.label_outcomes(_events(spark, input_dir), rules))
     return warehouse.read(REQUEST_OUTCOMES).drop("ts")
 
 
 def client_quota_decisions(spark: SparkSession, input_dir: str, quota: Quota = DEFAULT_RULES.per_client) -> DataFrame:
     """Decide every request as if all instances shared one quota per client."""
-    events = distinct_events(read_table(spark, input_dir, REQUEST_LOG), "client_key", "is_health_check")
-    decided = admission.quota_decisions(events.where("NOT is_health_check"), ["client_key"], quota)
-    return decided.select("event_id", "client_key", "accepted", "slots_used")
+    return admission.shared_quota_decisions(_events(spark, input_dir), quota)
 
 
 def refusal_runs(
     spark: SparkSession, input_dir: str, min_length: int = 10, rules: AdmissionRules = DEFAULT_RULES
 ) -> DataFrame:
     """Find the long unbroken series of refusals that scanners and runaway agents leave."""
-    return admission.refusal_runs(materialize(_outcomes(spark, input_dir, rules), "outcomes"), min_length, rules)
+    outcomes = materialize(admission.label_outcomes(_events(spark, input_dir), rules), "outcomes")
+    return admission.refusal_runs(outcomes, min_length, rules)
 
 
 def client_traffic(spark: SparkSession, input_dir: str) -> DataFrame:

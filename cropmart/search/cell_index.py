@@ -57,7 +57,9 @@ def _divide(vectors: DataFrame, count: int, iterations: int, seed: int) -> tuple
         vectors.withColumn("dense", array_to_vector(F.col("vector")))
     )
     training = directions.sample(fraction=min(1.0, wanted * TRAINING_VECTORS_PER_CELL / count), seed=seed)
-    model = KMeans(k=wanted, initMode="random", maxIter=iterations, seed=seed, predictionCol="cell").fit(training)
+    # The block solver fails when equal vectors leave fewer centres than were asked for.
+    kmeans = KMeans(k=wanted, initMode="random", solver="row", maxIter=iterations, seed=seed, predictionCol="cell")
+    model = kmeans.fit(training)
     placed = materialize(model.transform(directions).select("cell", "id", "vector"), "cells")
 
     found = [centre.tolist() for centre in model.clusterCenters()]

@@ -6,7 +6,7 @@ import uuid
 from datetime import timedelta
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -41,16 +41,17 @@ def _words() -> Column:
 
 
 def train_router(examples: DataFrame, features: int = 1 << 14) -> PipelineModel | None:
-    """Fit naive Bayes on the words of each ``question`` and its ``next_tool``. No examples give no model.
+    """Fit a logistic regression from the words of each ``question`` to its ``next_tool``, if there are examples.
 
-    Naive Bayes only counts, so it needs one pass however long the log is, and wrong labels merely dilute it.
+    Words are hashed, so the model has the same size however many place names the log holds. The penalty falls
+    on unscaled weights, which keeps a word seen once from memorising a wrong label.
     """
     if examples.isEmpty():
         return None
     tools = StringIndexer(inputCol="next_tool", outputCol="label").fit(examples)
     stages = [
         HashingTF(inputCol="words", outputCol="features", numFeatures=features),
-        NaiveBayes(probabilityCol="", rawPredictionCol=""),
+        LogisticRegression(family="multinomial", regParam=0.01, standardization=False, maxIter=20, tol=1e-4),
         IndexToString(inputCol="prediction", outputCol="predicted_tool", labels=tools.labels),
     ]
     return Pipeline(stages=stages).fit(tools.transform(examples).withColumn("words", _words()))

@@ -17,11 +17,12 @@ from datetime import timedelta
 from functools import cached_property
 from typing import ClassVar
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cropmart.functions.dates import frame_start, micros
+from cropmart.operators.merge import union_all
 from cropmart.storage.scratch import materialize, scratch_scope
 from cropmart.storage.warehouse import Transaction, Warehouse
 from cropmart.streaming.runtime import start_committing
@@ -43,15 +44,14 @@ HOURLY_OUTCOMES = Table(
     key=("instance_name", "hour_start", "outcome"),
 )
 
-_EVENT = {
+_SLOT = {
     "event_id": "bigint",
     "ts": "timestamp",
-    "received_at": "timestamp",
     "instance_name": "string",
     "client_key": "string",
-    "is_health_check": "boolean",
     "authorized": "boolean",
 }
+_EVENT = {**_SLOT, "is_health_check": "boolean", "received_at": "timestamp"}
 _NEVER = -(2**62)
 
 
@@ -71,8 +71,11 @@ class QuotaStream(ABC):
 
     @cached_property
     def slots(self) -> Table:
-        """The events that hold a slot. A client idle for a whole window has none, and is thereby forgotten."""
-        return Table(f"{self.name}_slots", _EVENT)
+        """The events that hold a client slot; those marked ``authorized`` hold an instance slot as well.
+
+        A client idle for a whole window has none, and is thereby forgotten.
+        """
+        return Table(f"{self.name}_slots", _SLOT)
 
     @cached_property
     def late_events(self) -> Table:
@@ -80,7 +83,8 @@ class QuotaStream(ABC):
 
     def start(self, request_log: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start, or restart from saved progress, on a stream of request log rows."""
-        return start_committing(describe(request_log).select(*_EVENT), self.warehouse, self.name, self._take, every=every)
+        events = describe(request_log).select(*_EVENT)
+        return start_committing(events, self.warehouse, self.name, self._take, every=every)
 
     def drain(self) -> None:
         """Settle the last events once the log has ended. Any that still arrive for that time count as late."""
@@ -104,21 +108,22 @@ class QuotaStream(ABC):
         # A row delivered out of order after its time was settled is late too. Late rows wait until the clock has
         # moved past them, because copies may come in the next batch.
         settles_at = F.unix_micros("ts") + micros(self.lateness)
-        late = is_late(self.lateness) | (settles_at < clock_before)
+        is_new = settles_at >= clock_before
+        late = is_late(self.lateness) | ~is_new
         settled = F.when(late, F.unix_micros("received_at")).otherwise(settles_at) < clock
+        late_events = events.where(settled & late)
         changes.replace(self.unsettled, events.where(~settled))
-        changes.append(self.late_events, events.where(settled & late))
+        changes.append(self.late_events, late_events)
 
         # Slot holders are earlier than every new event and within the caps, so they win their slots again.
-        holders = self.warehouse.read(self.slots).withColumn("is_new", F.lit(False))
-        due = events.where(settled & ~late).withColumn("is_new", F.lit(True)).unionByName(holders)
-        admitted = self._decide(changes, due, events.where(settled & late))
-        memory = self.lateness + max(self.rules.per_client.window, self.rules.per_instance.window)
-        changes.replace(self.slots, admitted.where(F.unix_micros("ts") > clock - micros(memory)))
+        holders = self.warehouse.read(self.slots).withColumn("is_health_check", F.lit(False))
+        admitted = self._decide(changes, union_all([events.where(settled & ~late), holders]), is_new, late_events)
+        window = max(self.rules.per_client.window, self.rules.per_instance.window)
+        changes.replace(self.slots, admitted.where(settles_at + micros(window) > clock))
 
     @abstractmethod
-    def _decide(self, changes: Transaction, due: DataFrame, late: DataFrame) -> DataFrame:
-        """Decide ``due``, stage the results of those with ``is_new``, and return the events that took a slot."""
+    def _decide(self, changes: Transaction, due: DataFrame, is_new: Column, late: DataFrame) -> DataFrame:
+        """Decide ``due``, stage the results of its new events, and return the rows of ``slots`` that it took."""
 
 
 class ClientQuotaStream(QuotaStream):
@@ -126,11 +131,10 @@ class ClientQuotaStream(QuotaStream):
 
     name = "client_quota"
 
-    def _decide(self, changes: Transaction, due: DataFrame, late: DataFrame) -> DataFrame:
-        counted = due.where(~F.col("is_health_check"))
-        decided = materialize(admission.quota_decisions(counted, admission.CLIENT, self.rules.per_client), "decided")
-        changes.append(CLIENT_DECISIONS, decided.where("is_new"))
-        return decided.where("accepted")
+    def _decide(self, changes: Transaction, due: DataFrame, is_new: Column, late: DataFrame) -> DataFrame:
+        decided = materialize(admission.client_decisions(due, self.rules.per_client), "decided")
+        changes.append(CLIENT_DECISIONS, decided.where(is_new))
+        return decided.where("accepted").withColumn("authorized", F.lit(False))
 
 
 class OutcomeStream(QuotaStream):
@@ -138,13 +142,12 @@ class OutcomeStream(QuotaStream):
 
     name = "outcomes"
 
-    def _decide(self, changes: Transaction, due: DataFrame, late: DataFrame) -> DataFrame:
+    def _decide(self, changes: Transaction, due: DataFrame, is_new: Column, late: DataFrame) -> DataFrame:
         decided = materialize(admission.label_outcomes(due, self.rules), "decided")
-        news = decided.where("is_new").drop("is_new").unionByName(late.withColumn("outcome", F.lit(LATE)))
+        news = union_all([decided.where(is_new), late.withColumn("outcome", F.lit(LATE))])
         tallies = news.withColumns({"hour_start": frame_start(F.col("ts"), timedelta(hours=1)), "requests": F.lit(1)})
-        combined = self.warehouse.read(HOURLY_OUTCOMES).unionByName(HOURLY_OUTCOMES.conform(tallies))
-        changes.replace(HOURLY_OUTCOMES, combined.groupBy(*HOURLY_OUTCOMES.key).agg(F.sum("requests").alias("requests")))
+        hours = self.warehouse.read(HOURLY_OUTCOMES).union(HOURLY_OUTCOMES.conform(tallies))
+        changes.replace(HOURLY_OUTCOMES, hours.groupBy(*HOURLY_OUTCOMES.key).agg(F.sum("requests").alias("requests")))
 
-        # A request refused by the instance holds a client slot only, just like one without a token.
         holders = decided.where(~F.col("outcome").isin(admission.EXEMPT, admission.CLIENT_LIMITED))
         return holders.withColumn("authorized", F.col("outcome") == admission.ACCEPTED)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cropmart.functions.dates import frame_number
 from cropmart.operators.joins import join_lookup
-from cropmart.operators.sliding_quota import Quota, admitted_events
+from cropmart.operators.sliding_quota import Quota, admitted_events, refused_events
 from cropmart.storage.scratch import materialize
 from cropmart.tables import Table
 from cropmart.traffic.events import distinct_events
@@ -33,8 +33,10 @@ REQUEST_OUTCOMES = Table(
 
 @dataclass(frozen=True)
 class AdmissionRules:
-    """The client quota comes before authorisation, to contain floods. The instance quota comes after it, so that
-    anonymous traffic cannot use up what paying callers share.
+    """The two quotas that an instance applies.
+
+    The client quota comes before authorisation, to contain floods. The instance quota comes after it, so that
+    anonymous traffic cannot use up what authorised callers share.
     """
 
     per_client: Quota = Quota(30)
@@ -45,36 +47,37 @@ DEFAULT_RULES = AdmissionRules()
 
 
 def admission_events(request_log: DataFrame) -> DataFrame:
-    """The distinct events, with the columns that ``label_outcomes`` needs."""
-    return distinct_events(request_log, *CLIENT, "is_health_check", "authorized")
+    """The log's distinct events, stored once in the narrow form that the quotas read several times."""
+    return materialize(distinct_events(request_log, *CLIENT, "is_health_check", "authorized"), "events")
 
 
 def label_outcomes(events: DataFrame, rules: AdmissionRules = DEFAULT_RULES) -> DataFrame:
     """Add each event's ``outcome``. One that passes the client quota holds a slot even if it is refused later."""
-    counted = events.where(~F.col("is_health_check")).select("event_id", "ts", *CLIENT, "authorized")
-    passed = admitted_events(counted, CLIENT, rules.per_client).select("event_id", "ts", *INSTANCE, "authorized")
-    passed = materialize(passed, "passed-client-quota")
-    accepted = admitted_events(passed.where("authorized").drop("authorized"), INSTANCE, rules.per_instance)
-
-    outcome = (
-        F.when(F.col("is_health_check"), EXEMPT)
-        .when(F.col("passed").isNull(), CLIENT_LIMITED)
-        .when(~F.col("authorized"), UNAUTHORIZED)
-        .when(F.col("accepted").isNull(), INSTANCE_LIMITED)
-        .otherwise(ACCEPTED)
-    )
-    return (
-        events.join(passed.selectExpr("event_id", "true AS passed"), "event_id", "left")
-        .join(accepted.selectExpr("event_id", "true AS accepted"), "event_id", "left")
-        .select(*events.columns, outcome.alias("outcome"))
+    counted = events.where(~F.col("is_health_check"))
+    over_client = materialize(refused_events(counted, CLIENT, rules.per_client), "over-client-quota")
+    entitled = counted.where("authorized").join(over_client, "event_id", "left_anti")
+    over_instance = refused_events(entitled, INSTANCE, rules.per_instance)
+    limited = over_client.withColumn("limit", F.lit(CLIENT_LIMITED)).union(
+        over_instance.withColumn("limit", F.lit(INSTANCE_LIMITED))
     )
+    unlimited = F.when(F.col("is_health_check"), EXEMPT).when(F.col("authorized"), ACCEPTED).otherwise(UNAUTHORIZED)
+    outcome = F.coalesce("limit", unlimited).alias("outcome")
+    return events.join(limited, "event_id", "left").select(*events.columns, outcome)
+
+
+def client_decisions(events: DataFrame, quota: Quota) -> DataFrame:
+    """The events other than health checks, and whether their instance's client quota ``accepted`` them."""
+    counted = events.where(~F.col("is_health_check"))
+    refused = refused_events(counted, CLIENT, quota).withColumn("accepted", F.lit(False))
+    return counted.join(refused, "event_id", "left").fillna({"accepted": True})
 
 
-def quota_decisions(events: DataFrame, keys: list[str], quota: Quota) -> DataFrame:
-    """Add whether each event is ``accepted`` under one quota, and the ``slots_used`` by its key when it came."""
-    admitted = admitted_events(events.select("event_id", "ts", *keys), keys, quota).select("event_id", "slots_used")
-    return events.join(admitted, "event_id", "left").select(
-        *events.columns,
+def shared_quota_decisions(events: DataFrame, quota: Quota) -> DataFrame:
+    """Like ``client_decisions`` with one quota over all instances, and the ``slots_used`` when each event came."""
+    counted = events.where(~F.col("is_health_check"))
+    return counted.join(admitted_events(counted, ["client_key"], quota), "event_id", "left").select(
+        "event_id",
+        "client_key",
         F.col("slots_used").isNotNull().alias("accepted"),
         F.coalesce("slots_used", F.lit(quota.cap)).alias("slots_used"),
     )

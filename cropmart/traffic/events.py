@@ -21,7 +21,7 @@ _WHITE_SPACE = " \t\n\r\f\v"
 def client_key() -> Column:
     """The first forwarded address, else the connecting one. Clients can forge it, so it is never validated."""
     forwarded = F.btrim(F.substring_index("forwarded_for", ",", 1), F.lit(_WHITE_SPACE))
-    return F.coalesce(F.nullif(forwarded, F.lit("")), "peer", F.lit(UNKNOWN_CLIENT))
+    return F.coalesce(F.when(forwarded != "", forwarded), "peer", F.lit(UNKNOWN_CLIENT))
 
 
 def is_late(lateness: timedelta = ALLOWED_LATENESS) -> Column:

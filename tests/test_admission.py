@@ -4,7 +4,7 @@ from itertools import groupby
 
 import pytest
 
-from cropmart.operators.sliding_quota import Quota, admitted_events
+from cropmart.operators.sliding_quota import Quota, admitted_events, refused_events
 from cropmart.plans import service
 from cropmart.tables import REQUEST_LOG
 from cropmart.traffic.admission import DEFAULT_RULES, AdmissionRules
@@ -28,9 +28,12 @@ def case(request, spark, input_dir, tmp_path):
 def test_hand_worked_clients(spark):
     hits = {"boundary": [0, 1, 2, 59, 60, 61, 62], "crowd": [0] * 150 + [61], "steady": range(0, 200, 10)}
     rows = [(1000 * n + i, at(s), client) for n, (client, times) in enumerate(hits.items()) for i, s in enumerate(times)]
-    admitted = defaultdict(list)
-    for client, ts in rows_of(admitted_events(frame(spark, EVENTS, rows), ["client"], Quota(2)), "client", "ts"):
-        admitted[client].append((ts - at(0)).total_seconds())
+    events, admitted = frame(spark, EVENTS, rows), defaultdict(list)
+    winners = dict(rows_of(admitted_events(events, ["client"], Quota(2))))
+    for event_id, ts, client in rows:
+        if event_id in winners:
+            admitted[client].append((ts - at(0)).total_seconds())
+    assert rows_of(refused_events(events, ["client"], Quota(2))) == [row[:1] for row in rows if row[0] not in winners]
     assert admitted == {
         "boundary": [0, 1, 60, 61],
         "crowd": [0, 0, 61],
