@@ -25,7 +25,8 @@ def _clip(value: Column, low: float, high: float) -> Column:
 def _harvests(fact_production: DataFrame, seasons: DataFrame) -> DataFrame:
     """Every known ``harvest`` (the yield), with the ``rain`` of its season in metres if ``seasons`` has it."""
     yields = fact_production.where(F.col("yield_kg_ha").isNotNull())
-    paired = yields.join(seasons.withColumnRenamed("season_year", "crop_year"), ["municipality_id", "crop_year"], "left")
+    weather = seasons.withColumnRenamed("season_year", "crop_year")
+    paired = yields.join(weather, ["municipality_id", "crop_year"], "left")
     return paired.selectExpr(*_PLOT, "crop_year", "double(yield_kg_ha) AS harvest", "double(rain_mm) / 1000 AS rain")
 
 

@@ -115,5 +115,6 @@ def drought_impact(mart: Mart, crop_code: int = SOY) -> DataFrame:
         for name, column in {"rain_ratio": "rain_mm", "yield_ratio": "yield_kg_ha"}.items()
     }
     dryness = F.row_number().over(history.orderBy("rain_mm", "crop_year"))
-    compared = _trusted_pairs(mart, crop_code).withColumns({**against_normal, "dryness_rank": dryness, "others": others})
-    return compared.where("others > 0").select("municipality_id", "crop_year", *against_normal, "dryness_rank")
+    figures = {**against_normal, "dryness_rank": dryness}
+    compared = _trusted_pairs(mart, crop_code).withColumns({**figures, "others": others})
+    return compared.where("others > 0").select("municipality_id", "crop_year", *figures)

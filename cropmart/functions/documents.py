@@ -36,4 +36,5 @@ def is_blank(value: Column) -> Column:
 
 def json_number(value: Column) -> Column:
     """A JSON number to six places. Other types, and numbers too large for a measure, give null."""
-    return F.when(~F.schema_of_variant(value).isin("STRING", "BOOLEAN"), value.try_cast(MEASURE))
+    # Going through JSON text keeps the quotes around a text value, which a direct cast would read as a number.
+    return F.to_json(value).try_cast(MEASURE)

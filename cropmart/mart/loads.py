@@ -14,6 +14,7 @@ from cropmart.functions.dates import in_season
 from cropmart.mart import builds
 from cropmart.operators.constraints import orphan_keys
 from cropmart.operators.merge import union_all
+from cropmart.session import run_together
 from cropmart.sources.feeds import PRODUCTION, WEATHER, Feed
 from cropmart.storage.scratch import materialize
 from cropmart.storage.warehouse import Transaction, Warehouse
@@ -65,10 +66,14 @@ def stage_fact(changes: Transaction, fact: Table, rows: DataFrame) -> None:
 def load_mart(warehouse: Warehouse, feed: Feed, raw: DataFrame, region: Region = DEFAULT_REGION) -> None:
     """Build a feed's mart tables from ``raw`` and upsert them in one commit, setting bad rows aside."""
     with warehouse.transaction() as changes:
-        if feed is PRODUCTION:
-            for dimension in DIMENSIONS_OF[feed.fact]:
-                stage_dimension(changes, dimension, raw, region)
-        stage_fact(changes, feed.fact, materialize(builds.build_fact(feed.fact, raw, region), feed.fact.name))
+
+        def build(table: Table) -> DataFrame:
+            if table is feed.fact:
+                return materialize(builds.build_fact(table, raw, region), table.name)
+            return stage_dimension(changes, table, raw, region)
+
+        facts, *_ = run_together(warehouse.spark, build, [feed.fact, *feed.fills])
+        stage_fact(changes, feed.fact, facts)
 
 
 def describe_name_changes(before: DataFrame, incoming: DataFrame, after: DataFrame) -> DataFrame:
@@ -107,7 +112,7 @@ def find_violations(warehouse: Warehouse, feed: Feed, raw: DataFrame, region: Re
             builds.name_census(raw, dimension, region)
             .where("has_nameless_row OR first_name != last_name")
             .select(F.lit(dimension.name).alias("dimension"), "code", F.lit(1).alias("violations"))
-            for dimension in DIMENSIONS_OF[feed.fact]
+            for dimension in feed.fills
         )
     (dimension,) = DIMENSIONS_OF[feed.fact]
     (key,) = dimension.key
@@ -115,8 +120,8 @@ def find_violations(warehouse: Warehouse, feed: Feed, raw: DataFrame, region: Re
     if feed is WEATHER:
         refused = orphan_keys(raw.where(in_season(F.col("obs_date"), region.season)), members, key)
     else:
-        undated = raw.where("price IS NOT NULL AND price_date IS NULL").groupBy(key).agg(F.count("*").alias("row_count"))
-        refused = orphan_keys(builds.priced_rows(raw), members, key).unionByName(undated)
+        undated = raw.where("price IS NOT NULL AND price_date IS NULL").groupBy(key).count()
+        refused = orphan_keys(builds.priced_rows(raw), members, key).union(undated)
     return refused.select(
         F.lit(dimension.name).alias("dimension"), F.col(key).alias("code"), F.col("row_count").alias("violations")
     )

@@ -16,7 +16,7 @@ from cropmart.mart import views
 from cropmart.mart.star import Mart
 from cropmart.operators.joins import join_lookup, join_salted
 from cropmart.operators.pattern_join import match_patterns
-from cropmart.operators.ranking import first_per_group, first_rows
+from cropmart.operators.ranking import first_per_group, first_rows, number_rows
 from cropmart.storage.scratch import materialize
 
 ANSWER_LIMIT = 500

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cropmart.domain import DEFAULT_REGION, Region
 from cropmart.mart import builds
+from cropmart.operators.joins import measured
 from cropmart.sources.feeds import PRICES, PRODUCTION, WEATHER, Feed
 from cropmart.storage.inputs import TableSource, open_tables
 from cropmart.tables import DIM_CROP, DIM_MUNICIPALITY, RAW_PRODUCTION
@@ -16,7 +17,10 @@ from cropmart.tables import DIM_CROP, DIM_MUNICIPALITY, RAW_PRODUCTION
 
 @dataclass(frozen=True)
 class Mart:
-    """Each table is read if ``source`` stores it, and is otherwise derived from the raw tables there."""
+    """Each table is read if ``source`` stores it, and is otherwise derived from the raw tables there.
+
+    Either way Spark learns a dimension's size before it joins, and broadcasts it only while it is small.
+    """
 
     source: TableSource
     region: Region = DEFAULT_REGION
@@ -25,13 +29,13 @@ class Mart:
     def municipalities(self) -> DataFrame:
         if self.source.has(DIM_MUNICIPALITY):
             return self.source.read(DIM_MUNICIPALITY)
-        return builds.dim_municipality(self.source.read(RAW_PRODUCTION), self.region)
+        return measured(builds.dim_municipality(self.source.read(RAW_PRODUCTION), self.region))
 
     @cached_property
     def crops(self) -> DataFrame:
         if self.source.has(DIM_CROP):
             return self.source.read(DIM_CROP)
-        return builds.dim_crop(self.source.read(RAW_PRODUCTION))
+        return measured(builds.dim_crop(self.source.read(RAW_PRODUCTION)))
 
     @cached_property
     def production(self) -> DataFrame:

@@ -16,17 +16,9 @@ from cropmart.operators.joins import join_lookup
 View = Callable[[Mart], DataFrame]
 
 
-def _with_municipality(facts: DataFrame, mart: Mart) -> DataFrame:
-    return join_lookup(facts, mart.municipalities, ["municipality_id"])
-
-
-def _with_crop(facts: DataFrame, mart: Mart) -> DataFrame:
-    return join_lookup(facts, mart.crops, ["crop_code"])
-
-
 def production_view(mart: Mart) -> DataFrame:
     """Area, quantity and yield with municipality and crop names."""
-    named = _with_crop(_with_municipality(mart.production, mart), mart)
+    named = mart.production.join(mart.municipalities, "municipality_id").join(mart.crops, "crop_code")
     return named.select(
         "crop_year", "municipality_id", "municipality", "state_code", "crop_code", "crop", *MEASURE_CODES
     )
@@ -36,7 +28,7 @@ def weather_beside_yield(mart: Mart, seasons: DataFrame, crop_code: int) -> Data
     """Pair each season's weather with one crop's yield in the year that the season ends."""
     yields = mart.production.where(F.col("crop_code") == crop_code)
     paired = seasons.withColumnRenamed("season_year", "crop_year").join(yields, ["municipality_id", "crop_year"])
-    return _with_municipality(paired, mart).select(
+    return paired.join(mart.municipalities, "municipality_id").select(
         "municipality_id", "municipality", "crop_year", "rain_mm", "et0_mm", "yield_kg_ha"
     )
 
@@ -75,18 +67,18 @@ def price_seasonality_view(mart: Mart) -> DataFrame:
     """Each crop's mean price per calendar month. Every year weighs the same, however many quotes it had."""
     months = mart.monthly_prices.groupBy("crop_code", "price_month")
     means = months.agg(rounded_mean(F.col("price"), value_places=10, places=2).alias("mean_price"))
-    return _with_crop(means, mart).select("crop_code", "crop", "price_month", "mean_price")
+    return means.join(mart.crops, "crop_code").select("crop_code", "crop", "price_month", "mean_price")
 
 
 def season_weather_view(mart: Mart) -> DataFrame:
     """Season rain and evapotranspiration with municipality names."""
-    named = _with_municipality(mart.season_weather, mart)
+    named = mart.season_weather.join(mart.municipalities, "municipality_id")
     return named.select("municipality_id", "municipality", "season_year", "rain_mm", "et0_mm")
 
 
 def monthly_price_view(mart: Mart) -> DataFrame:
     """Monthly prices with crop names."""
-    named = _with_crop(mart.monthly_prices, mart)
+    named = mart.monthly_prices.join(mart.crops, "crop_code")
     return named.select("crop_code", "crop", "price_year", "price_month", "price", "bag_kg")
 
 

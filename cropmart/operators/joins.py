@@ -8,14 +8,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join ``rows`` to a computed side that is usually small, without assuming that it is.
+def measured(rows: DataFrame) -> DataFrame:
+    """Prepare a computed join side that is usually small, without assuming that it is.
 
     Spark cannot see the size of an aggregate that feeds a join directly, nor split a hot key against it. The
     rebalance gives adaptive execution a stage to measure: it broadcasts the side if that is under the broadcast
     threshold, and otherwise runs a shuffle join whose hot partitions it can split.
     """
-    return rows.join(lookup.hint("rebalance"), list(keys), how)
+    return rows.hint("rebalance")
+
+
+def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join ``rows``, whose keys may be hot, to a ``measured`` side."""
+    return rows.join(measured(lookup), list(keys), how)
 
 
 def join_salted(

@@ -130,8 +130,7 @@ def _refresh(
     first_year: int = FIRST_PRICE_YEAR,
 ) -> Mart:
     source, warehouse = open_tables(spark, input_dir), Warehouse(spark, warehouse_dir)
-    refresh.adopt_mart(warehouse, source, feed, region)
-    refresh.refresh(warehouse, read_responses(source, feed, first_year), region)
+    refresh.refresh(warehouse, refresh.prepare(warehouse, source, feed, region, first_year), region)
     return Mart(warehouse, region)
 
 
@@ -167,8 +166,8 @@ def refresh_weather_in_groups(
 ) -> DataFrame:
     """Refresh weather in several commits, continuing wherever an earlier run stopped, and return what is stored."""
     source, warehouse = open_tables(spark, input_dir), Warehouse(spark, warehouse_dir)
-    refresh.adopt_mart(warehouse, source, WEATHER, region)
-    refresh.refresh_weather_in_groups(warehouse, read_responses(source, WEATHER), groups, stop_after, region)
+    responses = refresh.prepare(warehouse, source, WEATHER, region)
+    refresh.refresh_weather_in_groups(warehouse, responses, groups, stop_after, region)
     return as_doubles(refresh.weather_holdings(warehouse))
 
 
@@ -211,9 +210,7 @@ def rebuild_warehouse(
     """Build a new warehouse from saved responses alone, register its views, and report the size of every object."""
     source, warehouse = open_tables(spark, input_dir), Warehouse(spark, warehouse_dir)
     refresh.create_tables(warehouse)
-    production, *dependent = read_all_responses(source)
-    refresh.refresh(warehouse, production, region)
-    run_together(spark, lambda responses: refresh.refresh(warehouse, responses, region), dependent)
+    refresh.refresh_all(warehouse, source, region)
     dictionary.write_index(warehouse, source.read(tables.DICTIONARY_ENTRIES), encoder)
     stored = {table.name: warehouse.read(table) for table in tables.WAREHOUSE_TABLES}
     return refresh.inventory(stored | views.register_views(Mart(warehouse, region)))

@@ -6,7 +6,8 @@ FROM (
     FROM municipality_names GROUP BY ALL
     UNION ALL SELECT 'crop_name', crop_code::VARCHAR, count(DISTINCT crop_name) FROM raw_production GROUP BY ALL
     UNION ALL
-    SELECT 'production_measure', municipality_id || '|' || crop_year || '|' || crop_code || '|' || measure_code, count(*)
+    SELECT 'production_measure', municipality_id || '|' || crop_year || '|' || crop_code || '|' || measure_code,
+           count(*)
     FROM raw_production GROUP BY ALL
     UNION ALL SELECT 'weather_day', municipality_id || '|' || obs_date, count(*) FROM raw_weather GROUP BY ALL
     UNION ALL SELECT 'price_point', series_id || '|' || price_date, count(*) FROM raw_prices GROUP BY ALL

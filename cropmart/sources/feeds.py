@@ -13,7 +13,8 @@ from cropmart.tables import Table
 class Feed:
     """Saved responses (``payloads``) are read into ``raw``, which is summarised into ``fact``.
 
-    Responses with the same ``request_key`` are attempts at the same request.
+    Responses with the same ``request_key`` are attempts at the same request. ``fills`` lists the dimensions that
+    the feed supplies.
     """
 
     name: str
@@ -21,6 +22,7 @@ class Feed:
     request_key: tuple[str, ...]
     raw: Table
     fact: Table
+    fills: tuple[Table, ...] = ()
 
     @property
     def slice_column(self) -> str:
@@ -40,6 +42,7 @@ PRODUCTION = Feed(
     ("territory_id", "crop_year"),
     tables.RAW_PRODUCTION,
     tables.FACT_PRODUCTION,
+    fills=(tables.DIM_MUNICIPALITY, tables.DIM_CROP),
 )
 WEATHER = Feed("weather", tables.WEATHER_PAYLOADS, ("municipality_id",), tables.RAW_WEATHER, tables.FACT_SEASON_WEATHER)
 PRICES = Feed("prices", tables.PRICE_PAYLOADS, ("series_id",), tables.RAW_PRICES, tables.FACT_MONTHLY_PRICE)

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cropmart.domain import FIRST_PRICE_YEAR
 from cropmart.functions.documents import parse_whole
-from cropmart.operators.joins import join_lookup, spread
+from cropmart.operators.joins import spread
 from cropmart.session import run_together
 from cropmart.sources import bodies
 from cropmart.sources.feeds import FEEDS, PRICES, PRODUCTION, WEATHER, Feed
@@ -41,28 +42,26 @@ class Responses:
         faulty = self.parsed.where(F.col("fault").isNotNull())
         return faulty.select(*self.feed.payloads.columns, F.col("fault").alias("verdict"))
 
+    @cached_property
     def requests(self) -> DataFrame:
         """One row per request, with the newest usable response's id, time and row count, or nulls if it has none."""
         usable = F.when(F.col("fault").isNull(), recency().withField("row_count", F.col("row_count")))
         newest = self.parsed.groupBy(*self.feed.request_key).agg(F.max(usable).alias("newest"))
-        return newest.select(*self.feed.request_key, "newest.*")
+        return materialize(newest.select(*self.feed.request_key, "newest.*"), "requests")
 
     def chosen(self) -> DataFrame:
         """The requests that have a usable response."""
-        return self.requests().where(F.col("payload_id").isNotNull())
+        return self.requests.where(F.col("payload_id").isNotNull())
 
     def slices(self) -> DataFrame:
         """One row per requested slice. It is ``answered`` if all its requests are, and has ``row_count`` rows."""
-        return (
-            self.requests()
-            .groupBy(self.feed.slice_column)
-            .agg(F.bool_and(F.col("payload_id").isNotNull()).alias("answered"), F.sum("row_count").alias("row_count"))
-        )
+        slices = self.requests.groupBy(self.feed.slice_column)
+        return slices.agg(F.expr("bool_and(payload_id IS NOT NULL) AS answered"), F.sum("row_count").alias("row_count"))
 
     def rows(self, chosen: DataFrame | None = None) -> DataFrame:
         """The rows of the chosen responses, or of some of them, with ``payload_id`` and ``element_no``."""
         ids = (self.chosen() if chosen is None else chosen).select("payload_id")
-        return join_lookup(self.parsed, ids, ["payload_id"], "left_semi").select("payload_id", F.inline("elements"))
+        return self.parsed.join(ids, "payload_id", "left_semi").select("payload_id", F.inline("elements"))
 
     def verdicts(self) -> DataFrame:
         """Each response's fault, or else whether it is ``superseded``, ``empty`` or ``ready``."""

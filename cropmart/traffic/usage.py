@@ -66,7 +66,9 @@ def tool_usage_daily(tool_calls: DataFrame) -> DataFrame:
     calls = tool_calls.withColumn("call_date", utc_date(F.col("called_at"))).select("call_id", *group, *CALL_ARGUMENTS)
     repeats = calls.distinct().groupBy(*group, *CALL_ARGUMENTS).agg(F.count("*").alias("repeats"))
     return repeats.groupBy(*group).agg(
-        F.sum("repeats").alias("calls"), F.count("*").alias("distinct_arguments"), F.max("repeats").alias("most_repeats")
+        F.sum("repeats").alias("calls"),
+        F.count("*").alias("distinct_arguments"),
+        F.max("repeats").alias("most_repeats"),
     )
 
 

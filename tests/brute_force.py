@@ -59,7 +59,7 @@ def random_log(seed: int, size: int, seconds: int) -> list[dict]:
                 "ts": at(second),
                 "received_at": at(second + draw.choices([1, 300, 600, 600.001, 4000, -1800], [88, 4, 3, 2, 2, 1])[0]),
                 "instance_name": draw.choice(["a", "a", "b"]),
-                "forwarded_for": draw.choice(["hot", "hot", "\thot , proxy", "HOT", "*", "", None, f"c{event_id % 40}"]),
+                "forwarded_for": draw.choice(["hot", "hot", "\thot , via", "HOT", "*", "", None, f"c{event_id % 40}"]),
                 "peer": draw.choice(["proxy", "", None]),
                 "url_path": draw.choice(["/mcp"] * 6 + ["/healthz", "/healthz/", f"/probe/{event_id % 7}"]),
                 "authorized": draw.choice([True, True, True, False, None]),

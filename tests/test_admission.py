@@ -27,7 +27,8 @@ def case(request, spark, input_dir, tmp_path):
 
 def test_hand_worked_clients(spark):
     hits = {"boundary": [0, 1, 2, 59, 60, 61, 62], "crowd": [0] * 150 + [61], "steady": range(0, 200, 10)}
-    rows = [(1000 * n + i, at(s), client) for n, (client, times) in enumerate(hits.items()) for i, s in enumerate(times)]
+    timed = [(at(second), client) for client, seconds in hits.items() for second in seconds]
+    rows = [(event_id, *hit) for event_id, hit in enumerate(timed)]
     events, admitted = frame(spark, EVENTS, rows), defaultdict(list)
     winners = dict(rows_of(admitted_events(events, ["client"], Quota(2))))
     for event_id, ts, client in rows:
@@ -90,7 +91,8 @@ def test_refusal_runs_equal_a_walk_through_each_client(spark, case):
             run = list(stretch)
             if not accepted and len(run) >= 10:
                 no_token = sum(outcomes[event["event_id"]] == "unauthorized" for event in run)
-                expected.append((*client, run[0]["event_id"], run[0]["ts"], run[-1]["ts"], no_token, len(run) - no_token))
+                span = run[0]["event_id"], run[0]["ts"], run[-1]["ts"]
+                expected.append((*client, *span, no_token, len(run) - no_token))
     assert expected
     assert_same_rows(service.refusal_runs(spark, folder, rules=rules), expected)
 

@@ -7,7 +7,8 @@ from tests.support import rows_of
 def test_a_job_runs_with_its_options_and_writes_its_result(spark, input_dir, tmp_path, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda: spark)
     output = str(tmp_path / "prices")
-    cli.main(["lookup_prices", input_dir, "--crop", "soja (", "--first-year", "2020", "--last-year", "2020", "--output", output])
+    options = ["--crop", "soja (", "--first-year", "2020", "--last-year", "2020", "--output", output]
+    cli.main(["lookup_prices", input_dir, *options])
     assert set(rows_of(spark.read.parquet(output), "crop", "price_year")) == {("Soja (em grão)", 2020)}
 
 

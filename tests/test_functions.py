@@ -21,7 +21,7 @@ def half_up(value: Fraction, places: int) -> Decimal:
 
 
 def test_only_plain_numbers_are_read(spark):
-    read = {" 12 ": 12, "-1.0000005": -1.000001, "+.5": 0.5, "7.": 7, "1e3": 1000, "25E-07": 0.000003, "1e-999999999": 0}
+    read = {" 12 ": 12, "-1.0000005": -1.000001, "+.5": 0.5, "7.": 7, "1e3": 1000, "25E-07": 3e-6, "1e-999999999": 0}
     unread = ["..", "...", "-", "X", "NaN", "inf", "1.204,5", "1_000", "1d", "0x10", "١٢", "", None, "1e999999999"]
     assert applied(spark, "string", numbers.lenient_number, [*read, *unread]) == [*read.values()] + [None] * len(unread)
 
@@ -30,13 +30,13 @@ def test_only_plain_numbers_are_read(spark):
 def test_revenue_equals_exact_arithmetic(spark, ansi):
     draw = random.Random(5)
     cases = [(Decimal(draw.randrange(-900, 9000)), Decimal(draw.randrange(30000)) / 100, 60) for _ in range(2000)]
-    cases += [
-        (Decimal(draw.randrange(10**15)).scaleb(-6), Decimal(draw.randrange(10**19)).scaleb(-10), draw.randrange(-9, 99))
-        for _ in range(2000)
-    ]
+    for _ in range(2000):
+        harvest, price = Decimal(draw.randrange(10**15)).scaleb(-6), Decimal(draw.randrange(10**19)).scaleb(-10)
+        cases.append((harvest, price, draw.randrange(-9, 99)))
     # The first lies below a tie by a single unit in the sixteenth decimal.
     cases += [(Decimal("0.000001"), Decimal("4999.9999999999"), 1), (Decimal(1), Decimal(1), None)]
-    rows = frame(spark, "harvest decimal(18,6), price decimal(22,10), bag int", [(f"{y:f}", f"{p:f}", b) for y, p, b in cases])
+    schema = "harvest decimal(18,6), price decimal(22,10), bag int"
+    rows = frame(spark, schema, [(f"{harvest:f}", f"{price:f}", bag) for harvest, price, bag in cases])
     with settings(spark, {"spark.sql.ansi.enabled": ansi}):
         found = [row[0] for row in rows.select(numbers.unit_revenue(*map(F.col, rows.columns))).collect()]
     assert found == [half_up(Fraction(y) * Fraction(p) / bag, 2) if bag else None for y, p, bag in cases]

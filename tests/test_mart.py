@@ -90,7 +90,8 @@ def test_totals_keep_a_crop_without_figures_and_means_drop_it(mart):
 
 
 def test_top_producers_add_namesakes_and_use_the_latest_year_of_any_crop(spark, tmp_path):
-    rows = [*harvest(1, "Twin", 2022, SOY, 1, 2), *harvest(2, "Twin", 2022, SOY, 1, 3), *harvest(3, "Éden", 2022, SOY, 1, 5)]
+    growers = [(1, "Twin", 2), (2, "Twin", 3), (3, "Éden", 5)]
+    rows = [row for n, name, tonnes in growers for row in harvest(n, name, 2022, SOY, quantity=tonnes)]
     tied = open_mart(spark, write_inputs(tmp_path / "tied", {tables.RAW_PRODUCTION: rows}))
     assert tuples(reports.top_producers(tied)) == [(1, "Éden", 5), (2, "Twin", 5)]
     later = write_inputs(tmp_path / "later", {tables.RAW_PRODUCTION: rows + harvest(1, "Twin", 2023, RICE)})
@@ -112,7 +113,14 @@ def test_registered_views_answer_sql(spark, mart):
 
 @pytest.mark.parametrize(
     "municipality, crop, year, count",
-    [("ÁGUA", "soja", 2022, 1), ("", "", None, 5), ("agua", "", None, 0), ("z_t%", "", 2021, 0), ("' OR ''='", "", None, 0)],
+    [
+        ("ÁGUA", "soja", 2022, 1),
+        ("", "", None, 5),
+        ("agua", "", None, 0),
+        ("z_t%", "", 2022, 2),
+        ("z_t%", "", 2021, 0),
+        ("' OR ''='", "", None, 0),
+    ],
 )
 def test_lookups_ignore_case_but_not_accents(mart, municipality, crop, year, count):
     assert lookups.production(mart, municipality, crop, year).count() == count

@@ -23,16 +23,19 @@ def like(text: str, name: str) -> bool:
 
     wildcards = {"%": ".*", "_": "."}
     tokens = re.findall(r"(?s)\\.|.", f"%{fold(text)}%")
-    return bool(re.fullmatch("(?s)" + "".join(wildcards.get(token) or re.escape(token[-1]) for token in tokens), fold(name)))
+    expression = "".join(wildcards.get(token) or re.escape(token[-1]) for token in tokens)
+    return bool(re.fullmatch(expression, fold(name), re.DOTALL))
 
 
 def test_the_pattern_index_finds_what_trying_every_pair_finds(spark):
     draw = random.Random(3)
     letters = "aaabbAãÃ σΣİ%_\\.\n🌧E"
     names = ["", *("".join(draw.choices(letters, k=draw.randrange(1, 24))) for _ in range(150))]
-    texts = {"", "%", "\\", "___", *names, *("".join(draw.choices(letters, k=draw.randrange(1, 5))) for _ in range(300))}
+    texts = {"", "%", "\\", "___", *names}
+    texts |= {"".join(draw.choices(letters, k=draw.randrange(1, 5))) for _ in range(300)}
     texts |= {name[draw.randrange(6) :].upper().replace("\\", "\\\\") for name in names}
-    patterns = frame(spark, "text string", [(text,) for text in texts]).withColumn("pattern", search_pattern(F.col("text")))
+    typed = frame(spark, "text string", [(text,) for text in texts])
+    patterns = typed.withColumn("pattern", search_pattern(F.col("text")))
     matches = match_patterns(patterns, "pattern", frame(spark, "id int, name string", enumerate(names)), "name")
     expected = sorted((text, n) for text in texts for n, name in enumerate(names) if like(text, name))
     assert rows_of(patterns.join(matches, "pattern"), "text", "id") == expected
@@ -59,7 +62,8 @@ def test_middle_rows_give_exact_medians_of_a_hot_group_too(spark):
     values = [(key, value) for key, members in groups.items() for value in members]
     rows = frame(spark, "id int, key int, value double", [(n, *row) for n, row in enumerate(values)])
     with settings(spark, MANY_PARTITIONS):
-        medians = middle_rows(rows, ["key"], ["value", "id"]).selectExpr("key", "size", "(lower.value + upper.value) / 2")
+        middles = middle_rows(rows, ["key"], ["value", "id"])
+        medians = middles.selectExpr("key", "size", "(lower.value + upper.value) / 2")
         assert rows_of(medians) == [(key, len(members), statistics.median(members)) for key, members in groups.items()]
 
 

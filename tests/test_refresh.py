@@ -87,7 +87,8 @@ def test_one_violation_refuses_a_whole_strict_load(spark, warehouse):
         return outcome.violations, warehouse.read(feed.fact).count()
 
     assert load(PRODUCTION, RAW) == (0, 6)
-    assert load(PRODUCTION, [soy_yield(5, "Fine", 2023, 1), soy_yield(6, "A", 2023, 1), soy_yield(6, None, 2022, 1)]) == (1, 6)
+    one_nameless = [soy_yield(5, "Fine", 2023, 1), soy_yield(6, "A", 2023, 1), soy_yield(6, None, 2022, 1)]
+    assert load(PRODUCTION, one_nameless) == (1, 6)
     assert load(WEATHER, [(1, "2022-01-01", 1), (5, "2022-01-01", 1), (None, "2022-01-01", 1)]) == (2, 0)
     assert load(WEATHER, [(1, "2022-01-01", 1), (5, "2022-06-01", 1), (5, None, 1)]) == (0, 1)
     assert load(PRICES, [("s", SOY, None, 1), ("s", 7, None, 1), ("s", 7, "2022-04-01", None)]) == (2, 0)

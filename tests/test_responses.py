@@ -89,9 +89,9 @@ def test_price_verdicts(spark):
         *((body, "bad_content") for body in ("[]", '[{"VALDATA": "2020-01-01"}]', '{"value": 5}')),
         *((body, "invalid_json") for body in BROKEN_JSON),
     ]
-    payloads = frame(spark, tables.PRICE_PAYLOADS, [(n, f"s{n}", at(0), 200, body) for n, (body, _) in enumerate(cases)])
+    payloads = [(n, f"s{n}", at(0), 200, body) for n, (body, _) in enumerate(cases)]
     series = frame(spark, tables.PRICE_SERIES, [(f"s{n}", 40124, 60) for n in range(len(cases))])
-    assert_verdicts(parse_prices(payloads, series), cases)
+    assert_verdicts(parse_prices(frame(spark, tables.PRICE_PAYLOADS, payloads), series), cases)
 
 
 def test_price_rows_keep_their_position_and_ignore_the_offset(spark):

@@ -115,7 +115,7 @@ def test_the_router_is_accurate_on_later_calls_and_can_be_reloaded(spark, input_
 
 def test_the_last_72_hours_of_the_whole_log_are_held_out(spark):
     def search(call_id, second, next_tool):
-        return {"call_id": call_id, "called_at": at(second), "tool_name": "search", "question": "", "next_tool": next_tool}
+        return dict(call_id=call_id, called_at=at(second), tool_name="search", question="", next_tool=next_tool)
 
     calls = [search(1, 0, "prices"), search(2, 0.001, "revenue"), search(3, 0, None), (4, at(72 * 3600), "prices")]
     searches = routing.split_searches(frame(spark, tables.TOOL_CALLS, calls * 2))

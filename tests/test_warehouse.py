@@ -24,7 +24,8 @@ def test_upsert_overwrites_with_nulls_spares_kept_columns_and_deletes_nothing(sp
     incoming = frame(spark, NOTES, [(2, None, None), (3, "new", "new"), (4, "new", "new")])
     with warehouse.transaction() as changes:
         changes.upsert(NOTES, incoming, keep=["origin"])
-    assert rows_of(warehouse.read(NOTES)) == [(1, "stays", "old"), (2, None, "old"), (3, "new", None), (4, "new", "new")]
+    expected = [(1, "stays", "old"), (2, None, "old"), (3, "new", None), (4, "new", "new")]
+    assert rows_of(warehouse.read(NOTES)) == expected
 
 
 def test_replacing_slices_clears_empty_ones_and_rewrites_no_others(spark, warehouse):
