@@ -83,7 +83,7 @@ def harvest_value_totals(mart: Mart) -> DataFrame:
     cells = valued.groupBy("crop_code", "crop_year").agg(
         F.count("*").alias("facts"),
         F.sum("area_ha").alias("area_ha"),
-        F.sum(F.col("area_ha") * F.col("revenue_ha")).alias("gross_value"),
+        F.sum(F.col("area_ha").cast("double") * F.col("revenue_ha")).alias("gross_value"),
     )
     measures = ["facts", "area_ha", "gross_value"]
     totals = cells.cube("crop_code", "crop_year").agg(*(F.sum(measure).alias(measure) for measure in measures))

@@ -24,20 +24,18 @@ def lenient_number(text: Column) -> Column:
 
 def whole_units(value: Column, places: int) -> Column:
     """A decimal with at most ``places`` decimals, as a whole number of its last place."""
-    return (value * F.lit(Decimal(10**places))).cast(_WHOLE)
+    return (value * Decimal(10**places)).cast(_WHOLE)
 
 
 def rounded_ratio(units: Column, unit_places: int, divisor: Column, places: int) -> Column:
     """Divide ``units`` (see ``whole_units``) by a whole ``divisor``, to ``places`` decimals, halves away from zero.
 
-    Decimal division rounds its quotient, and rounding that again can cross a tie. This stays in whole numbers
-    instead. A zero or null divisor gives null.
+    Decimal division rounds its quotient, and rounding that again can cross a tie. Cutting the quotient off after
+    one more decimal cannot, and whole numbers do that exactly. A zero or null divisor gives null.
     """
-    step = F.nullif(F.abs(divisor.cast(_WHOLE)), F.lit(0)) * F.lit(Decimal(10 ** (unit_places - places)))
-    lifted = F.abs(units) * 2 + step
-    steps = ((lifted - lifted % (step * 2)) / (step * 2)).cast("decimal(28,0)")
-    sign = F.when((units < 0) != (divisor < 0), -1).otherwise(1)
-    return (steps * sign * F.lit(Decimal(1).scaleb(-places))).cast(f"decimal(28,{places})")
+    step = whole_units(divisor, unit_places - places - 1)
+    cut = F.try_divide(units - F.try_mod(units, step), step).cast("decimal(28,0)")
+    return F.round(cut * Decimal(1).scaleb(-places - 1), places)
 
 
 def rounded_mean(value: Column, value_places: int, places: int) -> Column:
@@ -46,7 +44,7 @@ def rounded_mean(value: Column, value_places: int, places: int) -> Column:
 
 
 def unit_revenue(yield_kg_ha: Column, bag_price: Column, bag_kg: Column) -> Column:
-    """Revenue per hectare in cents' precision, from a six-place yield and a ten-place price per bag."""
+    """Revenue per hectare to the cent, from a six-place yield and a ten-place price per bag."""
     return rounded_ratio(whole_units(yield_kg_ha, 6) * whole_units(bag_price, 10), 16, bag_kg, 2)
 
 

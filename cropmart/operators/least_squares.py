@@ -29,7 +29,11 @@ def fit_per_group(
     @F.pandas_udf("array<double>")
     def solve(matrices: pd.Series, targets: pd.Series, samples: pd.Series) -> pd.Series:
         systems = np.stack(matrices).reshape(-1, size, size) + np.eye(size) * ridge / samples.to_numpy()[:, None, None]
-        return pd.Series(list(np.einsum("gij,gj->gi", np.linalg.pinv(systems), np.stack(targets))))
+        # Scaled to a unit diagonal, a feature in small units is not mistaken for a constant one.
+        scales = np.sqrt(np.einsum("gii->gi", systems))
+        scales[scales == 0] = 1
+        inverses = np.linalg.pinv(systems / scales[:, :, None] / scales[:, None, :])
+        return pd.Series(list(np.einsum("gij,gj->gi", inverses, np.stack(targets) / scales) / scales))
 
     moments = rows.groupBy(*keys).agg(
         F.count("*").alias("samples"),

@@ -25,7 +25,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cropmart.functions.dates import frame_number, micros
@@ -62,45 +62,38 @@ def refused_events(events: DataFrame, keys: Sequence[str], quota: Quota) -> Data
 def _burst_events(events: DataFrame, keys: Sequence[str], window: timedelta, calm_up_to: int) -> DataFrame:
     """The events of all bursts. A ``burst`` is named after an event of its first frame."""
     framed = events.withColumn("frame", frame_number(F.col("ts"), window))
-    frames = framed.groupBy(*keys, "frame").agg(F.count("*").alias("rows"), F.min("event_id").alias("name"))
-
-    in_order = Window.partitionBy(*keys).orderBy("frame")
-    before, after = (
-        F.when(F.lag("frame", step).over(in_order) == F.col("frame") - step, F.lag("rows", step).over(in_order))
-        for step in (1, -1)
-    )
-    linked = frames.withColumns(
-        {"continues": F.col("rows") + before > calm_up_to, "leads_on": F.col("rows") + after > calm_up_to}
-    )
-    opening = F.when(F.col("continues"), None).otherwise(F.col("name"))
+    in_order = f"OVER (PARTITION BY {', '.join(keys)} ORDER BY frame)"
     bursts = (
-        linked.withColumn("burst", F.last(opening, ignorenulls=True).over(in_order))
-        .where(F.col("continues") | F.col("leads_on") | (F.col("rows") > calm_up_to))
+        framed.groupBy(*keys, "frame")
+        .agg(F.expr("count(*) AS size"), F.expr("min(event_id) AS name"))
+        .selectExpr(
+            "*",
+            f"lag(frame) {in_order} = frame - 1 AND lag(size) {in_order} + size > {calm_up_to} AS continues",
+            f"lead(frame) {in_order} = frame + 1 AND lead(size) {in_order} + size > {calm_up_to} AS leads_on",
+        )
+        .selectExpr("*", f"last(if(continues, NULL, name)) IGNORE NULLS {in_order} AS burst")
+        .where(f"continues OR leads_on OR size > {calm_up_to}")
         .select(*keys, "frame", "burst")
     )
-    return join_lookup(framed, bursts, [*keys, "frame"]).select("burst", "ts", "event_id")
+    return join_lookup(framed, bursts, [*keys, "frame"]).selectExpr("burst", "unix_micros(ts) AS instant", "event_id")
 
 
 def _winners(burst_events: DataFrame, quota: Quota) -> DataFrame:
-    window, instant = micros(quota.window), ["burst", "ts"]
+    window = micros(quota.window)
     # Stating the null tests that the joins imply keeps both uses of the contenders equal, so they share a shuffle.
-    known = burst_events.where("burst IS NOT NULL AND ts IS NOT NULL AND event_id IS NOT NULL")
-    contenders = first_per_group(known, instant, ["event_id"], quota.cap, "place")
-    tick = F.struct(F.pmod(F.unix_micros("ts"), F.lit(window)).alias("offset"), "asked")
-    frames = (
-        contenders.groupBy(*instant)
-        .agg(F.max("place").alias("asked"))
-        .groupBy("burst", frame_number(F.col("ts"), quota.window).alias("frame"))
-        .agg(F.sort_array(F.collect_list(tick)).alias("ticks"))
-    )
+    known = burst_events.where("burst IS NOT NULL AND instant IS NOT NULL AND event_id IS NOT NULL")
+    contenders = first_per_group(known, ["burst", "instant"], ["event_id"], quota.cap, "place")
     grants = (
-        frames.repartition("burst")
-        .sortWithinPartitions("burst", "frame")
+        contenders.groupBy("burst", "instant")
+        .agg(F.expr("max(place) AS asked"), F.expr(f"pmod(instant, {window}) AS offset"))
+        .groupBy("burst", F.expr("instant - offset AS start"))
+        .agg(F.expr("sort_array(collect_list(struct(offset, asked))) AS ticks"))
+        .repartition("burst")
+        .sortWithinPartitions("burst", "start")
         .mapInArrow(partial(_replay, cap=quota.cap, window=window), _GRANTS)
-        .withColumn("ts", F.timestamp_micros("instant"))
     )
-    winners = contenders.join(grants, instant).where(F.col("place") <= F.col("granted"))
-    return winners.select("event_id", (F.col("in_use") + F.col("place") - 1).alias("slots_used"))
+    winners = contenders.join(grants, ["burst", "instant"]).where("place <= granted")
+    return winners.selectExpr("event_id", "in_use + place - 1 AS slots_used")
 
 
 def _replay(batches: Iterator[pa.RecordBatch], cap: int, window: int) -> Iterator[pa.RecordBatch]:
@@ -109,7 +102,7 @@ def _replay(batches: Iterator[pa.RecordBatch], cap: int, window: int) -> Iterato
     for batch in batches:
         ticks, sizes = batch["ticks"].flatten(), batch["ticks"].value_lengths().to_numpy()
         offsets, asked = ticks.field("offset").to_numpy(), ticks.field("asked").to_numpy()
-        bursts, frames = batch["burst"].to_numpy(), batch["frame"].to_numpy()
+        bursts, starts = batch["burst"].to_numpy(), batch["start"].to_numpy()
         continues = np.concatenate([[bursts[0] == last_burst], bursts[1:] == bursts[:-1]])
 
         # Lay all frames on one time line, with the carried frame at zero and an empty frame before each burst.
@@ -123,7 +116,7 @@ def _replay(batches: Iterator[pa.RecordBatch], cap: int, window: int) -> Iterato
         yield pa.record_batch(
             {
                 "burst": bursts[row[lucky]],
-                "instant": frames[row[lucky]] * window + offsets[lucky],
+                "instant": starts[row[lucky]] + offsets[lucky],
                 "granted": granted[lucky],
                 "in_use": in_use.astype(np.int32),
             }

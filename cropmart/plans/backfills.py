@@ -57,8 +57,7 @@ def stream_unauthorized_bursts(
     source, warehouse = open_tables(spark, input_dir), Warehouse(spark, warehouse_dir)
     job = bursts.BurstStream(warehouse)
     backlog = Backlog(warehouse, "bursts", source, REQUEST_LOG, deliveries, "received_at")
-    backfill(job.start, backlog)
-    job.drain(backlog.stream, source.read(REQUEST_LOG))
+    backfill(job.start, backlog, at_end=partial(job.end_log, source.read(REQUEST_LOG)))
     return warehouse.read(bursts.UNAUTHORIZED_BURSTS)
 
 

@@ -156,6 +156,17 @@ def refresh_prices(
     return as_doubles(_refresh(spark, input_dir, warehouse_dir, PRICES, first_year=first_year).monthly_prices)
 
 
+def refresh_warehouse(
+    spark: SparkSession, input_dir: str, warehouse_dir: str | None = None, region: Region = DEFAULT_REGION
+) -> DataFrame:
+    """Refresh all three feeds in the right order, and count the mart rows that were inserted, updated or left."""
+    source, warehouse = open_tables(spark, input_dir), Warehouse(spark, warehouse_dir)
+    refresh.in_loading_order(spark, lambda feed: refresh.adopt_mart(warehouse, source, feed, region))
+    before = {table: warehouse.read(table) for table in tables.MART_TABLES}
+    refresh.refresh_all(warehouse, source, region)
+    return union_all(refresh.count_changes(table, old, warehouse.read(table)) for table, old in before.items())
+
+
 def refresh_weather_in_groups(
     spark: SparkSession,
     input_dir: str,

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cropmart.functions.vectors import has_direction
-from cropmart.search import cell_index, dictionary, routing
+from cropmart.mart.star import open_mart
+from cropmart.search import catalogue, cell_index, dictionary, routing
 from cropmart.search.dictionary import ANSWERS_PER_QUESTION
 from cropmart.search.encoders import DEFAULT_ENCODER, Encoder, OnnxSentenceEncoder
 from cropmart.storage.inputs import open_tables, read_table
@@ -26,6 +27,15 @@ def index_dictionary(
     )
 
 
+def document_mart(
+    spark: SparkSession, input_dir: str, warehouse_dir: str | None = None, encoder: Encoder = DEFAULT_ENCODER
+) -> DataFrame:
+    """Write the search index from the mart itself: its views, and the years covered per municipality and crop."""
+    warehouse = Warehouse(spark, warehouse_dir)
+    dictionary.write_index(warehouse, catalogue.describe_mart(open_mart(spark, input_dir)), encoder)
+    return warehouse.read(DATA_DICTIONARY).select("object_name", "description")
+
+
 def search_dictionary(
     spark: SparkSession,
     input_dir: str,

@@ -143,11 +143,10 @@ def publish_mart_to_database(
 ) -> DataFrame:
     """Copy the mart and the dictionary into the serving database, and report what it then holds.
 
-    Without a JDBC ``url``, a single-process session rehearses the copy on an in-memory database.
+    Without a JDBC ``url``, a single-process session rehearses the copy on an embedded database.
     """
     database = Database(spark, url, properties or {}) if url else Database.for_rehearsal(spark)
     mart = open_mart(spark, input_dir)
     contents = export.consistent_tables(mart) | {DATA_DICTIONARY: dictionary.indexed_entries(mart.source)}
-    for table, rows in contents.items():
-        database.replace(table, rows)
+    database.replace(contents)
     return refresh.inventory({table.name: database.read(table) for table in contents})

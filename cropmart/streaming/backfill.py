@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from cropmart.operators.joins import spread
 from cropmart.storage import files
 from cropmart.storage.inputs import TableSource
 from cropmart.storage.warehouse import Warehouse
@@ -40,16 +41,17 @@ class Backlog:
             rows = source.read(table)
             number = _by_time(rows, ordered_by, deliveries) if ordered_by else _by_hash(rows, deliveries)
             draft = f"{files.make_unique_folder(self._spark, home, 'draft')}/rows"
-            rows.withColumn("delivery", F.format_string("%06d", number)).write.parquet(draft, partitionBy="delivery")
+            spread(rows).withColumn("delivery", number).write.parquet(draft, partitionBy="delivery")
             files.make_folder(self._spark, self._landed)
             files.move(self._spark, draft, self._waiting)
         self.stream = read_landing(self._spark, self._landed, table)
 
     def land_next(self) -> bool:
         """Let the next delivery land, if there is one, and tell whether more are waiting."""
-        waiting = [name for name in files.list_names(self._spark, self._waiting) if name.startswith("delivery=")]
+        names = files.list_names(self._spark, self._waiting)
+        waiting = sorted(int(name.removeprefix("delivery=")) for name in names if name.startswith("delivery="))
         if waiting:
-            files.move(self._spark, f"{self._waiting}/{waiting[0]}", f"{self._landed}/{waiting[0].replace('=', '-')}")
+            files.move(self._spark, f"{self._waiting}/delivery={waiting[0]}", f"{self._landed}/{waiting[0]}")
         return len(waiting) > 1
 
 
@@ -64,12 +66,17 @@ def _by_time(rows: DataFrame, column: str, deliveries: int) -> Column:
     return sum(((instant > int(cut)).cast("int") for cut in cuts), F.lit(0))
 
 
-def backfill(start: Callable[..., StreamingQuery], *backlogs: Backlog) -> None:
+def backfill(
+    start: Callable[..., StreamingQuery], *backlogs: Backlog, at_end: Callable[[], None] | None = None
+) -> None:
     """Call ``start`` with the backlogs' streams after each delivery, and wait until the job has worked it off.
 
-    The job therefore stops after every delivery and restarts from its saved progress.
+    The job therefore stops after every delivery and restarts from its saved progress. ``at_end`` is called once
+    everything has landed, ahead of the last run.
     """
     unfinished = backlogs
     while unfinished:
         unfinished = [backlog for backlog in unfinished if backlog.land_next()]
+        if at_end and not unfinished:
+            at_end()
         start(*(backlog.stream for backlog in backlogs)).awaitTermination()

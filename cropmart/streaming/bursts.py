@@ -29,7 +29,7 @@ _HEARTBEATS = Table("heartbeats", {"ts": "timestamp", "received_at": "timestamp"
 class BurstStream:
     """Writes each client and ``window`` with at least ``min_requests`` such requests once, when the window closes.
 
-    The watermark closes windows and drops their state. It only moves with the log, so ``drain`` sends a heartbeat
+    The watermark closes windows and drops their state. It only moves with the log, so ``end_log`` sends a heartbeat
     to close the last ones.
     """
 
@@ -64,13 +64,12 @@ class BurstStream:
         bursts = clients.where(F.col("requests") >= max(1, self.min_requests))
         return start_committing(bursts, self.warehouse, UNAUTHORIZED_BURSTS.name, _record, every=every)
 
-    def drain(self, request_log: DataFrame, delivered: DataFrame) -> None:
-        """Close every window of the ``delivered`` rows by a heartbeat, and run the stream until they are written."""
+    def end_log(self, delivered: DataFrame) -> None:
+        """Declare that nothing follows the ``delivered`` rows, so that the stream closes all their windows."""
         margin = micros(self.window + self._delay)
         beat = F.timestamp_micros(F.max(F.unix_micros(F.greatest("ts", "received_at"))) + margin)
         heartbeat = delivered.agg(beat.alias("ts"), beat.alias("received_at")).dropna()
         heartbeat.write.parquet(self._heartbeat_folder, mode="append")
-        self.start(request_log).awaitTermination()
 
     def _watermarked(self, request_log: DataFrame) -> DataFrame:
         """The log and the heartbeats. Rows that do not count keep only their time, which moves the watermark."""

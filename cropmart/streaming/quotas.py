@@ -84,7 +84,7 @@ class QuotaStream(ABC):
     def start(self, request_log: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start, or restart from saved progress, on a stream of request log rows."""
         events = describe(request_log).select(*_EVENT)
-        return start_committing(events, self.warehouse, self.name, self._take, every=every)
+        return start_committing(events, self.warehouse, self.name, self._take, every=every, prepare=self._gather)
 
     def drain(self) -> None:
         """Settle the last events once the log has ended. Any that still arrive for that time count as late."""
@@ -94,11 +94,13 @@ class QuotaStream(ABC):
             with scratch_scope(self.warehouse.spark), self.warehouse.transaction() as changes:
                 self._settle(changes, waiting, latest + micros(self.lateness) + 1)
 
-    def _take(self, changes: Transaction, arrivals: DataFrame) -> None:
-        latest = arrivals.agg(F.max(F.unix_micros("received_at"))).first()[0]
+    def _gather(self, arrivals: DataFrame) -> DataFrame:
+        return arrivals.unionByName(self.warehouse.read(self.unsettled)).distinct()
+
+    def _take(self, changes: Transaction, events: DataFrame) -> None:
+        latest = events.agg(F.max(F.unix_micros("received_at"))).first()[0]
         if latest is not None:
-            events = self.warehouse.read(self.unsettled).unionByName(arrivals).distinct()
-            self._settle(changes, materialize(events, "events"), latest)
+            self._settle(changes, events, latest)
 
     def _settle(self, changes: Transaction, events: DataFrame, latest: int) -> None:
         note = f"{self.name}_clock"

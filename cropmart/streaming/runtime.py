@@ -29,19 +29,22 @@ def start_committing(
     step: BatchStep,
     output_mode: str = "append",
     every: str | None = None,
+    prepare: Callable[[DataFrame], DataFrame] | None = None,
 ) -> StreamingQuery:
     """Run ``step`` on each batch inside one warehouse transaction, with progress saved in the warehouse.
 
     Spark repeats a batch if it stopped before recording it. The batch's number is committed together with its
     changes, so a repeat is recognised and changes nothing. With ``every`` (such as ``"1 minute"``) the query keeps
     running; without it, the query works off what has landed and stops.
+
+    ``step`` gets the batch as a stored table, after ``prepare`` if that is given, and may read it many times.
     """
     note = f"{name}_batch"
 
     def commit(batch: DataFrame, batch_id: int) -> None:
         with scratch_scope(warehouse.spark):
             # Storing the batch runs its stateful operators once, which a repeated batch needs as well.
-            rows = materialize(batch, name, warehouse.spark)
+            rows = materialize(prepare(batch) if prepare else batch, name, warehouse.spark)
             done = warehouse.note(note)
             if done is None or batch_id > done:
                 with warehouse.transaction() as changes:

@@ -9,6 +9,8 @@ from cropmart import tables
 from cropmart.domain import MAIZE, RICE, SOY, WHEAT, Region, Season
 from cropmart.mart import builds, export, lookups, reports, views
 from cropmart.mart.star import open_mart
+from cropmart.plans import questions
+from cropmart.search import catalogue
 from tests.samples import harvest
 from tests.support import at, frame, rows_of, tuples, write_inputs
 
@@ -141,3 +143,13 @@ def test_an_export_spells_out_nulls_and_replaces_the_one_before(mart, warehouse)
     (maize,) = [record for record in records if record["crop_code"] == MAIZE]
     assert (maize["municipality_id"], maize["municipality"], maize["area_ha"]) == (AGUA, "Água Boa", None)
     assert rows_of(export.read_production_records(warehouse), "field_count") == [(9,)] * 5
+
+
+def test_the_mart_documents_its_own_coverage(spark, mart, warehouse):
+    entries = dict(tuples(questions.document_mart(spark, mart.source.root, warehouse.root)))
+    assert len(entries) == len(catalogue.DESCRIPTIONS) + 2 + 4
+    assert {view.__name__ for view in views.VIEWS} <= set(entries)
+    assert entries[f"municipality {AGUA}"] == "Água Boa: produção de 2022 a 2022; chuva de 2022 a 2023."
+    assert entries[f"crop {RICE}"] == "Arroz (em casca): produção de 2022 a 2022; sem dados de preços."
+    found = questions.search_dictionary(spark, warehouse.root, warehouse.root, "há preço de arroz?", k=1)
+    assert tuples(found, "object_name") == [(f"crop {RICE}",)]

@@ -9,7 +9,7 @@ from cropmart.plans import loading
 from cropmart.sources.feeds import PRICES, PRODUCTION, WEATHER
 from cropmart.sources.responses import parse_production
 from cropmart.storage.warehouse import Warehouse
-from tests.samples import harvest, production_body, record, weather_body
+from tests.samples import harvest, price_body, production_body, record, weather_body
 from tests.support import at, frame, rows_of, write_inputs
 
 
@@ -100,3 +100,21 @@ def test_one_violation_refuses_a_whole_strict_load(spark, warehouse):
         ("weather", None),
         ("weather", 5),
     ]
+
+
+def test_a_full_refresh_admits_weather_for_a_municipality_that_production_just_added(spark, tmp_path, warehouse):
+    contents = {
+        tables.RAW_PRODUCTION: RAW,
+        tables.RAW_PRICES: [("s", SOY, "2022-04-01", 100, 60, at(0)), ("s", SOY, "2022-05-01", 100, 60, at(0))],
+        tables.PRICE_SERIES: [("s", SOY, 60)],
+        tables.PRODUCTION_PAYLOADS: RESPONSES,
+        tables.WEATHER_PAYLOADS: [(n, n, at(1), 200, weather_body(["2023-01-01"], [5], [1])) for n in (3, 4)],
+        tables.PRICE_PAYLOADS: [(1, "s", at(1), 200, price_body(("2022-04-01", 110)))],
+    }
+    assert rows_of(loading.refresh_warehouse(spark, write_inputs(tmp_path / "in", contents), warehouse.root)) == [
+        ("dim_crop", 0, 0, 1),
+        ("dim_municipality", 1, 0, 2),
+        ("fact_monthly_price", 0, 1, 1),
+        ("fact_production", 1, 2, 4),
+        ("fact_season_weather", 1, 0, 0),
+    ]

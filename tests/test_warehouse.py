@@ -91,9 +91,17 @@ def test_a_scratch_scope_removes_only_its_own_tables(spark):
     assert lasting.count() == 3
 
 
-def test_publishing_twice_round_trips_text_and_vectors(spark):
+def test_publishing_round_trips_text_and_vectors_and_is_all_or_nothing(spark):
     database = Database.for_rehearsal(spark)
-    entries = [(2**62, "ação", "d'água " * 9000, [0.5, -0.25]), (2, "", " ", None)]
-    database.replace(DATA_DICTIONARY, frame(spark, DATA_DICTIONARY, [(7, "old", "old", [1.0])]))
-    database.replace(DATA_DICTIONARY, frame(spark, DATA_DICTIONARY, entries))
-    assert rows_of(database.read(DATA_DICTIONARY)) == entries[::-1]
+
+    def publish(entries, notes):
+        database.replace({DATA_DICTIONARY: frame(spark, DATA_DICTIONARY, entries), NOTES: frame(spark, NOTES, notes)})
+
+    entries = [(2, "", " ", None), (2**62, "ação", "d'água " * 9000, [0.5, -0.25])]
+    publish([(7, "old", "old", [1.0])], [])
+    publish(entries, [(1, "kept")])
+    database.execute(['ALTER TABLE notes ADD CHECK ("id" > 0)'])
+    with pytest.raises(Exception, match="check constraint"):
+        publish([], [(-1, "refused")])
+    assert rows_of(database.read(DATA_DICTIONARY)) == entries
+    assert rows_of(database.read(NOTES), "text") == [("kept",)]
