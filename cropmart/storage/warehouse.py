@@ -68,6 +68,13 @@ class Warehouse:
         """Where a table's current files are, for tools that read them directly."""
         return self._locations(self.layout(table))
 
+    def superseded_folders(self) -> list[str]:
+        """The written folders that no table uses any more. They can go once no load or older reader is running."""
+        tables = self._manifest["tables"]
+        in_use = {folder.split("/part=")[0] for table in tables.values() for folder in self._locations(table["parts"])}
+        homes = [f"{self.root}/{name}" for name in tables]
+        return sorted({f"{home}/{write}" for home in homes for write in files.list_names(self.spark, home)} - in_use)
+
     def layout(self, table: Table) -> Layout:
         return self._manifest["tables"].get(table.name, {}).get("parts", {})
 

@@ -10,18 +10,26 @@ from pyspark.sql import SparkSession
 import tests
 from cropmart.session import build_session
 from cropmart.storage.warehouse import Warehouse
-from tests.support import data_dir
+from tests.hostile import hostile_tables
+from tests.support import data_dir, write_inputs
 
 cloudpickle.register_pickle_by_value(tests)
 
 
 def pytest_addoption(parser: pytest.Parser) -> None:
-    parser.addoption("--tables", default="sf0.01", help="the folder under TEST_DATA_DIR that whole-table tests read")
+    parser.addoption("--tables", default="sf0.01", help="a folder under TEST_DATA_DIR, or 'hostile' to generate one")
+
+
+@pytest.fixture(scope="session")
+def hostile_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_inputs(tmp_path_factory.mktemp("hostile"), hostile_tables(seed=2))
 
 
 @pytest.fixture(scope="session")
 def input_dir(request: pytest.FixtureRequest) -> str:
-    return data_dir(request.config.getoption("--tables", "sf0.01"))
+    """The folder that whole-table tests read."""
+    name = request.config.getoption("--tables", "sf0.01")
+    return request.getfixturevalue("hostile_dir") if name == "hostile" else data_dir(name)
 
 
 @pytest.fixture(scope="session", autouse=True)

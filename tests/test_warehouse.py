@@ -62,8 +62,10 @@ def test_overlapping_loads_conflict_only_on_the_same_table(spark, warehouse):
 
 def test_a_reader_keeps_its_snapshot_and_a_copied_warehouse_stands_alone(spark, warehouse, tmp_path):
     store(warehouse, NOTES, [(1, "old")])
-    snapshot = warehouse.read(NOTES)
+    snapshot, old_folders = warehouse.read(NOTES), warehouse.folders(NOTES)
     store(warehouse, NOTES, [(1, "new")])
+    store(warehouse, YEARLY, [(2020, "split")])
+    assert warehouse.superseded_folders() == old_folders
     assert rows_of(snapshot, "text") == [("old",)]
     copy = Warehouse(spark, str(shutil.copytree(tmp_path / "warehouse", tmp_path / "copy")))
     assert all("/copy/" in folder for folder in copy.folders(NOTES))
