@@ -17,6 +17,7 @@ def parse_whole(text: Column) -> Column:
 
     Spark's parser stops after the first value and ignores what follows. The text is therefore parsed as the
     first of two array elements, the second being its own checksum, which is only reached if nothing trails.
+    An object that repeats a key is ambiguous and gives null as well.
     """
     seal = F.xxhash64(text)
     sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))

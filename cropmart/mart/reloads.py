@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator
-from dataclasses import dataclass
+import math
+from dataclasses import asdict, dataclass
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from cropmart.operators import merge
 from cropmart.operators.joins import join_lookup
 from cropmart.operators.ranking import number_rows
+from cropmart.sources.feeds import WEATHER
 from cropmart.sources.responses import Responses, recency
 from cropmart.storage.warehouse import Transaction, Warehouse
 from cropmart.tables import RAW_WEATHER, Table
@@ -29,7 +30,7 @@ WEATHER_IN_FORCE = Table(
 
 @dataclass(frozen=True)
 class ReloadReport:
-    """What one reload did. ``loaded_at`` is the stamp on the rows that it wrote."""
+    """What one reload did. ``loaded_at`` is the stamp on the rows that it wrote. Its commit records it too."""
 
     feed: str
     loaded_at: datetime
@@ -62,7 +63,10 @@ def reload_raw(warehouse: Warehouse, responses: Responses, loaded_at: datetime |
     with warehouse.transaction() as changes:
         changes.replace_slices(feed.raw, incoming_rows(responses, loaded_at), answered_slices(responses))
         changes.upsert(feed.quarantine, responses.unusable())
+        if feed is WEATHER:
+            changes.upsert(WEATHER_IN_FORCE, responses.chosen())
         report = _report(responses, loaded_at)
+        changes.notes[f"{feed.name}_reload"] = asdict(report) | {"loaded_at": loaded_at.isoformat()}
     log.info("%s: wrote %d raw rows in %d slices", feed.name, report.rows_written, report.slices_replaced)
     return report
 
@@ -74,7 +78,7 @@ def _report(responses: Responses, loaded_at: datetime, examples: int = 20) -> Re
     ).first()
     if untouched:
         first = [row[column] for row in slices.where("NOT answered").orderBy(column).take(examples)]
-        log.warning("%d values of %s lack a usable response and stay as they were: %s", untouched, column, first)
+        log.warning("left as they were for lack of a usable response: %s %s (%d in all)", column, first, untouched)
     return ReloadReport(responses.feed.name, loaded_at, written or 0, replaced, untouched)
 
 
@@ -106,22 +110,24 @@ def put_in_force(changes: Transaction, responses: Responses, chosen: DataFrame,
     changes.upsert(WEATHER_IN_FORCE, chosen)
 
 
-def reload_weather_in_groups(warehouse: Warehouse, responses: Responses, groups: int) -> Iterator[int]:
-    """Reload weather in up to ``groups`` commits, yielding after each how many municipalities remain.
+def reload_weather_in_groups(
+    warehouse: Warehouse, responses: Responses, groups: int, stop_after: int | None = None
+) -> int:
+    """Reload weather in up to ``groups`` commits, or only the first ``stop_after``, and return how many were made.
 
-    A run may stop after any commit. The next one skips what is already in force, so no work is lost or repeated.
-    Groups follow the raw table's buckets, which keeps each commit from rewriting the rows of the others.
+    A run may stop or be killed after any commit. The next one skips what is already in force, so no work is lost or
+    repeated. Groups follow the raw table's buckets, which keeps each commit from rewriting the rows of the others.
     """
     loaded_at = datetime.now(UTC)
-    order = [warehouse.part_of(RAW_WEATHER), "municipality_id"]
-    queue = number_rows(pending_weather(warehouse, responses), order, "place")
+    with warehouse.transaction() as changes:
+        changes.upsert(WEATHER.quarantine, responses.unusable())
+        order = [warehouse.part_of(RAW_WEATHER), "municipality_id"]
+        queue = number_rows(pending_weather(warehouse, responses), order, "place")
     total = queue.count()
-    size = max(1, -(-total // groups))
-    for done in range(0, max(total, 1), size):
+    size = max(1, math.ceil(total / groups))
+    starts = range(0, total, size)[:stop_after]
+    for done in starts:
         with warehouse.transaction() as changes:
             put_in_force(changes, responses, queue.where(F.col("place").between(done + 1, done + size)), loaded_at)
-            if done == 0:
-                changes.upsert(responses.feed.quarantine, responses.unusable())
-        remaining = max(0, total - done - size)
-        log.info("weather: %d of %d municipalities remain", remaining, total)
-        yield remaining
+        log.info("weather: reloaded %d of %d pending municipalities", min(done + size, total), total)
+    return len(starts)

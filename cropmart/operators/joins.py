@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cropmart.session import fixed_partitions
+
 
 def measured(rows: DataFrame) -> DataFrame:
     """Prepare a computed join side that is usually small, without assuming that it is.
@@ -36,7 +38,7 @@ def join_salted(
     copies = join_lookup(matches, salts, keys).withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)))
     salted_keys = [*keys, "_salt"]
     # A stated partition count keeps the small input from being coalesced ahead of its large output.
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = fixed_partitions(rows.sparkSession)
     left, right = (side.drop("_salts").repartition(tasks, *salted_keys) for side in (salted, copies))
     return left.join(right, salted_keys).drop("_salt")
 

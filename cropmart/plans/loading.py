@@ -11,7 +11,7 @@ from cropmart.functions.numbers import as_doubles
 from cropmart.mart import builds, loads, refresh, reloads, views
 from cropmart.mart.star import Mart
 from cropmart.operators.merge import union_all
-from cropmart.search import dictionary
+from cropmart.search import catalogue, dictionary
 from cropmart.search.encoders import DEFAULT_ENCODER, Encoder
 from cropmart.session import run_together
 from cropmart.sources.feeds import FEEDS, PRICES, PRODUCTION, WEATHER, Feed
@@ -163,7 +163,7 @@ def refresh_warehouse(
     source, warehouse = open_tables(spark, input_dir), Warehouse(spark, warehouse_dir)
     refresh.in_loading_order(spark, lambda feed: refresh.adopt_mart(warehouse, source, feed, region))
     before = {table: warehouse.read(table) for table in tables.MART_TABLES}
-    refresh.refresh_all(warehouse, source, region)
+    refresh.refresh_all(warehouse, read_all_responses(source), region)
     return union_all(refresh.count_changes(table, old, warehouse.read(table)) for table, old in before.items())
 
 
@@ -220,8 +220,10 @@ def rebuild_warehouse(
 ) -> DataFrame:
     """Build a new warehouse from saved responses alone, register its views, and report the size of every object."""
     source, warehouse = open_tables(spark, input_dir), Warehouse(spark, warehouse_dir)
+    parsed = read_all_responses(source)
     refresh.create_tables(warehouse)
-    refresh.refresh_all(warehouse, source, region)
-    dictionary.write_index(warehouse, source.read(tables.DICTIONARY_ENTRIES), encoder)
+    refresh.refresh_all(warehouse, parsed, region)
+    mart = Mart(warehouse, region)
+    dictionary.write_index(warehouse, catalogue.entries_for(source, mart), encoder)
     stored = {table.name: warehouse.read(table) for table in tables.WAREHOUSE_TABLES}
-    return refresh.inventory(stored | views.register_views(Mart(warehouse, region)))
+    return refresh.inventory(stored | views.register_views(mart))

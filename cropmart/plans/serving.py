@@ -147,6 +147,6 @@ def publish_mart_to_database(
     """
     database = Database(spark, url, properties or {}) if url else Database.for_rehearsal(spark)
     mart = open_mart(spark, input_dir)
-    contents = export.consistent_tables(mart) | {DATA_DICTIONARY: dictionary.indexed_entries(mart.source)}
+    contents = export.consistent_tables(mart) | {DATA_DICTIONARY: dictionary.indexed_entries(mart)}
     database.replace(contents)
     return refresh.inventory({table.name: database.read(table) for table in contents})

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -42,6 +43,25 @@ def runs_locally(spark: SparkSession) -> bool:
     return master == "local" or master.startswith("local[")
 
 
+def fixed_partitions(spark: SparkSession) -> int:
+    """How many partitions to use where adaptive execution cannot merge small ones afterwards."""
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return min(configured, spark.sparkContext.defaultParallelism) if runs_locally(spark) else configured
+
+
+@contextmanager
+def overridden(spark: SparkSession, settings: Mapping[str, str | int | bool]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
 def run_together(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Run independent Spark work for each item side by side, so that one's idle cores serve the others."""
     with ThreadPoolExecutor() as pool:

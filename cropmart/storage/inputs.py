@@ -28,13 +28,22 @@ class InputFolder:
         return [f"{self.root}/{table.name}.parquet"]
 
 
+class InputWarehouse(Warehouse):
+    """A warehouse opened as input. A table that it lacks is an error, since a load would take it for an empty one."""
+
+    def read(self, table: Table) -> DataFrame:
+        if not self.has(table):
+            raise FileNotFoundError(f"the warehouse at {self.root} has no table {table.name}")
+        return super().read(table)
+
+
 TableSource = InputFolder | Warehouse
 
 
 def open_tables(spark: SparkSession, location: str) -> TableSource:
     """Open a warehouse if there is one at ``location``, and otherwise a plain input folder."""
     is_warehouse = files.exists(spark, f"{location}/{MANIFESTS}")
-    return Warehouse(spark, location) if is_warehouse else InputFolder(spark, location)
+    return InputWarehouse(spark, location) if is_warehouse else InputFolder(spark, location)
 
 
 def read_table(spark: SparkSession, location: str, table: Table) -> DataFrame:

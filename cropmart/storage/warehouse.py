@@ -21,10 +21,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cropmart.operators import merge
+from cropmart.session import fixed_partitions
 from cropmart.storage import files, scratch
 from cropmart.tables import Table
 
 MANIFESTS = "_manifests"
+MAX_DEFAULT_BUCKETS = 4_096
 
 # A table's folders by part. Folders listed under UNSPLIT may hold rows of any part.
 Layout = dict[str, list[str]]
@@ -39,7 +41,7 @@ class Warehouse:
     """The tables under one folder, as of the newest manifest when it was opened or last written.
 
     Without ``root`` a new warehouse is made in the shared checkpoint folder. ``buckets`` is the number of parts
-    of a hashed table; it is fixed by the first commit and defaults to the cluster's parallelism.
+    of a hashed table; it is fixed by the first commit and defaults to the number of shuffle partitions.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None, buckets: int | None = None) -> None:
@@ -50,7 +52,7 @@ class Warehouse:
         if published:
             self._manifest = json.loads(files.read_text(spark, f"{self.root}/{MANIFESTS}/{published[-1]}"))
         else:
-            buckets = buckets or spark.sparkContext.defaultParallelism
+            buckets = buckets or min(fixed_partitions(spark), MAX_DEFAULT_BUCKETS)
             self._manifest = {"version": 0, "buckets": buckets, "tables": {}, "notes": {}}
 
     def has(self, table: Table) -> bool:

@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from cropmart.session import fixed_partitions, overridden
 from cropmart.storage.scratch import materialize, scratch_scope
 from cropmart.storage.warehouse import Transaction, Warehouse
 from cropmart.tables import Table
@@ -53,4 +54,6 @@ def start_committing(
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(commit)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    return writer.start(checkpointLocation=f"{warehouse.root}/_streams/{name}")
+    # A query keeps the settings that it starts with, and commits every state partition in every batch.
+    with overridden(warehouse.spark, {"spark.sql.shuffle.partitions": fixed_partitions(warehouse.spark)}):
+        return writer.start(checkpointLocation=f"{warehouse.root}/_streams/{name}")

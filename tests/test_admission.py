@@ -6,10 +6,11 @@ import pytest
 
 from cropmart.operators.sliding_quota import Quota, admitted_events, refused_events
 from cropmart.plans import service
+from cropmart.session import overridden
 from cropmart.tables import REQUEST_LOG
 from cropmart.traffic.admission import DEFAULT_RULES, AdmissionRules
 from tests.brute_force import events_of, outcomes_of, random_log, slots_seen
-from tests.support import assert_same_rows, at, frame, read_records, rows_of, settings, write_inputs
+from tests.support import assert_same_rows, at, frame, read_records, rows_of, write_inputs
 
 EVENTS = "event_id bigint, ts timestamp, client string"
 TIGHT_RULES = AdmissionRules(Quota(4), Quota(5, timedelta(seconds=45)))
@@ -21,7 +22,7 @@ def case(request, spark, input_dir, tmp_path):
     if request.param == "given log":
         yield input_dir, DEFAULT_RULES
     else:
-        with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 3}):
+        with overridden(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 3}):
             yield write_inputs(tmp_path, {REQUEST_LOG: random_log(seed=1, size=4000, seconds=3000)}), TIGHT_RULES
 
 

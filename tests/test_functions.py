@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from cropmart.domain import SUMMER_SEASON, WINTER_SEASON, Season
 from cropmart.functions import dates, names, numbers, vectors
-from tests.support import frame, settings, tuples
+from cropmart.session import overridden
+from tests.support import frame, tuples
 
 
 def applied(spark, kind, function, values):
@@ -37,7 +38,7 @@ def test_revenue_equals_exact_arithmetic(spark, ansi):
     cases += [(Decimal("0.000001"), Decimal("4999.9999999999"), 1), (Decimal(1), Decimal(1), None)]
     schema = "harvest decimal(18,6), price decimal(22,10), bag int"
     rows = frame(spark, schema, [(f"{harvest:f}", f"{price:f}", bag) for harvest, price, bag in cases])
-    with settings(spark, {"spark.sql.ansi.enabled": ansi}):
+    with overridden(spark, {"spark.sql.ansi.enabled": ansi}):
         found = [row[0] for row in rows.select(numbers.unit_revenue(*map(F.col, rows.columns))).collect()]
     assert found == [half_up(Fraction(y) * Fraction(p) / bag, 2) if bag else None for y, p, bag in cases]
 

@@ -12,7 +12,8 @@ from cropmart.operators.least_squares import fit_per_group
 from cropmart.operators.neighbours import nearest
 from cropmart.operators.pattern_join import match_patterns
 from cropmart.operators.ranking import middle_rows, number_rows
-from tests.support import assert_same_rows, frame, rows_of, settings, tuples
+from cropmart.session import overridden
+from tests.support import assert_same_rows, frame, rows_of, tuples
 
 MANY_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": False}
 
@@ -50,7 +51,7 @@ def test_a_salted_join_equals_a_plain_one_and_spreads_the_hot_key(spark):
 
 
 def test_numbering_is_gapless_across_partitions(spark):
-    with settings(spark, MANY_PARTITIONS):
+    with overridden(spark, MANY_PARTITIONS):
         numbered = number_rows(spark.range(1000).repartition(5), [F.desc("id")], "place")
         assert rows_of(numbered) == [(place, 1000 - place) for place in range(1, 1001)]
     assert rows_of(number_rows(spark.range(0), ["id"], "place")) == []
@@ -61,7 +62,7 @@ def test_middle_rows_give_exact_medians_of_a_hot_group_too(spark):
     groups = {key: [float(draw.randrange(50)) for _ in range(size)] for key, size in enumerate([1, 2, 3, 4, 2000, 7])}
     values = [(key, value) for key, members in groups.items() for value in members]
     rows = frame(spark, "id int, key int, value double", [(n, *row) for n, row in enumerate(values)])
-    with settings(spark, MANY_PARTITIONS):
+    with overridden(spark, MANY_PARTITIONS):
         middles = middle_rows(rows, ["key"], ["value", "id"])
         medians = middles.selectExpr("key", "size", "(lower.value + upper.value) / 2")
         assert rows_of(medians) == [(key, len(members), statistics.median(members)) for key, members in groups.items()]

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from cropmart.storage import scratch
 from cropmart.storage.database import Database
+from cropmart.storage.inputs import read_table
 from cropmart.storage.warehouse import Warehouse, WriteConflict
 from cropmart.tables import DATA_DICTIONARY, Table
 from tests.support import frame, rows_of, write_inputs
@@ -72,6 +73,13 @@ def test_a_reader_keeps_its_snapshot_and_a_copied_warehouse_stands_alone(spark,
     assert rows_of(copy.read(NOTES), "text") == [("new",)]
 
 
+def test_a_table_missing_from_an_input_warehouse_is_not_taken_for_empty(spark, warehouse):
+    store(warehouse, NOTES, [])
+    assert rows_of(read_table(spark, warehouse.root, NOTES)) == []
+    with pytest.raises(FileNotFoundError, match="yearly"):
+        read_table(spark, warehouse.root, YEARLY)
+
+
 def test_attached_files_are_never_changed(spark, warehouse, tmp_path):
     file = Path(write_inputs(tmp_path / "inputs", {YEARLY: [(2020, "old"), (2021, "old")]})) / "yearly.parquet"
     original, rows = file.read_bytes(), frame(spark, YEARLY, [(2021, "new")])
