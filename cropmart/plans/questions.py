@@ -86,7 +86,7 @@ def approx_dictionary_search(
     """Answer the saved questions from a cell index, which is built once and spares scoring most entries."""
     source, warehouse = open_tables(spark, input_dir), Warehouse(spark, warehouse_dir)
     if reindex or not warehouse.has(cell_index.CELLS):
-        cell_index.write_index(warehouse, source.read(DICTIONARY_ENTRIES))
+        cell_index.write_index(warehouse, source.read(DICTIONARY_ENTRIES), source.read(SEARCH_QUESTIONS))
     return cell_index.search(warehouse, source.read(SEARCH_QUESTIONS), k)
 
 

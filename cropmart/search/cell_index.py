@@ -1,7 +1,8 @@
 """Approximate search through an inverted-file index.
 
 k-means divides the entries into cells of similar vectors. A question is scored only against the entries of the
-cells whose centres are nearest to it, so it may miss a neighbour that lies just across a cell's border.
+cells whose centres are nearest to it, so it may miss a neighbour that lies just across a cell's border. How many
+cells are needed depends on how clustered the vectors are, so that number is measured when the index is written.
 """
 
 from __future__ import annotations
@@ -25,66 +26,84 @@ from cropmart.tables import Table
 # The cap on cells bounds the centres, and with them everything that is broadcast or collected here.
 MAX_CELLS = 4_096
 TRAINING_VECTORS_PER_CELL = 100
+TUNING_QUESTIONS = 32
 
-CELLS = Table("dictionary_cells", {"cell": "int", "shards": "int", "centre": "array<float>"}, key=("cell",))
+CELLS = Table("dictionary_cells", {"cell": "int", "shards": "int", "embedding": "array<float>"}, key=("cell",))
 CELL_MEMBERS = Table(
     "dictionary_cell_members", {"cell": "int", "shard": "int", "id": "bigint", "vector": "array<float>"}, key=("id",)
 )
 
+_PROBES_NOTE = "dictionary_cell_probes"
+
 
 def _searchable(rows: DataFrame, id_column: str) -> DataFrame:
     return as_vectors(rows, id_column).where(has_direction(F.col("vector")))
 
 
-def write_index(warehouse: Warehouse, entries: DataFrame, iterations: int = 5, seed: int = 7) -> None:
-    """Replace the index with one of about the square root of as many cells as there are valid entries.
+def write_index(
+    warehouse: Warehouse, entries: DataFrame, typical_questions: DataFrame, recall: float = 0.97, seed: int = 7
+) -> None:
+    """Replace the index, tuned to find ``recall`` of the true neighbours of a few ``typical_questions``.
 
-    A crowded cell, such as one of many equal vectors, is cut into shards that are stored and scored apart.
+    It has about the square root of as many cells as there are valid entries. A crowded cell, such as one of many
+    equal vectors, is cut into shards that are stored and scored apart.
     """
     vectors = _searchable(entries, "entry_id")
     count = vectors.count()
-    cells, members = CELLS.empty(warehouse.spark), CELL_MEMBERS.empty(warehouse.spark)
-    if count:
-        cells, members = _divide(vectors, count, iterations, seed)
     with warehouse.transaction() as changes:
-        changes.replace(CELLS, cells)
+        if not count:
+            changes.create(CELLS)
+            changes.create(CELL_MEMBERS)
+            return
+        centres, placed = _cluster(vectors, count, seed)
+        sizes = placed.groupBy("cell").agg(F.ceil(F.count("*") / neighbours.ITEM_BLOCK).alias("shards"))
+        members = placed.join(F.broadcast(sizes), "cell").withColumn("shard", neighbours.block_of(F.col("shards")))
+        changes.replace(CELLS, sizes.join(centres, "cell"))
         changes.replace(CELL_MEMBERS, members.repartition("cell", "shard").sortWithinPartitions("cell", "shard"))
+        changes.notes[_PROBES_NOTE] = _probes_needed(typical_questions, centres, placed, recall)
 
 
-def _divide(vectors: DataFrame, count: int, iterations: int, seed: int) -> tuple[DataFrame, DataFrame]:
+def _cluster(vectors: DataFrame, count: int, seed: int) -> tuple[DataFrame, DataFrame]:
+    """The cells' centres, learned from a sample, and every vector with its ``cell``."""
     wanted = min(MAX_CELLS, max(2, math.isqrt(count)))
     directions = Normalizer(inputCol="dense", outputCol="features").transform(
         vectors.withColumn("dense", array_to_vector(F.col("vector")))
     )
     training = directions.sample(fraction=min(1.0, wanted * TRAINING_VECTORS_PER_CELL / count), seed=seed)
     # The block solver fails when equal vectors leave fewer centres than were asked for.
-    kmeans = KMeans(k=wanted, initMode="random", solver="row", maxIter=iterations, seed=seed, predictionCol="cell")
-    model = kmeans.fit(training)
-    placed = materialize(model.transform(directions).select("cell", "id", "vector"), "cells")
-
+    model = KMeans(k=wanted, initMode="random", solver="row", maxIter=5, seed=seed, predictionCol="cell").fit(training)
     found = [centre.tolist() for centre in model.clusterCenters()]
-    centres = vectors.sparkSession.createDataFrame(pa.table({"cell": range(len(found)), "centre": found}))
-    sizes = placed.groupBy("cell").agg(F.ceil(F.count("*") / neighbours.ITEM_BLOCK).alias("shards"))
-    members = placed.join(F.broadcast(sizes), "cell").withColumn("shard", neighbours.block_of(F.col("shards")))
-    return sizes.join(centres, "cell"), members
+    centres = vectors.sparkSession.createDataFrame(pa.table({"cell": range(len(found)), "embedding": found}))
+    return centres, materialize(model.transform(directions).select("cell", "id", "vector"), "cells")
+
+
+def _probes_needed(questions: DataFrame, centres: DataFrame, placed: DataFrame, recall: float) -> int:
+    """How many of its nearest cells a question must search to reach ``recall``. Without questions, all of them."""
+    tuning = _searchable(questions, "question_id").orderBy(F.xxhash64("id")).limit(TUNING_QUESTIONS)
+    truth = neighbours.nearest(tuning, placed, ANSWERS_PER_QUESTION, DIMENSIONS).selectExpr("query_id", "item_id AS id")
+    cell_ranks = neighbours.nearest(tuning, as_vectors(centres, "cell"), MAX_CELLS, DIMENSIONS)
+    reached = placed.join(truth, "id").join(cell_ranks.withColumnRenamed("item_id", "cell"), ["query_id", "cell"])
+    return reached.agg(F.percentile_approx("rank_no", recall)).first()[0] or MAX_CELLS
 
 
 def search(
-    warehouse: Warehouse, questions: DataFrame, k: int = ANSWERS_PER_QUESTION, probed_share: float = 0.1
+    warehouse: Warehouse, questions: DataFrame, k: int = ANSWERS_PER_QUESTION, probes: int | None = None
 ) -> DataFrame:
     """About the ``k`` nearest entries for each question with a valid ``embedding``, with their true scores.
 
-    ``probed_share`` of the cells are searched, and never fewer than ``k``, so that ``k`` entries are always found.
+    ``probes`` overrides the tuned number of cells to search. At least ``k`` are, so ``k`` entries are always found.
     """
+    if not warehouse.has(CELLS):
+        raise FileNotFoundError(f"the warehouse at {warehouse.root} has no cell index")
     cells, asked = warehouse.read(CELLS), _searchable(questions, "question_id")
-    centres = cells.select(F.col("cell").alias("id"), F.col("centre").alias("vector"))
-    nearest_cells = neighbours.nearest(asked, centres, max(k, math.ceil(cells.count() * probed_share)), DIMENSIONS)
-    probes = materialize(nearest_cells.selectExpr("query_id AS id", "cast(item_id AS int) AS cell"), "probes")
+    probes = max(k, probes or warehouse.note(_PROBES_NOTE) or k)
+    nearest_cells = neighbours.nearest(asked, as_vectors(cells, "cell"), probes, DIMENSIONS)
+    visits = materialize(nearest_cells.selectExpr("query_id AS id", "cast(item_id AS int) AS cell"), "visits")
 
-    # Members are stored in cell order, so naming the probed cells lets the scan skip the others.
-    probed = [row["cell"] for row in probes.select("cell").distinct().collect()]
-    members = warehouse.read(CELL_MEMBERS).where(F.col("cell").isin(probed))
+    # Members are stored in cell order, so naming the visited cells lets the scan skip the others.
+    visited = [row["cell"] for row in visits.select("cell").distinct().collect()]
+    members = warehouse.read(CELL_MEMBERS).where(F.col("cell").isin(visited))
     shards = cells.select("cell", neighbours.every_block(F.col("shards")).alias("shard"))
-    visits = probes.join(shards, "cell").join(asked, "id")
-    matches = neighbours.nearest_within(visits, members, ["cell", "shard"], k, DIMENSIONS)
+    visitors = visits.join(shards, "cell").join(asked, "id")
+    matches = neighbours.nearest_within(visitors, members, ["cell", "shard"], k, DIMENSIONS)
     return matches.selectExpr("query_id AS question_id", "rank_no", "item_id AS entry_id", "similarity AS score")

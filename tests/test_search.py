@@ -11,7 +11,7 @@ from cropmart.search import cell_index, dictionary, routing
 from cropmart.search.encoders import HashingEncoder
 from cropmart.storage.inputs import read_table
 from cropmart.storage.warehouse import Warehouse
-from tests.support import at, frame, read_records, rows_of, tuples
+from tests.support import at, frame, read_records, rows_of, tuples, write_inputs
 
 
 def words(text):
@@ -83,7 +83,15 @@ def test_malformed_vectors_never_reach_the_index(spark, warehouse, encoder):
     assert not warehouse.has(tables.DATA_DICTIONARY)
 
 
-def test_approximate_search_finds_most_true_neighbours_with_true_scores(spark, input_dir):
+@pytest.mark.parametrize("clustered", [True, False])
+def test_approximate_search_finds_most_true_neighbours_with_true_scores(spark, input_dir, tmp_path, clustered):
+    if not clustered:
+        noise = list(enumerate(np.random.default_rng(8).normal(size=(1100, 384)).tolist()))
+        contents = {
+            tables.DICTIONARY_ENTRIES: [(n, "", "", vector) for n, vector in noise[100:]],
+            tables.SEARCH_QUESTIONS: [(n, "", vector) for n, vector in noise[:100]],
+        }
+        input_dir = write_inputs(tmp_path, contents)
     entries = directions(read_records(input_dir, tables.DICTIONARY_ENTRIES), "entry_id")
     asked = directions(read_records(input_dir, tables.SEARCH_QUESTIONS), "question_id")
     found = rows_of(questions.approx_dictionary_search(spark, input_dir))
@@ -97,8 +105,9 @@ def test_approximate_search_finds_most_true_neighbours_with_true_scores(spark, i
 def test_a_cell_index_of_equal_vectors_answers_in_id_order(spark, warehouse, copies):
     vector = [1.0] * 384
     entries = [(n, "", "", vector) for n in range(copies)] + [(99, "", "", [0.0] * 384)]
-    cell_index.write_index(warehouse, frame(spark, tables.DICTIONARY_ENTRIES, entries))
-    found = cell_index.search(warehouse, frame(spark, tables.SEARCH_QUESTIONS, [(1, "", vector), (2, "", None)]))
+    asked = frame(spark, tables.SEARCH_QUESTIONS, [(1, "", vector), (2, "", None)])
+    cell_index.write_index(warehouse, frame(spark, tables.DICTIONARY_ENTRIES, entries), asked)
+    found = cell_index.search(warehouse, asked)
     assert rows_of(found, "rank_no", "entry_id") == [(n + 1, n) for n in range(min(copies, 5))]
 
 
