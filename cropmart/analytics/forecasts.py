@@ -52,12 +52,14 @@ def forecast_yield(fact_production: DataFrame, seasons: DataFrame, ridge: float
     rain. A municipality without earlier weather is taken to have had its crop's usual rain.
     """
     weather = ["wetness", "wetness_squared"]
-    features = ["crop_year", *weather]
+    features = ["trend", *weather]
     wetness = F.ln(_clip(F.col("rain"), 0.05, 5.0))
     has_rain = F.col("rain").isNotNull()
     harvests = materialize(_harvests(fact_production, seasons), "harvests").withColumns(
         {
             "log_yield": F.when(F.col("harvest") > 0, F.ln("harvest")),
+            # In these units a plausible trend is as steep as a plausible rain effect, so one ridge suits both.
+            "trend": F.col("crop_year") / 20,
             "wetness": F.when(has_rain, wetness),
             "wetness_squared": F.when(has_rain, wetness * wetness),
         }
