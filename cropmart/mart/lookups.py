@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from cropmart.functions.names import alphabetical, fits_pattern, search_pattern
 from cropmart.mart import views
 from cropmart.mart.star import Mart
-from cropmart.operators.joins import join_lookup, join_salted
+from cropmart.operators.joins import join_lookup, join_salted, spread
 from cropmart.operators.pattern_join import match_patterns
 from cropmart.operators.ranking import first_per_group, first_rows, number_rows
 from cropmart.storage.scratch import materialize
@@ -131,7 +131,7 @@ def answer_calls(mart: Mart, tool_calls: DataFrame, lookup: Lookup, limit: int =
         # Collation is slow, so municipalities are put in order once and the many matches sort by that number.
         listed = number_rows(mart.municipalities, [alphabetical("municipality"), "municipality_id"], "place")
         order = ["place" if column == "municipality" else column for column in order]
-        places = match_patterns(calls, "municipality_pattern", listed, "municipality")
+        places = match_patterns(calls, "municipality_pattern", spread(listed), "municipality")
         rows = join_lookup(rows, places.select("municipality_pattern", "municipality_id", "place"), ["municipality_id"])
         meet_on.append("municipality_pattern")
         # A question takes a crop and year whole or not at all, so no later row of one can reach an answer.

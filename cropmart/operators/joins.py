@@ -28,14 +28,15 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
 def join_salted(
     rows: DataFrame, matches: DataFrame, keys: Sequence[str], row_id: str, rows_per_salt: int = 1_000
 ) -> DataFrame:
-    """An inner join in which each row meets many matches, and many rows may share a key.
+    """An inner join for when many rows may share a key, and each causes much output or work.
 
-    Adaptive execution judges skew by a join's input, so it misses a key whose output explodes. Each key gets one
+    Adaptive execution judges skew by the bytes that enter a join, so it misses such a key. Here a hot key gets one
     salt for every ``rows_per_salt`` of its rows, and only the matches of hot keys are copied.
     """
-    salts = rows.groupBy(*keys).agg(F.ceil(F.count("*") / rows_per_salt).alias("_salts"))
-    salted = join_lookup(rows, salts, keys).withColumn("_salt", F.pmod(F.xxhash64(row_id), "_salts"))
-    copies = join_lookup(matches, salts, keys).withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)))
+    hot = rows.groupBy(*keys).agg(F.expr(f"ceil(count(*) / {rows_per_salt}) AS _salts")).where("_salts > 1")
+    salts = F.expr("coalesce(_salts, 1)")
+    salted = join_lookup(rows, hot, keys, "left").withColumn("_salt", F.pmod(F.xxhash64(row_id), salts))
+    copies = join_lookup(matches, hot, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     salted_keys = [*keys, "_salt"]
     # A stated partition count keeps the small input from being coalesced ahead of its large output.
     tasks = fixed_partitions(rows.sparkSession)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cropmart.functions.dates import frame_number
-from cropmart.operators.joins import join_lookup
+from cropmart.operators.joins import join_salted
 from cropmart.operators.sliding_quota import Quota, admitted_events, refused_events
 from cropmart.storage.scratch import materialize
 from cropmart.tables import Table
@@ -88,7 +88,7 @@ def refusal_runs(outcomes: DataFrame, min_length: int = 10, rules: AdmissionRule
 
     Refusals belong to the same run if equally many of the client's requests were accepted before them. That count
     comes from a summary per client and quota window, whose list of acceptances the quota itself bounds, so the
-    refusals are never sorted and are summed before their shuffle.
+    refusals of a client never have to meet in one task.
     """
     position = F.struct("ts", "event_id")
     is_accepted = F.col("outcome") == ACCEPTED
@@ -104,7 +104,7 @@ def refusal_runs(outcomes: DataFrame, min_length: int = 10, rules: AdmissionRule
     )
     run = F.col("accepted_by_end") - F.size(F.filter("accepted", lambda accepted: accepted > position))
     runs = (
-        join_lookup(framed.where(~is_accepted), frames, [*CLIENT, "frame"])
+        join_salted(framed.where(~is_accepted), frames, [*CLIENT, "frame"], "event_id", rows_per_salt=20_000)
         .groupBy(*CLIENT, run.alias("run"))
         .agg(
             F.min(position)["event_id"].alias("first_event_id"),
