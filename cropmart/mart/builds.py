@@ -8,14 +8,7 @@ from pyspark.sql import functions as F
 from cropmart.domain import DEFAULT_REGION, MEASURE_CODES, SUMMER_SEASON, Region, Season
 from cropmart.functions.dates import in_season, season_year
 from cropmart.functions.names import strip_state_suffix
-from cropmart.tables import (
-    DIM_CROP,
-    DIM_MUNICIPALITY,
-    FACT_MONTHLY_PRICE,
-    FACT_PRODUCTION,
-    FACT_SEASON_WEATHER,
-    Table,
-)
+from cropmart.tables import DIM_MUNICIPALITY, FACT_MONTHLY_PRICE, FACT_PRODUCTION, FACT_SEASON_WEATHER, Table
 
 
 def spellings(raw_production: DataFrame, dimension: Table, region: Region = DEFAULT_REGION) -> DataFrame:
@@ -68,14 +61,9 @@ def rejected_members(census: DataFrame) -> DataFrame:
     return census.where(~_has_one_name()).withColumn("reason", reason)
 
 
-def dim_municipality(raw_production: DataFrame, region: Region = DEFAULT_REGION) -> DataFrame:
-    """Municipalities by id, named without their state suffix."""
-    return accepted_members(name_census(raw_production, DIM_MUNICIPALITY, region), DIM_MUNICIPALITY, region)
-
-
-def dim_crop(raw_production: DataFrame) -> DataFrame:
-    """Crops by code, named exactly as published."""
-    return accepted_members(name_census(raw_production, DIM_CROP), DIM_CROP)
+def build_dimension(dimension: Table, raw_production: DataFrame, region: Region = DEFAULT_REGION) -> DataFrame:
+    """Municipalities by id, named without their state suffix, or crops by code, named exactly as published."""
+    return accepted_members(name_census(raw_production, dimension, region), dimension, region)
 
 
 def fact_production(raw_production: DataFrame) -> DataFrame:

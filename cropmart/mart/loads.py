@@ -22,6 +22,7 @@ from cropmart.tables import DIM_CROP, DIM_MUNICIPALITY, DIMENSIONS_OF, Table
 
 log = logging.getLogger(__name__)
 
+_NEVER_UPDATED = ("state_code",)
 _REJECTED_CODE = {"code": "bigint", "reason": "string", "first_name": "string", "last_name": "string"}
 
 # What the latest load of each mart table kept out of it.
@@ -45,7 +46,7 @@ def stage_dimension(
     """Upsert the codes that have one name, quarantine the others, and return the incoming rows."""
     census = materialize(builds.name_census(raw_production, dimension, region), "names")
     members = builds.accepted_members(census, dimension, region)
-    changes.upsert(dimension, members, keep=["state_code"])
+    changes.upsert(dimension, members, keep=_NEVER_UPDATED)
     changes.replace(QUARANTINE_OF[dimension], builds.rejected_members(census))
     return members
 
@@ -136,9 +137,8 @@ def load_mart_strictly(
     with warehouse.transaction() as changes:
         if outcome.committed:
             changes.upsert(feed.fact, builds.build_fact(feed.fact, raw, region))
-            if feed is PRODUCTION:
-                changes.upsert(DIM_MUNICIPALITY, builds.dim_municipality(raw, region), keep=["state_code"])
-                changes.upsert(DIM_CROP, builds.dim_crop(raw))
+            for dimension in feed.fills:
+                changes.upsert(dimension, builds.build_dimension(dimension, raw, region), keep=_NEVER_UPDATED)
         else:
             log.warning("%s load refused: %d violations, see %s", feed.name, outcome.violations, LOAD_VIOLATIONS.name)
             stamp = {"attempted_at": F.current_timestamp(), "feed": F.lit(feed.name)}

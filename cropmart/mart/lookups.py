@@ -1,4 +1,4 @@
-"""The four typed lookups, one call at a time or a whole log of calls at once.
+"""The four typed lookups.
 
 Names are matched by fragment, ignoring case; ``%`` and ``_`` are wildcards. Arguments enter the plan as values,
 never as SQL text. An answer is the first ``limit`` matching rows in the lookup's order.
@@ -14,10 +14,7 @@ from pyspark.sql import functions as F
 from cropmart.functions.names import alphabetical, fits_pattern, search_pattern
 from cropmart.mart import views
 from cropmart.mart.star import Mart
-from cropmart.operators.joins import join_lookup, join_salted, spread
-from cropmart.operators.pattern_join import match_patterns
-from cropmart.operators.ranking import first_per_group, first_rows, number_rows
-from cropmart.storage.scratch import materialize
+from cropmart.operators.ranking import first_rows
 
 ANSWER_LIMIT = 500
 ALL_YEARS = (-(2**31), 2**31 - 1)
@@ -25,7 +22,10 @@ ALL_YEARS = (-(2**31), 2**31 - 1)
 
 @dataclass(frozen=True)
 class Lookup:
-    """A lookup's view, the ``names`` and ``year`` column that it filters on, and the shape of its answer."""
+    """A lookup's view, the ``names`` and ``year`` column that it filters on, and the shape of its answer.
+
+    ``logged_years`` are the columns of the tool log that hold the first and last year of a call.
+    """
 
     tool_name: str
     view: views.View
@@ -104,39 +104,3 @@ def _answer(mart: Mart, lookup: Lookup, texts: tuple[str, ...], years: tuple[int
     for name, text in zip(lookup.names, texts, strict=True):
         rows = rows.where(fits_pattern(F.col(name), search_pattern(F.lit(text))))
     return first_rows(rows, lookup.sort_keys(), limit, "row_no").select("row_no", *lookup.columns)
-
-
-def answer_calls(mart: Mart, tool_calls: DataFrame, lookup: Lookup, limit: int = ANSWER_LIMIT) -> DataFrame:
-    """Answer every logged call of one lookup, exactly as if each had been asked alone.
-
-    Each distinct set of arguments is answered once. Fragments are matched against the dimensions, not the facts,
-    and through an index rather than pair by pair. Calls with a missing argument get no rows.
-    """
-    patterns = {f"{name}_pattern": search_pattern(F.col(f"{name}_text")) for name in lookup.names}
-    unbounded = ALL_YEARS if lookup.year_is_optional else (None, None)
-    years = {
-        bound: F.coalesce(logged, F.lit(default))
-        for bound, logged, default in zip(("first_year", "last_year"), lookup.logged_years, unbounded, strict=True)
-    }
-    arguments = [*patterns, *years]
-    logged = tool_calls.where(F.col("tool_name") == lookup.tool_name).withColumns(patterns | years)
-    calls = materialize(logged.select("call_id", *arguments).dropna().distinct(), "calls")
-
-    questions, rows, meet_on, order = calls.select(*arguments).distinct(), lookup.view(mart), [], lookup.order
-    if "crop" in lookup.names:
-        crops = match_patterns(calls, "crop_pattern", mart.crops, "crop").select("crop_pattern", "crop_code")
-        questions = join_lookup(questions, crops, ["crop_pattern"])
-        meet_on.append("crop_code")
-    if "municipality" in lookup.names:
-        # Collation is slow, so municipalities are put in order once and the many matches sort by that number.
-        listed = number_rows(mart.municipalities, [alphabetical("municipality"), "municipality_id"], "place")
-        order = ["place" if column == "municipality" else column for column in order]
-        places = match_patterns(calls, "municipality_pattern", spread(listed), "municipality")
-        rows = join_lookup(rows, places.select("municipality_pattern", "municipality_id", "place"), ["municipality_id"])
-        meet_on.append("municipality_pattern")
-        # A question takes a crop and year whole or not at all, so no later row of one can reach an answer.
-        rows = first_per_group(rows, [*meet_on, lookup.year], order, limit, "row_no")
-
-    found = join_lookup(rows, questions, meet_on).where(F.col(lookup.year).between(*map(F.col, years)))
-    answers = first_per_group(found, arguments, order, limit, "row_no")
-    return join_salted(calls, answers, arguments, "call_id").select("call_id", "row_no", *lookup.columns)

@@ -15,7 +15,6 @@ from cropmart.mart.star import Mart
 from cropmart.operators import constraints
 from cropmart.operators.joins import join_lookup
 from cropmart.operators.merge import union_all
-from cropmart.sources.feeds import FEEDS
 from cropmart.storage.inputs import TableSource
 from cropmart.storage.warehouse import Warehouse
 from cropmart.tables import Table
@@ -85,16 +84,15 @@ def unique_keys(source: TableSource, region: Region = DEFAULT_REGION) -> DataFra
 
 def missing_dimension_rows(mart: Mart) -> DataFrame:
     """The fact keys that have no row in their dimension, with the number of facts that carry each."""
-    members = {tables.DIM_MUNICIPALITY: mart.municipalities, tables.DIM_CROP: mart.crops}
     return union_all(
-        constraints.orphan_keys(mart.fact(feed), members[dimension], dimension.key[0]).select(
-            F.lit(feed.fact.name).alias("fact_table"),
+        constraints.orphan_keys(mart.read(fact), mart.read(dimension), dimension.key[0]).select(
+            F.lit(fact.name).alias("fact_table"),
             F.lit(dimension.name).alias("dimension_table"),
             F.col(dimension.key[0]).cast("bigint").alias("missing_key"),
             F.col("row_count").alias("fact_rows"),
         )
-        for feed in FEEDS
-        for dimension in tables.DIMENSIONS_OF[feed.fact]
+        for fact, dimensions in tables.DIMENSIONS_OF.items()
+        for dimension in dimensions
     )
 
 

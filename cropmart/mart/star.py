@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-from functools import cached_property
+from collections.abc import Mapping
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cropmart import tables
 from cropmart.domain import DEFAULT_REGION, Region
 from cropmart.mart import builds
 from cropmart.operators.joins import measured
-from cropmart.sources.feeds import PRICES, PRODUCTION, WEATHER, Feed
+from cropmart.sources.feeds import FEEDS
 from cropmart.storage.inputs import TableSource, open_tables
-from cropmart.tables import DIM_CROP, DIM_MUNICIPALITY, RAW_PRODUCTION
+from cropmart.tables import Table
 
 
 @dataclass(frozen=True)
@@ -24,35 +25,43 @@ class Mart:
 
     source: TableSource
     region: Region = DEFAULT_REGION
+    _opened: dict[Table, DataFrame] = field(default_factory=dict, repr=False)
 
-    @cached_property
+    @property
     def municipalities(self) -> DataFrame:
-        if self.source.has(DIM_MUNICIPALITY):
-            return self.source.read(DIM_MUNICIPALITY)
-        return measured(builds.dim_municipality(self.source.read(RAW_PRODUCTION), self.region))
+        return self.read(tables.DIM_MUNICIPALITY)
 
-    @cached_property
+    @property
     def crops(self) -> DataFrame:
-        if self.source.has(DIM_CROP):
-            return self.source.read(DIM_CROP)
-        return measured(builds.dim_crop(self.source.read(RAW_PRODUCTION)))
+        return self.read(tables.DIM_CROP)
 
-    @cached_property
+    @property
     def production(self) -> DataFrame:
-        return self.fact(PRODUCTION)
+        return self.read(tables.FACT_PRODUCTION)
 
-    @cached_property
+    @property
     def season_weather(self) -> DataFrame:
-        return self.fact(WEATHER)
+        return self.read(tables.FACT_SEASON_WEATHER)
 
-    @cached_property
+    @property
     def monthly_prices(self) -> DataFrame:
-        return self.fact(PRICES)
-
-    def fact(self, feed: Feed) -> DataFrame:
-        if self.source.has(feed.fact):
-            return self.source.read(feed.fact)
-        return builds.build_fact(feed.fact, self.source.read(feed.raw), self.region)
+        return self.read(tables.FACT_MONTHLY_PRICE)
+
+    def read(self, table: Table) -> DataFrame:
+        if table not in self._opened:
+            self._opened[table] = self.source.read(table) if self.source.has(table) else self._derive(table)
+        return self._opened[table]
+
+    def using(self, computed: Mapping[Table, DataFrame]) -> Mart:
+        """This mart with some tables already computed, for a job that would otherwise derive them repeatedly."""
+        return replace(self, _opened={**self._opened, **computed})
+
+    def _derive(self, table: Table) -> DataFrame:
+        (feed,) = (feed for feed in FEEDS if table is feed.fact or table in feed.fills)
+        raw = self.source.read(feed.raw)
+        if table is feed.fact:
+            return builds.build_fact(table, raw, self.region)
+        return measured(builds.build_dimension(table, raw, self.region))
 
 
 def open_mart(spark: SparkSession, location: str, region: Region = DEFAULT_REGION) -> Mart:

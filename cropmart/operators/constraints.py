@@ -7,8 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cropmart.operators.joins import join_lookup
-
 
 def rows_with_nulls(rows: DataFrame, required: Sequence[str]) -> DataFrame:
     """The rows that lack a required value, with the names of those columns in ``missing_columns``."""
@@ -25,4 +23,4 @@ def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 def orphan_keys(rows: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
     """The values of ``key`` that ``dimension`` lacks, a null included, each with its ``row_count``."""
     counted = rows.groupBy(key).agg(F.count("*").alias("row_count"))
-    return join_lookup(counted, dimension.select(key), [key], "left_anti")
+    return counted.join(dimension, key, "left_anti")

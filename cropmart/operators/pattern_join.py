@@ -10,10 +10,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cropmart.functions.names import fits_pattern, fold_case
-from cropmart.operators.joins import join_lookup
+from cropmart.operators.joins import join_lookup, spread
 
 # Names are indexed by their pieces of these lengths. The empty piece serves patterns made of wildcards alone.
 PIECE_LENGTHS = (0, 1, 2, 4, 8)
+# Up to this many names, such as a list of crops, are not worth an index.
+FEW_NAMES = 64
 
 
 def _pieces(text: Column, length: Column) -> Column:
@@ -38,12 +40,20 @@ def _pattern_pieces(patterns: DataFrame, pattern: str) -> DataFrame:
     return sized.select(pattern, F.explode(_pieces(F.col("_literal"), F.col("_length"))).alias("_piece"))
 
 
-def match_patterns(patterns: DataFrame, pattern: str, names: DataFrame, name: str) -> DataFrame:
+def match_patterns(
+    patterns: DataFrame, pattern: str, names: DataFrame, name: str, few_names: int = FEW_NAMES
+) -> DataFrame:
     """Pair each distinct ``pattern`` (see ``search_pattern``) with every row of ``names`` whose ``name`` fits it."""
-    postings = _name_pieces(names, name)
-    frequency = postings.groupBy("_piece").agg(F.count("*").alias("_names"))
-    options = join_lookup(_pattern_pieces(patterns.select(pattern).distinct(), pattern), frequency, ["_piece"], "left")
-    rarest = F.min(F.struct(F.coalesce("_names", F.lit(0)), "_piece"))["_piece"]
-    anchors = options.groupBy(pattern).agg(rarest.alias("_piece"))
-    candidates = join_lookup(postings, anchors, ["_piece"])
+    patterns = patterns.select(pattern).distinct()
+    if names.limit(few_names + 1).count() <= few_names:
+        listed = names.select(F.collect_list(F.struct(*names.columns))).scalar()
+        fitting = F.filter("_names", lambda row: fits_pattern(row[name], F.col(pattern)))
+        return patterns.withColumn("_names", listed).select(pattern, F.inline(fitting))
+
+    # Spark sizes the pieces like the far fewer names that they come from. The hints keep it from broadcasting them.
+    postings = _name_pieces(spread(names), name)
+    frequency = postings.groupBy("_piece").agg(F.count("*").alias("_names")).hint("merge")
+    options = join_lookup(_pattern_pieces(patterns, pattern), frequency, ["_piece"], "left")
+    anchors = options.groupBy(pattern).agg(F.expr("min(struct(coalesce(_names, 0), _piece))._piece AS _piece"))
+    candidates = postings.hint("merge").join(anchors, "_piece")
     return candidates.where(fits_pattern(F.col(name), F.col(pattern))).select(pattern, *names.columns)

@@ -48,7 +48,7 @@ def stale_mart_rows(spark: SparkSession, input_dir: str) -> DataFrame:
     def stale(responses: Responses) -> DataFrame:
         feed = responses.feed
         reloaded = reloads.preview_reload(mart.source.read(feed.raw), responses)
-        return quality.stale_facts(feed.fact, mart.fact(feed), reloaded, mart.region)
+        return quality.stale_facts(feed.fact, mart.read(feed.fact), reloaded, mart.region)
 
     return union_all(map(stale, read_all_responses(mart.source)))
 

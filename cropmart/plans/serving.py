@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cropmart.domain import DEFAULT_REGION, SOY_NAME, Region
 from cropmart.functions.numbers import as_doubles
-from cropmart.mart import export, lookups, refresh, reports, views
+from cropmart.mart import call_log, export, lookups, refresh, reports, views
 from cropmart.mart.star import open_mart
 from cropmart.search import dictionary
 from cropmart.storage.database import Database
@@ -108,7 +108,7 @@ def lookup_revenue(
 
 def _answer_log(spark: SparkSession, input_dir: str, lookup: lookups.Lookup) -> DataFrame:
     mart = open_mart(spark, input_dir)
-    return as_doubles(lookups.answer_calls(mart, mart.source.read(TOOL_CALLS), lookup))
+    return as_doubles(call_log.answer_calls(mart, mart.source.read(TOOL_CALLS), lookup))
 
 
 def answer_production_calls(spark: SparkSession, input_dir: str) -> DataFrame:

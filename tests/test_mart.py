@@ -7,7 +7,7 @@ import pytest
 
 from cropmart import tables
 from cropmart.domain import MAIZE, RICE, SOY, WHEAT, Region, Season
-from cropmart.mart import builds, export, lookups, reports, views
+from cropmart.mart import builds, call_log, export, lookups, reports, views
 from cropmart.mart.star import open_mart
 from cropmart.plans import questions
 from cropmart.search import catalogue
@@ -103,7 +103,7 @@ def test_top_producers_add_namesakes_and_use_the_latest_year_of_any_crop(spark,
 def test_another_region_has_its_own_suffix_and_season(spark):
     region = Region("PR", Season(12, 1), {SOY: 2})
     raw = frame(spark, tables.RAW_PRODUCTION, harvest(1, "Vila - PR", 2022, SOY))
-    assert rows_of(builds.dim_municipality(raw, region)) == [(1, "Vila", "PR")]
+    assert rows_of(builds.build_dimension(tables.DIM_MUNICIPALITY, raw, region)) == [(1, "Vila", "PR")]
     seasons = builds.fact_season_weather(frame(spark, tables.RAW_WEATHER, WEATHER), region.season)
     assert rows_of(seasons) == [(ZETA, 2022, 2, 2), (AGUA, 2022, None, 4)]
 
@@ -131,7 +131,7 @@ def test_lookups_ignore_case_but_not_accents(mart, municipality, crop, year, cou
 def test_a_log_of_calls_gets_the_answers_of_single_lookups(spark, mart):
     arguments = [("", "", None), ("a", "grão", 2022), ("a", "GRÃO", 2022), ("\\zeta", "%", None), ("", "", 1999)]
     logged = [(n, at(0), "production", *call) for n, call in enumerate([*arguments, (None, "", 2022)])]
-    answers = lookups.answer_calls(mart, frame(spark, tables.TOOL_CALLS, logged * 2), lookups.PRODUCTION, limit=3)
+    answers = call_log.answer_calls(mart, frame(spark, tables.TOOL_CALLS, logged * 2), lookups.PRODUCTION, limit=3)
     alone = [(n, *row) for n, call in enumerate(arguments) for row in tuples(lookups.production(mart, *call, limit=3))]
     assert rows_of(answers) == alone
 

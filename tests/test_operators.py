@@ -28,7 +28,8 @@ def like(text: str, name: str) -> bool:
     return bool(re.fullmatch(expression, fold(name), re.DOTALL))
 
 
-def test_the_pattern_index_finds_what_trying_every_pair_finds(spark):
+@pytest.mark.parametrize("few_names", [0, 1000])
+def test_pattern_matching_finds_what_trying_every_pair_finds(spark, few_names):
     draw = random.Random(3)
     letters = "aaabbAãÃ σΣİ%_\\.\n🌧E"
     names = ["", *("".join(draw.choices(letters, k=draw.randrange(1, 24))) for _ in range(150))]
@@ -37,7 +38,8 @@ def test_the_pattern_index_finds_what_trying_every_pair_finds(spark):
     texts |= {name[draw.randrange(6) :].upper().replace("\\", "\\\\") for name in names}
     typed = frame(spark, "text string", [(text,) for text in texts])
     patterns = typed.withColumn("pattern", search_pattern(F.col("text")))
-    matches = match_patterns(patterns, "pattern", frame(spark, "id int, name string", enumerate(names)), "name")
+    listed = frame(spark, "id int, name string", enumerate(names))
+    matches = match_patterns(patterns, "pattern", listed, "name", few_names)
     expected = sorted((text, n) for text in texts for n, name in enumerate(names) if like(text, name))
     assert rows_of(patterns.join(matches, "pattern"), "text", "id") == expected
 
