@@ -34,7 +34,7 @@ UNSPLIT = "*"
 
 
 class WriteConflict(RuntimeError):
-    """Two loads changed the same table at the same time. The later one published nothing."""
+    """Two overlapping loads cannot both stand. The later one published nothing."""
 
 
 class Warehouse:
@@ -95,7 +95,7 @@ class Warehouse:
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
         """Collect changes to several tables, and publish them together if the block ends without an error."""
-        before = self._manifest["tables"]
+        before, buckets = self._manifest["tables"], self._manifest["buckets"]
         with ThreadPoolExecutor() as pool:
             changes = Transaction(self, pool)
             yield changes
@@ -104,6 +104,8 @@ class Warehouse:
             self._catch_up()
             if clashes := [name for name in written if self._manifest["tables"].get(name) != before.get(name)]:
                 raise WriteConflict(f"another load changed {', '.join(clashes)} meanwhile; run this one again")
+            if self._manifest["buckets"] != buckets:
+                raise WriteConflict("another load created the warehouse with other buckets; run this one again")
             self._publish(written, changes.notes)
 
     def _publish(self, tables: dict[str, Any], notes: dict[str, Any]) -> None:
@@ -150,10 +152,21 @@ class Transaction:
     def replace(self, table: Table, rows: DataFrame) -> None:
         self._stage(table, lambda _: self._write(table, rows))
 
-    def append(self, table: Table, rows: DataFrame) -> None:
+    def append(self, table: Table, rows: DataFrame, merge_every: int = 32) -> None:
+        """Add rows.
+
+        Each ``merge_every`` folders of one generation are rewritten as one of the next, so a table that a stream
+        appends to for years remains a short list of folders.
+        """
+
         def extend(stored: Layout) -> Layout:
-            added = self._write(table, rows)
-            return {part: stored.get(part, []) + added.get(part, []) for part in {**stored, **added}}
+            folders, merged, generation = stored.get(UNSPLIT, []), [], 0
+            while len(peers := [one for one in folders if one.endswith(f"-{generation}")]) + 1 >= max(2, merge_every):
+                merged, generation = merged + peers, generation + 1
+            older = self._warehouse.scan(table, {UNSPLIT: merged} if merged else {})
+            added = self._write(table, older.union(table.conform(rows)), generation)
+            kept = {part: [one for one in listed if one not in merged] for part, listed in stored.items()}
+            return {part: kept.get(part, []) + added.get(part, []) for part in kept | added}
 
         self._stage(table, extend)
 
@@ -198,8 +211,8 @@ class Transaction:
 
         self._stage(table, change)
 
-    def _write(self, table: Table, rows: DataFrame) -> Layout:
-        folder = f"{table.name}/{uuid.uuid4().hex}"
+    def _write(self, table: Table, rows: DataFrame, generation: int = 0) -> Layout:
+        folder = f"{table.name}/{uuid.uuid4().hex}-{generation}"
         location = f"{self._warehouse.root}/{folder}"
         options = {"format": table.file_format, "ignoreNullFields": False}
         rows = table.conform(rows)

@@ -40,6 +40,14 @@ def test_replacing_slices_clears_empty_ones_and_rewrites_no_others(spark, wareho
     assert {part for part, folders in warehouse.layout(YEARLY).items() if folders == before[part]} == {"none", "2020"}
 
 
+def test_many_appends_leave_few_folders_and_every_row_once(spark, warehouse):
+    for n in range(11):
+        with warehouse.transaction() as changes:
+            changes.append(NOTES, frame(spark, NOTES, [(n,)]), merge_every=3)
+    assert len(warehouse.folders(NOTES)) == 3
+    assert rows_of(warehouse.read(NOTES), "id") == [(n,) for n in range(11)]
+
+
 def test_a_failed_write_hides_the_whole_transaction(spark, warehouse):
     store(warehouse, NOTES, [(1, "before")])
     with pytest.raises(Exception, match="broken"), warehouse.transaction() as changes:
@@ -51,12 +59,14 @@ def test_a_failed_write_hides_the_whole_transaction(spark, warehouse):
     assert not reopened.has(YEARLY)
 
 
-def test_overlapping_loads_conflict_only_on_the_same_table(spark, warehouse):
-    second, third = Warehouse(spark, warehouse.root), Warehouse(spark, warehouse.root)
+def test_overlapping_loads_conflict_only_over_a_table_or_the_layout(spark, warehouse):
+    second, third, fourth = (Warehouse(spark, warehouse.root, buckets) for buckets in (4, 4, 5))
     store(warehouse, NOTES, [(1, "first")])
     store(second, YEARLY, [(2020, "second")])
     with pytest.raises(WriteConflict, match="notes"):
         store(third, NOTES, [(1, "third")])
+    with pytest.raises(WriteConflict, match="buckets"):
+        store(fourth, DATA_DICTIONARY, [])
     reopened = Warehouse(spark, warehouse.root)
     assert [rows_of(reopened.read(table), "text") for table in (NOTES, YEARLY)] == [[("first",)], [("second",)]]
 
