@@ -88,6 +88,7 @@ def _winners(burst_events: DataFrame, quota: Quota) -> DataFrame:
         .agg(F.expr("max(place) AS asked"), F.expr(f"pmod(instant, {window}) AS offset"))
         .groupBy("burst", F.expr("instant - offset AS start"))
         .agg(F.expr("sort_array(collect_list(struct(offset, asked))) AS ticks"))
+        .select("burst", "start", "ticks.offset", "ticks.asked")
         .repartition("burst")
         .sortWithinPartitions("burst", "start")
         .mapInArrow(partial(_replay, cap=quota.cap, window=window), _GRANTS)
@@ -100,8 +101,8 @@ def _replay(batches: Iterator[pa.RecordBatch], cap: int, window: int) -> Iterato
     """Grant slots along a partition's frames. ``held`` carries the last frame's slots from batch to batch."""
     held, last_burst = np.empty(0, dtype=np.int64), None
     for batch in batches:
-        ticks, sizes = batch["ticks"].flatten(), batch["ticks"].value_lengths().to_numpy()
-        offsets, asked = ticks.field("offset").to_numpy(), ticks.field("asked").to_numpy()
+        offsets, asked = batch["offset"].flatten().to_numpy(), batch["asked"].flatten().to_numpy()
+        sizes = batch["offset"].value_lengths().to_numpy()
         bursts, starts = batch["burst"].to_numpy(), batch["start"].to_numpy()
         continues = np.concatenate([[bursts[0] == last_burst], bursts[1:] == bursts[:-1]])
 
