@@ -14,6 +14,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame
 
+from cropmart.domain import Region
 from cropmart.plans import audits, backfills, ingest, insights, loading, questions, service, serving
 from cropmart.session import build_session
 
@@ -34,6 +35,10 @@ def _json_file(path: str) -> dict[str, str]:
     return json.loads(Path(path).read_text(encoding="utf-8"))
 
 
+def _region_file(path: str) -> Region:
+    return Region.from_json(Path(path).read_text(encoding="utf-8"))
+
+
 def _option_for(annotation: Any) -> dict[str, Any] | None:
     """How to read a parameter from the command line, or None if it can only be given from Python."""
     if isinstance(annotation, UnionType):
@@ -46,6 +51,8 @@ def _option_for(annotation: Any) -> dict[str, Any] | None:
         return {"type": int, "nargs": 2, "metavar": ("FIRST", "LAST")}
     if annotation == Mapping[str, str]:
         return {"type": _json_file, "metavar": "JSON_FILE"}
+    if annotation is Region:
+        return {"type": _region_file, "metavar": "JSON_FILE"}
     return None
 
 

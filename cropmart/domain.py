@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass, field
 
 # Crop codes of the national farm statistics.
 SOY = 40124
@@ -53,5 +54,14 @@ class Region:
     season: Season = SUMMER_SEASON
     harvest_months: Mapping[int, int] = field(default_factory=lambda: {SOY: 4, MAIZE: 5, WHEAT: 10})
 
+    def to_json(self) -> str:
+        return json.dumps(asdict(self))
+
+    @classmethod
+    def from_json(cls, text: str) -> Region:
+        fields = json.loads(text)
+        months = {int(crop_code): month for crop_code, month in fields["harvest_months"].items()}
+        return cls(fields["state_code"], Season(**fields["season"]), months)
+
 
 DEFAULT_REGION = Region()

@@ -13,8 +13,11 @@ from cropmart.mart import builds
 from cropmart.operators.joins import measured
 from cropmart.sources.feeds import FEEDS
 from cropmart.storage.inputs import TableSource, open_tables
+from cropmart.storage.warehouse import Warehouse
 from cropmart.tables import Table
 
+REGION_NOTE = "region"
+
 
 @dataclass(frozen=True)
 class Mart:
@@ -64,6 +67,25 @@ class Mart:
         return measured(builds.build_dimension(table, raw, self.region))
 
 
-def open_mart(spark: SparkSession, location: str, region: Region = DEFAULT_REGION) -> Mart:
-    """The mart of a warehouse, or of a folder of raw tables."""
-    return Mart(open_tables(spark, location), region)
+def open_mart(spark: SparkSession, location: str, region: Region | None = None) -> Mart:
+    """The mart of a warehouse, or of a folder of raw tables. A warehouse knows the region that it was loaded for."""
+    source = open_tables(spark, location)
+    return Mart(source, region or recorded_region(source) or DEFAULT_REGION)
+
+
+def recorded_region(source: TableSource) -> Region | None:
+    note = source.note(REGION_NOTE) if isinstance(source, Warehouse) else None
+    return Region.from_json(note) if note else None
+
+
+def open_for_loading(spark: SparkSession, location: str | None, region: Region | None) -> tuple[Warehouse, Region]:
+    """A warehouse and its region, which its first load fixes. Mixing two would mix different seasons' sums."""
+    warehouse = Warehouse(spark, location)
+    loaded = any(warehouse.has(table) for table in tables.MART_TABLES)
+    fixed = recorded_region(warehouse) or (DEFAULT_REGION if loaded else None)
+    if region and fixed and region != fixed:
+        raise ValueError(f"the warehouse at {warehouse.root} was loaded for {fixed}")
+    if region and not fixed:
+        with warehouse.transaction() as changes:
+            changes.notes[REGION_NOTE] = region.to_json()
+    return warehouse, fixed or region or DEFAULT_REGION

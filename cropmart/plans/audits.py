@@ -5,14 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cropmart.analytics import seasons
-from cropmart.domain import SUMMER_SEASON, Season
 from cropmart.functions.numbers import as_doubles
 from cropmart.mart import builds, quality, reloads
 from cropmart.mart.star import open_mart
 from cropmart.operators.merge import union_all
 from cropmart.sources.feeds import PRODUCTION
 from cropmart.sources.responses import Responses, read_all_responses, read_responses
-from cropmart.storage.inputs import open_tables, read_table
+from cropmart.storage.inputs import open_tables
 from cropmart.storage.warehouse import Warehouse
 from cropmart.tables import RAW_WEATHER
 
@@ -26,7 +25,8 @@ def check_required_values(spark: SparkSession, input_dir: str, warehouse_dir: st
 
 def check_unique_keys(spark: SparkSession, input_dir: str) -> DataFrame:
     """List the codes that have several names, and the raw keys that have several rows."""
-    return quality.unique_keys(open_tables(spark, input_dir))
+    mart = open_mart(spark, input_dir)
+    return quality.unique_keys(mart.source, mart.region)
 
 
 def check_references(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -53,9 +53,10 @@ def stale_mart_rows(spark: SparkSession, input_dir: str) -> DataFrame:
     return union_all(map(stale, read_all_responses(mart.source)))
 
 
-def season_completeness(spark: SparkSession, input_dir: str, season: Season = SUMMER_SEASON) -> DataFrame:
+def season_completeness(spark: SparkSession, input_dir: str) -> DataFrame:
     """Count the present, measured and repeated days behind each season's sums."""
-    return seasons.completeness(read_table(spark, input_dir, RAW_WEATHER), season)
+    mart = open_mart(spark, input_dir)
+    return seasons.completeness(mart.source.read(RAW_WEATHER), mart.region.season)
 
 
 def indicator_coverage(spark: SparkSession, input_dir: str) -> DataFrame:

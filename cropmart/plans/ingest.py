@@ -24,9 +24,10 @@ def plan_source_requests(
     input_dir: str,
     production_years: tuple[int, int] = requests.PRODUCTION_YEARS,
     weather_years: tuple[int, int] = requests.WEATHER_YEARS,
+    territory_id: int = requests.DEFAULT_TERRITORY,
 ) -> DataFrame:
     """List the requests of a full refresh, one per year, site and series, without making them."""
-    planned = requests.plan(open_tables(spark, input_dir), production_years, weather_years)
+    planned = requests.plan(open_tables(spark, input_dir), production_years, weather_years, territory_id)
     return union_all(planned.values()).select(*requests.PLAN_COLUMNS)
 
 
@@ -36,6 +37,7 @@ def fetch_live_sources(
     warehouse_dir: str | None = None,
     production_years: tuple[int, int] = requests.PRODUCTION_YEARS,
     weather_years: tuple[int, int] = requests.WEATHER_YEARS,
+    territory_id: int = requests.DEFAULT_TERRITORY,
     addresses: Mapping[str, str] = requests.SERVICE_ADDRESSES,
     connections: int = 4,
     timeout: float = fetch.TIMEOUT_SECONDS,
@@ -46,7 +48,7 @@ def fetch_live_sources(
     All attempts are saved first; then the job fails if any of them got an HTTP error or timed out.
     """
     source, warehouse = open_tables(spark, input_dir), Warehouse(spark, warehouse_dir)
-    planned = requests.plan(source, production_years, weather_years)
+    planned = requests.plan(source, production_years, weather_years, territory_id)
     requests.store_seeds(source, warehouse)
     saved = {
         feed: fetch.save_responses(

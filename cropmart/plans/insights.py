@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cropmart.analytics import forecasts, markets, profiles, seasons, year_effects
-from cropmart.domain import SOY, SUMMER_SEASON, WHEAT, WINTER_SEASON, Season
+from cropmart.domain import SOY, WHEAT, WINTER_SEASON, Season
 from cropmart.functions.numbers import as_doubles
 from cropmart.mart import builds, views
 from cropmart.mart.star import open_mart
@@ -32,9 +32,10 @@ def drought_impact(spark: SparkSession, input_dir: str, crop_code: int = SOY) ->
     return seasons.drought_impact(open_mart(spark, input_dir), crop_code)
 
 
-def season_water_stress(spark: SparkSession, input_dir: str, season: Season = SUMMER_SEASON) -> DataFrame:
+def season_water_stress(spark: SparkSession, input_dir: str) -> DataFrame:
     """Find each season's longest dry spell and deepest water deficit, which its rain total hides."""
-    return as_doubles(seasons.water_stress(read_table(spark, input_dir, RAW_WEATHER), season))
+    mart = open_mart(spark, input_dir)
+    return as_doubles(seasons.water_stress(mart.source.read(RAW_WEATHER), mart.region.season))
 
 
 def revenue_change_drivers(spark: SparkSession, input_dir: str) -> DataFrame:

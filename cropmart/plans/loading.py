@@ -9,7 +9,7 @@ from cropmart import tables
 from cropmart.domain import DEFAULT_REGION, FIRST_PRICE_YEAR, MEASURE_CODES, Region
 from cropmart.functions.numbers import as_doubles
 from cropmart.mart import builds, loads, refresh, reloads, views
-from cropmart.mart.star import Mart
+from cropmart.mart.star import Mart, open_for_loading
 from cropmart.operators.merge import union_all
 from cropmart.search import catalogue, dictionary
 from cropmart.search.encoders import DEFAULT_ENCODER, Encoder
@@ -68,11 +68,12 @@ def _build_dimension(warehouse: Warehouse, dimension: Table, raw_production: Dat
 
 
 def build_dim_municipality(
-    spark: SparkSession, input_dir: str, warehouse_dir: str | None = None, region: Region = DEFAULT_REGION
+    spark: SparkSession, input_dir: str, warehouse_dir: str | None = None, region: Region | None = None
 ) -> DataFrame:
     """Store the municipalities that have exactly one name, without its state suffix, and quarantine the others."""
     raw = read_table(spark, input_dir, tables.RAW_PRODUCTION)
-    return _build_dimension(Warehouse(spark, warehouse_dir), tables.DIM_MUNICIPALITY, raw, region)
+    warehouse, region = open_for_loading(spark, warehouse_dir, region)
+    return _build_dimension(warehouse, tables.DIM_MUNICIPALITY, raw, region)
 
 
 def build_dim_crop(spark: SparkSession, input_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -82,9 +83,9 @@ def build_dim_crop(spark: SparkSession, input_dir: str, warehouse_dir: str | Non
 
 
 def _build_fact(
-    spark: SparkSession, input_dir: str, warehouse_dir: str | None, feed: Feed, region: Region = DEFAULT_REGION
+    spark: SparkSession, input_dir: str, warehouse_dir: str | None, feed: Feed, region: Region | None = None
 ) -> DataFrame:
-    warehouse = Warehouse(spark, warehouse_dir)
+    warehouse, region = open_for_loading(spark, warehouse_dir, region)
     with warehouse.transaction() as changes:
         changes.upsert(feed.fact, builds.build_fact(feed.fact, read_table(spark, input_dir, feed.raw), region))
     return as_doubles(warehouse.read(feed.fact))
@@ -96,7 +97,7 @@ def build_fact_production(spark: SparkSession, input_dir: str, warehouse_dir: st
 
 
 def build_fact_season_weather(
-    spark: SparkSession, input_dir: str, warehouse_dir: str | None = None, region: Region = DEFAULT_REGION
+    spark: SparkSession, input_dir: str, warehouse_dir: str | None = None, region: Region | None = None
 ) -> DataFrame:
     """Store rain and evapotranspiration summed per growing season, without consulting the dimensions."""
     return _build_fact(spark, input_dir, warehouse_dir, WEATHER, region)
@@ -108,10 +109,11 @@ def build_fact_monthly_price(spark: SparkSession, input_dir: str, warehouse_dir:
 
 
 def upsert_dim_municipality(
-    spark: SparkSession, input_dir: str, warehouse_dir: str | None = None, region: Region = DEFAULT_REGION
+    spark: SparkSession, input_dir: str, warehouse_dir: str | None = None, region: Region | None = None
 ) -> DataFrame:
     """Merge the names in fresh responses into the municipality dimension, and say what happened to each row."""
-    source, warehouse = open_tables(spark, input_dir), Warehouse(spark, warehouse_dir)
+    source = open_tables(spark, input_dir)
+    warehouse, region = open_for_loading(spark, warehouse_dir, region)
     dimension = tables.DIM_MUNICIPALITY
     if not warehouse.has(dimension):
         _build_dimension(warehouse, dimension, source.read(tables.RAW_PRODUCTION), region)
@@ -126,16 +128,17 @@ def _refresh(
     input_dir: str,
     warehouse_dir: str | None,
     feed: Feed,
-    region: Region = DEFAULT_REGION,
+    region: Region | None = None,
     first_year: int = FIRST_PRICE_YEAR,
 ) -> Mart:
-    source, warehouse = open_tables(spark, input_dir), Warehouse(spark, warehouse_dir)
+    source = open_tables(spark, input_dir)
+    warehouse, region = open_for_loading(spark, warehouse_dir, region)
     refresh.refresh(warehouse, refresh.prepare(warehouse, source, feed, region, first_year), region)
     return Mart(warehouse, region)
 
 
 def refresh_production(
-    spark: SparkSession, input_dir: str, warehouse_dir: str | None = None, region: Region = DEFAULT_REGION
+    spark: SparkSession, input_dir: str, warehouse_dir: str | None = None, region: Region | None = None
 ) -> DataFrame:
     """Reload raw production by year, upsert both dimensions and the fact together, and return the named facts."""
     view = views.production_view(_refresh(spark, input_dir, warehouse_dir, PRODUCTION, region))
@@ -143,7 +146,7 @@ def refresh_production(
 
 
 def refresh_weather(
-    spark: SparkSession, input_dir: str, warehouse_dir: str | None = None, region: Region = DEFAULT_REGION
+    spark: SparkSession, input_dir: str, warehouse_dir: str | None = None, region: Region | None = None
 ) -> DataFrame:
     """Reload raw weather by municipality, upsert the season fact, and return it."""
     return as_doubles(_refresh(spark, input_dir, warehouse_dir, WEATHER, region).season_weather)
@@ -157,10 +160,11 @@ def refresh_prices(
 
 
 def refresh_warehouse(
-    spark: SparkSession, input_dir: str, warehouse_dir: str | None = None, region: Region = DEFAULT_REGION
+    spark: SparkSession, input_dir: str, warehouse_dir: str | None = None, region: Region | None = None
 ) -> DataFrame:
     """Refresh all three feeds in the right order, and count the mart rows that were inserted, updated or left."""
-    source, warehouse = open_tables(spark, input_dir), Warehouse(spark, warehouse_dir)
+    source = open_tables(spark, input_dir)
+    warehouse, region = open_for_loading(spark, warehouse_dir, region)
     refresh.in_loading_order(spark, lambda feed: refresh.adopt_mart(warehouse, source, feed, region))
     before = {table: warehouse.read(table) for table in tables.MART_TABLES}
     refresh.refresh_all(warehouse, read_all_responses(source), region)
@@ -173,10 +177,11 @@ def refresh_weather_in_groups(
     warehouse_dir: str | None = None,
     groups: int = 2,
     stop_after: int | None = None,
-    region: Region = DEFAULT_REGION,
+    region: Region | None = None,
 ) -> DataFrame:
     """Refresh weather in several commits, continuing wherever an earlier run stopped, and return what is stored."""
-    source, warehouse = open_tables(spark, input_dir), Warehouse(spark, warehouse_dir)
+    source = open_tables(spark, input_dir)
+    warehouse, region = open_for_loading(spark, warehouse_dir, region)
     responses = refresh.prepare(warehouse, source, WEATHER, region)
     refresh.refresh_weather_in_groups(warehouse, responses, groups, stop_after, region)
     return as_doubles(refresh.weather_holdings(warehouse))
@@ -190,10 +195,11 @@ def resume_stopped_refresh(spark: SparkSession, input_dir: str, warehouse_dir: s
 
 
 def strict_mart_load(
-    spark: SparkSession, input_dir: str, warehouse_dir: str | None = None, region: Region = DEFAULT_REGION
+    spark: SparkSession, input_dir: str, warehouse_dir: str | None = None, region: Region | None = None
 ) -> DataFrame:
     """Load the fresh responses and then the raw tables, each wholly or not at all, and report all six attempts."""
-    source, warehouse = open_tables(spark, input_dir), Warehouse(spark, warehouse_dir)
+    source = open_tables(spark, input_dir)
+    warehouse, region = open_for_loading(spark, warehouse_dir, region)
     fresh = [(responses.feed, responses.rows()) for responses in read_all_responses(source)]
     earlier = [(feed, source.read(feed.raw)) for feed in FEEDS]
     attempts = []
@@ -215,11 +221,12 @@ def rebuild_warehouse(
     spark: SparkSession,
     input_dir: str,
     warehouse_dir: str | None = None,
-    region: Region = DEFAULT_REGION,
+    region: Region | None = None,
     encoder: Encoder = DEFAULT_ENCODER,
 ) -> DataFrame:
     """Build a new warehouse from saved responses alone, register its views, and report the size of every object."""
-    source, warehouse = open_tables(spark, input_dir), Warehouse(spark, warehouse_dir)
+    source = open_tables(spark, input_dir)
+    warehouse, region = open_for_loading(spark, warehouse_dir, region)
     parsed = read_all_responses(source)
     refresh.create_tables(warehouse)
     refresh.refresh_all(warehouse, parsed, region)

@@ -6,7 +6,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cropmart.domain import DEFAULT_REGION, SOY_NAME, Region
+from cropmart.domain import SOY_NAME
 from cropmart.functions.numbers import as_doubles
 from cropmart.mart import call_log, export, lookups, refresh, reports, views
 from cropmart.mart.star import open_mart
@@ -16,19 +16,19 @@ from cropmart.storage.warehouse import Warehouse
 from cropmart.tables import DATA_DICTIONARY, TOOL_CALLS
 
 
-def production_view(spark: SparkSession, input_dir: str, region: Region = DEFAULT_REGION) -> DataFrame:
+def production_view(spark: SparkSession, input_dir: str) -> DataFrame:
     """Register and return area, quantity and yield with municipality and crop names."""
-    return views.register_view(open_mart(spark, input_dir, region), views.production_view)
+    return views.register_view(open_mart(spark, input_dir), views.production_view)
 
 
-def rain_yield_view(spark: SparkSession, input_dir: str, region: Region = DEFAULT_REGION) -> DataFrame:
+def rain_yield_view(spark: SparkSession, input_dir: str) -> DataFrame:
     """Register and return each municipality's season rain beside its soy yield."""
-    return views.register_view(open_mart(spark, input_dir, region), views.rain_yield_view)
+    return views.register_view(open_mart(spark, input_dir), views.rain_yield_view)
 
 
-def revenue_view(spark: SparkSession, input_dir: str, region: Region = DEFAULT_REGION) -> DataFrame:
+def revenue_view(spark: SparkSession, input_dir: str) -> DataFrame:
     """Register and return what a hectare earned at the price of the harvest month."""
-    return views.register_view(open_mart(spark, input_dir, region), views.revenue_view)
+    return views.register_view(open_mart(spark, input_dir), views.revenue_view)
 
 
 def price_seasonality_view(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -36,9 +36,9 @@ def price_seasonality_view(spark: SparkSession, input_dir: str) -> DataFrame:
     return views.register_view(open_mart(spark, input_dir), views.price_seasonality_view)
 
 
-def season_weather_view(spark: SparkSession, input_dir: str, region: Region = DEFAULT_REGION) -> DataFrame:
+def season_weather_view(spark: SparkSession, input_dir: str) -> DataFrame:
     """Register and return season rain and evapotranspiration with municipality names."""
-    return views.register_view(open_mart(spark, input_dir, region), views.season_weather_view)
+    return views.register_view(open_mart(spark, input_dir), views.season_weather_view)
 
 
 def monthly_price_view(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -46,36 +46,34 @@ def monthly_price_view(spark: SparkSession, input_dir: str) -> DataFrame:
     return views.register_view(open_mart(spark, input_dir), views.monthly_price_view)
 
 
-def production_by_year(spark: SparkSession, input_dir: str, region: Region = DEFAULT_REGION) -> DataFrame:
+def production_by_year(spark: SparkSession, input_dir: str) -> DataFrame:
     """Tonnes produced per year and crop."""
-    return as_doubles(reports.production_by_year(open_mart(spark, input_dir, region)))
+    return as_doubles(reports.production_by_year(open_mart(spark, input_dir)))
 
 
-def top_producers(
-    spark: SparkSession, input_dir: str, crop: str = SOY_NAME, count: int = 10, region: Region = DEFAULT_REGION
-) -> DataFrame:
+def top_producers(spark: SparkSession, input_dir: str, crop: str = SOY_NAME, count: int = 10) -> DataFrame:
     """The municipalities that produced the most of a crop in the latest year."""
-    return as_doubles(reports.top_producers(open_mart(spark, input_dir, region), crop, count))
+    return as_doubles(reports.top_producers(open_mart(spark, input_dir), crop, count))
 
 
-def yield_trend(spark: SparkSession, input_dir: str, region: Region = DEFAULT_REGION) -> DataFrame:
+def yield_trend(spark: SparkSession, input_dir: str) -> DataFrame:
     """Mean yield per year and crop."""
-    return reports.yield_trend(open_mart(spark, input_dir, region))
+    return reports.yield_trend(open_mart(spark, input_dir))
 
 
-def rain_yield_report(spark: SparkSession, input_dir: str, region: Region = DEFAULT_REGION) -> DataFrame:
+def rain_yield_report(spark: SparkSession, input_dir: str) -> DataFrame:
     """Season rain beside soy yield, listed by municipality and year."""
-    return as_doubles(reports.rain_yield_report(open_mart(spark, input_dir, region)))
+    return as_doubles(reports.rain_yield_report(open_mart(spark, input_dir)))
 
 
-def revenue_trend(spark: SparkSession, input_dir: str, region: Region = DEFAULT_REGION) -> DataFrame:
+def revenue_trend(spark: SparkSession, input_dir: str) -> DataFrame:
     """Mean estimated revenue per hectare per year and crop."""
-    return as_doubles(reports.revenue_trend(open_mart(spark, input_dir, region)))
+    return as_doubles(reports.revenue_trend(open_mart(spark, input_dir)))
 
 
-def price_seasonality_report(spark: SparkSession, input_dir: str, region: Region = DEFAULT_REGION) -> DataFrame:
+def price_seasonality_report(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each crop's prices through the year, with the harvest month marked."""
-    return as_doubles(reports.price_seasonality_report(open_mart(spark, input_dir, region)))
+    return as_doubles(reports.price_seasonality_report(open_mart(spark, input_dir)))
 
 
 def lookup_production(

@@ -99,10 +99,11 @@ def plan(
     source: TableSource,
     production_years: tuple[int, int] = PRODUCTION_YEARS,
     weather_years: tuple[int, int] = WEATHER_YEARS,
+    territory_id: int = DEFAULT_TERRITORY,
 ) -> dict[Feed, DataFrame]:
     """Every feed's requests for the sites and series listed in ``source``."""
     return {
-        PRODUCTION: production_requests(source.spark, production_years),
+        PRODUCTION: production_requests(source.spark, production_years, territory_id),
         WEATHER: weather_requests(source.read(WEATHER_SITES), weather_years),
         PRICES: price_requests(source.read(PRICE_SERIES)),
     }

@@ -1,7 +1,10 @@
 import pytest
 
-from cropmart import cli
-from tests.support import rows_of
+from cropmart import cli, tables
+from cropmart.domain import SOY, Region, Season
+from cropmart.plans import loading, serving
+from tests.samples import harvest
+from tests.support import rows_of, write_inputs
 
 
 def test_a_job_runs_with_its_options_and_writes_its_result(spark, input_dir, tmp_path, monkeypatch):
@@ -17,3 +20,19 @@ def test_help_describes_the_jobs(arguments, capsys):
     with pytest.raises(SystemExit, match="0"):
         cli.main(arguments)
     assert "Call the public services" in capsys.readouterr().out
+
+
+def test_a_warehouse_remembers_its_region_and_refuses_another(spark, tmp_path, warehouse, monkeypatch):
+    monkeypatch.setattr(cli, "build_session", lambda: spark)
+    contents = {
+        tables.RAW_PRODUCTION: harvest(1, "Vila - PR", 2022, SOY, yield_kg_ha=600),
+        tables.RAW_PRICES: [("s", SOY, "2022-02-01", 100, 60), ("s", SOY, "2022-04-01", 999, 60)],
+    }
+    inputs, region = write_inputs(tmp_path / "in", contents), tmp_path / "region.json"
+    region.write_text(Region("PR", Season(9, 1), {SOY: 2}).to_json())
+    cli.main(["build_dim_municipality", inputs, "--warehouse-dir", warehouse.root, "--region", str(region)])
+    for job in (loading.build_fact_production, loading.build_dim_crop, loading.build_fact_monthly_price):
+        job(spark, inputs, warehouse.root)
+    assert rows_of(serving.revenue_view(spark, warehouse.root), "municipality", "revenue_ha") == [("Vila", 1000)]
+    with pytest.raises(ValueError, match="was loaded for"):
+        loading.build_dim_municipality(spark, inputs, warehouse.root, Region())
