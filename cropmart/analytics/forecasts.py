@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cropmart.functions.numbers import ratio
 from cropmart.mart import builds
-from cropmart.operators.joins import join_lookup
+from cropmart.operators.joins import join_few_keys
 from cropmart.operators.least_squares import fit_per_group, linear_term
 from cropmart.storage.scratch import materialize
 
@@ -35,7 +35,8 @@ def rain_response(fact_production: DataFrame, seasons: DataFrame, min_levels: in
     features = ["rain", "rain_squared"]
     samples = materialize(_harvests(fact_production, seasons).where(F.col("rain").isNotNull()), "samples")
     samples = samples.withColumn("rain_squared", F.col("rain") * F.col("rain"))
-    fitted = join_lookup(samples, fit_per_group(samples, ["crop_code"], features, "harvest"), ["crop_code"])
+    fits = fit_per_group(samples, ["crop_code"], features, "harvest")
+    fitted = join_few_keys(samples, fits, ["crop_code"], "municipality_id")
     error = F.col("harvest") - F.col("intercept") - linear_term(features)
     curves = fitted.groupBy(
         "crop_code", "samples", "intercept", F.col("slopes")[0].alias("linear"), F.col("slopes")[1].alias("quadratic")
@@ -87,7 +88,7 @@ def forecast_yield(fact_production: DataFrame, seasons: DataFrame, ridge: float
     targets = harvests.where((F.col("crop_year") == target_year) & has_rain).join(plots, _PLOT)
     shift = linear_term([F.col(one) - F.coalesce(f"anchor.{one}", f"usual.{one}") for one in features])
     predicted = F.exp(F.col("anchor.log_yield") + _clip(F.coalesce(shift, F.lit(0.0)), -2.0, 2.0))
-    return join_lookup(targets, models, ["crop_code"], "left").select(
+    return join_few_keys(targets, models, ["crop_code"], "municipality_id", "left").select(
         *_PLOT,
         "crop_year",
         F.col("harvest").alias("actual_kg_ha"),

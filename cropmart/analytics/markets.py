@@ -11,7 +11,7 @@ from cropmart.functions.dates import harvest_month
 from cropmart.functions.numbers import ratio, whole_units
 from cropmart.mart import builds, views
 from cropmart.mart.star import Mart
-from cropmart.operators.joins import join_lookup
+from cropmart.operators.joins import join_few_keys
 from cropmart.operators.ranking import first_per_group, middle_rows
 from cropmart.storage.scratch import materialize
 from cropmart.tables import FACT_MONTHLY_PRICE
@@ -109,7 +109,7 @@ def price_outliers(raw_prices: DataFrame, tolerance: float = 0.25, min_series: i
     series = materialize(per_series, "series-prices")
     middles = middle_rows(series, month, ["price_per_kg", "series_id"]).where(F.col("size") >= min_series)
     median = (F.col("lower.price_per_kg") + F.col("upper.price_per_kg")) / 2
-    compared = join_lookup(series, middles.withColumn("median_per_kg", median), month)
+    compared = join_few_keys(series, middles.withColumn("median_per_kg", median), month, "series_id")
     return compared.where(_strays(Fraction(str(tolerance)))).select(
         "series_id", *month, "price_per_kg", "median_per_kg", F.col("size").alias("series_count")
     )

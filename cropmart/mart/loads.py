@@ -56,7 +56,7 @@ def stage_fact(changes: Transaction, fact: Table, rows: DataFrame) -> None:
     gaps = []
     for dimension in DIMENSIONS_OF[fact]:
         known = changes.read(dimension).select(*dimension.key, F.lit(True).alias(dimension.name))
-        rows = rows.join(known, list(dimension.key), "left")
+        rows = builds.join_dimension(rows, known, dimension, "left")
         gaps.append(F.when(F.col(dimension.name).isNull(), dimension.name))
     checked = rows.withColumn("missing_from", F.array_compact(F.array(*gaps)))
     is_orphan = F.coalesce(*gaps).isNotNull()

@@ -13,7 +13,7 @@ from cropmart.functions.numbers import ratio
 from cropmart.mart import builds, views
 from cropmart.mart.star import Mart
 from cropmart.operators import constraints
-from cropmart.operators.joins import join_lookup
+from cropmart.operators.joins import join_few_keys
 from cropmart.operators.merge import union_all
 from cropmart.storage.inputs import TableSource
 from cropmart.storage.warehouse import Warehouse
@@ -128,7 +128,7 @@ def indicator_coverage(mart: Mart) -> DataFrame:
     has_rain, has_yield = F.col("rain_mm").isNotNull(), F.col("yield_kg_ha").isNotNull()
     area = F.coalesce("area_ha", F.lit(0))
     return (
-        join_lookup(facts, prices, ["crop_code", "crop_year"], "left")
+        join_few_keys(facts, prices, ["crop_code", "crop_year"], "municipality_id", "left")
         .groupBy("crop_code", "crop_year")
         .agg(
             F.count("*").alias("facts"),

@@ -11,14 +11,15 @@ from cropmart.domain import MEASURE_CODES, SOY
 from cropmart.functions.dates import harvest_month
 from cropmart.functions.numbers import as_doubles, rounded_mean, unit_revenue
 from cropmart.mart.star import Mart
-from cropmart.operators.joins import join_lookup
+from cropmart.operators.joins import join_few_keys
 
 View = Callable[[Mart], DataFrame]
 
 
 def production_view(mart: Mart) -> DataFrame:
     """Area, quantity and yield with municipality and crop names."""
-    named = mart.production.join(mart.municipalities, "municipality_id").join(mart.crops, "crop_code")
+    located = mart.production.join(mart.municipalities, "municipality_id")
+    named = join_few_keys(located, mart.crops, ["crop_code"], "municipality_id")
     return named.select(
         "crop_year", "municipality_id", "municipality", "state_code", "crop_code", "crop", *MEASURE_CODES
     )
@@ -48,7 +49,8 @@ def harvest_prices(monthly_prices: DataFrame, harvest_months: Mapping[int, int])
 
 def with_revenue(yields: DataFrame, prices: DataFrame) -> DataFrame:
     """Value every known yield at its row of ``harvest_prices``, adding ``revenue_ha``."""
-    priced = join_lookup(yields.where(F.col("yield_kg_ha").isNotNull()), prices, ["crop_code", "crop_year"])
+    known = yields.where("yield_kg_ha IS NOT NULL")
+    priced = join_few_keys(known, prices, ["crop_code", "crop_year"], "municipality_id")
     return priced.withColumn("revenue_ha", unit_revenue(F.col("yield_kg_ha"), F.col("harvest_price"), F.col("bag_kg")))
 
 

@@ -25,6 +25,19 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return rows.join(measured(lookup), list(keys), how)
 
 
+def join_few_keys(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner", salts: int = 32
+) -> DataFrame:
+    """Join on keys with so few values that all of them are hot, such as crops or years.
+
+    Spark broadcasts ``lookup`` whenever it finds it small enough. Should it shuffle instead, a salt drawn from the
+    ``spread_by`` column divides every key among tasks.
+    """
+    salted = rows.withColumn("_salt", F.expr(f"pmod(hash({spread_by}), {salts})"))
+    copies = lookup.withColumn("_salt", F.expr(f"explode(sequence(0, {salts - 1}))"))
+    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+
+
 def join_salted(
     rows: DataFrame, matches: DataFrame, keys: Sequence[str], row_id: str, rows_per_salt: int = 1_000
 ) -> DataFrame:

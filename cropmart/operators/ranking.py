@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cropmart.operators.joins import join_lookup
 from cropmart.storage.scratch import materialize
 
 Order = Sequence[Column | str]
@@ -54,8 +53,9 @@ def middle_rows(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame
     ``percentile`` would hold all its values in one task's memory.
     """
     numbered = number_rows(rows, [*keys, *order], "_place")
-    spans = numbered.groupBy(*keys).agg(F.count("*").alias("size"), (F.min("_place") + F.max("_place")).alias("_ends"))
-    central = join_lookup(numbered, spans, keys).where(F.abs(F.col("_place") * 2 - F.col("_ends")) <= 1)
+    spans = numbered.groupBy(*keys).agg(F.count("*").alias("size"), F.min("_place").alias("_first"))
+    middles = spans.selectExpr("size", "explode(array(_first + (size - 1) div 2, _first + size div 2)) AS _place")
+    central = numbered.join(middles, "_place")
     row = F.struct(*rows.columns)
     return central.groupBy(*keys, "size").agg(
         F.min_by(row, "_place").alias("lower"), F.max_by(row, "_place").alias("upper")

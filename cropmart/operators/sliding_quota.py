@@ -91,13 +91,13 @@ def _winners(burst_events: DataFrame, quota: Quota) -> DataFrame:
         .select("burst", "start", "ticks.offset", "ticks.asked")
         .repartition("burst")
         .sortWithinPartitions("burst", "start")
-        .mapInArrow(partial(_replay, cap=quota.cap, window=window), _GRANTS)
+        .mapInArrow(partial(replay_frames, cap=quota.cap, window=window), _GRANTS)
     )
     winners = contenders.join(grants, ["burst", "instant"]).where("place <= granted")
     return winners.selectExpr("event_id", "in_use + place - 1 AS slots_used")
 
 
-def _replay(batches: Iterator[pa.RecordBatch], cap: int, window: int) -> Iterator[pa.RecordBatch]:
+def replay_frames(batches: Iterator[pa.RecordBatch], cap: int, window: int) -> Iterator[pa.RecordBatch]:
     """Grant slots along a partition's frames. ``held`` carries the last frame's slots from batch to batch."""
     held, last_burst = np.empty(0, dtype=np.int64), None
     for batch in batches:

@@ -173,12 +173,14 @@ class Transaction:
     def upsert(self, table: Table, rows: DataFrame, keep: Sequence[str] = ()) -> None:
         """Insert new keys and overwrite stored ones, apart from the ``keep`` columns. Nothing is deleted."""
         rows = table.conform(rows)
-        self._rewrite(table, rows, lambda stored: merge.upsert(stored, rows, table.key, keep))
+        touched = rows.withColumn("cleared", F.lit(False))
+        self._rewrite(table, touched, lambda stored: merge.upsert(stored, rows, table.key, keep))
 
     def replace_slices(self, table: Table, rows: DataFrame, slices: DataFrame) -> None:
         """Delete the rows whose ``split_by`` value is in ``slices``, and insert ``rows``."""
         rows, slices = table.conform(rows), slices.select(table.split_by)
-        touched = slices.union(rows.select(table.split_by))
+        # Unless it is a hash bucket, a slice's part holds nothing else, so its old rows need not be read.
+        touched = slices.withColumn("cleared", F.lit(not table.hashed)).union(rows.select(table.split_by, F.lit(False)))
         self._rewrite(table, touched, lambda stored: merge.replace_slices(stored, rows, slices))
 
     def read(self, table: Table) -> DataFrame:
@@ -198,16 +200,19 @@ class Transaction:
         self._staged[table] = self._pool.submit(in_same_job_group, self._warehouse.layout(table))
 
     def _rewrite(self, table: Table, touched: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
-        """Pass the parts that ``touched`` falls into through ``combine``, and leave the others unread."""
+        """Pass the parts that ``touched`` falls into through ``combine``, and leave the others unread.
+
+        A part that some row of ``touched`` marks as ``cleared`` enters ``combine`` empty.
+        """
 
         def change(stored: Layout) -> Layout:
-            kept = {}
+            kept, old = {}, stored
             if stored and UNSPLIT not in stored:
-                # One value per year or hash bucket, however many rows there are.
-                parts = {row[0] for row in touched.select(self._warehouse.part_of(table)).distinct().collect()}
-                kept = {part: folders for part, folders in stored.items() if part not in parts}
-            old = self._warehouse.scan(table, {part: folders for part, folders in stored.items() if part not in kept})
-            return {**kept, **self._write(table, combine(old))}
+                # One row per year or hash bucket, however many rows are touched.
+                cleared = dict(touched.groupBy(self._warehouse.part_of(table)).agg(F.bool_or("cleared")).collect())
+                kept = {part: folders for part, folders in stored.items() if part not in cleared}
+                old = {part: folders for part, folders in stored.items() if part in cleared and not cleared[part]}
+            return kept | self._write(table, combine(self._warehouse.scan(table, old)))
 
         self._stage(table, change)
 

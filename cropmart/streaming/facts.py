@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cropmart.domain import DEFAULT_REGION, MEASURE_CODES, Region
 from cropmart.mart import builds, views
-from cropmart.operators.joins import join_lookup
+from cropmart.operators.joins import join_few_keys
 from cropmart.operators.merge import union_all, upsert
 from cropmart.storage.warehouse import Transaction, Warehouse
 from cropmart.streaming.runtime import start_committing
@@ -86,7 +86,8 @@ def start_revenue(
     def revalue(changes: Transaction, changed: DataFrame) -> None:
         new_yields = LIVE_YIELDS.conform(changed.where(F.col("municipality_id").isNotNull()))
         new_prices = LIVE_HARVEST_PRICES.conform(changed.where(F.col("municipality_id").isNull()))
-        repriced = join_lookup(warehouse.read(LIVE_YIELDS), new_prices, LIVE_HARVEST_PRICES.key, "left_semi")
+        old_yields = warehouse.read(LIVE_YIELDS)
+        repriced = join_few_keys(old_yields, new_prices, LIVE_HARVEST_PRICES.key, "municipality_id", "left_semi")
         changes.upsert(LIVE_YIELDS, new_yields)
         changes.upsert(LIVE_HARVEST_PRICES, new_prices)
         reached = upsert(repriced, new_yields, key)
