@@ -6,6 +6,7 @@ import pytest
 
 from cropmart import tables
 from cropmart.plans import ingest, loading
+from cropmart.search import catalogue
 from cropmart.sources import mirror, requests
 from cropmart.sources.fetch import FetchError
 from cropmart.storage.inputs import open_tables
@@ -44,7 +45,7 @@ def test_requests_are_encoded_for_the_wire(spark, seeds):
     assert [rows_of(rows, "target") for rows in planned.values()] == [[], [(weather,)], [(prices,)]]
 
 
-def test_fetched_responses_feed_a_refresh(spark, seeds, warehouse):
+def test_fetched_responses_feed_a_refresh_and_a_rebuild(spark, seeds, warehouse):
     for _ in range(2):
         saved = ingest.fetch_live_sources(spark, seeds, warehouse.root, (2021, 2022), transport=healthy_services)
     assert rows_of(saved, "slice_key") == [("1",), ("2021",), ("2022",), ("A B/1",)]
@@ -54,6 +55,10 @@ def test_fetched_responses_feed_a_refresh(spark, seeds, warehouse):
     facts = loading.refresh_production(spark, warehouse.root, warehouse.root)
     assert rows_of(facts, "crop_year", "municipality") == [(2021, "Vila Alta"), (2022, "Vila Alta")]
 
+    sizes = dict(rows_of(loading.rebuild_warehouse(spark, warehouse.root, warehouse.root), "object_name", "row_count"))
+    assert (sizes["revenue_view"], sizes["rain_yield_view"]) == (1, 1)
+    assert sizes["data_dictionary"] == len(catalogue.DESCRIPTIONS) + 2
+
 
 def test_errors_and_timeouts_are_saved_and_then_fail_the_job(spark, seeds, warehouse):
     with pytest.raises(FetchError, match="3 requests failed"):
@@ -64,7 +69,7 @@ def test_errors_and_timeouts_are_saved_and_then_fail_the_job(spark, seeds, wareh
 
 
 def test_a_mirror_returns_bodies_byte_for_byte(spark, tmp_path):
-    body = "﻿ não é JSON\r\n\n🌧\n"
+    body = "\ufeff não é JSON\r\n\n🌧\n"
     payloads = [(1, 1, at(0), 200, body), (2, 2, at(0), 200, "{}"), (3, 2, at(1), 500, "{}"), (4, 9, at(0), 200, "{}")]
     folder = str(tmp_path / "a mirror")
     address = mirror.write_mirror(frame(spark, tables.WEATHER_PAYLOADS, payloads), folder)
