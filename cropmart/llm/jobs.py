@@ -2,19 +2,59 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cropmart.llm import decontamination, near_duplicates, quality_rules
-from cropmart.llm.corpus import BENCHMARK, DOCUMENTS, LABELS
+from cropmart.llm import (
+    context_mixing,
+    decontamination,
+    near_duplicates,
+    piece_codec,
+    quality_classifier,
+    quality_rules,
+    unigram,
+    warc,
+)
+from cropmart.llm.corpus import BENCHMARK, DOCUMENTS, LABELS, PAGES
+from cropmart.llm.piece_model import PieceModel
 from cropmart.operators.joins import spread
 from cropmart.storage.inputs import read_table
+from cropmart.storage.scratch import temporary_folder
+
+DEFAULT_PIECE_MODEL = "piece_bpe_32k.model"
 
 
 def _documents(spark: SparkSession, input_dir: str) -> DataFrame:
     return spread(read_table(spark, input_dir, DOCUMENTS))
 
 
+def read_piece_model(path: str | None = None) -> PieceModel:
+    """The model at ``path``, or else the default one in the folder that ``TOKENIZER_DIR`` names."""
+    return PieceModel.read(path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_PIECE_MODEL))
+
+
+def archive_pages(spark: SparkSession, input_dir: str, archive_dir: str | None = None) -> DataFrame:
+    """Write the pages to WARC archives, read those back with their digests verified, and list what they hold.
+
+    Without ``archive_dir``, the archives last until the application ends.
+    """
+    archives = warc.write_pages(read_table(spark, input_dir, PAGES), archive_dir or temporary_folder(spark, "warc"))
+    return warc.page_inventory(warc.read_archives(archives))
+
+
+def classify_quality(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Score every document with content and page classifiers co-trained from the labels."""
+    labels = read_table(spark, input_dir, LABELS)
+    return quality_classifier.classify(_documents(spark, input_dir), labels).drop("text_hash")
+
+
+def tokenize_documents(spark: SparkSession, input_dir: str, model_path: str | None = None) -> DataFrame:
+    """Encode every document as SentencePiece ids, and check that they decode to its text."""
+    return piece_codec.tokenize(_documents(spark, input_dir), read_piece_model(model_path))
+
+
 def apply_quality_rules(spark: SparkSession, input_dir: str) -> DataFrame:
     """Judge every document by quality rules whose cutoffs are certified per language on the labels."""
     return quality_rules.judge(_documents(spark, input_dir), read_table(spark, input_dir, LABELS)).drop("text_hash")
@@ -26,6 +66,21 @@ def flag_benchmark_quotes(spark: SparkSession, input_dir: str) -> DataFrame:
     return decontamination.flag_contaminated(_documents(spark, input_dir), benchmark).drop("text_hash")
 
 
+def score_documents(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Give every document its log10 probability under a context-mixing model and under word frequencies.
+
+    Both learn from nine tenths of the documents. The rest, chosen by a checksum of the id, are ``held_out``, as are
+    rows without an id.
+    """
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 10 == 0, F.lit(True))
+    docs = _documents(spark, input_dir).select("doc_id", held_out.alias("held_out"), "text")
+    training = docs.where("NOT held_out")
+    scored = unigram.score(context_mixing.score(docs, context_mixing.train(training)), unigram.count_tokens(training))
+    return scored.select(
+        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte"
+    )
+
+
 def group_near_duplicates(spark: SparkSession, input_dir: str) -> DataFrame:
     """Give every document its SimHash in hexadecimal, and the smallest id among its near duplicates."""
     groups = near_duplicates.group_near_duplicates(_documents(spark, input_dir))
