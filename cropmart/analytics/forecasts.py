@@ -36,7 +36,7 @@ def rain_response(fact_production: DataFrame, seasons: DataFrame, min_levels: in
     samples = materialize(_harvests(fact_production, seasons).where(F.col("rain").isNotNull()), "samples")
     samples = samples.withColumn("rain_squared", F.col("rain") * F.col("rain"))
     fits = fit_per_group(samples, ["crop_code"], features, "harvest")
-    fitted = join_few_keys(samples, fits, ["crop_code"], "municipality_id")
+    fitted = join_few_keys(samples, fits, ["crop_code"])
     error = F.col("harvest") - F.col("intercept") - linear_term(features)
     curves = fitted.groupBy(
         "crop_code", "samples", "intercept", F.col("slopes")[0].alias("linear"), F.col("slopes")[1].alias("quadratic")
@@ -88,7 +88,7 @@ def forecast_yield(fact_production: DataFrame, seasons: DataFrame, ridge: float
     targets = harvests.where((F.col("crop_year") == target_year) & has_rain).join(plots, _PLOT)
     shift = linear_term([F.col(one) - F.coalesce(f"anchor.{one}", f"usual.{one}") for one in features])
     predicted = F.exp(F.col("anchor.log_yield") + _clip(F.coalesce(shift, F.lit(0.0)), -2.0, 2.0))
-    return join_few_keys(targets, models, ["crop_code"], "municipality_id", "left").select(
+    return join_few_keys(targets, models, ["crop_code"], "left").select(
         *_PLOT,
         "crop_year",
         F.col("harvest").alias("actual_kg_ha"),
@@ -97,11 +97,12 @@ def forecast_yield(fact_production: DataFrame, seasons: DataFrame, ridge: float
     )
 
 
-def forecast_prices(raw_prices: DataFrame, min_months: int = 24, recent_years: int = 5) -> DataFrame:
+def forecast_prices(raw_prices: DataFrame, min_months: int = 24, yearly_decay: float = 0.7) -> DataFrame:
     """Predict each series' monthly prices in the latest year, for series with ``min_months`` earlier months.
 
-    A month's forecast is the median of that month's prices in ``recent_years``, each carried forward at the
-    series' median yearly growth. Medians keep a wild quote from spoiling it. The windows hold one series' months.
+    A month's forecast is the weighted median of that month's prices in all earlier years, each carried forward at the
+    series' median yearly growth. A year weighs ``yearly_decay`` of the one after it, and never nothing. Medians keep
+    a wild quote from spoiling it. The windows hold one series' months.
     """
     months = materialize(
         builds.priced_rows(raw_prices)
@@ -120,9 +121,8 @@ def forecast_prices(raw_prices: DataFrame, min_months: int = 24, recent_years: i
     yearly = F.when(change > 0, F.pow(change, 1 / (F.col("price_year") - F.lag("price_year").over(same_month))))
     growth = _clip(F.coalesce(F.median("yearly").over(series), F.lit(1.0)), 0.5, 2.0)
     carried = past.withColumn("yearly", yearly).withColumn("carried", F.col("price") * F.pow(growth, age))
-    outlook = (
-        carried.where(age <= recent_years).groupBy("series_id", "price_month").agg(F.median("carried").alias("outlook"))
-    )
+    weight = F.floor(1_000 * F.pow(F.lit(yearly_decay), age)) + 1
+    outlook = carried.groupBy("series_id", "price_month").agg(F.percentile("carried", 0.5, weight).alias("outlook"))
 
     latest = F.max(F.struct("price_year", "price_month", "price"))["price"]
     known = past.groupBy("series_id").agg(F.count("*").alias("months"), latest.alias("baseline_price"))

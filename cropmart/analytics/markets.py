@@ -109,7 +109,7 @@ def price_outliers(raw_prices: DataFrame, tolerance: float = 0.25, min_series: i
     series = materialize(per_series, "series-prices")
     middles = middle_rows(series, month, ["price_per_kg", "series_id"]).where(F.col("size") >= min_series)
     median = (F.col("lower.price_per_kg") + F.col("upper.price_per_kg")) / 2
-    compared = join_few_keys(series, middles.withColumn("median_per_kg", median), month, "series_id")
+    compared = join_few_keys(series, middles.withColumn("median_per_kg", median), month)
     return compared.where(_strays(Fraction(str(tolerance)))).select(
         "series_id", *month, "price_per_kg", "median_per_kg", F.col("size").alias("series_count")
     )

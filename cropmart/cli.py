@@ -15,10 +15,10 @@ from typing import Any
 from pyspark.sql import DataFrame
 
 from cropmart.domain import Region
-from cropmart.plans import audits, backfills, ingest, insights, loading, questions, service, serving
+from cropmart.plans import audits, backfills, feeds, ingest, insights, loading, questions, service, serving
 from cropmart.session import build_session
 
-JOB_MODULES = (ingest, loading, serving, audits, insights, questions, service, backfills)
+JOB_MODULES = (ingest, feeds, loading, serving, audits, insights, questions, service, backfills)
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:

@@ -6,18 +6,31 @@ wraps a lone object into an array and reads quoted numbers. A variant keeps ever
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+import json
+from typing import Any
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cropmart.tables import MEASURE
+from cropmart.functions.binding import let
+from cropmart.functions.numbers import reading
+
+# A variant has a size limit, so a longer text is read in pieces, each with this many elements of its arrays.
+WHOLE_BYTES = 16 << 20
+PIECE_ELEMENTS = 10_000
+
+# The wanted part of a JSON value: a dict of wanted fields, a list of one element's outline, or None for all of it.
+Outline = dict[str, "Outline"] | list["Outline"] | None
 
 
-def parse_whole(text: Column) -> Column:
-    """Parse text that is exactly one JSON value, and give null for anything else.
+class _Number(str):
+    """A JSON number as it was written, so that no digit is lost."""
 
-    Spark's parser stops after the first value and ignores what follows. The text is therefore parsed as the
+
+def _parse_whole(text: Column) -> Column:
+    """Spark's parser stops after the first value and ignores what follows. The text is therefore parsed as the
     first of two array elements, the second being its own checksum, which is only reached if nothing trails.
-    An object that repeats a key is ambiguous and gives null as well.
     """
     seal = F.xxhash64(text)
     sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
@@ -25,6 +38,61 @@ def parse_whole(text: Column) -> Column:
     return F.try_variant_get(F.get(intact, 0), "$[0]", "variant")
 
 
+def _longest_array(value: Any, outline: Outline) -> int:
+    if isinstance(value, dict) and isinstance(outline, dict):
+        return max(_longest_array(value.get(name), inner) for name, inner in outline.items())
+    return len(value) if isinstance(value, list) and isinstance(outline, list) else 0
+
+
+def _piece(value: Any, outline: Outline, elements: slice) -> str:
+    """The JSON text of the wanted part of ``value``, with only these ``elements`` of each outlined array."""
+    if isinstance(value, dict):
+        wanted = outline if isinstance(outline, dict) else dict.fromkeys(value)
+        fields = (
+            f"{json.dumps(name)}:{_piece(value[name], wanted[name], elements)}" for name in wanted if name in value
+        )
+        return "{" + ",".join(fields) + "}"
+    if isinstance(value, list):
+        items, (inner,) = (value[elements], outline) if isinstance(outline, list) else (value, [None])
+        return "[" + ",".join(_piece(item, inner, elements) for item in items) + "]"
+    return value if isinstance(value, _Number) else json.dumps(value)
+
+
+def _refuse(constant: str) -> None:
+    raise ValueError(f"{constant} is not JSON")
+
+
+def _cut(text: bytes, outline: Outline) -> list[str] | None:
+    try:
+        value = json.loads(
+            text.decode(errors="replace"), parse_int=_Number, parse_float=_Number, parse_constant=_refuse
+        )
+        if type(value) is not type(outline):
+            return ["null"]
+        starts = range(0, _longest_array(value, outline) or 1, PIECE_ELEMENTS)
+        return [_piece(value, outline, slice(start, start + PIECE_ELEMENTS)) for start in starts]
+    except (ValueError, RecursionError):
+        return None
+
+
+def with_pieces(rows: DataFrame, text: Column, outline: Outline) -> DataFrame:
+    """Add ``pieces``, an array of variants, which is null unless ``text`` is exactly one JSON value.
+
+    Spark parses an ordinary text as a single piece. One that is very long or repeats a key, of which the last then
+    wins, is first cut up in Python: piece n has the elements from ``n * PIECE_ELEMENTS`` on of each outlined array.
+    """
+
+    @F.arrow_udf("array<string>")
+    def cut(texts: pa.Array) -> pa.Array:
+        pieces = (_cut(one.as_py(), outline) if one.is_valid else None for one in texts)
+        return pa.array(pieces, pa.list_(pa.string()))
+
+    whole = F.col("whole")
+    tried = rows.withColumn("whole", F.when(F.octet_length(text) <= WHOLE_BYTES, _parse_whole(text)))
+    refused = F.transform(cut(F.when(whole.isNull(), text).cast("binary")), lambda piece: F.try_parse_json(piece))
+    return tried.withColumn("pieces", F.when(whole.isNull(), refused).otherwise(F.array(whole))).drop("whole")
+
+
 def is_missing(value: Column) -> Column:
     """Whether a field is absent or a JSON null."""
     return value.isNull() | F.is_variant_null(value)
@@ -32,10 +100,10 @@ def is_missing(value: Column) -> Column:
 
 def is_blank(value: Column) -> Column:
     """Whether a field is missing, or an empty array, object or text."""
-    return is_missing(value) | value.try_cast("string").isin("[]", "{}", "")
+    return is_missing(value) | F.to_json(value).isin("[]", "{}", '""')
 
 
 def json_number(value: Column) -> Column:
-    """A JSON number to six places. Other types, and numbers too large for a measure, give null."""
+    """The ``reading`` of a JSON number. That of any other type is empty."""
     # Going through JSON text keeps the quotes around a text value, which a direct cast would read as a number.
-    return F.to_json(value).try_cast(MEASURE)
+    return let(F.to_json(value), reading)

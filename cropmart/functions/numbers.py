@@ -2,24 +2,47 @@
 
 from __future__ import annotations
 
+import math
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
+from cropmart.functions.binding import let
 from cropmart.tables import MEASURE
 
 _MANTISSA = r"\A\s*[+-]?(?:\d+(?:\.\d*)?|\.\d+)"
 _WHOLE = "decimal(38,0)"
 
 
-def lenient_number(text: Column) -> Column:
-    """Read a decimal-point number to six places. Placeholders such as ``..``, ``-`` or ``NaN`` give null."""
+def reading(text: Column) -> Column:
+    """A number's text as a struct: ``exact`` to six places if it fits a measure, and else ``beyond`` as a double."""
+
+    def with_overflow(exact: Column) -> Column:
+        wide = text.try_cast("double")
+        return F.struct(exact.alias("exact"), F.when(exact.isNull() & (F.abs(wide) < math.inf), wide).alias("beyond"))
+
+    return let(text.try_cast(MEASURE), with_overflow)
+
+
+def read_value(number: Column) -> Column:
+    """A ``reading`` as a double, null if it is empty."""
+    return F.coalesce(number["exact"].cast("double"), number["beyond"])
+
+
+def lenient_reading(text: Column) -> Column:
+    """The ``reading`` of a decimal-point number. That of a placeholder such as ``..``, ``-`` or ``NaN`` is empty."""
     # A long exponent goes through a double, because expanding it as a decimal could exhaust the task.
-    return F.when(text.rlike(_MANTISSA + r"(?:[eE][+-]?\d)?\s*\z"), text.try_cast(MEASURE)).when(
-        text.rlike(_MANTISSA + r"[eE][+-]?\d+\s*\z"), text.try_cast("double").try_cast(MEASURE)
+    plain = F.when(text.rlike(_MANTISSA + r"(?:[eE][+-]?\d)?\s*\z"), text).when(
+        text.rlike(_MANTISSA + r"[eE][+-]?\d+\s*\z"), text.try_cast("double").cast("string")
     )
+    return let(plain, reading)
+
+
+def lenient_number(text: Column) -> Column:
+    """A decimal-point number of any size to six places, or null."""
+    return let(lenient_reading(text), read_value)
 
 
 def whole_units(value: Column, places: int) -> Column:

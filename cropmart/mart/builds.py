@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from cropmart.domain import DEFAULT_REGION, MEASURE_CODES, SUMMER_SEASON, Region, Season
 from cropmart.functions.dates import in_season, season_year
 from cropmart.functions.names import strip_state_suffix
-from cropmart.operators.joins import join_few_keys
 from cropmart.tables import DIM_MUNICIPALITY, FACT_MONTHLY_PRICE, FACT_PRODUCTION, FACT_SEASON_WEATHER, Table
 
 
@@ -67,13 +66,6 @@ def build_dimension(dimension: Table, raw_production: DataFrame, region: Region
     return accepted_members(name_census(raw_production, dimension, region), dimension, region)
 
 
-def join_dimension(facts: DataFrame, members: DataFrame, dimension: Table, how: str = "inner") -> DataFrame:
-    """Join facts to a dimension's ``members``, spreading each crop's municipalities over tasks."""
-    if dimension is not DIM_MUNICIPALITY and "municipality_id" in facts.columns:
-        return join_few_keys(facts, members, dimension.key, "municipality_id", how)
-    return facts.join(members, list(dimension.key), how)
-
-
 def fact_production(raw_production: DataFrame) -> DataFrame:
     """Area, quantity and yield per municipality, year and crop. A repeated measure takes its largest value."""
     # Conditional aggregates need one shuffle, where pivot() needs two.

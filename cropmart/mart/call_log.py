@@ -18,7 +18,8 @@ from cropmart.session import run_together
 from cropmart.storage.scratch import materialize
 from cropmart.tables import DIM_CROP, DIM_MUNICIPALITY, Table
 
-_DIMENSION_OF = {"municipality": DIM_MUNICIPALITY, "crop": DIM_CROP}
+DIMENSION_OF = {"municipality": DIM_MUNICIPALITY, "crop": DIM_CROP}
+_YEARS = ("first_year", "last_year")
 
 
 def answer_calls(mart: Mart, tool_calls: DataFrame, lookup: Lookup, limit: int = ANSWER_LIMIT) -> DataFrame:
@@ -27,7 +28,7 @@ def answer_calls(mart: Mart, tool_calls: DataFrame, lookup: Lookup, limit: int =
     Each distinct set of arguments is answered once. Fragments are matched against the dimensions, not the facts,
     and through an index rather than pair by pair. Calls with a missing argument get no rows.
     """
-    dimensions = [_DIMENSION_OF[name] for name in lookup.names]
+    dimensions = [DIMENSION_OF[name] for name in lookup.names]
     steps = [partial(_complete_calls, tool_calls, lookup), *(partial(_members, mart, table) for table in dimensions)]
     calls, *members = run_together(tool_calls.sparkSession, call, steps)
     mart = mart.using(dict(zip(dimensions, members, strict=True)))
@@ -37,13 +38,19 @@ def answer_calls(mart: Mart, tool_calls: DataFrame, lookup: Lookup, limit: int =
     return join_salted(calls, answers, questions.columns, "call_id").select("call_id", "row_no", *lookup.columns)
 
 
-def _complete_calls(tool_calls: DataFrame, lookup: Lookup) -> DataFrame:
-    """The lookup's distinct calls, with a pattern for each name and a ``first_year`` and ``last_year``."""
+def arguments_of(tool_calls: DataFrame, lookup: Lookup) -> DataFrame:
+    """The lookup's calls, with a pattern per name, a ``first_year`` and ``last_year``, and whether ``complete``."""
     arguments = {f"{name}_pattern": search_pattern(F.col(f"{name}_text")) for name in lookup.names}
-    for bound, logged, widest in zip(("first_year", "last_year"), lookup.logged_years, ALL_YEARS, strict=True):
+    for bound, logged, widest in zip(_YEARS, lookup.logged_years, ALL_YEARS, strict=True):
         arguments[bound] = F.coalesce(logged, F.lit(widest)) if lookup.year_is_optional else F.col(logged)
     calls = tool_calls.where(F.col("tool_name") == lookup.tool_name).withColumns(arguments)
-    return materialize(calls.select("call_id", *arguments).dropna().distinct(), "calls")
+    complete = " AND ".join(f"{name} IS NOT NULL" for name in arguments)
+    return calls.selectExpr("call_id", "tool_name", *arguments, f"{complete} AS complete")
+
+
+def _complete_calls(tool_calls: DataFrame, lookup: Lookup) -> DataFrame:
+    calls = arguments_of(tool_calls, lookup).where("complete").drop("tool_name", "complete")
+    return materialize(calls.distinct(), "calls")
 
 
 def _members(mart: Mart, dimension: Table) -> DataFrame:
@@ -58,14 +65,28 @@ def _answers(mart: Mart, questions: DataFrame, lookup: Lookup, limit: int) -> Da
     order = ["place" if column == "municipality" else column for column in lookup.order]
     wanted, rows, meet_on = questions, lookup.view(mart), []
     if "crop" in lookup.names:
-        crops = match_patterns(questions, "crop_pattern", mart.crops, "crop")
-        wanted = join_lookup(questions, crops.select("crop_pattern", "crop_code"), ["crop_pattern"])
+        crops = match_patterns(questions, "crop_pattern", mart.crops, "crop").select("crop_pattern", "crop_code")
+        wanted = materialize(join_lookup(questions, crops, ["crop_pattern"]), "wanted")
         meet_on.append("crop_code")
     if "municipality" in lookup.names:
-        places = match_patterns(questions, "municipality_pattern", mart.municipalities, "municipality")
-        rows = rows.join(places.select("municipality_pattern", "municipality_id", "place"), "municipality_id")
-        meet_on.append("municipality_pattern")
-        # A question takes a crop and year whole or not at all, so no later row of one can reach an answer.
-        rows = first_per_group(rows, [*meet_on, lookup.year], order, limit, "row_no")
+        meet_on += ["municipality_pattern", *_YEARS]
+        rows = asked_rows(mart, wanted.select(*meet_on).distinct(), lookup)
+        # A question takes a crop whole or not at all, so no later row of one can reach an answer.
+        rows = first_per_group(rows, meet_on, order, limit, "row_no")
     found = rows.join(wanted, meet_on).where(f"{lookup.year} BETWEEN first_year AND last_year")
     return first_per_group(found, questions.columns, order, limit, "row_no")
+
+
+def asked_rows(mart: Mart, asked: DataFrame, lookup: Lookup) -> DataFrame:
+    """Pair each asked municipality pattern, crop and span of years with its rows of the view, and with no others.
+
+    A span is one year or all of them, so a row is offered under both and the join is on equality alone. A pattern
+    that fits many municipalities is salted.
+    """
+    matched = match_patterns(asked, "municipality_pattern", mart.municipalities, "municipality")
+    places = materialize(matched.select("municipality_pattern", "municipality_id", "place"), "places")
+    located = join_salted(places, asked, ["municipality_pattern"], "municipality_id")
+    spans = [(F.col(lookup.year),) * 2] + [tuple(map(F.lit, ALL_YEARS))] * lookup.year_is_optional
+    offers = F.array(*(F.struct(first.alias("first_year"), last.alias("last_year")) for first, last in spans))
+    keys = ["municipality_id" if column == "municipality_pattern" else column for column in asked.columns]
+    return lookup.view(mart).select("*", F.inline(offers)).join(located, keys)

@@ -13,7 +13,7 @@ from cropmart.domain import DEFAULT_REGION, Region
 from cropmart.functions.dates import in_season
 from cropmart.mart import builds
 from cropmart.operators.constraints import orphan_keys
-from cropmart.operators.merge import union_all
+from cropmart.operators.merge import changed_rows, union_all
 from cropmart.session import run_together
 from cropmart.sources.feeds import PRODUCTION, WEATHER, Feed
 from cropmart.storage.scratch import materialize
@@ -52,29 +52,38 @@ def stage_dimension(
 
 
 def stage_fact(changes: Transaction, fact: Table, rows: DataFrame) -> None:
-    """Upsert the facts whose dimension rows exist, as of this transaction, and quarantine the others."""
-    gaps = []
+    """Upsert the new and altered facts whose dimension rows exist, as of this transaction, and quarantine the others.
+
+    Facts that are already stored as they are touch nothing, so a year without changes keeps its files.
+    """
+    rows, gaps = changed_rows(changes.read(fact), fact.conform(rows), fact.key), []
     for dimension in DIMENSIONS_OF[fact]:
         known = changes.read(dimension).select(*dimension.key, F.lit(True).alias(dimension.name))
-        rows = builds.join_dimension(rows, known, dimension, "left")
+        rows = rows.join(known, list(dimension.key), "left")
         gaps.append(F.when(F.col(dimension.name).isNull(), dimension.name))
-    checked = rows.withColumn("missing_from", F.array_compact(F.array(*gaps)))
-    is_orphan = F.coalesce(*gaps).isNotNull()
-    changes.upsert(fact, checked.where(~is_orphan))
-    changes.replace(QUARANTINE_OF[fact], checked.where(is_orphan))
+    checked = materialize(rows.select(*fact.columns, F.array_compact(F.array(*gaps)).alias("missing_from")), fact.name)
+    changes.upsert(fact, checked.where(F.size("missing_from") == 0))
+    changes.replace(QUARANTINE_OF[fact], checked.where(F.size("missing_from") > 0))
+
+
+def _stage_mart(changes: Transaction, feed: Feed, raw: DataFrame, region: Region) -> None:
+    run_together(raw.sparkSession, lambda dimension: stage_dimension(changes, dimension, raw, region), feed.fills)
+    stage_fact(changes, feed.fact, builds.build_fact(feed.fact, raw, region))
 
 
 def load_mart(warehouse: Warehouse, feed: Feed, raw: DataFrame, region: Region = DEFAULT_REGION) -> None:
     """Build a feed's mart tables from ``raw`` and upsert them in one commit, setting bad rows aside."""
     with warehouse.transaction() as changes:
+        _stage_mart(changes, feed, raw, region)
 
-        def build(table: Table) -> DataFrame:
-            if table is feed.fact:
-                return materialize(builds.build_fact(table, raw, region), table.name)
-            return stage_dimension(changes, table, raw, region)
 
-        facts, *_ = run_together(warehouse.spark, build, [feed.fact, *feed.fills])
-        stage_fact(changes, feed.fact, facts)
+def update_mart(warehouse: Warehouse, feed: Feed, region: Region = DEFAULT_REGION) -> None:
+    """``load_mart`` from the warehouse's own raw table, unless no table involved was written since the last time."""
+    note, involved = f"{feed.name}_mart", (feed.raw, feed.fact, *DIMENSIONS_OF[feed.fact])
+    if warehouse.note(note) != warehouse.stamp(*involved):
+        with warehouse.transaction() as changes:
+            _stage_mart(changes, feed, warehouse.read(feed.raw), region)
+            changes.notes[note] = changes.stamp(*involved)
 
 
 def describe_name_changes(before: DataFrame, incoming: DataFrame, after: DataFrame) -> DataFrame:

@@ -128,7 +128,7 @@ def indicator_coverage(mart: Mart) -> DataFrame:
     has_rain, has_yield = F.col("rain_mm").isNotNull(), F.col("yield_kg_ha").isNotNull()
     area = F.coalesce("area_ha", F.lit(0))
     return (
-        join_few_keys(facts, prices, ["crop_code", "crop_year"], "municipality_id", "left")
+        join_few_keys(facts, prices, ["crop_code", "crop_year"], "left")
         .groupBy("crop_code", "crop_year")
         .agg(
             F.count("*").alias("facts"),

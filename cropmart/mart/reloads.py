@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 import math
+from collections.abc import Callable
 from dataclasses import asdict, dataclass
 from datetime import UTC, datetime
 
@@ -16,7 +17,7 @@ from cropmart.operators.ranking import number_rows
 from cropmart.sources.feeds import WEATHER
 from cropmart.sources.responses import Responses, recency
 from cropmart.storage.warehouse import Transaction, Warehouse
-from cropmart.tables import RAW_WEATHER, Table
+from cropmart.tables import MEASURE, RAW_WEATHER, STREAMED_WEATHER, Table
 
 log = logging.getLogger(__name__)
 
@@ -37,6 +38,7 @@ class ReloadReport:
     rows_written: int
     slices_replaced: int
     slices_untouched: int
+    rows_oversized: int
 
 
 def answered_slices(responses: Responses) -> DataFrame:
@@ -44,12 +46,37 @@ def answered_slices(responses: Responses) -> DataFrame:
     return responses.slices().where("answered").select(responses.feed.slice_column)
 
 
+def _loadable(responses: Responses) -> DataFrame:
+    """The chosen responses of the answered slices."""
+    feed = responses.feed
+    if feed.request_key == (feed.slice_column,):
+        return responses.chosen()
+    return join_lookup(responses.chosen(), answered_slices(responses), [feed.slice_column], "left_semi")
+
+
 def incoming_rows(responses: Responses, loaded_at: datetime, chosen: DataFrame | None = None) -> DataFrame:
     """The stamped raw rows of the answered slices, or of the ``chosen`` responses only."""
-    feed = responses.feed
-    if chosen is None and feed.request_key != (feed.slice_column,):
-        chosen = join_lookup(responses.chosen(), answered_slices(responses), [feed.slice_column], "left_semi")
-    return feed.raw.conform(responses.rows(chosen).withColumn("ingested_at", F.lit(loaded_at)))
+    rows = responses.rows(_loadable(responses) if chosen is None else chosen)
+    return responses.feed.raw.conform(rows.withColumn("ingested_at", F.lit(loaded_at)))
+
+
+def quarantine_unusable(changes: Transaction, responses: Responses) -> None:
+    """Add the unusable responses that the feed's quarantine does not hold yet. Its stored bodies are not rewritten."""
+    table, unusable = responses.feed.quarantine, responses.unusable()
+    if (stored := changes.read(table)).inputFiles():
+        unusable = unusable.join(stored, ["payload_id", "fetched_at", "verdict"], "left_anti")
+        if unusable.isEmpty():
+            return
+    changes.append(table, unusable)
+
+
+def quarantine_oversized(changes: Transaction, responses: Responses, chosen: DataFrame, loaded_at: datetime) -> None:
+    """Keep, with their true values, the loaded rows in which a number was too large for the raw table."""
+    feed, affected = responses.feed, chosen.where("oversized > 0")
+    if not affected.isEmpty():
+        log.warning("%s: some numbers do not fit %s; %s lists them", feed.name, feed.raw.name, feed.oversized.name)
+        details = {"ingested_at": F.lit(loaded_at), "reason": F.lit(f"does not fit {MEASURE}")}
+        changes.append(feed.oversized, responses.published_rows(affected, only_oversized=True).withColumns(details))
 
 
 def preview_reload(raw: DataFrame, responses: Responses) -> DataFrame:
@@ -57,29 +84,44 @@ def preview_reload(raw: DataFrame, responses: Responses) -> DataFrame:
     return merge.replace_slices(raw, incoming_rows(responses, datetime.now(UTC)), answered_slices(responses))
 
 
-def reload_raw(warehouse: Warehouse, responses: Responses, loaded_at: datetime | None = None) -> ReloadReport:
-    """Replace every answered slice of the stored raw table in one commit, and quarantine unusable responses."""
+def reload_raw(
+    warehouse: Warehouse,
+    responses: Responses,
+    loaded_at: datetime | None = None,
+    alongside: Callable[[Transaction], None] | None = None,
+) -> ReloadReport:
+    """Replace every answered slice of the stored raw table in one commit, and quarantine unusable responses.
+
+    ``alongside`` may add changes of its own to that commit.
+    """
     feed, loaded_at = responses.feed, loaded_at or datetime.now(UTC)
+    if feed is WEATHER:
+        absorb_streamed_weather(warehouse)
     with warehouse.transaction() as changes:
         changes.replace_slices(feed.raw, incoming_rows(responses, loaded_at), answered_slices(responses))
-        changes.upsert(feed.quarantine, responses.unusable())
+        quarantine_unusable(changes, responses)
         if feed is WEATHER:
             changes.upsert(WEATHER_IN_FORCE, responses.chosen())
         report = _report(responses, loaded_at)
+        if report.rows_oversized:
+            quarantine_oversized(changes, responses, _loadable(responses), loaded_at)
         changes.notes[f"{feed.name}_reload"] = asdict(report) | {"loaded_at": loaded_at.isoformat()}
+        if alongside:
+            alongside(changes)
     log.info("%s: wrote %d raw rows in %d slices", feed.name, report.rows_written, report.slices_replaced)
     return report
 
 
 def _report(responses: Responses, loaded_at: datetime, examples: int = 20) -> ReloadReport:
     slices, column = responses.slices(), responses.feed.slice_column
-    written, replaced, untouched = slices.agg(
-        F.sum(F.when(F.col("answered"), F.col("row_count"))), F.count_if("answered"), F.count_if(~F.col("answered"))
+    totals = (F.sum(F.when(F.col("answered"), F.col(count))) for count in ("row_count", "oversized"))
+    written, oversized, replaced, untouched = slices.agg(
+        *totals, F.count_if("answered"), F.count_if(~F.col("answered"))
     ).first()
     if untouched:
         first = [row[column] for row in slices.where("NOT answered").orderBy(column).take(examples)]
         log.warning("left as they were for lack of a usable response: %s %s (%d in all)", column, first, untouched)
-    return ReloadReport(responses.feed.name, loaded_at, written or 0, replaced, untouched)
+    return ReloadReport(responses.feed.name, loaded_at, written or 0, replaced, untouched, oversized or 0)
 
 
 def slice_counts(raw_before: DataFrame, responses: Responses) -> DataFrame:
@@ -97,17 +139,34 @@ def slice_counts(raw_before: DataFrame, responses: Responses) -> DataFrame:
     )
 
 
+def weather_in_force(warehouse: Warehouse) -> DataFrame:
+    """The ``revision`` that each municipality's raw rows come from, whether a load or the stream brought it."""
+    loaded = warehouse.read(WEATHER_IN_FORCE).select("municipality_id", recency().alias("revision"))
+    streamed = warehouse.read(STREAMED_WEATHER).where("row IS NULL").drop("row")
+    return loaded.union(streamed).groupBy("municipality_id").agg(F.max("revision").alias("revision"))
+
+
+def absorb_streamed_weather(warehouse: Warehouse) -> None:
+    """Move what the stream has appended into the raw table's own files. Readers see no difference."""
+    if warehouse.layout(STREAMED_WEATHER):
+        newest, rows = merge.newest_revisions(warehouse.read(STREAMED_WEATHER), "municipality_id")
+        with warehouse.transaction() as changes:
+            changes.replace_slices(RAW_WEATHER, rows, newest)
+            changes.upsert(WEATHER_IN_FORCE, newest.select("municipality_id", "revision.*"))
+            changes.create(STREAMED_WEATHER)
+
+
 def pending_weather(warehouse: Warehouse, responses: Responses) -> DataFrame:
     """The chosen weather responses that are newer than the one in force for their municipality."""
-    in_force = warehouse.read(WEATHER_IN_FORCE).select("municipality_id", recency().alias("loaded"))
-    compared = responses.chosen().join(in_force, "municipality_id", "left")
-    return compared.where(F.col("loaded").isNull() | (recency() > F.col("loaded"))).drop("loaded")
+    compared = responses.chosen().join(weather_in_force(warehouse), "municipality_id", "left")
+    return compared.where(F.col("revision").isNull() | (recency() > F.col("revision"))).drop("revision")
 
 
 def put_in_force(changes: Transaction, responses: Responses, chosen: DataFrame, loaded_at: datetime) -> None:
     """Replace the raw weather of some municipalities, and record which responses it now comes from."""
     changes.replace_slices(RAW_WEATHER, incoming_rows(responses, loaded_at, chosen), chosen)
     changes.upsert(WEATHER_IN_FORCE, chosen)
+    quarantine_oversized(changes, responses, chosen, loaded_at)
 
 
 def reload_weather_in_groups(
@@ -119,8 +178,9 @@ def reload_weather_in_groups(
     repeated. Groups follow the raw table's buckets, which keeps each commit from rewriting the rows of the others.
     """
     loaded_at = datetime.now(UTC)
+    absorb_streamed_weather(warehouse)
     with warehouse.transaction() as changes:
-        changes.upsert(WEATHER.quarantine, responses.unusable())
+        quarantine_unusable(changes, responses)
         order = [warehouse.part_of(RAW_WEATHER), "municipality_id"]
         queue = number_rows(pending_weather(warehouse, responses), order, "place")
     total = queue.count()

@@ -19,7 +19,7 @@ View = Callable[[Mart], DataFrame]
 def production_view(mart: Mart) -> DataFrame:
     """Area, quantity and yield with municipality and crop names."""
     located = mart.production.join(mart.municipalities, "municipality_id")
-    named = join_few_keys(located, mart.crops, ["crop_code"], "municipality_id")
+    named = join_few_keys(located, mart.crops, ["crop_code"])
     return named.select(
         "crop_year", "municipality_id", "municipality", "state_code", "crop_code", "crop", *MEASURE_CODES
     )
@@ -50,7 +50,7 @@ def harvest_prices(monthly_prices: DataFrame, harvest_months: Mapping[int, int])
 def with_revenue(yields: DataFrame, prices: DataFrame) -> DataFrame:
     """Value every known yield at its row of ``harvest_prices``, adding ``revenue_ha``."""
     known = yields.where("yield_kg_ha IS NOT NULL")
-    priced = join_few_keys(known, prices, ["crop_code", "crop_year"], "municipality_id")
+    priced = join_few_keys(known, prices, ["crop_code", "crop_year"])
     return priced.withColumn("revenue_ha", unit_revenue(F.col("yield_kg_ha"), F.col("harvest_price"), F.col("bag_kg")))
 
 

@@ -25,17 +25,16 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return rows.join(measured(lookup), list(keys), how)
 
 
-def join_few_keys(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner", salts: int = 32
-) -> DataFrame:
-    """Join on keys with so few values that all of them are hot, such as crops or years.
+def join_few_keys(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """``join_lookup`` on integer keys with so few values that all of them are hot, such as crops or years.
 
-    Spark broadcasts ``lookup`` whenever it finds it small enough. Should it shuffle instead, a salt drawn from the
-    ``spread_by`` column divides every key among tasks.
+    Should Spark shuffle, it would keep each key in one task for a following step that groups by it. A second,
+    redundant key hides that layout from later steps, which leaves Spark free to split the join.
     """
-    salted = rows.withColumn("_salt", F.expr(f"pmod(hash({spread_by}), {salts})"))
-    copies = lookup.withColumn("_salt", F.expr(f"explode(sequence(0, {salts - 1}))"))
-    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+    rows, lookup = (
+        side.withColumn("_hash", F.hash(*(F.col(key).cast("bigint") for key in keys))) for side in (rows, lookup)
+    )
+    return join_lookup(rows, lookup, [*keys, "_hash"], how).drop("_hash")
 
 
 def join_salted(

@@ -35,3 +35,17 @@ def replace_slices(stored: DataFrame, incoming: DataFrame, slices: DataFrame) ->
     The slices are listed apart from the rows, so that one which came back empty is cleared too.
     """
     return join_lookup(stored, slices, slices.columns, "left_anti").select(*stored.columns).unionByName(incoming)
+
+
+def changed_rows(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The incoming rows that an upsert would insert or alter."""
+    values = F.struct(*(column for column in incoming.columns if column not in keys)).alias("_values")
+    differing = incoming.select("*", values).join(stored.select(*keys, values), [*keys, "_values"], "left_anti")
+    return differing.select(*incoming.columns)
+
+
+def newest_revisions(revisions: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """Each slice's highest ``revision``, and the rows of those. A null ``row`` only announces a revision."""
+    newest = revisions.where("row IS NULL").groupBy(key).agg(F.max("revision").alias("revision"))
+    rows = join_lookup(revisions.where("row IS NOT NULL"), newest, [key, "revision"], "left_semi")
+    return newest, rows.select(key, "row.*")

@@ -8,7 +8,8 @@ or all zero) has a null similarity with everything, which ranks last.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,9 @@ ITEM_BLOCK = 10_000
 _MATCHES = "query_id bigint, item_id bigint, similarity double"
 _PRODUCT_ERROR = 1e-9
 
+# Takes a block of queries and a block of items, and returns the pairs worth keeping.
+Scorer = Callable[[pa.Table, pa.Table], pa.Table]
+
 
 def nearest(
     queries: DataFrame,
@@ -39,41 +43,54 @@ def nearest(
     Queries that fit one block are broadcast, and the items are scanned where they lie. With more queries, both
     sides are cut into blocks that meet in a shuffle.
     """
+    return ranked(_all_blocks(queries, items, partial(_best, k=k, dimensions=dimensions), query_block, item_block), k)
+
+
+def nearest_within(
+    queries: DataFrame, items: DataFrame, keys: Sequence[str], k: int, dimensions: int, query_block: int = QUERY_BLOCK
+) -> DataFrame:
+    """Like ``nearest``, but a query meets only the items that share ``keys`` with one of its rows.
+
+    The caller keeps each key's items to about ``ITEM_BLOCK``. A key with many queries is split here.
+    """
+    return ranked(_keyed_blocks(queries, items, keys, partial(_best, k=k, dimensions=dimensions), query_block), k)
+
+
+def not_opposed(queries: DataFrame, items: DataFrame, dimensions: int) -> DataFrame:
+    """Each ``query_id`` with every ``item_id`` whose ``similarity`` to it is not negative."""
+    return _all_blocks(queries, items, partial(_not_opposed, dimensions=dimensions), QUERY_BLOCK, ITEM_BLOCK)
+
+
+def _all_blocks(queries: DataFrame, items: DataFrame, score: Scorer, query_block: int, item_block: int) -> DataFrame:
     few = queries.select("id", "vector").limit(query_block + 1).toArrow()
     if few.num_rows > query_block:
         shards = max(1, math.ceil(items.count() / item_block))
         sharded = items.withColumn("shard", block_of(F.lit(shards)))
         copied = queries.withColumn("shard", every_block(F.lit(shards)))
-        return nearest_within(copied, sharded, ["shard"], k, dimensions, query_block)
+        return _keyed_blocks(copied, sharded, ["shard"], score, query_block)
 
     shared = items.sparkSession.sparkContext.broadcast(few)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, batch.num_rows, item_block):
-                yield from _best(shared.value, pa.table(batch.slice(start, item_block)), k, dimensions).to_batches()
+                yield from score(shared.value, pa.table(batch.slice(start, item_block))).to_batches()
 
-    return _ranked(items.select("id", "vector").mapInArrow(scan, _MATCHES), k)
+    return items.select("id", "vector").mapInArrow(scan, _MATCHES)
 
 
-def nearest_within(
-    queries: DataFrame, items: DataFrame, keys: Sequence[str], k: int, dimensions: int, query_block: int = QUERY_BLOCK
+def _keyed_blocks(
+    queries: DataFrame, items: DataFrame, keys: Sequence[str], score: Scorer, query_block: int
 ) -> DataFrame:
-    """Like ``nearest``, but a query meets only the items that share ``keys`` with one of its rows.
-
-    The caller keeps each key's items to about ``ITEM_BLOCK``. A key with many queries is split here.
-    """
     blocks = queries.groupBy(*keys).agg(F.ceil(F.count("*") / query_block).alias("blocks"))
     tile = [*keys, "block"]
 
     def side(rows: DataFrame, block: Column) -> DataFrame:
         return rows.join(blocks, list(keys)).withColumn("block", block).select(*tile, "id", "vector")
 
-    def score(some_queries: pa.Table, some_items: pa.Table) -> pa.Table:
-        return _best(some_queries, some_items, k, dimensions)
-
     asking, offered = side(queries, block_of(F.col("blocks"))), side(items, every_block(F.col("blocks")))
-    return _ranked(asking.groupBy(*tile).cogroup(offered.groupBy(*tile)).applyInArrow(score, _MATCHES), k)
+    paired = asking.groupBy(*tile).cogroup(offered.groupBy(*tile))
+    return paired.applyInArrow(lambda some_queries, some_items: score(some_queries, some_items), _MATCHES)
 
 
 def block_of(blocks: Column) -> Column:
@@ -86,11 +103,11 @@ def every_block(blocks: Column) -> Column:
     return F.explode(F.sequence(F.lit(0), blocks.cast("int") - 1))
 
 
-def _ranked(matches: DataFrame, k: int) -> DataFrame:
+def ranked(matches: DataFrame, k: int) -> DataFrame:
     return first_per_group(matches, ["query_id"], [F.desc_nulls_last("similarity"), "item_id"], k, "rank_no")
 
 
-def _unit_vectors(vectors: pa.ChunkedArray, dimensions: int) -> tuple[np.ndarray, np.ndarray]:
+def unit_vectors(vectors: pa.ChunkedArray, dimensions: int) -> tuple[np.ndarray, np.ndarray]:
     """The vectors scaled to length one, and which of them have a direction. The others become zeros."""
     sized = pc.equal(pc.list_value_length(vectors), dimensions).fill_null(False)
     matrix = np.zeros((len(vectors), dimensions))
@@ -100,14 +117,21 @@ def _unit_vectors(vectors: pa.ChunkedArray, dimensions: int) -> tuple[np.ndarray
     return np.divide(matrix, lengths[:, None], out=np.zeros_like(matrix), where=directed[:, None]), directed
 
 
+def _not_opposed(queries: pa.Table, items: pa.Table, dimensions: int) -> pa.Table:
+    scores = unit_vectors(queries["vector"], dimensions)[0] @ unit_vectors(items["vector"], dimensions)[0].T
+    rows, columns = np.nonzero(scores >= 0)
+    ids = queries["id"].take(rows).cast(pa.int64()), items["id"].take(columns).cast(pa.int64())
+    return pa.table([*ids, scores[rows, columns]], ["query_id", "item_id", "similarity"])
+
+
 def _best(queries: pa.Table, items: pa.Table, k: int, dimensions: int) -> pa.Table:
     """The best ``k`` of one block of items for each of one block of queries."""
     k = min(k, items.num_rows)
     item_ids = items["id"].to_numpy()
     winners, similarities = np.zeros((queries.num_rows, k), dtype=np.int64), np.zeros((queries.num_rows, k))
     if winners.size:
-        asked, asked_directed = _unit_vectors(queries["vector"], dimensions)
-        offered, offered_directed = _unit_vectors(items["vector"], dimensions)
+        asked, asked_directed = unit_vectors(queries["vector"], dimensions)
+        offered, offered_directed = unit_vectors(items["vector"], dimensions)
         for row, rough in enumerate(asked @ offered.T):
             # A matrix product's last digits depend on a vector's place in the block. Rescoring the contenders one
             # by one gives equal vectors equal scores everywhere, so that their ids decide.

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from cropmart.functions.names import fits_pattern, fold_case
 from cropmart.operators.joins import join_lookup, spread
+from cropmart.session import fixed_partitions
+from cropmart.storage.scratch import materialize
 
 # Names are indexed by their pieces of these lengths. The empty piece serves patterns made of wildcards alone.
 PIECE_LENGTHS = (0, 1, 2, 4, 8)
@@ -41,7 +43,12 @@ def _pattern_pieces(patterns: DataFrame, pattern: str) -> DataFrame:
 
 
 def match_patterns(
-    patterns: DataFrame, pattern: str, names: DataFrame, name: str, few_names: int = FEW_NAMES
+    patterns: DataFrame,
+    pattern: str,
+    names: DataFrame,
+    name: str,
+    few_names: int = FEW_NAMES,
+    names_per_salt: int = 1_000,
 ) -> DataFrame:
     """Pair each distinct ``pattern`` (see ``search_pattern``) with every row of ``names`` whose ``name`` fits it."""
     patterns = patterns.select(pattern).distinct()
@@ -54,6 +61,14 @@ def match_patterns(
     postings = _name_pieces(spread(names), name)
     frequency = postings.groupBy("_piece").agg(F.count("*").alias("_names")).hint("merge")
     options = join_lookup(_pattern_pieces(patterns, pattern), frequency, ["_piece"], "left")
-    anchors = options.groupBy(pattern).agg(F.expr("min(struct(coalesce(_names, 0), _piece))._piece AS _piece"))
-    candidates = postings.hint("merge").join(anchors, "_piece")
+    rarest = F.expr("min(struct(coalesce(_names, 0) AS _names, _piece)) AS _rarest")
+    salts = f"greatest(ceil(_rarest._names / {names_per_salt}), 1) AS _salts"
+    anchors = materialize(options.groupBy(pattern).agg(rarest).selectExpr(pattern, "_rarest._piece", salts), "anchors")
+
+    # Every name has the empty piece, and most have a common letter. Such a piece is divided among tasks by a salt.
+    used = join_lookup(postings, anchors.select("_piece", "_salts").distinct(), ["_piece"])
+    salted = used.withColumn("_salt", F.pmod(F.xxhash64(*names.columns), "_salts"))
+    copies = anchors.withColumn("_salt", F.expr("explode(sequence(0, _salts - 1))"))
+    tasks, keys = fixed_partitions(names.sparkSession), ["_piece", "_salt"]
+    candidates = salted.repartition(tasks, *keys).hint("merge").join(copies.repartition(tasks, *keys), keys)
     return candidates.where(fits_pattern(F.col(name), F.col(pattern))).select(pattern, *names.columns)

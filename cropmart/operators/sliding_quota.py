@@ -4,13 +4,14 @@ An event is admitted if fewer than ``cap`` *admitted* events of its key lie with
 decision depends on earlier ones, so no window function can state the rule, and sorting a key's events into one
 task would not survive a flood. The work is arranged so that the events themselves never gather:
 
-1. Events are counted per key and frame, a frame being one window long. A frame that fits under the cap together
-   with the one before it is calm: all its events are admitted, whatever happened earlier.
-2. Calm frames cut a key's traffic into bursts, which are independent and are spread over tasks.
-3. A burst's events are counted per instant, and the counts are packed into one row per frame. The clock's
-   resolution bounds the size of such a row, however heavy the traffic.
-4. A task streams through its frames in order, remembering only the last one, and grants slots to instants.
-5. The grants, at most ``cap`` per frame, are joined to the first events of each instant.
+1. Events are counted per key and instant, and the counts are packed into one row per frame, a frame being one window
+   long. The clock's resolution bounds the size of such a row, however heavy the traffic.
+2. Time is cut into fixed chunks of frames, and a task streams through one key's chunk, granting slots to instants.
+3. A frame that fits under the cap together with the one before it is calm: all its events are admitted, whatever
+   happened earlier. A chunk starts with a short run-up into the one before, and nearly always finds a calm frame there.
+4. Only an overload that fills the whole run-up has to wait. Those are replayed chunk after chunk, and all that one
+   hands to the next is its last frame's grants, at most ``cap`` slots.
+5. Each event looks up its frame's grants. If its instant got only some of the slots it asked for, ids decide.
 
 Events have a unique ``event_id``, a timestamp ``ts`` and non-null keys, and are decided in order of ``ts``, then
 ``event_id``. They are read more than once, so they should come from a stored table.
@@ -25,15 +26,18 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cropmart.functions.dates import frame_number, micros
 from cropmart.operators.joins import join_lookup
+from cropmart.operators.merge import union_all
 from cropmart.operators.ranking import first_per_group
 from cropmart.storage.scratch import materialize
 
-_GRANTS = "burst bigint, instant bigint, granted int, in_use int"
+CHUNK_FRAMES = 1_440
+RUN_UP_FRAMES = 60
 
 
 @dataclass(frozen=True)
@@ -50,96 +54,130 @@ class Quota:
 
 def admitted_events(events: DataFrame, keys: Sequence[str], quota: Quota) -> DataFrame:
     """The ``event_id`` of each admitted event, with the ``slots_used`` by its key when it came."""
-    return _winners(_burst_events(events, keys, quota.window, calm_up_to=0), quota)
-
-
-def refused_events(events: DataFrame, keys: Sequence[str], quota: Quota) -> DataFrame:
-    """The ``event_id`` of each refused event. Calm traffic is only counted, which makes this the cheaper question."""
-    at_risk = materialize(_burst_events(events, keys, quota.window, calm_up_to=quota.cap), "at-risk")
-    return at_risk.join(_winners(at_risk, quota), "event_id", "left_anti").select("event_id")
-
-
-def _burst_events(events: DataFrame, keys: Sequence[str], window: timedelta, calm_up_to: int) -> DataFrame:
-    """The events of all bursts. A ``burst`` is named after an event of its first frame."""
-    framed = events.withColumn("frame", frame_number(F.col("ts"), window))
-    in_order = f"OVER (PARTITION BY {', '.join(keys)} ORDER BY frame)"
-    bursts = (
-        framed.groupBy(*keys, "frame")
-        .agg(F.expr("count(*) AS size"), F.expr("min(event_id) AS name"))
-        .selectExpr(
-            "*",
-            f"lag(frame) {in_order} = frame - 1 AND lag(size) {in_order} + size > {calm_up_to} AS continues",
-            f"lead(frame) {in_order} = frame + 1 AND lead(size) {in_order} + size > {calm_up_to} AS leads_on",
-        )
-        .selectExpr("*", f"last(if(continues, NULL, name)) IGNORE NULLS {in_order} AS burst")
-        .where(f"continues OR leads_on OR size > {calm_up_to}")
-        .select(*keys, "frame", "burst")
-    )
-    return join_lookup(framed, bursts, [*keys, "frame"]).selectExpr("burst", "unix_micros(ts) AS instant", "event_id")
-
-
-def _winners(burst_events: DataFrame, quota: Quota) -> DataFrame:
-    window = micros(quota.window)
-    # Stating the null tests that the joins imply keeps both uses of the contenders equal, so they share a shuffle.
-    known = burst_events.where("burst IS NOT NULL AND instant IS NOT NULL AND event_id IS NOT NULL")
-    contenders = first_per_group(known, ["burst", "instant"], ["event_id"], quota.cap, "place")
-    grants = (
-        contenders.groupBy("burst", "instant")
-        .agg(F.expr("max(place) AS asked"), F.expr(f"pmod(instant, {window}) AS offset"))
-        .groupBy("burst", F.expr("instant - offset AS start"))
-        .agg(F.expr("sort_array(collect_list(struct(offset, asked))) AS ticks"))
-        .select("burst", "start", "ticks.offset", "ticks.asked")
-        .repartition("burst")
-        .sortWithinPartitions("burst", "start")
-        .mapInArrow(partial(replay_frames, cap=quota.cap, window=window), _GRANTS)
+    placed = _with_grants(events, keys, quota, calm_too=True)
+    return _winners(placed.where("grant.slots > 0"), keys, quota).selectExpr(
+        "event_id", "grant.in_use + place - 1 AS slots_used"
     )
-    winners = contenders.join(grants, ["burst", "instant"]).where("place <= granted")
-    return winners.selectExpr("event_id", "in_use + place - 1 AS slots_used")
 
 
-def replay_frames(batches: Iterator[pa.RecordBatch], cap: int, window: int) -> Iterator[pa.RecordBatch]:
-    """Grant slots along a partition's frames. ``held`` carries the last frame's slots from batch to batch."""
-    held, last_burst = np.empty(0, dtype=np.int64), None
-    for batch in batches:
+def with_admitted(events: DataFrame, keys: Sequence[str], quota: Quota) -> DataFrame:
+    """Add ``admitted`` to every event. This is the cheaper question, since calm frames need no grants."""
+    placed = _with_grants(events, keys, quota, calm_too=False)
+    divided = _winners(placed.where("grant.slots < grant.asked"), keys, quota)
+    last_winners = divided.groupBy(*keys, "ts").agg(F.max("event_id").alias("last_winner"))
+    admitted = "grants IS NULL OR (grant IS NOT NULL AND event_id <= coalesce(last_winner, event_id)) AS admitted"
+    return join_lookup(placed, last_winners, [*keys, "ts"], "left").selectExpr(*events.columns, admitted)
+
+
+def _winners(placed: DataFrame, keys: Sequence[str], quota: Quota) -> DataFrame:
+    contenders = placed.select(*keys, "ts", "event_id", "grant")
+    return first_per_group(contenders, [*keys, "ts"], ["event_id"], quota.cap, "place").where("place <= grant.slots")
+
+
+def _with_grants(events: DataFrame, keys: Sequence[str], quota: Quota, calm_too: bool) -> DataFrame:
+    """Add the ``grants`` of each event's frame, and the ``grant`` of its instant if that got any slot."""
+    offset = F.pmod(F.unix_micros("ts"), F.lit(micros(quota.window)))
+    framed = events.withColumns({"frame": frame_number(F.col("ts"), quota.window), "offset": offset})
+    grants = replay(pack_frames(framed, keys, quota), keys, quota, calm_too)
+    own = "get(filter(grants, grant -> grant.offset = offset), 0)"
+    return framed.join(grants, [*keys, "frame"], "left").withColumn("grant", F.expr(own))
+
+
+def pack_frames(framed: DataFrame, keys: Sequence[str], quota: Quota) -> DataFrame:
+    """One row per key and ``frame``, with the slots ``asked`` at each ``offset``. One more than the cap says enough."""
+    ticks = framed.groupBy(*keys, "frame", "offset").agg(F.expr(f"int(least(count(*), {quota.cap + 1})) AS asked"))
+    packed = ticks.groupBy(*keys, "frame").agg(F.expr("sort_array(collect_list(struct(offset, asked))) AS ticks"))
+    return packed.select(*keys, "frame", "ticks.offset", "ticks.asked")
+
+
+def in_chunks(frames: DataFrame) -> DataFrame:
+    """Give each frame its ``chunk``, and copy it into the next if it belongs to that one's run-up."""
+    own, reached = (F.floor((F.col("frame") + ahead) / CHUNK_FRAMES) for ahead in (0, RUN_UP_FRAMES))
+    return frames.select(F.explode(F.sequence(own, reached)).alias("chunk"), "*")
+
+
+def replay(frames: DataFrame, keys: Sequence[str], quota: Quota, calm_too: bool) -> DataFrame:
+    """The ``grants`` of every frame with a refusal, or with ``calm_too`` of all frames."""
+
+    def run(chunks: DataFrame) -> DataFrame:
+        grants = F.lit(None).cast("array<struct<offset: bigint, asked: int, slots: int, in_use: int>>")
+        schema = chunks.withColumn("grants", grants).schema.toNullable()
+        worker = partial(replay_chunks, keys=keys, cap=quota.cap, window=micros(quota.window), calm_too=calm_too)
+        in_order = chunks.repartition("chunk", *keys).sortWithinPartitions("chunk", *keys, "frame")
+        return materialize(in_order.mapInArrow(worker, schema), "grants")
+
+    passes = [run(in_chunks(frames))]
+    waiting = passes[0].where("grants IS NULL").drop("grants")
+    # One row per chunk of time, however many keys are overloaded in it.
+    for chunk in sorted(row["chunk"] for row in waiting.select("chunk").distinct().collect()):
+        due = waiting.where(F.col("chunk") == chunk)
+        last_frames = union_all(passes[:1] + passes[1:][-1:]).where(f"frame = {chunk * CHUNK_FRAMES - 1}")
+        # Held slots are asked for again. They fit under the cap, so all of them are granted again.
+        held = last_frames.where("size(grants) > 0").selectExpr(
+            "chunk + 1 AS chunk", *keys, "frame", "grants.offset", "grants.slots AS asked"
+        )
+        passes.append(run(due.union(held)))
+    return union_all(passes).where("grants IS NOT NULL").select(*keys, "frame", "grants")
+
+
+def replay_chunks(
+    batches: Iterator[pa.RecordBatch], keys: Sequence[str], cap: int, window: int, calm_too: bool
+) -> Iterator[pa.RecordBatch]:
+    """Grant slots along a partition's sorted frames. A frame that has to wait keeps its demand and gets no grants."""
+    held, before, demand_before, unsure_before = np.empty(0, dtype=np.int64), None, 0, False
+    for batch in filter(len, batches):
         offsets, asked = batch["offset"].flatten().to_numpy(), batch["asked"].flatten().to_numpy()
         sizes = batch["offset"].value_lengths().to_numpy()
-        bursts, starts = batch["burst"].to_numpy(), batch["start"].to_numpy()
-        continues = np.concatenate([[bursts[0] == last_burst], bursts[1:] == bursts[:-1]])
-
-        # Lay all frames on one time line, with the carried frame at zero and an empty frame before each burst.
-        row = np.arange(batch.num_rows).repeat(sizes)
-        clock = np.cumsum(2 - continues)[row] * window + offsets
-        granted = _grant_frames(clock, asked, sizes, continues, held, cap, window)
-
-        slots, lucky = np.concatenate([held, clock.repeat(granted)]), np.flatnonzero(granted)
-        in_use = slots.searchsorted(clock[lucky]) - slots.searchsorted(clock[lucky] - window, side="right")
-        held, last_burst = offsets[-sizes[-1] :].repeat(granted[-sizes[-1] :]), bursts[-1]
-        yield pa.record_batch(
-            {
-                "burst": bursts[row[lucky]],
-                "instant": starts[row[lucky]] + offsets[lucky],
-                "granted": granted[lucky],
-                "in_use": in_use.astype(np.int32),
-            }
-        )
+        edges = np.concatenate([[0], np.cumsum(sizes)])
+        demand = np.add.reduceat(asked.astype(np.int64), edges[:-1])
+        follows = _follows(before, batch, keys)
+        continues = follows & (demand + np.concatenate([[demand_before], demand[:-1]]) > cap)
+
+        # Lay all frames on one time line, with the carried frame at zero and an empty frame wherever one is missing.
+        clock = np.cumsum(2 - follows).repeat(sizes) * window + offsets
+        granted = _grant_frames(clock, asked, edges, np.flatnonzero(continues | (demand > cap)), held, cap, window)
+        slots = np.concatenate([held, clock.repeat(granted)])
+        in_use = (slots.searchsorted(clock) - slots.searchsorted(clock - window, side="right")).astype(np.int32)
+
+        # An overload that starts with the run-up may have started earlier. Its slots also show in the next frame.
+        place = batch["frame"].to_numpy() - batch["chunk"].to_numpy() * CHUNK_FRAMES
+        unsure = np.concatenate([[unsure_before], place[~continues] == -RUN_UP_FRAMES])[np.cumsum(~continues)]
+        waiting = unsure | (calm_too & follows & np.concatenate([[unsure_before], unsure[:-1]]))
+        refuses = np.add.reduceat(granted.astype(np.int64), edges[:-1]) < demand
+
+        ticks = {"offset": offsets, "asked": asked, "slots": granted, "in_use": in_use}
+        result = {
+            **{name: batch[name] for name in ("chunk", *keys, "frame")},
+            **{name: pc.if_else(waiting, batch[name], None) for name in ("offset", "asked")},
+            "grants": _pack_grants(ticks, edges, waiting),
+        }
+        wanted = calm_too | refuses | waiting | (place == CHUNK_FRAMES - 1)
+        yield pa.record_batch(result).filter((place >= 0) & wanted)
+        held = offsets[edges[-2] :].repeat(granted[edges[-2] :])
+        before, demand_before, unsure_before = batch.slice(len(batch) - 1), demand[-1], unsure[-1]
+
+
+def _pack_grants(ticks: dict[str, np.ndarray], edges: np.ndarray, waiting: np.ndarray) -> pa.ListArray:
+    """For each frame, those of its instants that got a slot."""
+    lucky = ticks["slots"] > 0
+    grants = pa.StructArray.from_arrays([values[lucky] for values in ticks.values()], list(ticks))
+    return pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(lucky)])[edges], grants, mask=pa.array(waiting))
+
+
+def _follows(before: pa.RecordBatch | None, batch: pa.RecordBatch, keys: Sequence[str]) -> np.ndarray:
+    """Whether each row is the frame right after the row before it, in the same chunk of the same key."""
+    names = ["frame", "chunk", *keys]
+    earlier = pa.concat_batches([(before or batch).select(names)[:1], batch.select(names)[:-1]])
+    same = [pc.equal(earlier[name], batch[name]).to_numpy(zero_copy_only=False) for name in names[1:]]
+    return np.all(same, axis=0) & (earlier["frame"].to_numpy() + 1 == batch["frame"].to_numpy())
 
 
 def _grant_frames(
-    clock: np.ndarray,
-    asked: np.ndarray,
-    sizes: np.ndarray,
-    continues: np.ndarray,
-    held: np.ndarray,
-    cap: int,
-    window: int,
+    clock: np.ndarray, asked: np.ndarray, edges: np.ndarray, contested: np.ndarray, held: np.ndarray, cap: int, window: int
 ) -> np.ndarray:
-    """The slots granted at each instant of ``clock``, which holds ``sizes`` instants for each frame in turn."""
-    edges = np.concatenate([[0], np.cumsum(sizes)])
-    demand = np.add.reduceat(asked.astype(np.int64), edges[:-1])
-    demand_before = np.concatenate([[len(held)], demand[:-1]]) * continues
-
+    """The slots granted at each instant of ``clock``, whose frames lie between ``edges``."""
     granted = asked.copy()
-    for row in np.flatnonzero(demand + demand_before > cap):
+    for row in contested:
         frame = slice(edges[row], edges[row + 1])
         if row:
             before = slice(edges[row - 1], edges[row])

@@ -1,5 +1,6 @@
 """Jobs that run a stored table through a streaming job, restarting it from saved progress after each delivery.
 
+Run again on the same warehouse, a job takes the rows that were added since, and ends as one run over all rows would.
 To follow a live folder instead, pass ``streaming.runtime.read_landing`` to the same streaming job.
 """
 
@@ -9,7 +10,9 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cropmart.domain import Region
 from cropmart.functions.numbers import as_doubles
+from cropmart.mart.star import open_for_loading
 from cropmart.storage.inputs import open_tables
 from cropmart.storage.warehouse import Warehouse
 from cropmart.streaming import bursts, facts, quotas, reloads
@@ -57,27 +60,37 @@ def stream_unauthorized_bursts(
     source, warehouse = open_tables(spark, input_dir), Warehouse(spark, warehouse_dir)
     job = bursts.BurstStream(warehouse)
     backlog = Backlog(warehouse, "bursts", source, REQUEST_LOG, deliveries, "received_at")
-    backfill(job.start, backlog, at_end=partial(job.end_log, source.read(REQUEST_LOG)))
+    backfill(job.start, backlog)
+    job.drain(backlog.taken())
     return warehouse.read(bursts.UNAUTHORIZED_BURSTS)
 
 
 def stream_season_weather(
-    spark: SparkSession, input_dir: str, warehouse_dir: str | None = None, deliveries: int = DELIVERIES
+    spark: SparkSession,
+    input_dir: str,
+    warehouse_dir: str | None = None,
+    deliveries: int = DELIVERIES,
+    region: Region | None = None,
 ) -> DataFrame:
-    """Keep the season sums current while daily rows stream in, and return the stored fact."""
-    source, warehouse = open_tables(spark, input_dir), Warehouse(spark, warehouse_dir)
-    backlog = Backlog(warehouse, "seasons", source, RAW_WEATHER, deliveries)
-    backfill(partial(facts.start_season_weather, warehouse), backlog)
+    """Keep the mart's season sums current while daily rows stream in, and return them with their progress."""
+    warehouse, region = open_for_loading(spark, warehouse_dir, region)
+    backlog = Backlog(warehouse, "seasons", open_tables(spark, input_dir), RAW_WEATHER, deliveries)
+    backfill(partial(facts.start_season_weather, warehouse, region=region), backlog)
     return as_doubles(warehouse.read(facts.LIVE_SEASON_WEATHER))
 
 
 def stream_revenue(
-    spark: SparkSession, input_dir: str, warehouse_dir: str | None = None, deliveries: int = DELIVERIES
+    spark: SparkSession,
+    input_dir: str,
+    warehouse_dir: str | None = None,
+    deliveries: int = DELIVERIES,
+    region: Region | None = None,
 ) -> DataFrame:
     """Keep revenue per hectare current while yields and prices stream in apart, and return the stored table."""
-    source, warehouse = open_tables(spark, input_dir), Warehouse(spark, warehouse_dir)
+    source = open_tables(spark, input_dir)
+    warehouse, region = open_for_loading(spark, warehouse_dir, region)
     backlogs = [Backlog(warehouse, "revenue", source, table, deliveries) for table in (RAW_PRODUCTION, RAW_PRICES)]
-    backfill(partial(facts.start_revenue, warehouse), *backlogs)
+    backfill(partial(facts.start_revenue, warehouse, region=region), *backlogs)
     return as_doubles(warehouse.read(facts.LIVE_REVENUE))
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cropmart.domain import FIRST_PRICE_YEAR
-from cropmart.functions.numbers import as_doubles
+from cropmart.mart import reloads
 from cropmart.operators.merge import union_all
 from cropmart.sources import fetch, mirror, requests
 from cropmart.sources.feeds import PRICES, PRODUCTION, WEATHER, Feed
@@ -39,7 +39,7 @@ def fetch_live_sources(
     weather_years: tuple[int, int] = requests.WEATHER_YEARS,
     territory_id: int = requests.DEFAULT_TERRITORY,
     addresses: Mapping[str, str] = requests.SERVICE_ADDRESSES,
-    connections: int = 4,
+    connections: int = fetch.WEB_CONNECTIONS,
     timeout: float = fetch.TIMEOUT_SECONDS,
     transport: fetch.Transport = fetch.get,
 ) -> DataFrame:
@@ -78,7 +78,7 @@ def fetch_from_mirror(
     """
     source, warehouse = open_tables(spark, input_dir), Warehouse(spark, warehouse_dir)
     address = address or mirror.write_mirror(source.read(WEATHER.payloads), output_folder(spark, "mirror"))
-    responses = fetch.fetch(mirror.mirror_requests(source.read(WEATHER_SITES)), address)
+    responses = fetch.fetch(mirror.mirror_requests(WEATHER, source.read(WEATHER_SITES)), address)
     saved = fetch.save_responses(warehouse, WEATHER, responses)
     fetch.report_failures(WEATHER, saved)
     fetched = F.col("http_status").eqNullSafe(HTTP_OK)
@@ -94,7 +94,7 @@ def fetch_from_mirror(
 def _quarantine(warehouse: Warehouse, *parsed: Responses) -> None:
     with warehouse.transaction() as changes:
         for responses in parsed:
-            changes.upsert(responses.feed.quarantine, responses.unusable())
+            reloads.quarantine_unusable(changes, responses)
 
 
 def _read(
@@ -102,7 +102,7 @@ def _read(
 ) -> DataFrame:
     responses = read_responses(open_tables(spark, input_dir), feed, first_year)
     _quarantine(Warehouse(spark, warehouse_dir), responses)
-    return as_doubles(responses.rows())
+    return responses.published_rows()
 
 
 def read_production_payloads(spark: SparkSession, input_dir: str, warehouse_dir: str | None = None) -> DataFrame:

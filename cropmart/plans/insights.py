@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cropmart.analytics import forecasts, markets, profiles, seasons, year_effects
+from cropmart.analytics import alerts, forecasts, markets, profiles, seasons, year_effects
 from cropmart.domain import SOY, WHEAT, WINTER_SEASON, Season
 from cropmart.functions.numbers import as_doubles
 from cropmart.mart import builds, views
 from cropmart.mart.star import open_mart
 from cropmart.storage.inputs import read_table
+from cropmart.storage.warehouse import Warehouse
 from cropmart.tables import RAW_PRICES, RAW_WEATHER
 
 
@@ -38,6 +39,14 @@ def season_water_stress(spark: SparkSession, input_dir: str) -> DataFrame:
     return as_doubles(seasons.water_stress(mart.source.read(RAW_WEATHER), mart.region.season))
 
 
+def rain_alerts(spark: SparkSession, input_dir: str, warehouse_dir: str | None = None, days: int = 30) -> DataFrame:
+    """Store the spells in which a municipality's last 30 days were drier or wetter than ever at that time of year."""
+    warehouse = Warehouse(spark, warehouse_dir)
+    with warehouse.transaction() as changes:
+        changes.replace(alerts.RAIN_ALERTS, alerts.rain_alerts(read_table(spark, input_dir, RAW_WEATHER), days))
+    return as_doubles(warehouse.read(alerts.RAIN_ALERTS))
+
+
 def revenue_change_drivers(spark: SparkSession, input_dir: str) -> DataFrame:
     """Explain each yearly change in revenue per hectare by yield and by price."""
     return markets.revenue_changes(open_mart(spark, input_dir))

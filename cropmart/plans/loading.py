@@ -133,7 +133,7 @@ def _refresh(
 ) -> Mart:
     source = open_tables(spark, input_dir)
     warehouse, region = open_for_loading(spark, warehouse_dir, region)
-    refresh.refresh(warehouse, refresh.prepare(warehouse, source, feed, region, first_year), region)
+    refresh.refresh(warehouse, source, feed, region, first_year)
     return Mart(warehouse, region)
 
 
@@ -167,7 +167,7 @@ def refresh_warehouse(
     warehouse, region = open_for_loading(spark, warehouse_dir, region)
     refresh.in_loading_order(spark, lambda feed: refresh.adopt_mart(warehouse, source, feed, region))
     before = {table: warehouse.read(table) for table in tables.MART_TABLES}
-    refresh.refresh_all(warehouse, read_all_responses(source), region)
+    refresh.refresh_all(warehouse, source, region)
     return union_all(refresh.count_changes(table, old, warehouse.read(table)) for table, old in before.items())
 
 
@@ -227,9 +227,7 @@ def rebuild_warehouse(
     """Build a new warehouse from saved responses alone, register its views, and report the size of every object."""
     source = open_tables(spark, input_dir)
     warehouse, region = open_for_loading(spark, warehouse_dir, region)
-    parsed = read_all_responses(source)
-    refresh.create_tables(warehouse)
-    refresh.refresh_all(warehouse, parsed, region)
+    refresh.rebuild(warehouse, read_all_responses(source), region)
     mart = Mart(warehouse, region)
     dictionary.write_index(warehouse, catalogue.entries_for(source, mart), encoder)
     stored = {table.name: warehouse.read(table) for table in tables.WAREHOUSE_TABLES}

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cropmart.domain import SOY_NAME
 from cropmart.functions.numbers import as_doubles
-from cropmart.mart import call_log, export, lookups, refresh, reports, views
+from cropmart.mart import call_log, empty_answers, export, lookups, refresh, reports, views
 from cropmart.mart.star import open_mart
 from cropmart.search import dictionary
 from cropmart.storage.database import Database
@@ -129,11 +129,16 @@ def answer_revenue_calls(spark: SparkSession, input_dir: str) -> DataFrame:
     return _answer_log(spark, input_dir, lookups.REVENUE)
 
 
+def explain_empty_answers(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Say why each lookup in the tool log that gets no rows gets none."""
+    mart = open_mart(spark, input_dir)
+    return empty_answers.explain(mart, mart.source.read(TOOL_CALLS))
+
+
 def export_production_records(spark: SparkSession, input_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Export the production view as JSON lines, and return what reading them back gives."""
-    destination = Warehouse(spark, warehouse_dir)
-    export.write_production_records(open_mart(spark, input_dir), destination)
-    return export.read_production_records(destination)
+    """Export the production view as JSON lines to ``production_records``, and return what reading them back gives."""
+    folder = export.write_production_records(open_mart(spark, input_dir), Warehouse(spark, warehouse_dir))
+    return export.read_production_records(spark, folder)
 
 
 def publish_mart_to_database(
@@ -147,4 +152,5 @@ def publish_mart_to_database(
     mart = open_mart(spark, input_dir)
     contents = export.consistent_tables(mart) | {DATA_DICTIONARY: dictionary.indexed_entries(mart)}
     database.replace(contents)
-    return refresh.inventory({table.name: database.read(table) for table in contents})
+    sizes = [(table.name, *database.count(table, refresh.YEAR_COLUMNS)) for table in contents]
+    return spark.createDataFrame(sizes, "object_name string, row_count bigint, latest_year int")

@@ -1,14 +1,18 @@
-"""Approximate search through an inverted-file index.
+"""Approximate search through a two-level inverted-file index.
 
-k-means divides the entries into cells of similar vectors. A question is scored only against the entries of the
-cells whose centres are nearest to it, so it may miss a neighbour that lies just across a cell's border. How many
-cells are needed depends on how clustered the vectors are, so that number is measured when the index is written.
+k-means over all entries divides them into regions, and k-means within each region into cells. Both run until they
+have settled. The cells grow in number with the dictionary and are an ordinary table, which no process holds whole.
+
+A question first searches the cells with the nearest centres. It then searches every other cell that is close or wide
+enough to hold something better than what it has found. Nothing is tuned on questions: clustered vectors need few
+cells, and vectors without structure get all of them searched.
 """
 
 from __future__ import annotations
 
 import math
 
+import numpy as np
 import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import Normalizer
@@ -16,6 +20,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cropmart.functions.binding import let
 from cropmart.functions.vectors import DIMENSIONS, has_direction
 from cropmart.operators import neighbours
 from cropmart.search.dictionary import ANSWERS_PER_QUESTION, as_vectors
@@ -23,30 +28,32 @@ from cropmart.storage.scratch import materialize
 from cropmart.storage.warehouse import Warehouse
 from cropmart.tables import Table
 
-# The cap on cells bounds the centres, and with them everything that is broadcast or collected here.
-MAX_CELLS = 4_096
-TRAINING_VECTORS_PER_CELL = 100
-TUNING_QUESTIONS = 32
+# The first level's fan-out bounds everything that is broadcast or collected here. Regions may be of any size.
+FAN_OUT = 4_096
+# The share of a cell's radius by which a member is expected to outscore the centre, at most. At 1, search is exact.
+REACH = 0.5
 
-CELLS = Table("dictionary_cells", {"cell": "int", "shards": "int", "embedding": "array<float>"}, key=("cell",))
+CELLS = Table(
+    "dictionary_cells",
+    {"cell": "bigint", "region": "int", "radius": "float", "embedding": "array<float>"},
+    key=("cell",),
+)
 CELL_MEMBERS = Table(
-    "dictionary_cell_members", {"cell": "int", "shard": "int", "id": "bigint", "vector": "array<float>"}, key=("id",)
+    "dictionary_cell_members",
+    {"region": "int", "cell": "bigint", "id": "bigint", "vector": "array<float>"},
+    key=("id",),
 )
-
-_PROBES_NOTE = "dictionary_cell_probes"
+_PLACED = f"{CELL_MEMBERS.schema}, radius float, embedding array<float>"
 
 
 def _searchable(rows: DataFrame, id_column: str) -> DataFrame:
     return as_vectors(rows, id_column).where(has_direction(F.col("vector")))
 
 
-def write_index(
-    warehouse: Warehouse, entries: DataFrame, typical_questions: DataFrame, recall: float = 0.97, seed: int = 7
-) -> None:
-    """Replace the index, tuned to find ``recall`` of the true neighbours of a few ``typical_questions``.
+def write_index(warehouse: Warehouse, entries: DataFrame, seed: int = 7) -> None:
+    """Replace the index with one of all valid entries, in cells of about the square root of their number.
 
-    It has about the square root of as many cells as there are valid entries. A crowded cell, such as one of many
-    equal vectors, is cut into shards that are stored and scored apart.
+    A region beyond one task's share, such as one of many equal vectors, is dealt into parts that are divided apart.
     """
     vectors = _searchable(entries, "entry_id")
     count = vectors.count()
@@ -55,55 +62,84 @@ def write_index(
             changes.create(CELLS)
             changes.create(CELL_MEMBERS)
             return
-        centres, placed = _cluster(vectors, count, seed)
-        sizes = placed.groupBy("cell").agg(F.ceil(F.count("*") / neighbours.ITEM_BLOCK).alias("shards"))
-        members = placed.join(F.broadcast(sizes), "cell").withColumn("shard", neighbours.block_of(F.col("shards")))
-        changes.replace(CELLS, sizes.join(centres, "cell"))
-        changes.replace(CELL_MEMBERS, members.repartition("cell", "shard").sortWithinPartitions("cell", "shard"))
-        changes.notes[_PROBES_NOTE] = _probes_needed(typical_questions, centres, placed, recall)
-
-
-def _cluster(vectors: DataFrame, count: int, seed: int) -> tuple[DataFrame, DataFrame]:
-    """The cells' centres, learned from a sample, and every vector with its ``cell``."""
-    wanted = min(MAX_CELLS, max(2, math.isqrt(count)))
-    directions = Normalizer(inputCol="dense", outputCol="features").transform(
-        vectors.withColumn("dense", array_to_vector(F.col("vector")))
+        regional = _into_regions(vectors, min(FAN_OUT, max(2, round(count ** (1 / 3)))), seed)
+        sizes = regional.groupBy("region").agg(F.ceil(F.count("*") / neighbours.ITEM_BLOCK).alias("parts"))
+        parts = regional.join(F.broadcast(sizes), "region").withColumn("part", neighbours.block_of(F.col("parts")))
+
+        def divide(part: pa.Table) -> pa.Table:
+            return _into_cells(part, math.ceil(len(part) / math.sqrt(count)), seed)
+
+        placed = materialize(parts.groupBy("region", "part").applyInArrow(divide, _PLACED), "cells")
+        changes.replace(CELLS, placed.where("id = cell"))
+        changes.replace(CELL_MEMBERS, placed)
+
+
+def _into_regions(vectors: DataFrame, regions: int, seed: int) -> DataFrame:
+    dense = vectors.withColumn("dense", array_to_vector(F.col("vector")))
+    directions = Normalizer(inputCol="dense", outputCol="features").transform(dense)
+    # Only the tolerance ends the fit. The block solver fails when equal vectors leave fewer centres than asked for.
+    method = KMeans(k=regions, initMode="random", solver="row", maxIter=2**31 - 1, seed=seed, predictionCol="region")
+    return materialize(method.fit(directions).transform(directions).select("region", "id", "vector"), "regions")
+
+
+def _into_cells(part: pa.Table, cells: int, seed: int) -> pa.Table:
+    """Cluster until nothing improves. A cell is named after its smallest id, whose row has its centre and radius."""
+    part = part.sort_by("id")
+    points, _ = neighbours.unit_vectors(part["vector"], DIMENSIONS)
+    centres, error = np.random.default_rng(seed).choice(points, cells, replace=False), np.inf
+    while True:
+        nearest = np.argmax(points @ centres.T - (centres**2).sum(axis=1) / 2, axis=1)
+        _, firsts, cell = np.unique(nearest, return_index=True, return_inverse=True)
+        centres = np.eye(len(firsts))[cell].T @ points / np.bincount(cell)[:, None]
+        distances = np.linalg.norm(points - centres[cell], axis=1)
+        error, before = distances @ distances, error
+        if error >= before:
+            break
+    radii = np.zeros(len(firsts))
+    np.maximum.at(radii, cell, distances)
+    own = pa.array(cell, mask=firsts[cell] != np.arange(len(part)))
+    return pa.table(
+        {
+            **{name: part[name] for name in ("region", "id", "vector")},
+            "cell": part["id"].take(firsts[cell]),
+            "radius": pa.array(radii.astype(np.float32)).take(own),
+            "embedding": pa.array(list(centres.astype(np.float32))).take(own),
+        }
     )
-    training = directions.sample(fraction=min(1.0, wanted * TRAINING_VECTORS_PER_CELL / count), seed=seed)
-    # The block solver fails when equal vectors leave fewer centres than were asked for.
-    model = KMeans(k=wanted, initMode="random", solver="row", maxIter=5, seed=seed, predictionCol="cell").fit(training)
-    found = [centre.tolist() for centre in model.clusterCenters()]
-    centres = vectors.sparkSession.createDataFrame(pa.table({"cell": range(len(found)), "embedding": found}))
-    return centres, materialize(model.transform(directions).select("cell", "id", "vector"), "cells")
-
-
-def _probes_needed(questions: DataFrame, centres: DataFrame, placed: DataFrame, recall: float) -> int:
-    """How many of its nearest cells a question must search to reach ``recall``. Without questions, all of them."""
-    tuning = _searchable(questions, "question_id").orderBy(F.xxhash64("id")).limit(TUNING_QUESTIONS)
-    truth = neighbours.nearest(tuning, placed, ANSWERS_PER_QUESTION, DIMENSIONS).selectExpr("query_id", "item_id AS id")
-    cell_ranks = neighbours.nearest(tuning, as_vectors(centres, "cell"), MAX_CELLS, DIMENSIONS)
-    reached = placed.join(truth, "id").join(cell_ranks.withColumnRenamed("item_id", "cell"), ["query_id", "cell"])
-    return reached.agg(F.percentile_approx("rank_no", recall)).first()[0] or MAX_CELLS
 
 
 def search(
-    warehouse: Warehouse, questions: DataFrame, k: int = ANSWERS_PER_QUESTION, probes: int | None = None
+    warehouse: Warehouse, questions: DataFrame, k: int = ANSWERS_PER_QUESTION, reach: float = REACH
 ) -> DataFrame:
-    """About the ``k`` nearest entries for each question with a valid ``embedding``, with their true scores.
-
-    ``probes`` overrides the tuned number of cells to search. At least ``k`` are, so ``k`` entries are always found.
-    """
+    """About the ``k`` nearest entries for each question with a valid ``embedding``, with their true scores."""
     if not warehouse.has(CELLS):
         raise FileNotFoundError(f"the warehouse at {warehouse.root} has no cell index")
-    cells, asked = warehouse.read(CELLS), _searchable(questions, "question_id")
-    probes = max(k, probes or warehouse.note(_PROBES_NOTE) or k)
-    nearest_cells = neighbours.nearest(asked, as_vectors(cells, "cell"), probes, DIMENSIONS)
-    visits = materialize(nearest_cells.selectExpr("query_id AS id", "cast(item_id AS int) AS cell"), "visits")
-
-    # Members are stored in cell order, so naming the visited cells lets the scan skip the others.
-    visited = [row["cell"] for row in visits.select("cell").distinct().collect()]
-    members = warehouse.read(CELL_MEMBERS).where(F.col("cell").isin(visited))
-    shards = cells.select("cell", neighbours.every_block(F.col("shards")).alias("shard"))
-    visitors = visits.join(shards, "cell").join(asked, "id")
-    matches = neighbours.nearest_within(visitors, members, ["cell", "shard"], k, DIMENSIONS)
+    asked = _searchable(questions, "question_id")
+    # No cell is empty, so k of them hold k entries.
+    nearest = materialize(neighbours.nearest(asked, as_vectors(warehouse.read(CELLS), "cell"), k, DIMENSIONS), "visits")
+    found = materialize(_search_cells(warehouse, asked, nearest, k), "found")
+    further = promising_cells(warehouse, asked, found, reach).join(nearest, ["query_id", "item_id"], "left_anti")
+    matches = neighbours.ranked(found.union(_search_cells(warehouse, asked, materialize(further, "visits"), k)), k)
     return matches.selectExpr("query_id AS question_id", "rank_no", "item_id AS entry_id", "similarity AS score")
+
+
+def promising_cells(warehouse: Warehouse, asked: DataFrame, found: DataFrame, reach: float) -> DataFrame:
+    """Each question's cells in which centre score plus ``reach`` times radius attains the worst score ``found``.
+
+    That inequality is the sign of one dot product, once both vectors are given two more components.
+    """
+    worst = found.groupBy(F.col("query_id").alias("id")).agg(F.min("similarity").alias("worst"))
+    vector = F.col("vector").cast("array<double>")
+    length = F.sqrt(F.aggregate(vector, F.lit(0.0), lambda total, value: total + value * value))
+    extension = let(length, lambda scale: F.array(reach * scale, -F.col("worst") * scale))
+    questions = asked.join(worst, "id").select("id", F.concat(vector, extension).alias("vector"))
+    cells = warehouse.read(CELLS).selectExpr("cell AS id", "concat(embedding, array(radius + 1e-5, 1)) AS vector")
+    return neighbours.not_opposed(questions, cells, DIMENSIONS + 2)
+
+
+def _search_cells(warehouse: Warehouse, asked: DataFrame, visits: DataFrame, k: int) -> DataFrame:
+    visits = visits.selectExpr("query_id AS id", "item_id AS cell")
+    # Members are stored by region, so naming the visited regions lets the scan skip the others.
+    visited = warehouse.read(CELLS).join(visits, "cell", "left_semi").select("region").distinct()
+    members = warehouse.read(CELL_MEMBERS).where(F.col("region").isin([row["region"] for row in visited.collect()]))
+    return neighbours.nearest_within(visits.join(asked, "id"), members, ["cell"], k, DIMENSIONS)

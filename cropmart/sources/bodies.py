@@ -1,35 +1,39 @@
 """The body format of each feed.
 
-Every reader takes responses with a parsed ``document`` and adds two columns: ``elements``, an array of raw rows
-numbered by ``element_no``, and ``sound``, which is true only if the whole body can be loaded.
+Every reader takes one parsed piece of a body, and the number of array elements in the pieces before it. It gives a
+struct of ``elements``, an array of raw rows numbered by ``element_no`` with each measure as a ``reading``, and
+``sound``, which is true only if the whole piece can be loaded.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from cropmart.functions.binding import let
 from cropmart.functions.dates import iso_date, iso_date_prefix
 from cropmart.functions.documents import is_blank, is_missing, json_number
-from cropmart.functions.numbers import lenient_number
+from cropmart.functions.numbers import lenient_reading, read_value
 
 # Field names as the services send them. In production, D1 is the municipality, D2 the measure, D3 the year and
 # D4 the crop, each as a code (C) or a name (N); MN is the unit and V the value.
-PRODUCTION_BODY = (
-    "array<struct<D1C:string, D1N:string, D2C:string, D2N:string, D3C:string, D4C:string, D4N:string,"
-    " MN:string, V:string>>"
-)
+PRODUCTION_FIELDS = ("D1C", "D1N", "D2C", "D2N", "D3C", "D4C", "D4N", "MN", "V")
+PRODUCTION_BODY = f"array<struct<{', '.join(f'{name}:string' for name in PRODUCTION_FIELDS)}>>"
 WEATHER_BODY = "struct<daily:variant>"
 WEATHER_DAILY = "struct<time:variant, precipitation_sum:array<variant>, et0_fao_evapotranspiration:array<variant>>"
 PRICE_BODY = "struct<value:variant>"
-PRICE_POINTS = "array<struct<VALDATA:string, VALVALOR:variant>>"
+PRICE_POINT = "struct<VALDATA:string, VALVALOR:variant>"
 
+PRODUCTION_OUTLINE = [dict.fromkeys(PRODUCTION_FIELDS)]
+WEATHER_OUTLINE = {"daily": {"time": [None], "precipitation_sum": [None], "et0_fao_evapotranspiration": [None]}}
+PRICE_OUTLINE = {"value": [{"VALDATA": None, "VALVALOR": None}]}
 
-def _number_or_missing(value: Column) -> Column:
-    return is_missing(value) | json_number(value).isNotNull()
 
+def _content(elements: Column, sound: Column) -> Column:
+    return F.struct(F.coalesce(elements, F.array()).alias("elements"), sound.eqNullSafe(True).alias("sound"))
 
-def read_production_bodies(responses: DataFrame) -> DataFrame:
+
+def read_production_piece(piece: Column, before: Column) -> Column:
     """An array of text records after a header. Any other JSON value is a sound answer without rows.
 
     A malformed code spoils the whole body, while a value that is not a number is only a missing value.
@@ -37,7 +41,7 @@ def read_production_bodies(responses: DataFrame) -> DataFrame:
 
     def to_row(record: Column, position: Column) -> Column:
         return F.struct(
-            position.alias("element_no"),
+            (before + position).alias("element_no"),
             record["D1C"].try_cast("bigint").alias("municipality_id"),
             record["D1N"].alias("municipality_name"),
             record["D3C"].try_cast("int").alias("crop_year"),
@@ -46,7 +50,7 @@ def read_production_bodies(responses: DataFrame) -> DataFrame:
             record["D2C"].try_cast("int").alias("measure_code"),
             record["D2N"].alias("measure_name"),
             record["MN"].alias("unit_name"),
-            lenient_number(record["V"]).alias("measure_value"),
+            lenient_reading(record["V"]).alias("measure_value"),
         )
 
     def has_codes(row: Column) -> Column:
@@ -57,72 +61,91 @@ def read_production_bodies(responses: DataFrame) -> DataFrame:
             & row["measure_code"].isNotNull()
         )
 
-    records = F.coalesce(F.col("document").try_cast(PRODUCTION_BODY), F.array())
+    records = F.coalesce(piece.try_cast(PRODUCTION_BODY), F.array())
     elements = F.filter(F.transform(records, to_row), lambda row: row["element_no"] > 0)
-    return responses.withColumn("elements", elements).withColumn("sound", F.forall("elements", has_codes))
+    return let(elements, lambda rows: _content(rows, piece.isNotNull() & F.forall(rows, has_codes)))
 
 
-def read_weather_bodies(responses: DataFrame) -> DataFrame:
+def read_weather_piece(piece: Column, before: Column) -> Column:
     """Parallel daily arrays, led by the dates. Surplus measures are ignored; too few spoil the body."""
-    rain, et0 = F.col("daily.precipitation_sum"), F.col("daily.et0_fao_evapotranspiration")
 
-    def to_row(day: Column, position: Column) -> Column:
-        return F.struct(
-            (position + 1).alias("element_no"),
-            "municipality_id",
-            iso_date(day).alias("obs_date"),
-            json_number(F.get(rain, position)).alias("rain_mm"),
-            json_number(F.get(et0, position)).alias("et0_mm"),
-        )
+    def read(top: Column, daily: Column) -> Column:
+        rain, et0 = daily["precipitation_sum"], daily["et0_fao_evapotranspiration"]
 
-    def was_read(row: Column) -> Column:
-        # Beyond the end of an array there is no JSON null, so a short array fails here.
-        position = row["element_no"] - 1
-        return (
-            row["obs_date"].isNotNull()
-            & (row["rain_mm"].isNotNull() | F.is_variant_null(F.get(rain, position)))
-            & (row["et0_mm"].isNotNull() | F.is_variant_null(F.get(et0, position)))
-        )
+        def to_row(day: Column, position: Column) -> Column:
+            return F.struct(
+                (before + position + 1).alias("element_no"),
+                "municipality_id",
+                iso_date(day).alias("obs_date"),
+                json_number(F.get(rain, position)).alias("rain_mm"),
+                json_number(F.get(et0, position)).alias("et0_mm"),
+            )
+
+        def was_read(row: Column) -> Column:
+            # Beyond the end of an array there is no JSON null, so a short array fails here.
+            position = row["element_no"] - before - 1
+            return (
+                row["obs_date"].isNotNull()
+                & (read_value(row["rain_mm"]).isNotNull() | F.is_variant_null(F.get(rain, position)))
+                & (read_value(row["et0_mm"]).isNotNull() | F.is_variant_null(F.get(et0, position)))
+            )
+
+        def sound(rows: Column) -> Column:
+            no_days = is_blank(top["daily"]) | (daily.isNotNull() & is_blank(daily["time"]))
+            return top.isNotNull() & F.coalesce(F.forall(rows, was_read), no_days)
+
+        elements = F.transform(daily["time"].try_cast("array<string>"), to_row)
+        return let(elements, lambda rows: _content(rows, sound(rows)))
 
-    shaped = (
-        responses.withColumn("top", F.col("document").try_cast(WEATHER_BODY))
-        .withColumn("daily", F.col("top.daily").try_cast(WEATHER_DAILY))
-        .withColumn("elements", F.transform(F.col("daily.time").try_cast("array<string>"), to_row))
-    )
-    no_days = is_blank(F.col("top.daily")) | (F.col("daily").isNotNull() & is_blank(F.col("daily.time")))
-    return shaped.withColumn("sound", F.col("top").isNotNull() & F.coalesce(F.forall("elements", was_read), no_days))
+    def open_daily(top: Column) -> Column:
+        return let(top["daily"].try_cast(WEATHER_DAILY), lambda daily: read(top, daily))
 
+    return let(piece.try_cast(WEATHER_BODY), open_daily)
 
-def read_price_bodies(responses: DataFrame, first_year: int) -> DataFrame:
+
+def read_price_piece(piece: Column, before: Column, first_year: int) -> Column:
     """Dated points, tagged with the response's ``crop_code`` and ``bag_kg``.
 
-    Undated points and those before ``first_year`` are dropped unread. A missing price is kept as null.
+    Undated points and those before ``first_year`` are dropped unread. A missing price is kept as null. A point that
+    is neither an object nor null spoils the body.
     """
 
-    def numbered(point: Column, position: Column) -> Column:
-        return F.struct((position + 1).alias("no"), point["VALDATA"].alias("date"), point["VALVALOR"].alias("price"))
+    def numbered(value: Column, position: Column) -> Column:
+        return F.struct(
+            (before + position + 1).alias("no"),
+            value.try_cast(PRICE_POINT).alias("fields"),
+            is_missing(value).alias("missing"),
+        )
 
     def is_wanted(point: Column) -> Column:
-        year = F.regexp_substr(point["date"], F.lit(r"\A\d{4}")).cast("int")
-        return (point["date"] != "") & (F.coalesce(year, F.lit(first_year)) >= first_year)
+        date = point["fields"]["VALDATA"]
+        year = F.regexp_substr(date, F.lit(r"\A\d{4}")).cast("int")
+        malformed = point["fields"].isNull() & ~point["missing"]
+        return malformed | ((date != "") & (F.coalesce(year, F.lit(first_year)) >= first_year))
 
     def to_row(point: Column) -> Column:
         return F.struct(
             point["no"].alias("element_no"),
             "series_id",
             "crop_code",
-            iso_date_prefix(point["date"]).alias("price_date"),
-            json_number(point["price"]).alias("price"),
+            iso_date_prefix(point["fields"]["VALDATA"]).alias("price_date"),
+            json_number(point["fields"]["VALVALOR"]).alias("price"),
             "bag_kg",
         )
 
-    listed = F.col("top.value").try_cast(PRICE_POINTS)
-    shaped = (
-        responses.withColumn("top", F.col("document").try_cast(PRICE_BODY))
-        .withColumn("points", F.filter(F.transform(listed, numbered), is_wanted))
-        .withColumn("elements", F.transform("points", to_row))
-    )
-    dated = F.forall("elements", lambda row: row["price_date"].isNotNull())
-    priced = F.forall("points", lambda point: _number_or_missing(point["price"]))
-    sound = F.col("top").isNotNull() & F.coalesce(dated & priced, is_blank(F.col("top.value")))
-    return shaped.withColumn("sound", sound)
+    def was_read(point: Column, row: Column) -> Column:
+        priced = read_value(row["price"]).isNotNull() | is_missing(point["fields"]["VALVALOR"])
+        return row["price_date"].isNotNull() & priced
+
+    def read(top: Column, points: Column) -> Column:
+        def sound(rows: Column) -> Column:
+            all_read = F.forall(F.zip_with(points, rows, was_read), lambda verdict: verdict)
+            return top.isNotNull() & F.coalesce(all_read, is_blank(top["value"]))
+
+        return let(F.transform(points, to_row), lambda rows: _content(rows, sound(rows)))
+
+    def open_points(top: Column) -> Column:
+        points = F.filter(F.transform(top["value"].try_cast("array<variant>"), numbered), is_wanted)
+        return let(points, lambda wanted: read(top, wanted))
+
+    return let(piece.try_cast(PRICE_BODY), open_points)

@@ -35,6 +35,22 @@ class Feed:
         columns = {**self.payloads.columns, "verdict": "string"}
         return Table(f"quarantine_{self.payloads.name}", columns, key=self.payloads.key)
 
+    @property
+    def measures(self) -> list[str]:
+        return [column for column, kind in self.raw.columns.items() if kind == tables.MEASURE]
+
+    @cached_property
+    def oversized(self) -> Table:
+        """Where rows are kept whose numbers are too large for the raw table, which holds a null in their place."""
+        columns = {**self.raw.columns, **dict.fromkeys(self.measures, "double"), "reason": "string"}
+        return Table(f"quarantine_oversized_{self.name}", {"payload_id": "bigint", "element_no": "int", **columns})
+
+    @cached_property
+    def ledger(self) -> Table:
+        """The responses that the last refresh was given, with a null ``fault`` for the usable ones."""
+        sliced = {self.slice_column: self.raw.columns[self.slice_column]}
+        return Table(f"{self.name}_ledger", {"payload_id": "bigint", **sliced, "digest": "bigint", "fault": "string"})
+
 
 PRODUCTION = Feed(
     "production",

@@ -24,6 +24,8 @@ from cropmart.storage.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 TIMEOUT_SECONDS = 90.0
+# The public services are free, and are not to be called by every core at once.
+WEB_CONNECTIONS = 4
 
 # Takes an address and a timeout, and returns a status and a body. It raises OSError if no answer came.
 Transport = Callable[[str, float], tuple[int, bytes | None]]
@@ -33,9 +35,13 @@ class FetchError(RuntimeError):
     """Some requests got no successful answer. Every attempt has been saved."""
 
 
+def is_web(address: str) -> bool:
+    return address.startswith(("http://", "https://"))
+
+
 def get(address: str, timeout: float) -> tuple[int, bytes | None]:
     """The default transport: an HTTP GET, or a read from any file system that Arrow supports."""
-    if address.startswith(("http://", "https://")):
+    if is_web(address):
         try:
             with urllib.request.urlopen(address, timeout=timeout) as response:
                 return response.status, response.read()

@@ -1,46 +1,77 @@
-"""A folder that stands in for the weather service, for clusters without a route to the internet."""
+"""A folder that stands in for the three services, for clusters without a route to the internet."""
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
 from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cropmart.operators.joins import join_lookup
-from cropmart.sources.responses import HTTP_OK, recency
+from cropmart.operators.merge import union_all
+from cropmart.sources.feeds import PRICES, PRODUCTION, WEATHER, Feed
+from cropmart.sources.responses import HTTP_OK, Responses, recency
 from cropmart.storage import files
+from cropmart.storage.inputs import TableSource
 
 
-def _target() -> Column:
+def _target(feed: Feed) -> Column:
+    """The file that answers a request. A series id may be any text, so its digest names the file."""
+    if feed is PRODUCTION:
+        return F.format_string("/production-%d-%d.json", "territory_id", "crop_year")
+    if feed is PRICES:
+        return F.format_string("/prices-%s.json", F.sha2("series_id", 256))
     return F.format_string("/%d.json", "municipality_id")
 
 
-def mirror_requests(sites: DataFrame) -> DataFrame:
-    """One request to a mirror per site."""
-    return sites.select("municipality_id", _target().alias("target"))
+def address_of(spark: SparkSession, folder: str) -> str:
+    """The address of a mirror, given as a folder or already as an address."""
+    return folder if ":/" in folder else quote(files.qualified(spark, folder), safe=":/@")
+
+
+def mirror_requests(feed: Feed, planned: DataFrame) -> DataFrame:
+    """The requests to a mirror for rows that have the feed's request key."""
+    return planned.select(*feed.request_key, _target(feed).alias("target"))
 
 
 def write_mirror(payloads: DataFrame, folder: str) -> str:
-    """Write what the service last said for each municipality, one file each, and return the mirror's address.
+    """Write what the weather service last said for each municipality, and return the mirror's address.
 
     A municipality whose last attempt failed or was empty gets no file. Bodies are copied as they are, valid or not.
     """
-    spark = payloads.sparkSession
+    latest = payloads.groupBy("municipality_id").agg(F.max(recency())["payload_id"].alias("payload_id"))
+    served = payloads.where((F.col("http_status") == HTTP_OK) & (F.col("body") != ""))
+    return _write(_contents(WEATHER, served, latest), folder)
+
+
+def write_best_responses(source: TableSource, parsed: Iterable[Responses], folder: str) -> str:
+    """Write each request's chosen response, or else its latest successful one with a body, and return the address."""
+
+    def contents(responses: Responses) -> DataFrame:
+        feed, usable = responses.feed, F.col("fault").isNull()
+        served = responses.parsed.where(usable | ((F.col("http_status") == HTTP_OK) & (F.col("body") != "")))
+        best = F.max(F.struct(usable, "fetched_at", "payload_id"))["payload_id"].alias("payload_id")
+        return _contents(feed, source.read(feed.payloads), served.groupBy(*feed.request_key).agg(best))
+
+    return _write(union_all(map(contents, parsed)), folder)
+
+
+def _contents(feed: Feed, payloads: DataFrame, wanted: DataFrame) -> DataFrame:
+    current = join_lookup(payloads, wanted.select("payload_id"), ["payload_id"], "left_semi")
+    return current.select(_target(feed).alias("target"), F.col("body").cast("binary"))
+
+
+def _write(contents: DataFrame, folder: str) -> str:
+    spark = contents.sparkSession
     if files.list_names(spark, folder):
         raise FileExistsError(f"{folder} is not empty, and older files would be served as current")
     files.make_folder(spark, folder)
     address = quote(files.qualified(spark, folder), safe=":/@")
-
-    latest = payloads.groupBy("municipality_id").agg(F.max(recency())["payload_id"].alias("payload_id"))
-    served = payloads.where((F.col("http_status") == HTTP_OK) & (F.col("body") != ""))
-    current = join_lookup(served, latest.select("payload_id"), ["payload_id"], "left_semi")
-    contents = current.select(_target().alias("target"), F.col("body").cast("binary"))
     contents.mapInArrow(partial(_write_files, address=address), "target string").count()
     return address
 

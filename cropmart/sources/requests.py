@@ -59,9 +59,13 @@ def production_requests(
     spark: SparkSession, years: tuple[int, int] = PRODUCTION_YEARS, territory_id: int = DEFAULT_TERRITORY
 ) -> DataFrame:
     """One request per year of an inclusive range, each for all municipalities of a territory."""
-    seeds = spark.range(years[0], years[1] + 1).select(
-        F.lit(territory_id).cast("bigint").alias("territory_id"), F.col("id").cast("int").alias("crop_year")
-    )
+    return territory_requests(spark.range(1).select(F.lit(territory_id).cast("bigint").alias("territory_id")), years)
+
+
+def territory_requests(territories: DataFrame, years: tuple[int, int] = PRODUCTION_YEARS) -> DataFrame:
+    """Like ``production_requests``, for each row's ``territory_id``."""
+    each_year = F.lit(list(range(years[0], years[1] + 1))).cast("array<int>")
+    seeds = territories.withColumn("crop_year", F.explode(each_year))
     path = _fill(PRODUCTION_PATH, territory=F.col("territory_id"), year=F.col("crop_year"))
     return _as_requests(seeds, PRODUCTION, path, path)
 

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cropmart.domain import FIRST_PRICE_YEAR
-from cropmart.functions.documents import parse_whole
+from cropmart.functions.documents import PIECE_ELEMENTS, with_pieces
+from cropmart.functions.numbers import read_value
 from cropmart.operators.joins import spread
 from cropmart.session import run_together
 from cropmart.sources import bodies
@@ -30,8 +31,9 @@ def recency() -> Column:
 class Responses:
     """A feed's responses, each parsed once and stored by column.
 
-    ``parsed`` has the payload's own columns, a ``fault`` that is null for a usable response, and its ``elements``
-    and ``row_count``. Choosing among attempts reads only the narrow columns, so bodies are never sorted.
+    ``parsed`` has the payload's own columns, its ``digest``, a ``fault`` that is null for a usable response, its
+    ``elements`` and ``row_count``, and how many of those rows are ``oversized``: hold a number too large for the raw
+    table. Choosing among attempts reads only the narrow columns, so bodies are never sorted.
     """
 
     feed: Feed
@@ -44,8 +46,8 @@ class Responses:
 
     @cached_property
     def requests(self) -> DataFrame:
-        """One row per request, with the newest usable response's id, time and row count, or nulls if it has none."""
-        usable = F.when(F.col("fault").isNull(), recency().withField("row_count", F.col("row_count")))
+        """One row per request, with the newest usable response's id, time and counts, or nulls if it has none."""
+        usable = F.when(F.col("fault").isNull(), F.struct("fetched_at", "payload_id", "row_count", "oversized"))
         newest = self.parsed.groupBy(*self.feed.request_key).agg(F.max(usable).alias("newest"))
         return materialize(newest.select(*self.feed.request_key, "newest.*"), "requests")
 
@@ -55,14 +57,30 @@ class Responses:
 
     def slices(self) -> DataFrame:
         """One row per requested slice. It is ``answered`` if all its requests are, and has ``row_count`` rows."""
-        slices = self.requests.groupBy(self.feed.slice_column)
-        return slices.agg(F.expr("bool_and(payload_id IS NOT NULL) AS answered"), F.sum("row_count").alias("row_count"))
+        return self.requests.groupBy(self.feed.slice_column).agg(
+            F.expr("bool_and(payload_id IS NOT NULL) AS answered"),
+            F.sum("row_count").alias("row_count"),
+            F.sum("oversized").alias("oversized"),
+        )
 
-    def rows(self, chosen: DataFrame | None = None) -> DataFrame:
-        """The rows of the chosen responses, or of some of them, with ``payload_id`` and ``element_no``."""
+    def _elements(self, chosen: DataFrame | None) -> DataFrame:
         ids = (self.chosen() if chosen is None else chosen).select("payload_id")
         return self.parsed.join(ids, "payload_id", "left_semi").select("payload_id", F.inline("elements"))
 
+    def rows(self, chosen: DataFrame | None = None) -> DataFrame:
+        """The rows of the chosen responses, or of some of them, with ``payload_id`` and ``element_no``.
+
+        Measures are the raw table's exact decimals, and null where a number is too large for those.
+        """
+        return self._elements(chosen).withColumns({name: F.col(name)["exact"] for name in self.feed.measures})
+
+    def published_rows(self, chosen: DataFrame | None = None, only_oversized: bool = False) -> DataFrame:
+        """Like ``rows``, with each measure as a double, however large it is."""
+        rows = self._elements(chosen)
+        if only_oversized:
+            rows = rows.where(_is_oversized(self.feed, F.struct(*self.feed.measures)))
+        return rows.withColumns({name: read_value(F.col(name)) for name in self.feed.measures})
+
     def verdicts(self) -> DataFrame:
         """Each response's fault, or else whether it is ``superseded``, ``empty`` or ``ready``."""
         winners = self.chosen().select("payload_id", "row_count")
@@ -73,27 +91,72 @@ class Responses:
         )
 
 
+def attempts(
+    feed: Feed, payloads: DataFrame, series: DataFrame | None = None, first_price_year: int = FIRST_PRICE_YEAR
+) -> DataFrame:
+    """Saved responses ready for ``parse``, each with a ``digest`` of everything that its verdict and rows depend on.
+
+    Prices also need the ``series`` list, which gives each response its crop and bag weight.
+    """
+    if feed is PRICES:
+        listed = series.withColumns({"listed": F.lit(True), "first_year": F.lit(first_price_year)})
+        payloads = payloads.join(listed, "series_id", "left")
+    return payloads.withColumn("digest", F.xxhash64(*payloads.columns))
+
+
+def saved_attempts(source: TableSource, feed: Feed, first_price_year: int = FIRST_PRICE_YEAR) -> DataFrame:
+    series = source.read(PRICE_SERIES) if feed is PRICES else None
+    return attempts(feed, source.read(feed.payloads), series, first_price_year)
+
+
+def parse(feed: Feed, tried: DataFrame, first_price_year: int = FIRST_PRICE_YEAR) -> Responses:
+    """Read the body of every row of ``attempts``."""
+    outline, read_piece = {
+        PRODUCTION: (bodies.PRODUCTION_OUTLINE, bodies.read_production_piece),
+        WEATHER: (bodies.WEATHER_OUTLINE, bodies.read_weather_piece),
+        PRICES: (bodies.PRICE_OUTLINE, partial(bodies.read_price_piece, first_year=first_price_year)),
+    }[feed]
+    succeeded = F.col("http_status").eqNullSafe(HTTP_OK)
+    contents = F.transform("pieces", lambda piece, number: read_piece(piece, number * PIECE_ELEMENTS))
+    read = with_pieces(spread(tried), F.when(succeeded, F.col("body")), outline).withColumn("contents", contents)
+    fault = (
+        F.when(F.col("listed").isNull() if feed is PRICES else F.lit(False), "unknown_series")
+        .when(~succeeded, "http_error")
+        .when(F.col("contents").isNull(), "invalid_json")
+        .when(F.array_contains("contents.sound", False), "bad_content")
+    )
+    usable = F.col("fault").isNull()
+    parsed = (
+        read.withColumn("fault", fault)
+        .withColumn("body", F.when(~usable, F.col("body")))
+        .withColumn("elements", F.when(usable, F.flatten("contents.elements")))
+        .select(
+            *feed.payloads.columns,
+            "digest",
+            "fault",
+            "elements",
+            F.array_size("elements").cast("bigint").alias("row_count"),
+            F.array_size(F.filter("elements", lambda row: _is_oversized(feed, row))).alias("oversized"),
+        )
+    )
+    return Responses(feed, materialize(parsed, f"{feed.name}-responses"))
+
+
 def parse_production(payloads: DataFrame) -> Responses:
-    return _store(PRODUCTION, bodies.read_production_bodies(_with_document(payloads)), _fault())
+    return parse(PRODUCTION, attempts(PRODUCTION, payloads))
 
 
 def parse_weather(payloads: DataFrame) -> Responses:
-    return _store(WEATHER, bodies.read_weather_bodies(_with_document(payloads)), _fault())
+    return parse(WEATHER, attempts(WEATHER, payloads))
 
 
 def parse_prices(payloads: DataFrame, series: DataFrame, first_year: int = FIRST_PRICE_YEAR) -> Responses:
-    """Prices also need the series list, which gives each response its crop and bag weight."""
-    tagged = payloads.join(series.withColumn("listed", F.lit(True)), "series_id", "left")
-    fault = F.when(F.col("listed").isNull(), "unknown_series").otherwise(_fault())
-    return _store(PRICES, bodies.read_price_bodies(_with_document(tagged), first_year), fault)
+    return parse(PRICES, attempts(PRICES, payloads, series, first_year), first_year)
 
 
 def read_responses(source: TableSource, feed: Feed, first_price_year: int = FIRST_PRICE_YEAR) -> Responses:
     """Parse all of a feed's saved responses in ``source``."""
-    payloads = source.read(feed.payloads)
-    if feed is PRICES:
-        return parse_prices(payloads, source.read(PRICE_SERIES), first_price_year)
-    return parse_production(payloads) if feed is PRODUCTION else parse_weather(payloads)
+    return parse(feed, saved_attempts(source, feed, first_price_year), first_price_year)
 
 
 def read_all_responses(source: TableSource) -> list[Responses]:
@@ -101,24 +164,5 @@ def read_all_responses(source: TableSource) -> list[Responses]:
     return run_together(source.spark, lambda feed: read_responses(source, feed), FEEDS)
 
 
-def _with_document(payloads: DataFrame) -> DataFrame:
-    return spread(payloads).withColumn("document", F.when(F.col("http_status") == HTTP_OK, parse_whole(F.col("body"))))
-
-
-def _fault() -> Column:
-    return (
-        F.when(~F.col("http_status").eqNullSafe(HTTP_OK), "http_error")
-        .when(F.col("document").isNull(), "invalid_json")
-        .when(~F.col("sound").eqNullSafe(True), "bad_content")
-    )
-
-
-def _store(feed: Feed, shaped: DataFrame, fault: Column) -> Responses:
-    usable = F.col("fault").isNull()
-    kept = {
-        "body": F.when(~usable, F.col("body")),
-        "elements": F.when(usable, F.col("elements")),
-        "row_count": F.when(usable, F.coalesce(F.array_size("elements"), F.lit(0))).cast("bigint"),
-    }
-    parsed = shaped.select(*feed.payloads.columns, "elements", fault.alias("fault")).withColumns(kept)
-    return Responses(feed, materialize(parsed, f"{feed.name}-responses"))
+def _is_oversized(feed: Feed, row: Column) -> Column:
+    return F.coalesce(*(row[name]["beyond"] for name in feed.measures)).isNotNull()

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
@@ -33,6 +33,20 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(path))
 
 
+def data_files(spark: SparkSession, locations: Iterable[str]) -> dict[str, list[int]]:
+    """The size and modification time of each file that Spark would read at these locations."""
+    found, pending = {}, [_resolve(spark, location) for location in locations]
+    while pending:
+        system, path = pending.pop()
+        for status in system.listStatus(path):
+            if not (inner := status.getPath()).getName().startswith(("_", ".")):
+                if status.isDirectory():
+                    pending.append((system, inner))
+                else:
+                    found[inner.toString()] = [status.getLen(), status.getModificationTime()]
+    return found
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     system, path = _resolve(spark, folder)
     system.mkdirs(path)

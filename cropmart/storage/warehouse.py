@@ -8,6 +8,7 @@ or removed. Loads of different tables may overlap; of two that change the same t
 
 from __future__ import annotations
 
+import hashlib
 import json
 import threading
 import uuid
@@ -26,6 +27,7 @@ from cropmart.storage import files, scratch
 from cropmart.tables import Table
 
 MANIFESTS = "_manifests"
+SUPERSEDED = "_superseded"
 MAX_DEFAULT_BUCKETS = 4_096
 
 # A table's folders by part. Folders listed under UNSPLIT may hold rows of any part.
@@ -37,6 +39,11 @@ class WriteConflict(RuntimeError):
     """Two overlapping loads cannot both stand. The later one published nothing."""
 
 
+def _stamp(layout_of: Callable[[Table], Layout], tables: Sequence[Table]) -> str:
+    layouts = [layout_of(one) for table in tables for one in (table, table.revised_by) if one]
+    return hashlib.sha256(json.dumps(layouts, sort_keys=True).encode()).hexdigest()
+
+
 class Warehouse:
     """The tables under one folder, as of the newest manifest when it was opened or last written.
 
@@ -60,7 +67,21 @@ class Warehouse:
 
     def read(self, table: Table) -> DataFrame:
         """A table's current rows. Later commits do not change the result, and an unwritten table is empty."""
-        return self.scan(table, self.layout(table))
+        stored = self.scan(table, self.layout(table))
+        if not (table.revised_by and self.layout(table.revised_by)):
+            return stored
+        slices, rows = merge.newest_revisions(self.read(table.revised_by), table.split_by)
+        return merge.replace_slices(stored, rows, slices.select(table.split_by))
+
+    def read_parts(self, table: Table, touched: DataFrame) -> DataFrame:
+        """Only those parts of a split table that the rows of ``touched`` fall into."""
+        # One row per year or hash bucket, however many rows are touched.
+        wanted = {UNSPLIT, *(part for (part,) in touched.select(self.part_of(table)).distinct().collect())}
+        return self.scan(table, {part: folders for part, folders in self.layout(table).items() if part in wanted})
+
+    def stamp(self, *tables: Table) -> str:
+        """A value that differs whenever one of these tables has been written since."""
+        return _stamp(self.layout, tables)
 
     def note(self, name: str) -> Any:
         """A small value that was committed together with some tables, or None."""
@@ -74,7 +95,7 @@ class Warehouse:
         """The written folders that no table uses any more. They can go once no load or older reader is running."""
         tables = self._manifest["tables"]
         in_use = {folder.split("/part=")[0] for table in tables.values() for folder in self._locations(table["parts"])}
-        homes = [f"{self.root}/{name}" for name in tables]
+        homes = [f"{self.root}/{name}" for name in (*tables, SUPERSEDED)]
         return sorted({f"{home}/{write}" for home in homes for write in files.list_names(self.spark, home)} - in_use)
 
     def layout(self, table: Table) -> Layout:
@@ -83,11 +104,11 @@ class Warehouse:
     def scan(self, table: Table, layout: Layout) -> DataFrame:
         if not layout:
             return table.empty(self.spark)
-        return self.spark.read.schema(table.schema).format(table.file_format).load(self._locations(layout))
+        return self.spark.read.schema(table.schema).parquet(*self._locations(layout))
 
     def part_of(self, table: Table) -> Column:
         """The part of a split table that each row belongs to."""
-        value = F.col(table.split_by)
+        value = F.expr(table.split_by)
         if table.hashed:
             value = F.pmod(F.xxhash64(value), F.lit(self._manifest["buckets"]))
         return F.coalesce(value.cast("string"), F.lit("none"))
@@ -149,6 +170,11 @@ class Transaction:
         folders = [files.qualified(self._warehouse.spark, location) for location in locations]
         self._stage(table, lambda _: {UNSPLIT: folders} if folders else {})
 
+    def copy(self, table: Table, original: Table) -> None:
+        """Give a table the contents that ``original`` had before this transaction. The two share their files."""
+        layout = self._warehouse.layout(original)
+        self._stage(table, lambda _: layout)
+
     def replace(self, table: Table, rows: DataFrame) -> None:
         self._stage(table, lambda _: self._write(table, rows))
 
@@ -176,6 +202,13 @@ class Transaction:
         touched = rows.withColumn("cleared", F.lit(False))
         self._rewrite(table, touched, lambda stored: merge.upsert(stored, rows, table.key, keep))
 
+    def add_to(self, table: Table, rows: DataFrame) -> None:
+        """Add the values of ``rows``, in which a key may repeat, to the stored sums of their keys."""
+        rows = table.conform(rows)
+        sums = [F.sum(column).alias(column) for column in table.columns if column not in table.key]
+        touched = rows.withColumn("cleared", F.lit(False))
+        self._rewrite(table, touched, lambda stored: stored.union(rows).groupBy(*table.key).agg(*sums))
+
     def replace_slices(self, table: Table, rows: DataFrame, slices: DataFrame) -> None:
         """Delete the rows whose ``split_by`` value is in ``slices``, and insert ``rows``."""
         rows, slices = table.conform(rows), slices.select(table.split_by)
@@ -187,12 +220,19 @@ class Transaction:
         """A table as it will be once this transaction is published."""
         if table not in self._staged:
             return self._warehouse.read(table)
-        return self._warehouse.scan(table, self._staged[table].result())
+        return self._warehouse.scan(table, self._layout(table))
+
+    def stamp(self, *tables: Table) -> str:
+        """What ``Warehouse.stamp`` will give once this transaction is published."""
+        return _stamp(self._layout, tables)
 
     def wait(self) -> list[tuple[Table, Layout]]:
         """Finish all writes, raising the error of any that failed."""
         return [(table, layout.result()) for table, layout in self._staged.items()]
 
+    def _layout(self, table: Table) -> Layout:
+        return self._staged[table].result() if table in self._staged else self._warehouse.layout(table)
+
     def _stage(self, table: Table, change: Callable[[Layout], Layout]) -> None:
         if table in self._staged:
             raise ValueError(f"{table.name} is already changed in this transaction")
@@ -210,6 +250,8 @@ class Transaction:
             if stored and UNSPLIT not in stored:
                 # One row per year or hash bucket, however many rows are touched.
                 cleared = dict(touched.groupBy(self._warehouse.part_of(table)).agg(F.bool_or("cleared")).collect())
+                if not cleared:
+                    return stored
                 kept = {part: folders for part, folders in stored.items() if part not in cleared}
                 old = {part: folders for part, folders in stored.items() if part in cleared and not cleared[part]}
             return kept | self._write(table, combine(self._warehouse.scan(table, old)))
@@ -219,13 +261,12 @@ class Transaction:
     def _write(self, table: Table, rows: DataFrame, generation: int = 0) -> Layout:
         folder = f"{table.name}/{uuid.uuid4().hex}-{generation}"
         location = f"{self._warehouse.root}/{folder}"
-        options = {"format": table.file_format, "ignoreNullFields": False}
         rows = table.conform(rows)
         if table.split_by is None:
-            rows.write.save(location, **options)
+            rows.write.parquet(location)
             return {UNSPLIT: [folder]}
         # Rebalancing merges small parts into few files and splits a hot part over many tasks.
         parted = rows.withColumn("part", self._warehouse.part_of(table)).hint("rebalance", "part")
-        parted.write.save(location, partitionBy="part", **options)
+        parted.write.parquet(location, partitionBy="part")
         names = [name for name in files.list_names(self._warehouse.spark, location) if name.startswith("part=")]
         return {name.removeprefix("part="): [f"{folder}/{name}"] for name in names}

@@ -1,7 +1,9 @@
-"""Running stored history through a streaming job, one delivery at a time."""
+"""Running a stored table through a streaming job, and later whatever has been added to it."""
 
 from __future__ import annotations
 
+import json
+import math
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -10,19 +12,31 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cropmart.operators.joins import spread
 from cropmart.storage import files
-from cropmart.storage.inputs import TableSource
+from cropmart.storage.inputs import InputFolder, TableSource
 from cropmart.storage.warehouse import Warehouse
 from cropmart.streaming.runtime import read_landing
 from cropmart.tables import Table
 
 DELIVERIES = 3
+DELIVERY_BYTES = 64 << 30
+
+_RECEIPT = "_receipt.json"
+
+
+class InputChanged(RuntimeError):
+    """The input is not what the stream has already taken, followed by new rows. Nothing of it was loaded."""
 
 
 class Backlog:
-    """A stored table cut into deliveries, which wait in the warehouse and land one by one.
+    """The rows of a stored table that ``job`` has not taken yet, in at least ``deliveries`` batches of bounded size.
+
+    A folder of enough files whose order does not matter is streamed where it lies. Any other table is cut into
+    deliveries that wait in the warehouse and land one by one: consecutive ranges of the timestamp ``ordered_by``, or
+    else rows dealt out by hash.
 
-    With ``ordered_by``, deliveries are consecutive ranges of that timestamp; otherwise rows are dealt out by hash.
-    A backlog that an earlier run of ``job`` left behind is continued, so no row ever lands twice.
+    Every run leaves a receipt of the files that it took, so the next takes only what was added. If taken files were
+    rewritten, the added rows are found by comparison. ``InputChanged`` is raised where that is impossible, where
+    taken rows have gone, and where added rows come before taken ones in ``ordered_by``.
     """
 
     def __init__(
@@ -34,49 +48,87 @@ class Backlog:
         deliveries: int = DELIVERIES,
         ordered_by: str | None = None,
     ) -> None:
-        self._spark = warehouse.spark
+        self._spark, self._table, self._ordered_by = warehouse.spark, table, ordered_by
         home = f"{warehouse.root}/_backfill/{job}/{table.name}"
-        self._waiting, self._landed = f"{home}/waiting", f"{home}/landed"
-        if not files.exists(self._spark, self._waiting):
-            rows = source.read(table)
-            number = _by_time(rows, ordered_by, deliveries) if ordered_by else _by_hash(rows, deliveries)
+        self._takes, self._landed = f"{home}/takes", f"{home}/landed"
+        takes = files.list_names(self._spark, self._takes)
+        revisions = source.folders(table.revised_by) if table.revised_by and source.has(table.revised_by) else []
+        locations = source.folders(table) + revisions
+        rows, present = source.read(table), files.data_files(self._spark, locations)
+
+        if takes:
+            receipt = json.loads(files.read_text(self._spark, f"{self._takes}/{takes[-1]}/{_RECEIPT}"))
+        elif files.list_names(self._spark, self._landed):
+            receipt = {"files": None, "in_place": None}
+        else:
+            in_place = isinstance(source, InputFolder) and not ordered_by and len(present) >= max(deliveries, 2)
+            receipt = {"files": {}, "in_place": files.qualified(self._spark, locations[0]) if in_place else None}
+        only_added = receipt["files"] is not None and receipt["files"].items() <= present.items()
+        added = {path: size for path, (size, _) in present.items() if not only_added or path not in receipt["files"]}
+        deliveries = max(deliveries, math.ceil(sum(added.values()) / DELIVERY_BYTES))
+
+        if not takes or present != receipt["files"]:
+            if receipt["in_place"] and not only_added:
+                raise InputChanged(f"files of {receipt['in_place']} that {job} has read were changed or are not given")
             draft = f"{files.make_unique_folder(self._spark, home, 'draft')}/rows"
-            spread(rows).withColumn("delivery", number).write.parquet(draft, partitionBy="delivery")
-            files.make_folder(self._spark, self._landed)
-            files.move(self._spark, draft, self._waiting)
-        self.stream = read_landing(self._spark, self._landed, table)
+            if not receipt["in_place"]:
+                plain = only_added and added and not revisions
+                fresh = self._spark.read.schema(table.schema).parquet(*added) if plain else self._not_taken(rows)
+                self._cut(fresh, draft, deliveries)
+            files.publish_text(self._spark, f"{draft}/{_RECEIPT}", json.dumps(receipt | {"files": present}))
+            for folder in (self._takes, self._landed):
+                files.make_folder(self._spark, folder)
+            files.move(self._spark, draft, f"{self._takes}/{len(takes):06d}")
+
+        batch_bytes = math.ceil(sum(added.values()) / deliveries) or DELIVERY_BYTES
+        folder, limit = (receipt["in_place"], batch_bytes) if receipt["in_place"] else (self._landed, None)
+        self.stream = read_landing(self._spark, folder, table, limit)
+
+    def taken(self) -> DataFrame:
+        """All rows that have been cut into deliveries, whether or not they have landed."""
+        folders = [folder for folder in (self._takes, self._landed) if files.exists(self._spark, folder)]
+        return self._spark.read.schema(self._table.schema).parquet(*folders, recursiveFileLookup=True)
 
     def land_next(self) -> bool:
         """Let the next delivery land, if there is one, and tell whether more are waiting."""
-        names = files.list_names(self._spark, self._waiting)
-        waiting = sorted(int(name.removeprefix("delivery=")) for name in names if name.startswith("delivery="))
-        if waiting:
-            files.move(self._spark, f"{self._waiting}/delivery={waiting[0]}", f"{self._landed}/{waiting[0]}")
+        waiting = sorted(
+            (take, int(name.removeprefix("delivery=")))
+            for take in files.list_names(self._spark, self._takes)
+            for name in files.list_names(self._spark, f"{self._takes}/{take}")
+            if name.startswith("delivery=")
+        )
+        for take, number in waiting[:1]:
+            files.move(self._spark, f"{self._takes}/{take}/delivery={number}", f"{self._landed}/{take}-{number}")
         return len(waiting) > 1
 
+    def _not_taken(self, rows: DataFrame) -> DataFrame:
+        if not self.taken().exceptAll(rows).isEmpty():
+            raise InputChanged(f"rows of {self._table.name} that the stream has taken were changed or removed")
+        return rows.exceptAll(self.taken())
 
-def _by_hash(rows: DataFrame, deliveries: int) -> Column:
-    return F.pmod(F.xxhash64(*rows.columns), F.lit(deliveries))
+    def _cut(self, rows: DataFrame, folder: str, deliveries: int) -> None:
+        if not self._ordered_by:
+            number = F.pmod(F.xxhash64(*rows.columns), F.lit(deliveries))
+        else:
+            instant, taken = F.unix_micros(self._ordered_by), self.taken()
+            if taken.inputFiles() and not rows.where(instant < taken.agg(F.max(instant)).first()[0]).isEmpty():
+                raise InputChanged(f"added rows of {self._table.name} come before taken ones in {self._ordered_by}")
+            number = _by_time(rows, instant, deliveries)
+        spread(rows).withColumn("delivery", number).write.parquet(folder, partitionBy="delivery")
 
 
-def _by_time(rows: DataFrame, column: str, deliveries: int) -> Column:
-    instant = F.unix_micros(column)
+def _by_time(rows: DataFrame, instant: Column, deliveries: int) -> Column:
     shares = [step / deliveries for step in range(1, deliveries)]
-    cuts = rows.select(instant.alias("instant")).approxQuantile("instant", shares, 0.01)
-    return sum(((instant > int(cut)).cast("int") for cut in cuts), F.lit(0))
+    cuts = rows.select(instant.alias("instant")).approxQuantile("instant", shares, 0.03 / deliveries) if shares else []
+    return F.size(F.filter(F.lit([int(cut) for cut in cuts]).cast("array<bigint>"), lambda cut: instant > cut))
 
 
-def backfill(
-    start: Callable[..., StreamingQuery], *backlogs: Backlog, at_end: Callable[[], None] | None = None
-) -> None:
+def backfill(start: Callable[..., StreamingQuery], *backlogs: Backlog) -> None:
     """Call ``start`` with the backlogs' streams after each delivery, and wait until the job has worked it off.
 
-    The job therefore stops after every delivery and restarts from its saved progress. ``at_end`` is called once
-    everything has landed, ahead of the last run.
+    The job therefore stops after every delivery and restarts from its saved progress.
     """
     unfinished = backlogs
     while unfinished:
         unfinished = [backlog for backlog in unfinished if backlog.land_next()]
-        if at_end and not unfinished:
-            at_end()
         start(*(backlog.stream for backlog in backlogs)).awaitTermination()

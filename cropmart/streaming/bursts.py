@@ -5,15 +5,14 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cropmart.functions.dates import micros
 from cropmart.operators.merge import union_all
-from cropmart.storage import files
 from cropmart.storage.warehouse import Transaction, Warehouse
-from cropmart.streaming.runtime import read_landing, start_committing
+from cropmart.streaming.runtime import OpenEnding, start_committing
 from cropmart.tables import Table
 from cropmart.traffic.events import ALLOWED_LATENESS, describe, is_late
 
@@ -22,15 +21,13 @@ UNAUTHORIZED_BURSTS = Table(
     {"client_key": "string", "window_start": "timestamp", "requests": "bigint", "paths": "bigint"},
     key=("client_key", "window_start"),
 )
-_HEARTBEATS = Table("heartbeats", {"ts": "timestamp", "received_at": "timestamp"})
 
 
 @dataclass(frozen=True)
 class BurstStream:
     """Writes each client and ``window`` with at least ``min_requests`` such requests once, when the window closes.
 
-    The watermark closes windows and drops their state. It only moves with the log, so ``end_log`` sends a heartbeat
-    to close the last ones.
+    The watermark closes windows and drops their state. It only moves with the log, so ``drain`` adds the last ones.
     """
 
     warehouse: Warehouse
@@ -39,45 +36,45 @@ class BurstStream:
     lateness: timedelta = ALLOWED_LATENESS
 
     @property
-    def _heartbeat_folder(self) -> str:
-        return f"{self.warehouse.root}/_heartbeats/{UNAUTHORIZED_BURSTS.name}"
-
-    @property
-    def _delay(self) -> timedelta:
-        # Spark drops a row that lies exactly on the watermark, although it is not late yet.
-        return self.lateness + timedelta(seconds=1)
+    def _ending(self) -> OpenEnding:
+        return OpenEnding(self.warehouse, UNAUTHORIZED_BURSTS.name, [UNAUTHORIZED_BURSTS])
 
     def start(self, request_log: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start, or restart from saved progress, on a stream of request log rows."""
-        length = f"{micros(self.window)} microseconds"
+        self._ending.withdraw()
+        bursts = self._bursts(self._watermarked(describe(request_log)))
+        return start_committing(bursts, self.warehouse, UNAUTHORIZED_BURSTS.name, _record, every=every)
+
+    def drain(self, delivered: DataFrame) -> None:
+        """Flag the windows still open as if nothing followed the ``delivered`` rows. A later ``start`` reopens them."""
+        with self._ending.transaction() as changes:
+            # Windows close in order, so all up to the last flagged one are done.
+            done = self.warehouse.read(UNAUTHORIZED_BURSTS).agg(F.max(F.unix_micros("window_start"))).first()[0]
+            if done is not None:
+                delivered = delivered.where(F.col("ts") >= F.timestamp_micros(F.lit(done + micros(self.window))))
+            changes.append(UNAUTHORIZED_BURSTS, self._bursts(describe(delivered).where(self._counts())))
+
+    def _counts(self) -> Column:
+        return ~F.col("authorized") & ~F.col("is_health_check") & ~is_late(self.lateness)
+
+    def _bursts(self, rows: DataFrame) -> DataFrame:
         # Copies and paths are reduced by aggregations, which combine before their shuffles and keep a scanner in
         # many small state rows rather than one growing set.
-        events = (
-            self._watermarked(request_log).groupBy(F.window("ts", length), "client_key", "url_path", "event_id").count()
-        )
+        window = F.window("ts", f"{micros(self.window)} microseconds")
+        events = rows.groupBy(window, "client_key", "url_path", "event_id").count()
         paths = events.groupBy("window", "client_key", "url_path").agg(F.count("event_id").alias("requests"))
         clients = paths.groupBy("window", "client_key").agg(
             F.col("window.start").alias("window_start"),
             F.sum("requests").alias("requests"),
             F.count("*").alias("paths"),
         )
-        bursts = clients.where(F.col("requests") >= max(1, self.min_requests))
-        return start_committing(bursts, self.warehouse, UNAUTHORIZED_BURSTS.name, _record, every=every)
+        return clients.where(F.col("requests") >= max(1, self.min_requests))
 
-    def end_log(self, delivered: DataFrame) -> None:
-        """Declare that nothing follows the ``delivered`` rows, so that the stream closes all their windows."""
-        margin = micros(self.window + self._delay)
-        beat = F.timestamp_micros(F.max(F.unix_micros(F.greatest("ts", "received_at"))) + margin)
-        heartbeat = delivered.agg(beat.alias("ts"), beat.alias("received_at")).dropna()
-        heartbeat.write.parquet(self._heartbeat_folder, mode="append")
-
-    def _watermarked(self, request_log: DataFrame) -> DataFrame:
-        """The log and the heartbeats. Rows that do not count keep only their time, which moves the watermark."""
-        spark, delay = self.warehouse.spark, f"{micros(self._delay)} microseconds"
-        files.make_folder(spark, self._heartbeat_folder)
-        rows = union_all([describe(request_log), read_landing(spark, self._heartbeat_folder, _HEARTBEATS)])
-        counts = ~F.col("authorized") & ~F.col("is_health_check") & ~is_late(self.lateness)
-        details = [F.when(counts, F.col(column)).alias(column) for column in ("client_key", "url_path", "event_id")]
+    def _watermarked(self, rows: DataFrame) -> DataFrame:
+        """Rows that do not count keep only their time, which moves the watermark."""
+        # Spark drops a row that lies exactly on the watermark, although it is not late yet.
+        delay = f"{micros(self.lateness + timedelta(seconds=1))} microseconds"
+        details = [F.when(self._counts(), F.col(name)).alias(name) for name in ("client_key", "url_path", "event_id")]
         # Spark follows the lower of two watermarks. The one on arrival times keeps a request that is stamped in the
         # future from closing windows early.
         sides = rows.select("ts", *details), rows.select(F.col("received_at").alias("ts"))

@@ -13,18 +13,17 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cropmart.domain import DEFAULT_REGION, MEASURE_CODES, Region
 from cropmart.mart import builds, views
-from cropmart.operators.joins import join_few_keys
+from cropmart.operators.joins import join_lookup
 from cropmart.operators.merge import union_all, upsert
 from cropmart.storage.warehouse import Transaction, Warehouse
 from cropmart.streaming.runtime import start_committing
 from cropmart.tables import FACT_PRODUCTION, FACT_SEASON_WEATHER, MEASURE, MEASURE_MEAN, Table
 
-# Split by year, since a day's arrivals mostly touch the current one.
+# The season fact, with how far each sum has come.
 LIVE_SEASON_WEATHER = replace(
     FACT_SEASON_WEATHER,
     name="live_season_weather",
     columns={**FACT_SEASON_WEATHER.columns, "rows_seen": "bigint", "last_date": "date"},
-    split_by="season_year",
 )
 
 _YIELD = {"municipality_id": "bigint", "crop_year": "int", "crop_code": "int", "yield_kg_ha": MEASURE}
@@ -39,7 +38,10 @@ LIVE_REVENUE = Table(
 def start_season_weather(
     warehouse: Warehouse, raw_weather: DataFrame, region: Region = DEFAULT_REGION, every: str | None = None
 ) -> StreamingQuery:
-    """Upsert into ``live_season_weather`` the seasons that each batch of daily rows changes."""
+    """Upsert the seasons that each batch of daily rows changes, into the mart's fact and ``live_season_weather``.
+
+    A season's sums are those of the streamed rows, so the stream must be given all rows of the seasons it touches.
+    """
     seasons = (
         builds.season_rows(raw_weather, region.season)
         .groupBy(*LIVE_SEASON_WEATHER.key)
@@ -53,6 +55,7 @@ def start_season_weather(
 
     def store(changes: Transaction, changed: DataFrame) -> None:
         changes.upsert(LIVE_SEASON_WEATHER, changed)
+        changes.upsert(FACT_SEASON_WEATHER, changed)
 
     return start_committing(seasons, warehouse, LIVE_SEASON_WEATHER.name, store, "update", every)
 
@@ -86,8 +89,8 @@ def start_revenue(
     def revalue(changes: Transaction, changed: DataFrame) -> None:
         new_yields = LIVE_YIELDS.conform(changed.where(F.col("municipality_id").isNotNull()))
         new_prices = LIVE_HARVEST_PRICES.conform(changed.where(F.col("municipality_id").isNull()))
-        old_yields = warehouse.read(LIVE_YIELDS)
-        repriced = join_few_keys(old_yields, new_prices, LIVE_HARVEST_PRICES.key, "municipality_id", "left_semi")
+        old_yields = warehouse.read_parts(LIVE_YIELDS, new_prices)
+        repriced = join_lookup(old_yields, new_prices, LIVE_HARVEST_PRICES.key, "left_semi")
         changes.upsert(LIVE_YIELDS, new_yields)
         changes.upsert(LIVE_HARVEST_PRICES, new_prices)
         reached = upsert(repriced, new_yields, key)

@@ -23,9 +23,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cropmart.functions.dates import frame_start, micros
 from cropmart.operators.merge import union_all
-from cropmart.storage.scratch import materialize, scratch_scope
+from cropmart.storage.scratch import materialize
 from cropmart.storage.warehouse import Transaction, Warehouse
-from cropmart.streaming.runtime import start_committing
+from cropmart.streaming.runtime import OpenEnding, start_committing
 from cropmart.tables import Table
 from cropmart.traffic import admission
 from cropmart.traffic.admission import DEFAULT_RULES, AdmissionRules
@@ -42,6 +42,7 @@ HOURLY_OUTCOMES = Table(
     "hourly_outcomes",
     {"instance_name": "string", "hour_start": "timestamp", "outcome": "string", "requests": "bigint"},
     key=("instance_name", "hour_start", "outcome"),
+    split_by="date_from_unix_date(int(floor(unix_seconds(hour_start) / 86400)))",
 )
 
 _SLOT = {
@@ -60,6 +61,7 @@ class QuotaStream(ABC):
     """The settling and the state that both quota streams share."""
 
     name: ClassVar[str]
+    results: ClassVar[Table]
 
     warehouse: Warehouse
     rules: AdmissionRules = DEFAULT_RULES
@@ -81,18 +83,28 @@ class QuotaStream(ABC):
     def late_events(self) -> Table:
         return Table(f"{self.name}_late_events", _EVENT)
 
+    @cached_property
+    def _ending(self) -> OpenEnding:
+        return OpenEnding(self.warehouse, self.name, (self.unsettled, self.slots, self.late_events, self.results))
+
+    @property
+    def _clock_note(self) -> str:
+        return f"{self.name}_clock"
+
+    @property
+    def _clock(self) -> int:
+        return _NEVER if (clock := self.warehouse.note(self._clock_note)) is None else clock
+
     def start(self, request_log: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start, or restart from saved progress, on a stream of request log rows."""
+        self._ending.withdraw()
         events = describe(request_log).select(*_EVENT)
         return start_committing(events, self.warehouse, self.name, self._take, every=every, prepare=self._gather)
 
     def drain(self) -> None:
-        """Settle the last events once the log has ended. Any that still arrive for that time count as late."""
-        waiting = self.warehouse.read(self.unsettled)
-        latest = waiting.agg(F.max(F.unix_micros(F.greatest("ts", "received_at")))).first()[0]
-        if latest is not None:
-            with scratch_scope(self.warehouse.spark), self.warehouse.transaction() as changes:
-                self._settle(changes, waiting, latest + micros(self.lateness) + 1)
+        """Settle the last events as if the log had ended. A later ``start`` reopens them, since it may go on."""
+        with self._ending.transaction() as changes:
+            self._settle(changes, self.warehouse.read(self.unsettled), -_NEVER)
 
     def _gather(self, arrivals: DataFrame) -> DataFrame:
         return arrivals.unionByName(self.warehouse.read(self.unsettled)).distinct()
@@ -100,17 +112,14 @@ class QuotaStream(ABC):
     def _take(self, changes: Transaction, events: DataFrame) -> None:
         latest = events.agg(F.max(F.unix_micros("received_at"))).first()[0]
         if latest is not None:
-            self._settle(changes, events, latest)
-
-    def _settle(self, changes: Transaction, events: DataFrame, latest: int) -> None:
-        note = f"{self.name}_clock"
-        clock_before = self.warehouse.note(note) or _NEVER
-        clock = changes.notes[note] = max(clock_before, latest)
+            clock = changes.notes[self._clock_note] = max(self._clock, latest)
+            self._settle(changes, events, clock)
 
+    def _settle(self, changes: Transaction, events: DataFrame, clock: int) -> None:
         # A row delivered out of order after its time was settled is late too. Late rows wait until the clock has
         # moved past them, because copies may come in the next batch.
         settles_at = F.unix_micros("ts") + micros(self.lateness)
-        is_new = settles_at >= clock_before
+        is_new = settles_at >= self._clock
         late = is_late(self.lateness) | ~is_new
         settled = F.when(late, F.unix_micros("received_at")).otherwise(settles_at) < clock
         late_events = events.where(settled & late)
@@ -132,6 +141,7 @@ class ClientQuotaStream(QuotaStream):
     """Writes each request's decision under its instance's client quota to ``client_decisions``, once."""
 
     name = "client_quota"
+    results = CLIENT_DECISIONS
 
     def _decide(self, changes: Transaction, due: DataFrame, is_new: Column, late: DataFrame) -> DataFrame:
         decided = materialize(admission.client_decisions(due, self.rules.per_client), "decided")
@@ -140,16 +150,16 @@ class ClientQuotaStream(QuotaStream):
 
 
 class OutcomeStream(QuotaStream):
-    """Applies all admission rules, and keeps ``hourly_outcomes`` current."""
+    """Applies all admission rules, and keeps ``hourly_outcomes`` current. A batch rewrites only its own days."""
 
     name = "outcomes"
+    results = HOURLY_OUTCOMES
 
     def _decide(self, changes: Transaction, due: DataFrame, is_new: Column, late: DataFrame) -> DataFrame:
         decided = materialize(admission.label_outcomes(due, self.rules), "decided")
         news = union_all([decided.where(is_new), late.withColumn("outcome", F.lit(LATE))])
         tallies = news.withColumns({"hour_start": frame_start(F.col("ts"), timedelta(hours=1)), "requests": F.lit(1)})
-        hours = self.warehouse.read(HOURLY_OUTCOMES).union(HOURLY_OUTCOMES.conform(tallies))
-        changes.replace(HOURLY_OUTCOMES, hours.groupBy(*HOURLY_OUTCOMES.key).agg(F.sum("requests").alias("requests")))
+        changes.add_to(HOURLY_OUTCOMES, tallies)
 
         holders = decided.where(~F.col("outcome").isin(admission.EXEMPT, admission.CLIENT_LIMITED))
         return holders.withColumn("authorized", F.col("outcome") == admission.ACCEPTED)

@@ -5,31 +5,42 @@ from __future__ import annotations
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cropmart.mart import reloads
 from cropmart.mart.refresh import weather_histories
-from cropmart.sources.feeds import WEATHER
-from cropmart.sources.responses import parse_weather
+from cropmart.operators.merge import union_all
+from cropmart.sources.responses import parse_weather, recency
 from cropmart.storage.scratch import materialize
 from cropmart.storage.warehouse import Transaction, Warehouse
 from cropmart.streaming.runtime import start_committing
+from cropmart.tables import RAW_WEATHER, STREAMED_WEATHER
 
 
 def start_weather_reloads(warehouse: Warehouse, payloads: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Let each usable response replace its municipality's raw history, unless a newer one is already in force."""
+    """Let each usable response replace its municipality's raw history, unless a newer one is already in force.
+
+    A batch writes only the rows that it brings: they are appended as revisions, which readers of the raw table see
+    in place of the older history. The next batch reload of weather absorbs them.
+    """
 
     def load(changes: Transaction, landed: DataFrame) -> None:
-        responses = parse_weather(landed)
-        changes.upsert(WEATHER.quarantine, responses.unusable())
+        responses, loaded_at = parse_weather(landed), datetime.now(UTC)
+        reloads.quarantine_unusable(changes, responses)
         newer = materialize(reloads.pending_weather(warehouse, responses), "newer-responses")
-        reloads.put_in_force(changes, responses, newer, datetime.now(UTC))
+        if not newer.isEmpty():
+            revisions = newer.select("payload_id", "municipality_id", recency().alias("revision"))
+            row = F.struct("obs_date", "rain_mm", "et0_mm", F.lit(loaded_at).alias("ingested_at"))
+            days = responses.rows(newer).select("payload_id", row.alias("row"))
+            changes.append(STREAMED_WEATHER, union_all([revisions, days.join(revisions, "payload_id")]))
+            reloads.quarantine_oversized(changes, responses, newer, loaded_at)
 
     return start_committing(payloads, warehouse, "weather_reloads", load, every=every)
 
 
 def responses_in_force(warehouse: Warehouse) -> DataFrame:
     """Each municipality's response in force, with a summary of the raw rows stored for it."""
-    in_force = warehouse.read(reloads.WEATHER_IN_FORCE).select("municipality_id", "payload_id")
-    histories = weather_histories(warehouse.read(WEATHER.raw))
+    in_force = reloads.weather_in_force(warehouse).select("municipality_id", "revision.payload_id")
+    histories = weather_histories(warehouse.read(RAW_WEATHER))
     return in_force.join(histories, "municipality_id", "left").fillna(0, ["raw_rows"])

@@ -1,13 +1,17 @@
-"""What the streaming jobs share: a file source, and a sink that commits each batch exactly once."""
+"""What the streaming jobs share: a file source, a sink that commits each batch exactly once, and an open ending."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import json
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from cropmart.session import fixed_partitions, overridden
+from cropmart.storage import files
 from cropmart.storage.scratch import materialize, scratch_scope
 from cropmart.storage.warehouse import Transaction, Warehouse
 from cropmart.tables import Table
@@ -15,11 +19,15 @@ from cropmart.tables import Table
 BatchStep = Callable[[Transaction, DataFrame], None]
 
 
-def read_landing(spark: SparkSession, folder: str, table: Table, files_per_batch: int | None = None) -> DataFrame:
-    """Stream the Parquet files that appear anywhere under ``folder``, oldest first."""
-    reader = spark.readStream.schema(table.schema).option("recursiveFileLookup", True)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+class ProgressLost(RuntimeError):
+    """A stream's checkpoint is not the one that its stored results belong to, so batches cannot be told apart."""
+
+
+def read_landing(spark: SparkSession, folder: str, table: Table, bytes_per_batch: int | None = None) -> DataFrame:
+    """Stream the Parquet files that appear anywhere under ``folder``, oldest first. No file is too old to count."""
+    reader = spark.readStream.schema(table.schema).options(recursiveFileLookup=True, maxFileAge="36500d")
+    if bytes_per_batch:
+        reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
     return reader.parquet(folder)
 
 
@@ -34,26 +42,70 @@ def start_committing(
 ) -> StreamingQuery:
     """Run ``step`` on each batch inside one warehouse transaction, with progress saved in the warehouse.
 
-    Spark repeats a batch if it stopped before recording it. The batch's number is committed together with its
-    changes, so a repeat is recognised and changes nothing. With ``every`` (such as ``"1 minute"``) the query keeps
-    running; without it, the query works off what has landed and stops.
+    Spark repeats a batch if it stopped before recording it. The query's id and the batch's number are committed
+    together with its changes, so a repeat is recognised and changes nothing, and a checkpoint that was lost or put
+    back to an older state raises ``ProgressLost``. With ``every`` (such as ``"1 minute"``) the query keeps running;
+    without it, the query works off what has landed and stops.
 
     ``step`` gets the batch as a stored table, after ``prepare`` if that is given, and may read it many times.
     """
-    note = f"{name}_batch"
+    spark, checkpoint = warehouse.spark, f"{warehouse.root}/_streams/{name}"
+    batch_note, query_note = f"{name}_batch", f"{name}_query"
+
+    def query_id() -> str | None:
+        metadata = f"{checkpoint}/metadata"
+        return json.loads(files.read_text(spark, metadata))["id"] if files.exists(spark, metadata) else None
+
+    if (last := warehouse.note(batch_note)) is not None:
+        same_query = warehouse.note(query_note) in (None, query_id())
+        if not (same_query and files.exists(spark, f"{checkpoint}/offsets/{last}")):
+            raise ProgressLost(f"{name} has committed batch {last}, which the checkpoint at {checkpoint} does not know")
 
     def commit(batch: DataFrame, batch_id: int) -> None:
-        with scratch_scope(warehouse.spark):
+        with scratch_scope(spark):
             # Storing the batch runs its stateful operators once, which a repeated batch needs as well.
-            rows = materialize(prepare(batch) if prepare else batch, name, warehouse.spark)
-            done = warehouse.note(note)
+            rows = materialize(prepare(batch) if prepare else batch, name, spark)
+            done = warehouse.note(batch_note)
             if done is None or batch_id > done:
                 with warehouse.transaction() as changes:
                     step(changes, rows)
-                    changes.notes[note] = batch_id
+                    changes.notes |= {batch_note: batch_id, query_note: query_id()}
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(commit)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     # A query keeps the settings that it starts with, and commits every state partition in every batch.
-    with overridden(warehouse.spark, {"spark.sql.shuffle.partitions": fixed_partitions(warehouse.spark)}):
-        return writer.start(checkpointLocation=f"{warehouse.root}/_streams/{name}")
+    with overridden(spark, {"spark.sql.shuffle.partitions": fixed_partitions(spark)}):
+        return writer.start(checkpointLocation=checkpoint)
+
+
+@dataclass(frozen=True)
+class OpenEnding:
+    """Completes a stream's ``tables`` as if its input had ended, in a way that is taken back if more arrives."""
+
+    warehouse: Warehouse
+    name: str
+    tables: Sequence[Table]
+
+    @property
+    def _note(self) -> str:
+        return f"{self.name}_ended"
+
+    def _pairs(self) -> list[tuple[Table, Table]]:
+        return [(table, replace(table, name=f"{table.name}_before_ending")) for table in self.tables]
+
+    @contextmanager
+    def transaction(self) -> Iterator[Transaction]:
+        self.withdraw()
+        with scratch_scope(self.warehouse.spark), self.warehouse.transaction() as changes:
+            for table, before in self._pairs():
+                changes.copy(before, table)
+            changes.notes[self._note] = True
+            yield changes
+
+    def withdraw(self) -> None:
+        if self.warehouse.note(self._note):
+            with self.warehouse.transaction() as changes:
+                for table, before in self._pairs():
+                    changes.copy(table, before)
+                    changes.create(before)
+                changes.notes[self._note] = False

@@ -17,8 +17,9 @@ MEASURE_MEAN = "decimal(22,10)"
 class Table:
     """A table's name, column types and key, and how a warehouse lays it out.
 
-    A table with ``split_by`` is stored as one folder per value of that column, or per hash bucket of it when
-    ``hashed`` is set, so that a load rewrites only the folders that it touches.
+    A table with ``split_by`` is stored as one folder per value of that expression, or per hash bucket of it when
+    ``hashed`` is set, so that a load rewrites only the folders that it touches. A stream, which cannot afford even
+    that, appends whole new slices to the table named in ``revised_by``, and readers see the newest of each.
     """
 
     name: str
@@ -26,7 +27,7 @@ class Table:
     key: tuple[str, ...] = ()
     split_by: str | None = None
     hashed: bool = False
-    file_format: str = "parquet"
+    revised_by: Table | None = None
 
     @property
     def schema(self) -> str:
@@ -76,6 +77,14 @@ RAW_PRODUCTION = Table(
     },
     split_by="crop_year",
 )
+STREAMED_WEATHER = Table(
+    "streamed_weather",
+    {
+        "municipality_id": "bigint",
+        "revision": "struct<fetched_at: timestamp, payload_id: bigint>",
+        "row": f"struct<obs_date: date, rain_mm: {MEASURE}, et0_mm: {MEASURE}, ingested_at: timestamp>",
+    },
+)
 RAW_WEATHER = Table(
     "raw_weather",
     {
@@ -87,6 +96,7 @@ RAW_WEATHER = Table(
     },
     split_by="municipality_id",
     hashed=True,
+    revised_by=STREAMED_WEATHER,
 )
 RAW_PRICES = Table(
     "raw_prices",
@@ -125,6 +135,7 @@ FACT_SEASON_WEATHER = Table(
     "fact_season_weather",
     {"municipality_id": "bigint", "season_year": "int", "rain_mm": MEASURE_SUM, "et0_mm": MEASURE_SUM},
     key=("municipality_id", "season_year"),
+    split_by="season_year",
 )
 FACT_MONTHLY_PRICE = Table(
     "fact_monthly_price",

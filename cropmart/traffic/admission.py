@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from cropmart.functions.dates import frame_number
 from cropmart.operators.joins import join_salted
-from cropmart.operators.sliding_quota import Quota, admitted_events, refused_events
+from cropmart.operators.merge import union_all
+from cropmart.operators.sliding_quota import Quota, admitted_events, with_admitted
 from cropmart.storage.scratch import materialize
 from cropmart.tables import Table
 from cropmart.traffic.events import distinct_events
@@ -53,23 +54,21 @@ def admission_events(request_log: DataFrame) -> DataFrame:
 
 def label_outcomes(events: DataFrame, rules: AdmissionRules = DEFAULT_RULES) -> DataFrame:
     """Add each event's ``outcome``. One that passes the client quota holds a slot even if it is refused later."""
-    counted = events.where(~F.col("is_health_check"))
-    over_client = materialize(refused_events(counted, CLIENT, rules.per_client), "over-client-quota")
-    entitled = counted.where("authorized").join(over_client, "event_id", "left_anti")
-    over_instance = refused_events(entitled, INSTANCE, rules.per_instance)
-    limited = over_client.withColumn("limit", F.lit(CLIENT_LIMITED)).union(
-        over_instance.withColumn("limit", F.lit(INSTANCE_LIMITED))
+    screened = materialize(client_decisions(events, rules.per_client), "screened")
+    entitled = F.col("accepted") & F.col("authorized")
+    decided = with_admitted(screened.where(entitled), INSTANCE, rules.per_instance)
+    parts = (
+        (events.where("is_health_check"), F.lit(EXEMPT)),
+        (screened.where(~entitled), F.when(F.col("accepted"), UNAUTHORIZED).otherwise(CLIENT_LIMITED)),
+        (decided, F.when(F.col("admitted"), ACCEPTED).otherwise(INSTANCE_LIMITED)),
     )
-    unlimited = F.when(F.col("is_health_check"), EXEMPT).when(F.col("authorized"), ACCEPTED).otherwise(UNAUTHORIZED)
-    outcome = F.coalesce("limit", unlimited).alias("outcome")
-    return events.join(limited, "event_id", "left").select(*events.columns, outcome)
+    return union_all(rows.select(*events.columns, outcome.alias("outcome")) for rows, outcome in parts)
 
 
 def client_decisions(events: DataFrame, quota: Quota) -> DataFrame:
     """The events other than health checks, and whether their instance's client quota ``accepted`` them."""
     counted = events.where(~F.col("is_health_check"))
-    refused = refused_events(counted, CLIENT, quota).withColumn("accepted", F.lit(False))
-    return counted.join(refused, "event_id", "left").fillna({"accepted": True})
+    return with_admitted(counted, CLIENT, quota).withColumnRenamed("admitted", "accepted")
 
 
 def shared_quota_decisions(events: DataFrame, quota: Quota) -> DataFrame:

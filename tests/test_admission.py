@@ -4,7 +4,7 @@ from itertools import groupby
 
 import pytest
 
-from cropmart.operators.sliding_quota import Quota, admitted_events, refused_events
+from cropmart.operators.sliding_quota import Quota, admitted_events, with_admitted
 from cropmart.plans import service
 from cropmart.session import overridden
 from cropmart.tables import REQUEST_LOG
@@ -35,7 +35,8 @@ def test_hand_worked_clients(spark):
     for event_id, ts, client in rows:
         if event_id in winners:
             admitted[client].append((ts - at(0)).total_seconds())
-    assert rows_of(refused_events(events, ["client"], Quota(2))) == [row[:1] for row in rows if row[0] not in winners]
+    refused = with_admitted(events, ["client"], Quota(2)).where("NOT admitted")
+    assert rows_of(refused, "event_id") == [row[:1] for row in rows if row[0] not in winners]
     assert admitted == {
         "boundary": [0, 1, 60, 61],
         "crowd": [0, 0, 61],

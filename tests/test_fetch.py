@@ -1,13 +1,17 @@
 """Fetching, through stand-in transports and folders. The services' answers are made up for the tests."""
 
 import hashlib
+import io
+import urllib.error
+import urllib.request
+from urllib.response import addinfourl
 
 import pytest
 
 from cropmart import tables
-from cropmart.plans import ingest, loading
+from cropmart.plans import feeds, ingest, loading
 from cropmart.search import catalogue
-from cropmart.sources import mirror, requests
+from cropmart.sources import fetch, mirror, requests
 from cropmart.sources.fetch import FetchError
 from cropmart.storage.inputs import open_tables
 from cropmart.storage.warehouse import Warehouse
@@ -80,3 +84,33 @@ def test_a_mirror_returns_bodies_byte_for_byte(spark, tmp_path):
     ]
     with pytest.raises(FileExistsError):
         mirror.write_mirror(frame(spark, tables.WEATHER_PAYLOADS, []), folder)
+
+
+def test_the_web_transport_returns_answers_and_refusals_and_passes_its_timeout(monkeypatch):
+    def urlopen(address, timeout):
+        if address.endswith("/slow"):
+            raise TimeoutError(f"no answer in {timeout} seconds")
+        if address.endswith("/busy"):
+            raise urllib.error.HTTPError(address, 429, "busy", {}, io.BytesIO(b"later"))
+        return addinfourl(io.BytesIO(b"[]"), {}, address, 200)
+
+    monkeypatch.setattr(urllib.request, "urlopen", urlopen)
+    assert fetch.get("https://service.invalid/fine", 5) == (200, b"[]")
+    assert fetch.get("http://service.invalid/busy", 5) == (429, b"later")
+    with pytest.raises(TimeoutError, match="in 5 seconds"):
+        fetch.get("https://service.invalid/slow", 5)
+
+
+def test_each_feed_goes_from_its_service_to_the_mart_and_a_failure_changes_nothing(spark, seeds, warehouse):
+    def run(feed, transport):
+        return rows_of(
+            feeds.fetch_and_refresh_feed(spark, seeds, feed, warehouse.root, years=(2022, 2022), transport=transport)
+        )
+
+    assert run("production", healthy_services) == [("production", "2022", 1, True, 1, 1, None)]
+    assert run("weather", healthy_services) == [("weather", "1", 1, True, 1, 1, 3)]
+    assert run("prices", healthy_services) == [("prices", "A B/1", 1, True, 1, 1, 120)]
+    assert run("prices", failing_services) == [("prices", "A B/1", 0, False, 1, 1, 120)]
+    stored = Warehouse(spark, warehouse.root)
+    assert rows_of(stored.read(tables.PRICE_PAYLOADS), "http_status") == [(200,), (503,)]
+    assert rows_of(stored.read(feeds.PRICES.quarantine), "verdict") == [("http_error",)]

@@ -1,34 +1,73 @@
-"""The frame-by-frame replay against the rule itself, on generated bursts cut into arbitrary batches."""
+"""The frame-by-frame replay against the rule itself, on generated traffic cut into arbitrary batches and chunks."""
+
+import random
+from datetime import timedelta
 
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from cropmart.operators.sliding_quota import replay_frames
+from cropmart.operators import sliding_quota
+from cropmart.operators.sliding_quota import CHUNK_FRAMES, RUN_UP_FRAMES, Quota, replay_chunks
+from tests.brute_force import slots_seen
+from tests.support import at, frame, rows_of
 
 WINDOW = 10
 
-demands = st.dictionaries(st.integers(0, WINDOW - 1), st.integers(1, 4), min_size=1)
+demands = st.dictionaries(st.integers(0, WINDOW - 1), st.integers(1, 4))
 SCHEMA = pa.schema(
-    {"burst": pa.int64(), "start": pa.int64(), "offset": pa.list_(pa.int64()), "asked": pa.list_(pa.int32())}
+    {
+        "chunk": pa.int64(),
+        "key": pa.int64(),
+        "frame": pa.int64(),
+        "offset": pa.list_(pa.int64()),
+        "asked": pa.list_(pa.int32()),
+    }
 )
 
 
 @settings(max_examples=500, deadline=None, database=None, derandomize=True)
 @given(st.lists(st.lists(demands, min_size=1, max_size=6), max_size=4), st.integers(1, 12), st.integers(1, 7))
-def test_grants_follow_the_rule(bursts, cap, batch_rows):
+def test_grants_follow_the_rule(keys, cap, batch_rows):
     rows, expected = [], []
-    for burst, frames in enumerate(bursts):
+    for key, frames in enumerate(keys):
         admitted = []
-        for number, demand in enumerate(frames, start=-2):
-            offsets = sorted(demand)
-            rows.append(dict(burst=burst, start=number * WINDOW, offset=offsets, asked=[demand[o] for o in offsets]))
+        for number, demand in enumerate(frames, start=-8):
+            if offsets := sorted(demand):
+                rows.append(dict(chunk=-1, key=key, frame=number, offset=offsets, asked=[demand[o] for o in offsets]))
             for offset in offsets:
                 instant = number * WINDOW + offset
                 in_use = sum(instant - earlier < WINDOW for earlier in admitted)
                 if granted := min(demand[offset], cap - in_use):
                     admitted += [instant] * granted
-                    expected.append(dict(burst=burst, instant=instant, granted=granted, in_use=in_use))
+                    expected.append((key, number, offset, granted, in_use))
 
     batches = pa.Table.from_pylist(rows, SCHEMA).to_batches(batch_rows) if rows else []
-    assert [row for batch in replay_frames(iter(batches), cap, WINDOW) for row in batch.to_pylist()] == expected
+    replayed = [row for batch in replay_chunks(iter(batches), ["key"], cap, WINDOW, True) for row in batch.to_pylist()]
+    found = [(r["key"], r["frame"], g["offset"], g["slots"], g["in_use"]) for r in replayed for g in r["grants"]]
+    assert found == expected
+
+
+@pytest.mark.parametrize("seed", [1, 2])
+def test_an_overload_of_several_days_is_exact_although_each_day_is_replayed_apart(spark, seed):
+    draw, quota, day = random.Random(seed), Quota(3, timedelta(seconds=60)), 86_400
+    hits = [("busy", second + draw.randrange(9)) for second in range(0, 3 * day + 5_000, 9)]
+    # These overloads end just before, at and just after midnight, and are followed by single requests.
+    for end in range(day - 180, day + 180, 30):
+        hits += [(f"until {end}", second) for second in (*range(day - 7_000, end, 7 + seed), end + 50, end + 110)]
+    events = [{"event_id": n, "ts": at(second), "key": key} for n, (key, second) in enumerate(hits)]
+    seen = slots_seen(sorted(events, key=lambda one: (one["ts"], one["event_id"])), lambda one: one["key"], quota)
+    rows = frame(spark, "event_id bigint, ts timestamp, key string", events)
+
+    decided = rows_of(sliding_quota.with_admitted(rows, ["key"], quota), "event_id", "admitted")
+    assert decided == sorted((n, used < quota.cap) for n, used in seen.items())
+    admitted = rows_of(sliding_quota.admitted_events(rows, ["key"], quota))
+    assert admitted == sorted((n, used) for n, used in seen.items() if used < quota.cap)
+
+
+def test_a_chunk_holds_one_day_of_a_key_and_its_run_up(spark):
+    frames = spark.range(-CHUNK_FRAMES, 30 * CHUNK_FRAMES).withColumnRenamed("id", "frame")
+    sizes = dict(rows_of(sliding_quota.in_chunks(frames).groupBy("chunk").count()))
+    assert sorted(sizes) == list(range(-1, 31))
+    assert max(sizes.values()) == CHUNK_FRAMES + RUN_UP_FRAMES

@@ -4,7 +4,7 @@ import pytest
 
 from cropmart import tables
 from cropmart.domain import SOY
-from cropmart.mart import loads, reloads
+from cropmart.mart import builds, increments, loads, reloads
 from cropmart.plans import loading
 from cropmart.sources.feeds import PRICES, PRODUCTION, WEATHER
 from cropmart.sources.responses import parse_production
@@ -118,3 +118,66 @@ def test_a_full_refresh_admits_weather_for_a_municipality_that_production_just_a
         ("fact_production", 1, 2, 4),
         ("fact_season_weather", 1, 0, 0),
     ]
+
+
+def test_a_number_too_large_for_raw_is_loaded_as_null_and_quarantined(spark, tmp_path, warehouse):
+    body = weather_body(["2023-01-01", "2023-01-02"], [1e12, 5], [1, 2])
+    inputs = write_inputs(tmp_path / "in", {tables.WEATHER_PAYLOADS: [(9, 1, at(1), 200, body)]})
+    assert rows_of(loading.reload_raw_weather(spark, inputs, warehouse.root), "rain_mm", "et0_mm") == [
+        (None, 1),
+        (5, 2),
+    ]
+    kept = Warehouse(spark, warehouse.root).read(WEATHER.oversized)
+    assert rows_of(kept, "payload_id", "element_no", "rain_mm", "reason") == [
+        (9, 1, 1e12, "does not fit decimal(18,6)")
+    ]
+
+
+def test_a_refresh_reads_and_writes_only_what_has_changed(spark, tmp_path, warehouse, monkeypatch):
+    parsed, parse = [], increments.parse
+
+    def noting_ids(feed, attempts, first_year):
+        parsed.extend(row.payload_id for row in attempts.select("payload_id").collect())
+        return parse(feed, attempts, first_year)
+
+    def refresh(responses):
+        parsed.clear()
+        inputs = write_inputs(tmp_path / "in", {tables.RAW_PRODUCTION: RAW, tables.PRODUCTION_PAYLOADS: responses})
+        loading.refresh_production(spark, inputs, warehouse.root)
+        stored = Warehouse(spark, warehouse.root)
+        return stored, [stored.layout(table) for table in (PRODUCTION.raw, PRODUCTION.fact, PRODUCTION.quarantine)]
+
+    def response(payload_id, territory, year, value):
+        return payload_id, territory, year, at(payload_id), 200, production_body(
+            record(territory, f"Vila {territory}", year, value)
+        )
+
+    monkeypatch.setattr(increments, "parse", noting_ids)
+    first = [response(1, 1, 2022, "1"), response(2, 1, 2022, "2"), response(3, 2, 2022, "3"), response(4, 1, 2023, "4")]
+    first += [response(5, 1, 2021, "5"), (6, 2, 2021, at(6), 500, "{}")]
+    _, before = refresh(first)
+    assert (refresh(first)[1], parsed) == (before, [])
+
+    stored, after = refresh([*first, response(7, 2, 2022, "7"), response(8, 1, 2021, "8")])
+    assert sorted(parsed) == [2, 3, 5, 7, 8]
+    rewritten = [{part for part in new if new[part] != old[part]} for old, new in zip(before, after, strict=True)]
+    assert rewritten == [{"2022"}, {"2022"}, set()]
+    facts = stored.read(PRODUCTION.fact)
+    assert rows_of(facts) == rows_of(builds.fact_production(stored.read(PRODUCTION.raw)))
+    assert rows_of(facts.where("crop_year > 2020"), "crop_year", "yield_kg_ha") == [
+        (2021, 100),
+        (2021, 100),
+        (2022, 2),
+        (2022, 7),
+        (2023, 4),
+    ]
+
+
+def test_a_refresh_restores_slices_that_another_job_has_changed(spark, tmp_path, warehouse):
+    inputs = write_inputs(tmp_path / "in", {tables.RAW_PRODUCTION: RAW, tables.PRODUCTION_PAYLOADS: RESPONSES})
+    expected = rows_of(loading.refresh_production(spark, inputs, warehouse.root))
+    other = [(1, 1, 2023, at(1), 200, production_body(record(4, "New", 2023, "1")))]
+    loading.reload_raw_production(
+        spark, write_inputs(tmp_path / "other", {tables.PRODUCTION_PAYLOADS: other}), warehouse.root
+    )
+    assert rows_of(loading.refresh_production(spark, inputs, warehouse.root)) == expected

@@ -3,7 +3,10 @@
 import json
 from datetime import date
 
+import pytest
+
 from cropmart import tables
+from cropmart.functions import documents
 from cropmart.sources.responses import parse_prices, parse_production, parse_weather
 from tests.samples import price_body, production_body, record, weather_body
 from tests.support import at, frame, rows_of
@@ -45,10 +48,11 @@ def test_weather_verdicts(spark):
     no_days = ("{}", '{"daily": null}', '{"daily": {}}', '{"daily": {"time": null}}', weather_body([], ["x"], None))
     cases = [
         (weather_body(two, [1, None], [0.5, 2e-3]), "ready"),
+        (weather_body(two, [1, 2], [1, 1e30]), "ready"),
         (weather_body(two, [1, 2, "surplus"], [1, 2, 3]), "ready"),
         *((body, "empty") for body in no_days),
         *((weather_body(two, rain, [1, 2]), "bad_content") for rain in ([1], None, [], 5, {"a": 1, "b": 2})),
-        *((weather_body(two, [1, 2], [1, value]), "bad_content") for value in ("2", "null", True, [2], {}, 1e30)),
+        *((weather_body(two, [1, 2], [1, value]), "bad_content") for value in ("2", "null", True, [2], {})),
         *((weather_body([day], [1], [1]), "bad_content") for day in ("2023-02-29", "2024-1-5", "2024", 2024, None)),
         *((body, "bad_content") for body in ("[]", "null", '{"daily": 5}', '{"daily": {"time": "2024-01-01"}}')),
         *((body, "invalid_json") for body in BROKEN_JSON),
@@ -87,6 +91,7 @@ def test_price_verdicts(spark):
         *((price_body((day, 1)), "bad_content") for day in ("31/01/2020", "2020-02-30", "2020-1-1", " ")),
         *((price_body(("2020-01-01", price)), "bad_content") for price in ("91.5", "n/d", "null", False, [])),
         *((body, "bad_content") for body in ("[]", '[{"VALDATA": "2020-01-01"}]', '{"value": 5}')),
+        *((body, "bad_content") for body in ('{"value": "[]"}', '{"value": "{}"}', '{"value": ["oops", 5]}')),
         *((body, "invalid_json") for body in BROKEN_JSON),
     ]
     payloads = [(n, f"s{n}", at(0), 200, body) for n, (body, _) in enumerate(cases)]
@@ -100,3 +105,60 @@ def test_price_rows_keep_their_position_and_ignore_the_offset(spark):
     responses = parse_prices(payloads, frame(spark, tables.PRICE_SERIES, [("s", 40124, 60)]))
     assert rows_of(responses.rows()) == [(1, 2, "s", 40124, date(2020, 1, 31), 91.123457, 60)]
     assert rows_of(responses.unusable(), "payload_id", "verdict") == [(2, "unknown_series")]
+
+
+@pytest.fixture
+def read_each_feed(spark):
+    """Parses one body of each feed, and gives the number and first measure of all their rows."""
+
+    def read(production, weather, prices):
+        series = frame(spark, tables.PRICE_SERIES, [("s", 40124, 60)])
+        parsed = (
+            parse_production(frame(spark, tables.PRODUCTION_PAYLOADS, [(1, 1, 2022, at(0), 200, production)])),
+            parse_weather(frame(spark, tables.WEATHER_PAYLOADS, [(1, 1, at(0), 200, weather)])),
+            parse_prices(frame(spark, tables.PRICE_PAYLOADS, [(1, "s", at(0), 200, prices)]), series),
+        )
+        return [rows_of(one.published_rows(), "element_no", one.feed.measures[0]) for one in parsed]
+
+    return read
+
+
+def bodies_with(values):
+    return (
+        production_body(*(record(value=repr(value)) for value in values)),
+        weather_body(["2024-01-01"] * len(values), values, values + [0] * 9),
+        price_body(*(("2024-01-01", value) for value in values)),
+    )
+
+
+def test_numbers_of_any_size_are_read(read_each_feed):
+    values = [1e12, 10**12, -2.5e300, 999999999999.5]
+    assert read_each_feed(*bodies_with(values)) == [list(enumerate(values, start=1))] * 3
+
+
+def test_the_last_of_repeated_keys_wins(read_each_feed):
+    keys = ('"V":', '"precipitation_sum":', '"VALVALOR":')
+    bodies = (
+        body.replace(key, f'{key} "first", {key}') for key, body in zip(keys, bodies_with([1.0000005]), strict=True)
+    )
+    assert read_each_feed(*bodies) == [[(1, 1.000001)]] * 3
+
+
+def test_a_body_read_in_pieces_keeps_every_element_in_its_place(read_each_feed, monkeypatch):
+    monkeypatch.setattr(documents, "WHOLE_BYTES", 1_000)
+    values = list(range(2 * documents.PIECE_ELEMENTS - 1))
+    assert read_each_feed(*bodies_with(values)) == [list(enumerate(values, start=1))] * 3
+    spoiled_late = ("n/d".join(body.rsplit("202", 1)) for body in bodies_with([1] * len(values)))
+    assert read_each_feed(*spoiled_late) == [[]] * 3
+
+
+def test_a_body_beyond_the_size_of_a_variant_is_read(spark):
+    days = weather_body(["2024-01-01"], [7], [1])
+    payloads = spark.range(1, numPartitions=1).selectExpr(
+        "id AS payload_id",
+        "id AS municipality_id",
+        "now() AS fetched_at",
+        "200 AS http_status",
+        f"""concat('{{"notes": [', repeat('"{"x" * 996}", ', int(id) + 140000), '0], {days[1:]}') AS body""",
+    )
+    assert rows_of(parse_weather(payloads).published_rows(), "rain_mm") == [(7,)]

@@ -6,11 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from cropmart import tables
+from cropmart.domain import MAIZE, SOY
 from cropmart.plans import questions
 from cropmart.search import cell_index, dictionary, routing
 from cropmart.search.encoders import HashingEncoder
 from cropmart.storage.inputs import read_table
 from cropmart.storage.warehouse import Warehouse
+from tests.samples import harvest
 from tests.support import at, frame, read_records, rows_of, tuples, write_inputs
 
 
@@ -106,11 +108,45 @@ def test_a_cell_index_of_equal_vectors_answers_in_id_order(spark, warehouse, cop
     vector = [1.0] * 384
     entries = [(n, "", "", vector) for n in range(copies)] + [(99, "", "", [0.0] * 384)]
     asked = frame(spark, tables.SEARCH_QUESTIONS, [(1, "", vector), (2, "", None)])
-    cell_index.write_index(warehouse, frame(spark, tables.DICTIONARY_ENTRIES, entries), asked)
+    cell_index.write_index(warehouse, frame(spark, tables.DICTIONARY_ENTRIES, entries))
     found = cell_index.search(warehouse, asked)
     assert rows_of(found, "rank_no", "entry_id") == [(n + 1, n) for n in range(min(copies, 5))]
 
 
+def test_a_large_index_answers_unseen_questions_from_few_of_its_cells(spark, warehouse):
+    draw = np.random.default_rng(3)
+    topics = draw.normal(size=(60, 384))
+    entries, asked = (topics[draw.integers(60, size=n)] + 0.5 * draw.normal(size=(n, 384)) for n in (12_000, 200))
+    cell_index.write_index(
+        warehouse, frame(spark, "entry_id bigint, embedding array<float>", enumerate(entries.tolist()))
+    )
+    assert warehouse.read(cell_index.CELL_MEMBERS).count() == len(entries)
+
+    unseen = frame(spark, "question_id bigint, embedding array<float>", enumerate(asked.tolist()))
+    found = cell_index.search(warehouse, unseen)
+    nearest = np.argsort(-asked @ (entries / np.linalg.norm(entries, axis=1, keepdims=True)).T)[:, :5]
+    assert sum(entry in nearest[q] for q, entry in tuples(found, "question_id", "entry_id")) >= 0.97 * nearest.size
+
+    scores = found.selectExpr("question_id AS query_id", "score AS similarity")
+    visits = cell_index.promising_cells(
+        warehouse, dictionary.as_vectors(unseen, "question_id"), scores, cell_index.REACH
+    )
+    assert visits.count() < 0.1 * len(asked) * warehouse.read(cell_index.CELLS).count()
+
+
+def test_coverage_names_only_years_with_a_figure_and_the_gaps_between(spark, tmp_path):
+    measured = [row for year in (2013, 2015, 2019, 2020) for row in harvest(1, "Vila", year, SOY, area=1)]
+    contents = {
+        tables.RAW_PRODUCTION: measured + harvest(1, "Vila", 2023, SOY) + harvest(1, "Vila", 2014, MAIZE),
+        tables.RAW_WEATHER: [(1, "2020-01-01", None), (1, "2021-01-01", 0)],
+        tables.RAW_PRICES: [],
+    }
+    entries = dict(rows_of(questions.document_mart(spark, write_inputs(tmp_path, contents))))
+    assert entries["municipality 1"] == "Vila: produção de 2013 a 2020, exceto 2014, 2016 a 2018; chuva de 2021 a 2021."
+    assert entries[f"crop {MAIZE}"] == "Milho (em grão): sem dados de produção; sem dados de preços."
+    assert "soja em abril, milho em maio, trigo em outubro" in entries["harvest_calendar"]
+
+
 def test_the_router_is_accurate_on_later_calls_and_can_be_reloaded(spark, input_dir, warehouse):
     routed = questions.route_questions(spark, input_dir, warehouse.root)
     held_out = tuples(routed.where("subset = 'test'"), "next_tool", "predicted_tool")
