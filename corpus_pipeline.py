@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cropmart.llm import decontamination, near_duplicates, piece_codec, quality_classifier, quality_rules
 from cropmart.llm.corpus import BENCHMARK, DOCUMENTS, LABELS, without
-from cropmart.llm.jobs import read_piece_model
+from cropmart.llm.jobs import default_piece_model
+from cropmart.llm.piece_model import PieceModel
 from cropmart.operators.joins import spread
 from cropmart.storage.inputs import read_table
 from cropmart.storage.scratch import materialize
@@ -48,7 +49,7 @@ def drop_benchmark_quotes(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Encode every row as SentencePiece ids, checked by decoding them. A null or empty text has none."""
-    return piece_codec.tokenize(spread(docs), read_piece_model())
+    return piece_codec.tokenize(spread(docs), PieceModel.read(default_piece_model()))
 
 
 STAGES = [

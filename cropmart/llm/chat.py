@@ -33,6 +33,18 @@ SAMPLE = (
 AUDIT = "n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string, formatted_chars bigint"
 BATCH_BYTES = 4 << 20
 
+# What ``audit`` reads back from formatted conversations, stated over their source in DuckDB SQL.
+CONVERSATION_DIGESTS_SQL = """
+SELECT conv_id, n_turns, sha256(turns) AS turns_sha256, length(learnt) AS loss_chars, sha256(learnt) AS loss_sha256
+FROM (
+    SELECT conv_id, count(*) AS n_turns,
+           string_agg(role || chr(10) || text || chr(10), '' ORDER BY turn NULLS LAST, role, text) AS turns,
+           string_agg(if(role = 'assistant', text, ''), '' ORDER BY turn NULLS LAST, role, text) AS learnt
+    FROM (SELECT conv_id, turn, coalesce(role, '') AS role, coalesce(text, '') AS text FROM conversations)
+    GROUP BY conv_id
+)
+"""
+
 
 def _shared_start(one: str, other: str) -> int:
     return bisect_left(range(min(len(one), len(other))), True, key=lambda last: not other.startswith(one[: last + 1]))

@@ -65,6 +65,8 @@ def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
 def once_each(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     """One row of ``docs``, with all its columns, for each document that ``chosen`` names."""
     others = [docs[f"`{name}`"].cast("string") for name in docs.columns if name != "text"]
-    keyed = docs.select(F.struct(*identity()).alias("key"), F.xxhash64(*others).alias("tie"), F.struct("*").alias("row"))
+    keyed = docs.select(
+        F.struct(*identity()).alias("key"), F.xxhash64(*others).alias("tie"), F.struct("*").alias("row")
+    )
     single = first_per_group(keyed, ["key"], ["tie"], 1, "copy")
     return single.join(chosen.select(F.struct(*IDENTITY).alias("key")), "key", "left_semi").select("row.*")

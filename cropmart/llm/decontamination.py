@@ -54,7 +54,8 @@ def _words() -> Column:
 def _each_shingle(words: str, width: int, function: str) -> Column:
     """``function``, a SQL call with a gap for its arguments, applied to every run of ``width`` words."""
     call = function.format(", ".join(f"{words}[at + {step}]" for step in range(width)))
-    return F.expr(f"if(size({words}) < {width}, array(), transform(sequence(0, size({words}) - {width}), at -> {call}))")
+    last = f"size({words}) - {width}"
+    return F.expr(f"if({last} < 0, array(), transform(sequence(0, {last}), at -> {call}))")
 
 
 def _hashes(words: str, width: int) -> Column:
@@ -82,9 +83,8 @@ def _weighted_items(benchmark: DataFrame, width: int) -> DataFrame:
         .distinct()
         .withColumn("item", F.xxhash64(F.col("item_id").isNull(), "item_id", "words"))
     )
-    shingles = items.select(
-        "item", F.xxhash64("words").alias("wording"), F.explode(F.array_distinct(_shingles("words", width))).alias("shingle")
-    )
+    shingle = F.explode(F.array_distinct(_shingles("words", width))).alias("shingle")
+    shingles = items.select("item", F.xxhash64("words").alias("wording"), shingle)
     weights = shingles.groupBy("shingle").agg((1 / F.count_distinct("wording")).alias("weight"))
     tiers = (
         join_lookup(shingles, weights, ["shingle"])
@@ -109,27 +109,30 @@ def _flips(radius: int) -> list[int]:
     return [sum(1 << bit for bit in bits) for choice in choices for bits in choice]
 
 
-def _multi_index(items: DataFrame, sizes: list[int], matching: Matching) -> DataFrame:
-    own_size = F.array_max(F.filter(F.lit(sizes), lambda size: size <= F.col("length")))
-    hashed = items.select("item", own_size.alias("own_size"), _hashes("words", matching.shingle_words).alias("hashes"))
-    stretches = window_fingerprints(hashed, sizes).where("window_size = own_size")
-    distinct = stretches.groupBy("item", "window_size", "fingerprint").agg(F.collect_list("start").alias("offsets"))
-    entries = _block_keys(distinct).withColumn("flip", F.explode(F.lit(_flips(matching.radius))))
-    return entries.selectExpr("key ^ flip AS item_key", "fingerprint AS item_fingerprint", "item", "offsets")
+def within_radius(windows: DataFrame, stretches: DataFrame, radius: int) -> DataFrame:
+    """Pair rows of equal ``window_size`` whose ``fingerprint`` differs in at most ``radius`` bits.
 
-
-def _candidates(docs: DataFrame, index: DataFrame, sizes: list[int], matching: Matching) -> DataFrame:
-    """Every pair of a window and an item stretch within the radius, once: through the first block that is close."""
-    hashed = docs.select(*identity(), _words().alias("words"))
-    windows = window_fingerprints(hashed.withColumn("hashes", _hashes("words", matching.shingle_words)), sizes)
-    difference = "(fingerprint ^ item_fingerprint)"
-    conditions = [f"key = item_key AND bit_count({difference}) <= {matching.radius}"]
+    ``stretches`` is indexed and broadcast, so the caller must bound it. A pair is reported once, through the first
+    block in which it is close.
+    """
+    entries = _block_keys(stretches).withColumn("flip", F.explode(F.lit(_flips(radius))))
+    details = [name for name in stretches.columns if name not in ("window_size", "fingerprint")]
+    index = entries.selectExpr("key ^ flip AS near_key", "fingerprint AS indexed", *details)
+    conditions = [f"key = near_key AND bit_count(fingerprint ^ indexed) <= {radius}"]
     for block in range(BLOCKS - 1):
         mask = (1 << BLOCK_BITS) - 1 << block * BLOCK_BITS
-        conditions.append(f"(block <= {block} OR bit_count({difference} & {mask}L) > {matching.radius // BLOCKS})")
+        conditions.append(f"(block <= {block} OR bit_count((fingerprint ^ indexed) & {mask}L) > {radius // BLOCKS})")
     return _block_keys(windows).join(F.broadcast(index), F.expr(" AND ".join(conditions)))
 
 
+def _item_stretches(items: DataFrame, sizes: list[int], width: int) -> DataFrame:
+    """The fingerprints of each item's stretches of its own window size, with the ``offsets`` at which they lie."""
+    own_size = F.array_max(F.filter(F.lit(sizes), lambda size: size <= F.col("length")))
+    hashed = items.select("item", own_size.alias("own_size"), _hashes("words", width).alias("hashes"))
+    stretches = window_fingerprints(hashed, sizes).where("window_size = own_size")
+    return stretches.groupBy("item", "window_size", "fingerprint").agg(F.collect_list("start").alias("offsets"))
+
+
 def _verified(candidates: DataFrame, items: DataFrame, matching: Matching) -> DataFrame:
     """Lay the whole item over the document where the stretches matched, and weigh the shingles that they share."""
     width = matching.shingle_words
@@ -170,10 +173,12 @@ def find_quotes(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matc
     ).first()
     sizes = window_sizes(lengths, matching.min_similarity) or [1]
     parts = math.ceil((total_bytes or 1) / matching.broadcast_bytes)
+    hashed = docs.select(*identity(), _words().alias("words")).withColumn("hashes", _hashes("words", width))
+    windows = window_fingerprints(hashed, sizes)
 
     def search(part: int) -> DataFrame:
         chosen = items.where(F.pmod(F.xxhash64("item_id"), F.lit(parts)) == part)
-        candidates = _candidates(docs, _multi_index(chosen, sizes, matching), sizes, matching)
+        candidates = within_radius(windows, _item_stretches(chosen, sizes, width), matching.radius)
         return materialize(_verified(candidates, chosen, matching), "quotes")
 
     return reduce(DataFrame.union, map(search, range(parts)))

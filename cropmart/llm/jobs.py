@@ -30,9 +30,9 @@ def _documents(spark: SparkSession, input_dir: str) -> DataFrame:
     return spread(read_table(spark, input_dir, DOCUMENTS))
 
 
-def read_piece_model(path: str | None = None) -> PieceModel:
-    """The model at ``path``, or else the default one in the folder that ``TOKENIZER_DIR`` names."""
-    return PieceModel.read(path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_PIECE_MODEL))
+def default_piece_model() -> str:
+    """The path of the default SentencePiece model, in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_PIECE_MODEL)
 
 
 def archive_pages(spark: SparkSession, input_dir: str, archive_dir: str | None = None) -> DataFrame:
@@ -52,7 +52,7 @@ def classify_quality(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def tokenize_documents(spark: SparkSession, input_dir: str, model_path: str | None = None) -> DataFrame:
     """Encode every document as SentencePiece ids, and check that they decode to its text."""
-    return piece_codec.tokenize(_documents(spark, input_dir), read_piece_model(model_path))
+    return piece_codec.tokenize(_documents(spark, input_dir), PieceModel.read(model_path or default_piece_model()))
 
 
 def apply_quality_rules(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -151,7 +151,7 @@ def scan_licenses(
         .otherwise("none")
     )
     resolved = join_lookup(scanned, _nearest_license_files(scanned), ["directory"], "left").withColumn("origin", origin)
-    stated = F.when(F.col("origin").isin("license_file", "header"), F.struct("match", "path")).otherwise(F.col("inherited"))
+    stated = F.expr("if(origin IN ('license_file', 'header'), struct(match, path), inherited)")
     return resolved.withColumn("stated", stated).selectExpr(
         "doc_id",
         "repo",

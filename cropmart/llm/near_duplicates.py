@@ -94,7 +94,7 @@ def link_within_buckets(rows: pa.RecordBatch, max_distance: int) -> pa.RecordBat
 
 
 def close_fingerprints(fingerprints: DataFrame, max_distance: int = 3, bucket_rows: int = 1_024) -> DataFrame:
-    """Links that connect exactly those values of ``fingerprint`` that steps of at most ``max_distance`` bits connect."""
+    """Links that connect exactly those values of ``fingerprint`` that steps of up to ``max_distance`` bits do."""
     if not 0 <= max_distance < 64:
         raise ValueError("max_distance must lie between 0 and 63")
     segments = max_distance + 1
@@ -138,7 +138,9 @@ def group_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
     columns are ignored, and an empty table gives an empty result.
     """
     grouped = _grouped(docs, shingle_words, max_distance)
-    components = grouped.groupBy("root").agg(F.min("doc_id").alias("component_id"), F.count("*").alias("component_size"))
+    components = grouped.groupBy("root").agg(
+        F.min("doc_id").alias("component_id"), F.count("*").alias("component_size")
+    )
     return join_lookup(grouped, components, ["root"]).select(
         "doc_id", "fingerprint", "component_id", "component_size", "text_hash"
     )

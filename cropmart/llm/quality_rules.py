@@ -16,8 +16,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cropmart.functions.binding import let
 from cropmart.llm.corpus import IDENTITY, WORD, identity, text_or_empty, with_quality
-from cropmart.operators.joins import join_few_keys
 from cropmart.storage.scratch import materialize
 
 MIN_WORDS = 10
@@ -52,11 +52,6 @@ class Risk:
             raise ValueError("false_rejection must lie in (0, 1) and confidence in [0.5, 1)")
 
 
-def _let(value: Column, body) -> Column:
-    """``body(value)`` with ``value`` computed once. Inlined into a lambda, it would be computed for every element."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
 def _duplicates(items: Column) -> Column:
     return F.size(items) - F.size(F.array_distinct(items))
 
@@ -76,11 +71,11 @@ def _repeated_words(words: Column) -> Column:
 
     def count(hashes: Column) -> Column:
         ordered = F.sort_array(F.transform(hashes, lambda value, at: F.struct(value.alias("hash"), at.alias("start"))))
-        return F.when(_duplicates(hashes) > 0, _let(_let(ordered, starts_of_repeats), covered)).otherwise(0)
+        return F.when(_duplicates(hashes) > 0, let(let(ordered, starts_of_repeats), covered)).otherwise(0)
 
     starts = F.sequence(F.lit(0), F.size(words) - REPEAT_WINDOW)
     hashes = F.transform(starts, lambda start: F.xxhash64(*(words[start + step] for step in range(REPEAT_WINDOW))))
-    return F.when(F.size(words) > REPEAT_WINDOW, _let(hashes, count)).otherwise(0)
+    return F.when(F.size(words) > REPEAT_WINDOW, let(hashes, count)).otherwise(0)
 
 
 def measure(docs: DataFrame, stratum: str | Column = "lang") -> DataFrame:
@@ -200,7 +195,7 @@ def apply_cutoffs(measures: DataFrame, cutoffs: DataFrame) -> DataFrame:
     def fails(rule: str) -> Column:
         return _step(rule) > F.coalesce(F.col("cutoffs")[rule], F.lit(pool.cutoffs[rule] if pool else CUTOFF_STEPS))
 
-    judged = join_few_keys(measures, by_stratum, ["stratum"], "doc_id", "left").withColumn(
+    judged = measures.join(by_stratum, "stratum", "left").withColumn(
         "failed_rules", F.array_compact(F.array(*(F.when(fails(rule), rule) for rule in RULES)))
     )
     kept = ~F.col("base_failed") & (F.size("failed_rules") == 0)

@@ -98,7 +98,10 @@ def judge_urls(
     url = F.col("url").cast("string")
     entries = materialize(listed.select(urls.canonical(url).alias("canonical_url")).dropna().distinct(), "listed")
     parts = pages.select(
-        "page_id", urls.host(url).alias("host"), urls.path(url).alias("path"), urls.canonical(url).alias("canonical_url")
+        "page_id",
+        urls.host(url).alias("host"),
+        urls.path(url).alias("path"),
+        urls.canonical(url).alias("canonical_url"),
     )
     bloom = BlockedBloom.of(entries, "canonical_url", max_bytes=max_filter_bytes)
     probed = materialize(bloom.probe(parts, "canonical_url"), "probed")

@@ -38,6 +38,16 @@ SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest
 LISTING = "_archives"
 BUFFER_BYTES = 4 << 20
 
+# What ``page_inventory`` reads back from the archives of a table of pages, in DuckDB SQL.
+PAGE_INVENTORY_SQL = """
+SELECT page_id, payload_bytes, payload_digest, if(refers_to IS NULL, 'response', 'revisit') AS record_type, refers_to
+FROM (
+    SELECT page_id, strlen(payload) AS payload_bytes, sha256(payload) AS payload_digest,
+           if(payload_bytes >= 100, nullif(min(page_id) OVER (PARTITION BY payload), page_id), NULL) AS refers_to
+    FROM (SELECT page_id, coalesce(html, '') AS payload FROM pages)
+)
+"""
+
 
 def _resolve(location: str) -> tuple[fs.FileSystem, str]:
     if local := re.fullmatch(r"(?:file:)?/*(/.*)", location):
