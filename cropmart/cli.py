@@ -9,7 +9,7 @@ import logging
 import typing
 from collections.abc import Callable, Mapping, Sequence
 from pathlib import Path
-from types import NoneType, UnionType
+from types import ModuleType, NoneType, UnionType
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -21,11 +21,11 @@ from cropmart.session import build_session
 JOB_MODULES = (ingest, feeds, loading, serving, audits, insights, questions, service, backfills)
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+def jobs(modules: Sequence[ModuleType] = JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
     """Every runnable job by name."""
     return {
         name: job
-        for module in JOB_MODULES
+        for module in modules
         for name, job in vars(module).items()
         if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
     }
@@ -56,10 +56,10 @@ def _option_for(annotation: Any) -> dict[str, Any] | None:
     return None
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="cropmart", description="Run a job of the crop warehouse.")
+def build_parser(modules: Sequence[ModuleType] = JOB_MODULES, program: str = "cropmart") -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog=program, description="Run one job on a folder of tables.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.add_argument("input_dir", help="a folder of <table>.parquet tables, or a warehouse")
@@ -79,9 +79,11 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    arguments = vars(build_parser().parse_args(argv))
-    job, output, rows = jobs()[arguments.pop("job")], arguments.pop("output"), arguments.pop("show")
+def main(
+    argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = JOB_MODULES, program: str = "cropmart"
+) -> None:
+    arguments = vars(build_parser(modules, program).parse_args(argv))
+    job, output, rows = jobs(modules)[arguments.pop("job")], arguments.pop("output"), arguments.pop("show")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("cropmart").setLevel(logging.INFO)
     result = job(build_session(), **arguments)

@@ -173,7 +173,13 @@ def _follows(before: pa.RecordBatch | None, batch: pa.RecordBatch, keys: Sequenc
 
 
 def _grant_frames(
-    clock: np.ndarray, asked: np.ndarray, edges: np.ndarray, contested: np.ndarray, held: np.ndarray, cap: int, window: int
+    clock: np.ndarray,
+    asked: np.ndarray,
+    edges: np.ndarray,
+    contested: np.ndarray,
+    held: np.ndarray,
+    cap: int,
+    window: int,
 ) -> np.ndarray:
     """The slots granted at each instant of ``clock``, whose frames lie between ``edges``."""
     granted = asked.copy()
