@@ -1,6 +1,6 @@
 """From raw documents to token ids: drop junk, near duplicates and benchmark quotes, then encode what is left.
 
-Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the ``labels`` and ``benchmark`` tables.
+Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` holds the corpus with its ``labels`` and ``benchmark``.
 A filtering stage returns the rows that it keeps, unchanged and with all their columns, whatever those are named. It
 judges a row by its id and text together, so rows with a null or shared id are still told apart. Texts of any length
 are read whole, and an empty table stays empty.
@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cropmart.llm import decontamination, near_duplicates, piece_codec, quality_classifier, quality_rules
 from cropmart.llm.corpus import BENCHMARK, DOCUMENTS, LABELS, without
-from cropmart.llm.jobs import default_piece_model
 from cropmart.llm.piece_model import PieceModel
 from cropmart.operators.joins import spread
 from cropmart.storage.inputs import read_table
@@ -28,9 +27,14 @@ def drop_by_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 def drop_by_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a classifier co-trained on these documents finds more likely junk than clean.
 
-    A null text is judged as an empty one. Repeated rows share their fate, and a tie stays.
+    The rules have already taken most labelled junk away, so labelled documents that are no longer in ``docs`` are
+    fetched from the corpus as examples to learn from. They never come back into the result. A null text is judged as
+    an empty one. Repeated rows share their fate, and a tie stays.
     """
-    verdicts = quality_classifier.classify(spread(docs), read_table(spark, sf_dir, LABELS))
+    labels = read_table(spark, sf_dir, LABELS)
+    dropped_ids = materialize(labels.select("doc_id").subtract(docs.select("doc_id")), "dropped")
+    dropped = read_table(spark, sf_dir, DOCUMENTS).join(dropped_ids, "doc_id", "left_semi")
+    verdicts = quality_classifier.classify(spread(docs), labels, also_learn_from=dropped)
     return without(docs, verdicts.where("NOT kept"))
 
 
@@ -49,7 +53,7 @@ def drop_benchmark_quotes(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Encode every row as SentencePiece ids, checked by decoding them. A null or empty text has none."""
-    return piece_codec.tokenize(spread(docs), PieceModel.read(default_piece_model()))
+    return piece_codec.tokenize(spread(docs), PieceModel.read())
 
 
 STAGES = [

@@ -22,6 +22,7 @@ DOCUMENTS = Table(
 LABELS = Table("labels", {"doc_id": "bigint", "quality": "int", "toxic": "int"}, key=("doc_id",))
 BENCHMARK = Table("benchmark", {"item_id": "bigint", "text": "string"})
 PAGES = Table("pages", {"page_id": "bigint", "url": "string", "html": "string"}, key=("page_id",))
+FILES = Table("files", {"doc_id": "bigint", "repo": "string", "path": "string", "text": "string"}, key=("doc_id",))
 CONVERSATIONS = Table("conversations", {"conv_id": "bigint", "turn": "bigint", "role": "string", "text": "string"})
 
 WORD = r"[^\x20\x09-\x0D]+"

@@ -2,39 +2,33 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cropmart.llm import (
+    chat,
     context_mixing,
     decontamination,
+    licenses,
     near_duplicates,
     piece_codec,
     quality_classifier,
     quality_rules,
     unigram,
+    url_filter,
     warc,
 )
-from cropmart.llm.corpus import BENCHMARK, DOCUMENTS, LABELS, PAGES
+from cropmart.llm.corpus import BENCHMARK, CONVERSATIONS, DOCUMENTS, FILES, LABELS, PAGES
 from cropmart.llm.piece_model import PieceModel
 from cropmart.operators.joins import spread
 from cropmart.storage.inputs import read_table
 from cropmart.storage.scratch import temporary_folder
 
-DEFAULT_PIECE_MODEL = "piece_bpe_32k.model"
-
 
 def _documents(spark: SparkSession, input_dir: str) -> DataFrame:
     return spread(read_table(spark, input_dir, DOCUMENTS))
 
 
-def default_piece_model() -> str:
-    """The path of the default SentencePiece model, in the folder that ``TOKENIZER_DIR`` names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_PIECE_MODEL)
-
-
 def archive_pages(spark: SparkSession, input_dir: str, archive_dir: str | None = None) -> DataFrame:
     """Write the pages to WARC archives, read those back with their digests verified, and list what they hold.
 
@@ -50,9 +44,24 @@ def classify_quality(spark: SparkSession, input_dir: str) -> DataFrame:
     return quality_classifier.classify(_documents(spark, input_dir), labels).drop("text_hash")
 
 
+def scan_licenses(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Give every file its licence: that of its own notice, or of the nearest licence file above it."""
+    return licenses.scan_licenses(spread(read_table(spark, input_dir, FILES)))
+
+
+def format_conversations(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Render every conversation as training text, with the span of each turn and the loss mask."""
+    return chat.format_conversations(read_table(spark, input_dir, CONVERSATIONS))
+
+
+def judge_urls(spark: SparkSession, input_dir: str, block_list: str) -> DataFrame:
+    """Allow or block every page by a list of URLs: text files with one on each line."""
+    return url_filter.judge_urls(read_table(spark, input_dir, PAGES), spark.read.text(block_list).toDF("url"))
+
+
 def tokenize_documents(spark: SparkSession, input_dir: str, model_path: str | None = None) -> DataFrame:
     """Encode every document as SentencePiece ids, and check that they decode to its text."""
-    return piece_codec.tokenize(_documents(spark, input_dir), PieceModel.read(model_path or default_piece_model()))
+    return piece_codec.tokenize(_documents(spark, input_dir), PieceModel.read(model_path))
 
 
 def apply_quality_rules(spark: SparkSession, input_dir: str) -> DataFrame:

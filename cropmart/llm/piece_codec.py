@@ -3,15 +3,16 @@
 The automaton reads a text once. At each position its output links list the pieces that end there, and each of them
 relaxes that position's best score. No lattice is built and no character is read twice.
 
-For a unigram model this is the segmentation that SentencePiece defines. For a BPE vocabulary it is the likeliest one
-under the rank-based scores of ``PieceModel``: the ids decode to the same text anywhere, but need not be those that
-applying the merges in order would give.
+In a unigram model a piece scores its log probability. The scores of a BPE model only order its merges and cannot be
+added up, so there every piece costs the same, and a step counts only if the merges would leave its two pieces side
+by side. Either way the ids are those that SentencePiece itself gives.
 """
 
 from __future__ import annotations
 
 import re
 from array import array
+from collections import defaultdict
 from collections.abc import Iterator
 
 import ahocorasick
@@ -24,6 +25,7 @@ from pyspark.sql import functions as F
 
 from cropmart.llm.batches import Batches, by_size, offsets_of
 from cropmart.llm.corpus import text_or_empty
+from cropmart.llm.merge_order import Neighbours
 from cropmart.llm.piece_model import BYTE, CONTROL, NORMAL, SPACE_MARK, UNKNOWN, USER_DEFINED, PieceModel
 
 # As in SentencePiece: how much worse than the rarest piece an uncovered character scores, and how it is shown.
@@ -40,40 +42,47 @@ class Encoder(dict):
 
     def __init__(self, model: PieceModel) -> None:
         super().__init__()
-        self.model = model
-        self.automaton = ahocorasick.Automaton()
-        self.byte_ids = {}
+        ids, scores = defaultdict(dict), {}
         for number, (piece, kind, score) in enumerate(zip(model.pieces, model.kinds, model.scores, strict=True)):
-            if kind in (NORMAL, USER_DEFINED):
-                self.automaton.add_word(piece, (len(piece), score if kind == NORMAL else 0.0, number))
-            elif kind == BYTE:
-                self.byte_ids[int(piece[1:-1], 16)] = number
+            ids[kind][piece] = number
+            if kind == NORMAL or (kind == USER_DEFINED and not model.merges):
+                scores[piece] = score
+        self.model, self.ids, self.unknown_id = model, ids[NORMAL] | ids[USER_DEFINED], model.kinds.index(UNKNOWN)
+        self.byte_ids = {int(piece[1:-1], 16): number for piece, number in ids[BYTE].items()}
+        self.neighbours = Neighbours(scores) if model.merges else None
+        self.unknown_score = -1e6 if model.merges else min(scores.values()) - UNKNOWN_PENALTY
+        self.automaton = ahocorasick.Automaton()
+        for piece, score in scores.items():
+            self.automaton.add_word(piece, (piece, len(piece), -1.0 if model.merges else score))
         self.automaton.make_automaton()
-        self.unknown_id = model.kinds.index(UNKNOWN)
-        self.unknown_score = min(score for _, score, _ in self.automaton.values()) - UNKNOWN_PENALTY
+
         # Unless a piece runs on from one word into the next, the best path passes through the start of every word.
-        spans_words = any(" " in piece.lstrip(" ") for piece in self.automaton.keys())
+        spans_words = any(" " in piece.lstrip(" ") for piece in scores)
         self.words = re.compile(r"(?s).+" if spans_words else r" *[^ ]+| +").findall
+        # BPE takes a piece that the user defined wherever it occurs, and merges nothing with it.
+        self.fixed = "|".join(map(re.escape, sorted(self.ids.keys() - scores.keys(), key=len, reverse=True)))
         self.normaliser = model.normaliser and sentencepiece.SentencePieceProcessor(model_proto=model.normaliser)
 
     def best_path(self, text: str) -> list[int]:
         """The ids of the best-scoring segmentation. Of equal scores, the longer last piece wins."""
-        best, last = [0.0], [None] * (len(text) + 1)
-        for end, match in self.automaton.iter(text):
-            while len(best) <= end + 1:
+        best, last, neighbours = [0.0], [None] * (len(text) + 1), self.neighbours
+        for end, (piece, length, score) in self.automaton.iter(text):
+            end += 1
+            while len(best) <= end:
                 best.append(best[-1] + self.unknown_score)
-            if (total := best[-1 - match[0]] + match[1]) > best[-1]:
-                best[-1], last[end + 1] = total, match
+            total = best[end - length] + score
+            if total > best[end] and (neighbours is None or neighbours[last[end - length], piece]):
+                best[end], last[end] = total, piece
 
         ids, end = [], len(text)
         while end:
-            if match := last[end]:
-                ids.append(match[2])
+            if piece := last[end]:
+                ids.append(self.ids[piece])
             elif self.byte_ids:
                 ids.extend(self.byte_ids[byte] for byte in reversed(text[end - 1].encode()))
             elif ids[-1:] != [self.unknown_id]:
                 ids.append(self.unknown_id)
-            end -= match[0] if match else 1
+            end -= len(piece) if piece else 1
         return ids[::-1]
 
     def __missing__(self, word: str) -> bytes:
@@ -89,7 +98,10 @@ class Encoder(dict):
             text = self.normaliser.normalize(text).replace(SPACE_MARK, " ")
         elif text and self.model.adds_prefix:
             text = " " + text
-        return b"".join(map(self.__getitem__, self.words(text)))
+        parts = re.split(f"({self.fixed})", text) if self.fixed else [text]
+        parts[::2] = [b"".join(map(self.__getitem__, self.words(part))) for part in parts[::2]]
+        parts[1::2] = [array("i", [self.ids[piece]]).tobytes() for piece in parts[1::2]]
+        return b"".join(parts)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         packed = [self.packed_ids(text.as_py() or "") for text in texts]

@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
-import math
+import os
 import struct
 from collections.abc import Iterator
 from dataclasses import dataclass
 from io import BytesIO
 from pathlib import Path
 
-# Values of the file format: the mark for a space, the kinds of piece, and the kind of model with log probabilities.
+# Values of the file format: the mark for a space, the kinds of piece, and two kinds of model.
 SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = range(1, 7)
-UNIGRAM = 1
+UNIGRAM, BPE = 1, 2
+
+
+def default_path() -> str:
+    """The default model, in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
 
 def _fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:
@@ -30,32 +35,36 @@ def _fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:
 
 @dataclass(frozen=True)
 class PieceModel:
-    """A vocabulary by id, with plain spaces in its pieces and a log probability for each."""
+    """A vocabulary by id, with plain spaces in its pieces and a score for each.
+
+    The scores are log probabilities, unless the model ``merges``: then they give the order of its BPE merges.
+    """
 
     pieces: list[str]
     kinds: list[int]
     scores: list[float]
+    merges: bool = False
     adds_prefix: bool = True
     # The file itself, kept only if it has rules that change a text before it is cut.
     normaliser: bytes | None = None
 
     @classmethod
-    def read(cls, path: str | Path) -> PieceModel:
-        """A unigram model keeps its scores. A BPE model has only merge ranks, which become Zipf log probabilities."""
-        content = Path(path).read_bytes()
+    def read(cls, path: str | Path | None = None) -> PieceModel:
+        """Read a unigram or BPE model, by default the one at ``default_path``."""
+        content = Path(path or default_path()).read_bytes()
         entries = [dict(_fields(value)) for number, value in _fields(content) if number == 1]
         sections = dict(_fields(content))
         training, normalising = (dict(_fields(sections.get(number, b""))) for number in (2, 3))
 
-        scores = [struct.unpack("<f", entry.get(2, bytes(4)))[0] for entry in entries]
-        if training.get(3, UNIGRAM) != UNIGRAM:
-            harmonic = sum(1 / rank for rank in range(1, len(entries) + 1))
-            scores = [-math.log(rank * harmonic) for rank in range(1, len(entries) + 1)]
+        kind, space_as_suffix = training.get(3, UNIGRAM), training.get(24)
+        if kind not in (UNIGRAM, BPE) or space_as_suffix:
+            raise ValueError(f"{path} is not a unigram or BPE model that marks the start of words")
         character_map, adds_prefix, trims_spaces = normalising.get(2), normalising.get(3, 1), normalising.get(4, 1)
         return cls(
             pieces=[entry[1].decode().replace(SPACE_MARK, " ") for entry in entries],
             kinds=[entry.get(3, NORMAL) for entry in entries],
-            scores=scores,
+            scores=[struct.unpack("<f", entry.get(2, bytes(4)))[0] for entry in entries],
+            merges=kind == BPE,
             adds_prefix=bool(adds_prefix),
             normaliser=content if character_map or trims_spaces else None,
         )

@@ -197,14 +197,23 @@ def chances(features: Column | str, model: QualityModel) -> Column:
 
 
 def classify(
-    docs: DataFrame, labels: DataFrame, min_score: float = 0.5, settings: CoTraining = CoTraining()
+    docs: DataFrame,
+    labels: DataFrame,
+    min_score: float = 0.5,
+    settings: CoTraining = CoTraining(),
+    also_learn_from: DataFrame | None = None,
 ) -> DataFrame:
     """Co-train on ``docs``, and give every row both views' scores, the combined ``score``, and ``kept``.
 
+    The documents of ``also_learn_from`` take part in training but get no row.
+
     A null text is empty, and null metadata is a value of its own. Long texts are read whole. A score equal to
     ``min_score`` is kept, as is everything when the labels teach nothing. Repeated rows are each learnt from and
     scored. A null id has no label. Other columns are ignored, and an empty table gives an empty result.
     """
-    examples = materialize(with_quality(featurize(docs), labels), "examples")
-    scored = examples.withColumn("chances", chances("features", co_train(examples, settings)))
+    features = featurize(docs).withColumn("judged", F.lit(True))
+    if also_learn_from is not None:
+        features = features.unionByName(featurize(also_learn_from), allowMissingColumns=True)
+    examples = materialize(with_quality(features, labels), "examples")
+    scored = examples.where("judged").withColumn("chances", chances("features", co_train(examples, settings)))
     return scored.select("doc_id", "chances.*", (F.col("chances.score") >= min_score).alias("kept"), "text_hash")

@@ -196,5 +196,4 @@ def page_inventory(records: DataFrame) -> DataFrame:
         "substring_index(headers['warc-payload-digest'], ':', -1) AS payload_digest",
         "headers['warc-type'] AS record_type",
         "bigint(headers['refers-to-page-id']) AS refers_to",
-        "headers['warc-target-uri'] AS target_uri",
     )

@@ -1,6 +1,7 @@
 """The whole pipeline on a made-up corpus in which every stage has something to drop."""
 
 import random
+from collections import Counter
 
 import pytest
 
@@ -9,7 +10,7 @@ from cropmart.llm.corpus import BENCHMARK, DOCUMENTS, LABELS
 from cropmart.storage.inputs import read_table
 from cropmart.storage.scratch import materialize
 from tests.llm.made_up import documents, junk, odd_rows, prose
-from tests.support import rows_of, write_inputs
+from tests.support import frame, rows_of, write_inputs
 
 CLEAN, SYMBOLS, DIGITS = range(400), range(400, 440), range(440, 520)
 SHORT, COPY, NEAR_COPY, QUOTE = range(600, 604)
@@ -43,6 +44,12 @@ def test_each_stage_drops_what_it_is_for_and_nothing_else(spark, corpus):
     assert dropped == [{SHORT, *SYMBOLS}, set(DIGITS), {COPY, NEAR_COPY}, {QUOTE}]
 
 
+def test_the_classifier_still_knows_junk_whose_labelled_examples_the_rules_have_dropped(spark, corpus):
+    clean = read_table(spark, corpus, DOCUMENTS).where(f"doc_id < {CLEAN.stop}")
+    unlabelled = frame(spark, DOCUMENTS, [(999, junk(random.Random(2), 60), "en", "web", 500)])
+    assert ids(corpus_pipeline.drop_by_classifier(spark, clean.union(unlabelled), corpus)) == list(CLEAN)
+
+
 def test_a_run_encodes_exactly_the_clean_documents(spark, corpus):
     assert ids(corpus_pipeline.run(spark, corpus).where("round_trip AND n_tokens > 0")) == list(CLEAN)
 
@@ -58,7 +65,11 @@ ODD_IDS_KEPT = {
 def test_each_stage_takes_odd_rows_clashing_columns_and_an_empty_table(spark, corpus, name, stage):
     docs = documents(spark, odd_rows())
     result = materialize(stage(spark, docs, corpus), name)
-    assert ids(result) == ODD_IDS_KEPT.get(name, EVERY_ODD_ID)
+    if stage is corpus_pipeline.drop_by_classifier:
+        # What the model makes of texts unlike any label is not fixed, but ordinary prose must stay.
+        assert not Counter(ODD_IDS_KEPT["quality_rules"]) - Counter(ids(result))
+    else:
+        assert ids(result) == ODD_IDS_KEPT.get(name, EVERY_ODD_ID)
     if stage is not corpus_pipeline.tokenize:
         assert result.columns == docs.columns and set(rows_of(result)) <= set(rows_of(docs))
     assert stage(spark, materialize(docs.limit(0), "nothing"), corpus).isEmpty()

@@ -10,14 +10,24 @@ from hypothesis import strategies as st
 from cropmart.llm import jobs, piece_codec
 from cropmart.llm.corpus import DOCUMENTS
 from cropmart.llm.piece_codec import Decoder, Encoder
-from cropmart.llm.piece_model import CONTROL, NORMAL, SPACE_MARK, UNKNOWN, PieceModel
+from cropmart.llm.piece_model import (
+    BPE,
+    CONTROL,
+    NORMAL,
+    SPACE_MARK,
+    UNIGRAM,
+    UNKNOWN,
+    USER_DEFINED,
+    PieceModel,
+    default_path,
+)
 from tests.llm.made_up import documents, odd_rows
 from tests.support import frame, in_order, read_records, rows_of, tuples
 
 
 @pytest.fixture(scope="module")
 def model():
-    return PieceModel.read(jobs.default_piece_model())
+    return PieceModel.read()
 
 
 @pytest.fixture(scope="module")
@@ -25,44 +35,41 @@ def codec(model):
     return Encoder(model), Decoder(model)
 
 
-def made_up_unigram_model(draw, alphabet, trims_spaces):
-    """A model file of random pieces. Its scores are exact in single precision, which makes ties exact too."""
+@pytest.fixture(scope="module")
+def library():
+    return sentencepiece.SentencePieceProcessor(model_file=default_path())
+
+
+def made_up_model(draw, kind, alphabet, trims_spaces):
+    """A model file of random pieces. Its scores are few and exact in single precision, which makes many ties."""
 
     def message(number, content):
         return bytes([number << 3 | 2, len(content)]) + content
 
-    texts = sorted(
-        {"".join(draw.choices(alphabet, k=draw.randint(2, 5))) for _ in range(150)} | {*alphabet, SPACE_MARK}
-    )
-    pieces = [("<unk>", 0, UNKNOWN), ("<s>", 0, CONTROL), *((text, -draw.randint(4, 40) / 4, NORMAL) for text in texts)]
-    entries = (
-        message(1, text.encode()) + struct.pack("<BfBB", 0x15, score, 0x18, kind) for text, score, kind in pieces
-    )
-    return b"".join(message(1, entry) for entry in entries) + message(3, bytes([0x20, trims_spaces]))
+    def entry(text, score, sort):
+        return message(1, message(1, text.encode()) + struct.pack("<BfBB", 0x15, score, 0x18, sort))
 
-
-@pytest.mark.parametrize("alphabet, trims_spaces", [("abé", False), (f"ab{SPACE_MARK}", False), ("abé", True)])
-def test_a_unigram_model_gives_the_ids_of_sentencepiece_itself(tmp_path, alphabet, trims_spaces):
-    draw, path = random.Random(1), tmp_path / "made_up.model"
-    path.write_bytes(made_up_unigram_model(draw, alphabet, trims_spaces))
-    texts = ["".join(draw.choices("aaabbbé  ?", k=draw.randrange(60))) for _ in range(500)]
-    expected = sentencepiece.SentencePieceProcessor(model_file=str(path)).encode(texts, num_threads=1)
-    assert Encoder(PieceModel.read(path)).encode(pa.array(texts)).to_pylist() == expected
+    texts = {"".join(draw.choices(alphabet, k=draw.randint(2, 5))) for _ in range(150)} | {*alphabet, SPACE_MARK}
+    entries = [entry("<unk>", 0, UNKNOWN), entry("<s>", 0, CONTROL), entry("a?b", 0, USER_DEFINED)]
+    entries += [entry(text, -draw.randint(4, 40) / 4, NORMAL) for text in sorted(texts)]
+    return b"".join(entries) + message(2, bytes([0x18, kind])) + message(3, bytes([0x20, trims_spaces]))
 
 
-def test_no_segmentation_scores_better_than_the_one_found(model, codec):
-    scores = {
-        piece: score
-        for piece, kind, score in zip(model.pieces, model.kinds, model.scores, strict=True)
-        if kind == NORMAL
-    }
+@pytest.mark.parametrize("kind", [UNIGRAM, BPE])
+@pytest.mark.parametrize("alphabet, trims_spaces", [("abé", False), (f"ab{SPACE_MARK}", False), ("abé", True)])
+def test_any_model_gives_the_ids_of_sentencepiece_itself(tmp_path, kind, alphabet, trims_spaces):
+    for draw in map(random.Random, range(10)):
+        (path := tmp_path / "made_up.model").write_bytes(made_up_model(draw, kind, alphabet, trims_spaces))
+        texts = ["".join(draw.choices("aaabbbé  ?", k=draw.randrange(60))) for _ in range(300)]
+        expected = sentencepiece.SentencePieceProcessor(model_file=str(path)).encode(texts, num_threads=1)
+        assert Encoder(PieceModel.read(path)).encode(pa.array(texts)).to_pylist() == expected
 
-    def best(text):
-        cuts = (end for end in range(1, len(text) + 1) if text[:end] in scores)
-        return max(scores[text[:end]] + best(text[end:]) for end in cuts) if text else 0
 
-    for word in (" understanding", "   évolutions,", " aaaaaaaaaaaa", " thetionble"):
-        assert sum(model.scores[number] for number in codec[0].best_path(word)) == pytest.approx(best(word))
+@settings(max_examples=1_000, deadline=None, database=None, derandomize=True)
+@given(st.text().filter(lambda text: SPACE_MARK not in text) | st.text("the \n-", max_size=200))
+def test_the_default_model_gives_the_ids_of_sentencepiece_for_any_text(codec, library, text):
+    padded = [text, " " * len(text) + text]
+    assert codec[0].encode(pa.array(padded)).to_pylist() == library.encode(padded, num_threads=1)
 
 
 @settings(max_examples=300, deadline=None, database=None, derandomize=True)
@@ -72,13 +79,11 @@ def test_any_text_survives_a_round_trip(codec, texts):
     assert decoder.decode(encoder.encode(pa.array(texts, pa.string()))).to_pylist() == texts
 
 
-def test_sentencepiece_itself_decodes_the_ids_of_the_corpus(spark, input_dir):
-    library = sentencepiece.SentencePieceProcessor(model_file=jobs.default_piece_model())
-    texts = {row["doc_id"]: row["text"] or "" for row in read_records(input_dir, DOCUMENTS)}
-    encoded = tuples(jobs.tokenize_documents(spark, input_dir))
-    assert {n: library.decode(ids) for n, ids, *_ in encoded} == texts
-    assert all(round_trip and count == len(ids) for _, ids, round_trip, count in encoded)
-    assert sum(row[3] for row in encoded) <= 1.02 * sum(map(len, library.encode(list(texts.values()))))
+def test_the_corpus_gets_the_ids_of_sentencepiece_and_decodes_to_itself(spark, input_dir, library):
+    expected = {row["doc_id"]: library.encode(row["text"] or "") for row in read_records(input_dir, DOCUMENTS)}
+    assert rows_of(jobs.tokenize_documents(spark, input_dir)) == sorted(
+        (n, ids, True, len(ids)) for n, ids in expected.items()
+    )
 
 
 def test_odd_rows_and_odd_ids(spark, model):

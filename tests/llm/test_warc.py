@@ -84,7 +84,7 @@ def test_archived_pages_match_their_sql(spark, input_dir, tmp_path):
     texts = [None, "", None, "é" * 50, "é" * 50, "x" * 99, "x" * 99, "y" * 5_000_000, *["z" * 100] * 40]
     odd = [(100 - n, [None, "http://a.example/\r\nPage-ID: 7"][n % 2], html) for n, html in enumerate(texts)]
     for folder in (input_dir, write_inputs(tmp_path, {PAGES: odd})):
-        assert_same_rows(jobs.archive_pages(spark, folder).drop("target_uri"), run_sql(folder, warc.PAGE_INVENTORY_SQL))
+        assert_same_rows(jobs.archive_pages(spark, folder), run_sql(folder, warc.PAGE_INVENTORY_SQL))
 
 
 def test_revisits_point_at_a_stored_response_and_strays_are_not_read(spark, tmp_path):
