@@ -1,4 +1,4 @@
-"""Wordings by which common licences are recognised, by SPDX identifier: short notices and standard headers."""
+"""Wordings by which common licences are recognised, by SPDX identifier: notices, headers and titles."""
 
 from __future__ import annotations
 
@@ -15,6 +15,7 @@ _NAMES = {
     "MPL-2.0": ("the Mozilla Public License, version 2.0",),
     "GPL-2.0": ("the GNU General Public License, version 2",),
     "GPL-3.0": ("the GNU General Public License, version 3",),
+    "LGPL-2.1": ("the GNU Lesser General Public License, version 2.1",),
     "LGPL-3.0": ("the GNU Lesser General Public License, version 3",),
     "AGPL-3.0": ("the GNU Affero General Public License, version 3",),
     "CC0-1.0": ("CC0 1.0 Universal",),
@@ -38,7 +39,10 @@ _BSD = (
     "notice, this list of conditions and the following disclaimer in the documentation and/or other materials "
     "provided with the distribution. {}THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS AS IS AND "
     "ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND "
-    "FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED."
+    "FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE "
+    "LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT "
+    "LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS "
+    "INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY."
 )
 _HEADERS = {
     "MIT": (
@@ -49,7 +53,8 @@ _HEADERS = {
         "conditions: The above copyright notice and this permission notice shall be included in all copies or "
         "substantial portions of the Software. THE SOFTWARE IS PROVIDED AS IS, WITHOUT WARRANTY OF ANY KIND, EXPRESS "
         "OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE "
-        "AND NONINFRINGEMENT."
+        "AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR "
+        "OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE."
     ),
     "Apache-2.0": (
         "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in compliance "
@@ -75,13 +80,26 @@ _HEADERS = {
     ),
     "GPL-2.0": _GNU.format("General Public License", 2),
     "GPL-3.0": _GNU.format("General Public License", 3),
+    "LGPL-2.1": _GNU.format("Lesser General Public License", 2.1),
     "LGPL-3.0": _GNU.format("Lesser General Public License", 3),
     "AGPL-3.0": _GNU.format("Affero General Public License", 3),
 }
+# The title paragraphs of the licences whose full text is long.
+_TITLES = {
+    "Apache-2.0": "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/",
+    "MPL-2.0": "Mozilla Public License Version 2.0",
+    "GPL-2.0": "GNU GENERAL PUBLIC LICENSE Version 2, June 1991",
+    "GPL-3.0": "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
+    "LGPL-2.1": "GNU LESSER GENERAL PUBLIC LICENSE Version 2.1, February 1999",
+    "LGPL-3.0": "GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
+    "AGPL-3.0": "GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007",
+    "CC0-1.0": "CC0 1.0 Universal",
+}
 
 TEMPLATES = (
     *((spdx, notice.format(name)) for spdx, names in _NAMES.items() for name in names for notice in _NOTICES),
     *((spdx, f"SPDX-License-Identifier: {spdx}") for spdx in _NAMES),
     *_HEADERS.items(),
+    *_TITLES.items(),
     (RIGHTS_RESERVED, "All rights reserved."),
 )

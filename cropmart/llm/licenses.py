@@ -18,15 +18,19 @@ from cropmart.llm.license_templates import RIGHTS_RESERVED, TEMPLATES, UNRECOGNI
 from cropmart.operators.joins import join_lookup
 from cropmart.storage.scratch import materialize
 
-LICENSE_FILE = r"(?i)^((un)?licen[cs]e|copying)([-_][a-z0-9]+([-.][0-9]+)*)?(\.(txt|md|rst|lesser))?\z"
+LICENSE_FILE = r"(?i)^((un)?licen[cs]e|copying)([-_][a-z0-9]+([-.][0-9]+)*)?(\.(txt|md|rst|lesser|apache|bsd|mit))?\z"
 # Stems of which nearly every line of a licence header has one.
-LEGAL_STEMS = ("licen", "right", "permi", "warrant", "distribut", "condition", "software", "provided", "released under")
+LEGAL_STEMS = (
+    *("licen", "right", "permi", "warrant", "distribut", "condition", "software", "provided"),
+    *("endorse", "contributor", "liab", "damages", "released under", "cc0"),
+)
 
 
 def _notices(rows: DataFrame) -> DataFrame:
-    """Replace ``text`` by ``notices``: all legal sentences and blocks of legal lines, and a licence file as a whole.
+    """Replace ``text`` by ``notices``: all legal sentences and blocks of legal lines.
 
-    A block bridges a single line of other words. It may stand anywhere, since notices also close a document.
+    A licence file also counts as a whole, and paragraph by paragraph. A block bridges a single line of other words.
+    It may stand anywhere, since notices also close a document.
     """
 
     def legal(text: str) -> str:
@@ -43,9 +47,10 @@ def _notices(rows: DataFrame) -> DataFrame:
         .withColumn("blocks", F.expr(f"filter(blocks, block -> {legal('block')})"))
         .withColumn("sentences", F.flatten(F.transform("blocks", lambda block: F.split(block, r"\n|(?<=[.!?])\s"))))
         .withColumn("sentences", F.expr(f"filter(sentences, sentence -> {legal('sentence')})"))
-        .withColumn("notices", F.expr("concat(blocks, sentences, if(is_license_file, array(text), array()))"))
+        .withColumn("whole", F.expr(r"if(is_license_file, array_append(split(text, r'\n\s*\n'), text), array())"))
+        .withColumn("notices", F.concat("blocks", "sentences", "whole"))
         .withColumn("notices", F.array_distinct(F.transform("notices", lambda notice: _wording(notice))))
-        .drop("text", "lines", "flags", "marked", "blocks", "sentences")
+        .drop("text", "lines", "flags", "marked", "blocks", "sentences", "whole")
     )
 
 
