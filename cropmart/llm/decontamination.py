@@ -127,8 +127,7 @@ def within_radius(windows: DataFrame, stretches: DataFrame, radius: int) -> Data
 
 def _item_stretches(items: DataFrame, sizes: list[int], width: int) -> DataFrame:
     """The fingerprints of each item's stretches of its own window size, with the ``offsets`` at which they lie."""
-    own_size = F.array_max(F.filter(F.lit(sizes), lambda size: size <= F.col("length")))
-    hashed = items.select("item", own_size.alias("own_size"), _hashes("words", width).alias("hashes"))
+    hashed = items.select("item", "own_size", _hashes("words", width).alias("hashes"))
     stretches = window_fingerprints(hashed, sizes).where("window_size = own_size")
     return stretches.groupBy("item", "window_size", "fingerprint").agg(F.collect_list("start").alias("offsets"))
 
@@ -152,6 +151,15 @@ def _verified(candidates: DataFrame, items: DataFrame, matching: Matching) -> Da
     )
 
 
+def _broadcast_bytes(items: DataFrame, matching: Matching) -> int:
+    """The size of the items' index entries and shingles together."""
+    stretches = F.sum(F.col("length") - F.col("own_size") + 1)
+    shingle_bytes = F.sum(F.octet_length(F.concat_ws(" ", "words"))) * matching.shingle_words + 16 * F.sum("length")
+    return items.agg(
+        stretches * BLOCKS * len(_flips(matching.radius)) * INDEX_ROW_BYTES + shingle_bytes
+    ).first()[0] or 0
+
+
 def find_quotes(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """One row per document and quoted item: ``item_id``, the best ``similarity``, and its ``first_word`` from 0.
 
@@ -165,14 +173,11 @@ def find_quotes(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matc
     """
     width = matching.shingle_words
     items = materialize(_weighted_items(benchmark, width), "items")
-    index_bytes = F.col("length") * (BLOCKS * len(_flips(matching.radius)) * INDEX_ROW_BYTES * 1.0)
     longest_told_apart = math.ceil(MAX_WINDOW / matching.min_similarity)
-    lengths, total_bytes = items.agg(
-        F.collect_set(F.least("length", F.lit(longest_told_apart))),
-        F.sum(index_bytes + width * F.octet_length(F.concat_ws(" ", "words"))),
-    ).first()
+    (lengths,) = items.agg(F.collect_set(F.least("length", F.lit(longest_told_apart)))).first()
     sizes = window_sizes(lengths, matching.min_similarity) or [1]
-    parts = math.ceil((total_bytes or 1) / matching.broadcast_bytes)
+    items = items.withColumn("own_size", F.array_max(F.filter(F.lit(sizes), lambda size: size <= F.col("length"))))
+    parts = math.ceil(_broadcast_bytes(items, matching) / matching.broadcast_bytes) or 1
     hashed = docs.select(*identity(), _words().alias("words")).withColumn("hashes", _hashes("words", width))
     windows = window_fingerprints(hashed, sizes)
 

@@ -7,6 +7,8 @@ import string
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from cropmart.functions.binding import let
+
 # Query parameters that say how a visitor came, not what the page is.
 TRACKING = "(?i)^(utm_[a-z_]*|gclid|fbclid|msclkid|mc_cid|mc_eid)(=|$)"
 # The escapes of letters, digits and "-._~", which mean the same as those characters (RFC 3986, section 2.3).
@@ -41,17 +43,17 @@ def _plain_escapes(text: Column) -> Column:
 
 
 def _resolved_path(url: Column) -> Column:
-    def step(kept: Column, segment: Column) -> Column:
-        return (
-            F.when(segment == "..", F.slice(kept, 1, F.greatest(F.size(kept) - 1, F.lit(0))))
-            .when(segment.isin("", "."), kept)
-            .otherwise(F.array_append(kept, segment))
-        )
+    def step_back(state: Column, segment: Column) -> Column:
+        skips = F.when(segment == "..", state.skips + 1).otherwise(F.greatest(state.skips - 1, F.lit(0)))
+        kept = F.when((segment != "..") & (state.skips == 0), F.concat_ws("/", segment, state.kept))
+        return F.struct(skips.alias("skips"), F.coalesce(kept, state.kept).alias("kept"))
+
+    def resolve(segments: Column) -> Column:
+        start = F.struct(F.lit(0).alias("skips"), F.lit(None).cast("string").alias("kept"))
+        resolved = F.aggregate(F.reverse(segments), start, step_back, lambda state: F.coalesce(state.kept, F.lit("")))
+        return F.when(F.array_contains(segments, ".."), resolved).otherwise(F.array_join(segments, "/"))
 
-    segments = F.split(_plain_escapes(path(url)), "/")
-    resolved = F.aggregate(segments, F.array().cast("array<string>"), step)
-    plain = F.filter(segments, lambda segment: ~segment.isin("", "."))
-    return F.array_join(F.when(F.array_contains(segments, ".."), resolved).otherwise(plain), "/")
+    return let(F.filter(F.split(_plain_escapes(path(url)), "/"), lambda segment: ~segment.isin("", ".")), resolve)
 
 
 def canonical(url: Column) -> Column:
