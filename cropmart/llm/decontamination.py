@@ -135,17 +135,22 @@ def _item_stretches(items: DataFrame, sizes: list[int], width: int) -> DataFrame
 def _verified(candidates: DataFrame, items: DataFrame, matching: Matching) -> DataFrame:
     """Lay the whole item over the document where the stretches matched, and weigh the shingles that they share."""
     width = matching.shingle_words
-    placed = candidates.join(F.broadcast(items.select("item", "item_id", "length", "tiers")), "item").withColumn(
-        "first_word", F.explode(F.transform("offsets", lambda offset: F.col("start") - offset))
+    placed = candidates.join(F.broadcast(items.select("item", "item_id", "length", "tiers")), "item")
+    # The passage is cut out before any lambda is used. Spark would copy the whole document into each row for one.
+    passages = placed.withColumn("offset", F.explode("offsets")).selectExpr(
+        *IDENTITY,
+        "item_id",
+        "tiers",
+        "greatest(start - offset, 0) AS first_word",
+        f"slice(words, greatest(start - offset, 0) + 1, length + {width - 1} + least(start - offset, 0)) AS passage",
     )
-    passage = f"slice(words, greatest(first_word, 0) + 1, length + {width - 1} + least(first_word, 0))"
-    quoted = placed.withColumn("passage", F.expr(passage)).withColumn("quoted", _shingles("passage", width))
     shared = "aggregate(tiers, 0D, (sum, tier) -> sum + tier.weight * size(array_intersect(tier.shingles, quoted)))"
     whole = "aggregate(tiers, 0D, (sum, tier) -> sum + tier.weight * size(tier.shingles))"
-    best = F.expr(f"max(named_struct('similarity', {shared} / {whole}, 'earliest', -greatest(first_word, 0)))")
     return (
-        quoted.groupBy(*IDENTITY, "item_id")
-        .agg(best.alias("best"))
+        passages.withColumn("quoted", _shingles("passage", width))
+        .withColumn("similarity", F.expr(f"{shared} / {whole}"))
+        .groupBy(*IDENTITY, "item_id")
+        .agg(F.expr("max(struct(similarity, -first_word AS earliest)) AS best"))
         .selectExpr(*IDENTITY, "item_id", "best.similarity", "-best.earliest AS first_word")
         .where(F.col("similarity") >= matching.min_similarity)
     )
@@ -153,11 +158,9 @@ def _verified(candidates: DataFrame, items: DataFrame, matching: Matching) -> Da
 
 def _broadcast_bytes(items: DataFrame, matching: Matching) -> int:
     """The size of the items' index entries and shingles together."""
-    stretches = F.sum(F.col("length") - F.col("own_size") + 1)
+    entries = F.sum(F.col("length") - F.col("own_size") + 1) * BLOCKS * len(_flips(matching.radius))
     shingle_bytes = F.sum(F.octet_length(F.concat_ws(" ", "words"))) * matching.shingle_words + 16 * F.sum("length")
-    return items.agg(
-        stretches * BLOCKS * len(_flips(matching.radius)) * INDEX_ROW_BYTES + shingle_bytes
-    ).first()[0] or 0
+    return items.agg(entries * INDEX_ROW_BYTES + shingle_bytes).first()[0] or 0
 
 
 def find_quotes(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:

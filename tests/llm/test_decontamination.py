@@ -98,6 +98,13 @@ def test_a_prompt_that_many_items_share_is_no_quote(spark):
     assert rows_of(find_quotes(docs, frame(spark, BENCHMARK, enumerate(items))), "doc_id", "item_id") == [(2, 7)]
 
 
+def test_a_long_page_that_is_nothing_but_quotes_fits_in_memory(spark):
+    items = [prose(random.Random(n), 30) for n in range(300)]
+    dump = documents(spark, [(1, "\n".join(items * 20))])
+    quotes = find_quotes(dump, frame(spark, BENCHMARK, enumerate(items)))
+    assert rows_of(quotes, "item_id", "first_word") == [(n, 30 * n) for n in range(300)]
+
+
 def test_odd_rows_and_empty_tables(spark):
     rows = odd_rows()
     ending = " ".join(rows[3][1].split()[-20:])
