@@ -31,7 +31,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cropmart.functions.dates import frame_number, micros
-from cropmart.operators.joins import join_lookup
 from cropmart.operators.merge import union_all
 from cropmart.operators.ranking import first_per_group
 from cropmart.storage.scratch import materialize
@@ -65,8 +64,8 @@ def with_admitted(events: DataFrame, keys: Sequence[str], quota: Quota) -> DataF
     placed = _with_grants(events, keys, quota, calm_too=False)
     divided = _winners(placed.where("grant.slots < grant.asked"), keys, quota)
     last_winners = divided.groupBy(*keys, "ts").agg(F.max("event_id").alias("last_winner"))
-    admitted = "grants IS NULL OR (grant IS NOT NULL AND event_id <= coalesce(last_winner, event_id)) AS admitted"
-    return join_lookup(placed, last_winners, [*keys, "ts"], "left").selectExpr(*events.columns, admitted)
+    admitted = "lucky IS NULL OR (grant IS NOT NULL AND event_id <= coalesce(last_winner, event_id)) AS admitted"
+    return placed.join(materialize(last_winners, "ties"), [*keys, "ts"], "left").selectExpr(*events.columns, admitted)
 
 
 def _winners(placed: DataFrame, keys: Sequence[str], quota: Quota) -> DataFrame:
@@ -75,19 +74,26 @@ def _winners(placed: DataFrame, keys: Sequence[str], quota: Quota) -> DataFrame:
 
 
 def _with_grants(events: DataFrame, keys: Sequence[str], quota: Quota, calm_too: bool) -> DataFrame:
-    """Add the ``grants`` of each event's frame, and the ``grant`` of its instant if that got any slot."""
+    """Add the ``lucky`` offsets of each event's frame, which got slots, and the ``grant`` of its own if it is one."""
     offset = F.pmod(F.unix_micros("ts"), F.lit(micros(quota.window)))
     framed = events.withColumns({"frame": frame_number(F.col("ts"), quota.window), "offset": offset})
     grants = replay(pack_frames(framed, keys, quota), keys, quota, calm_too)
-    own = "get(filter(grants, grant -> grant.offset = offset), 0)"
-    return framed.join(grants, [*keys, "frame"], "left").withColumn("grant", F.expr(own))
+    placed = framed.join(grants.withColumn("lucky", F.col("grants.offset")), [*keys, "frame"], "left")
+    return placed.withColumn("grant", F.expr("get(grants, int(array_position(lucky, offset)) - 1)"))
 
 
 def pack_frames(framed: DataFrame, keys: Sequence[str], quota: Quota) -> DataFrame:
     """One row per key and ``frame``, with the slots ``asked`` at each ``offset``. One more than the cap says enough."""
     ticks = framed.groupBy(*keys, "frame", "offset").agg(F.expr(f"int(least(count(*), {quota.cap + 1})) AS asked"))
-    packed = ticks.groupBy(*keys, "frame").agg(F.expr("sort_array(collect_list(struct(offset, asked))) AS ticks"))
-    return packed.select(*keys, "frame", "ticks.offset", "ticks.asked")
+    # Plain numbers are far cheaper to collect and sort than pairs.
+    base = quota.cap + 2
+    packed = ticks.groupBy(*keys, "frame").agg(F.expr(f"sort_array(collect_list(offset * {base} + asked)) AS ticks"))
+    return packed.selectExpr(
+        *keys,
+        "frame",
+        f"transform(ticks, tick -> tick div {base}) AS offset",
+        f"transform(ticks, tick -> int(tick % {base})) AS asked",
+    )
 
 
 def in_chunks(frames: DataFrame) -> DataFrame:

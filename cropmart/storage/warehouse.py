@@ -63,7 +63,7 @@ class Warehouse:
             self._manifest = {"version": 0, "buckets": buckets, "tables": {}, "notes": {}}
 
     def has(self, table: Table) -> bool:
-        return table.name in self._manifest["tables"]
+        return any(one.name in self._manifest["tables"] for one in (table, table.revised_by) if one)
 
     def read(self, table: Table) -> DataFrame:
         """A table's current rows. Later commits do not change the result, and an unwritten table is empty."""

@@ -10,6 +10,7 @@ from cropmart.domain import SOY, Region, Season
 from cropmart.mart import reloads as batch_reloads
 from cropmart.operators.sliding_quota import Quota
 from cropmart.plans import backfills, loading, serving, sql
+from cropmart.storage.inputs import read_table
 from cropmart.storage.warehouse import Warehouse
 from cropmart.streaming import bursts, quotas, reloads
 from cropmart.streaming.backfill import InputChanged
@@ -135,7 +136,7 @@ def test_one_landed_response_writes_only_its_own_rows(spark, tmp_path, warehouse
     # The day itself, and the row that announces the new history.
     assert sum(pq.read_metadata(file).num_rows for file in written) == 2
 
-    current = rows_of(warehouse.read(RAW_WEATHER))
+    current = rows_of(read_table(spark, warehouse.root, RAW_WEATHER))
     assert len(current) == 99 * 365 + 1
     batch_reloads.absorb_streamed_weather(warehouse)
     assert (rows_of(warehouse.read(RAW_WEATHER)), warehouse.layout(tables.STREAMED_WEATHER)) == (current, {})
