@@ -21,9 +21,8 @@ from cropmart.storage.scratch import materialize
 LICENSE_FILE = r"(?i)^((un)?licen[cs]e|copying)([-_][a-z0-9]+([-.][0-9]+)*)?(\.(txt|md|rst|lesser|apache|bsd|mit))?\z"
 # Stems of which nearly every line of a licence header has one.
 LEGAL_STEMS = (
-    *("licen", "right", "permi", "warrant", "distribut", "condition", "software", "provided"),
-    *("endorse", "contributor", "liab", "damages", "released under", "cc0"),
-)
+    "licen right permi warrant distribut condition software provided endorse contributor liab damages released cc0"
+).split()
 
 
 def _notices(rows: DataFrame) -> DataFrame:
