@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cropmart.llm import decontamination, near_duplicates, piece_codec, quality_classifier, quality_rules
-from cropmart.llm.corpus import BENCHMARK, DOCUMENTS, LABELS, without
+from cropmart.llm.corpus import BENCHMARK, DOCUMENTS, LABELS
 from cropmart.llm.piece_model import PieceModel
+from cropmart.llm.selection import without
 from cropmart.operators.joins import spread
 from cropmart.storage.inputs import read_table
 from cropmart.storage.scratch import materialize
@@ -43,7 +44,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Null and empty texts form one group, and so do repeated rows.
     """
-    return near_duplicates.drop_near_duplicates(spread(docs), shingle_words=3, max_distance=3)
+    return near_duplicates.drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
 def drop_benchmark_quotes(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

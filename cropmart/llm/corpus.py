@@ -1,4 +1,4 @@
-"""The corpus tables, what counts as a word, and how verdicts find their way back to documents.
+"""The corpus tables, what counts as a word, and how a verdict names its document.
 
 An operator's result names a document by ``doc_id`` and ``text_hash`` together. The pair still tells rows apart when
 an id is null or used twice, and no text has to travel with a verdict.
@@ -10,8 +10,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cropmart.operators.joins import join_lookup
-from cropmart.operators.ranking import first_per_group
-from cropmart.storage.scratch import materialize
 from cropmart.tables import Table
 
 DOCUMENTS = Table(
@@ -47,27 +45,3 @@ def with_quality(rows: DataFrame, labels: DataFrame) -> DataFrame:
         .agg(F.when(F.min("quality") == F.max("quality"), F.min("quality")).alias("quality"))
     )
     return join_lookup(rows, agreed, ["doc_id"], "left")
-
-
-def _keyed(docs: DataFrame) -> DataFrame:
-    """Each row packed into a struct, where none of its column names can clash with a working column."""
-    return docs.select(F.struct(*identity()).alias("key"), F.struct("*").alias("row"))
-
-
-def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The rows of ``docs``, with all their columns, that ``rejected`` does not name.
-
-    The rejected keys are stored first, so Spark knows their size and spares the texts a shuffle if they are few.
-    """
-    keys = materialize(rejected.select(F.struct(*IDENTITY).alias("key")).distinct(), "rejected")
-    return _keyed(docs).join(keys, "key", "left_anti").select("row.*")
-
-
-def once_each(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    """One row of ``docs``, with all its columns, for each document that ``chosen`` names."""
-    others = [docs[f"`{name}`"].cast("string") for name in docs.columns if name != "text"]
-    keyed = docs.select(
-        F.struct(*identity()).alias("key"), F.xxhash64(*others).alias("tie"), F.struct("*").alias("row")
-    )
-    single = first_per_group(keyed, ["key"], ["tie"], 1, "copy")
-    return single.join(chosen.select(F.struct(*IDENTITY).alias("key")), "key", "left_semi").select("row.*")

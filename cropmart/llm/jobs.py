@@ -92,5 +92,5 @@ def score_documents(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def group_near_duplicates(spark: SparkSession, input_dir: str) -> DataFrame:
     """Give every document its SimHash in hexadecimal, and the smallest id among its near duplicates."""
-    groups = near_duplicates.group_near_duplicates(_documents(spark, input_dir))
+    groups = near_duplicates.group_near_duplicates(read_table(spark, input_dir, DOCUMENTS))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))).drop("text_hash")

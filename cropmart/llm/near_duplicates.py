@@ -24,8 +24,9 @@ from pyspark.sql import functions as F
 
 from cropmart.llm.batches import Batches, by_whole_groups
 from cropmart.llm.components import LINKS, connected_components, merge_sets, stars
-from cropmart.llm.corpus import IDENTITY, identity, once_each, text_or_empty
-from cropmart.operators.joins import join_lookup
+from cropmart.llm.corpus import IDENTITY, identity, text_or_empty
+from cropmart.llm.selection import once_each
+from cropmart.operators.joins import join_lookup, spread
 from cropmart.storage.scratch import materialize
 
 HASH_SEED = 42
@@ -124,7 +125,7 @@ def close_fingerprints(fingerprints: DataFrame, max_distance: int = 3, bucket_ro
 
 def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
     """Each row's identity and ``fingerprint``, with the smallest fingerprint of its component as ``root``."""
-    prints = materialize(fingerprint(docs, shingle_words), "fingerprints")
+    prints = materialize(fingerprint(spread(docs), shingle_words), "fingerprints")
     roots = connected_components(close_fingerprints(prints, max_distance)).withColumnRenamed("node", "fingerprint")
     return prints.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
 
