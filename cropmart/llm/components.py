@@ -60,4 +60,5 @@ def connected_components(links: DataFrame) -> DataFrame:
         if unsettled.isEmpty():
             return links
         lowered = links.join(unsettled, "root", "left").select("node", F.coalesce("lower", "root").alias("root"))
-        links = lowered.repartition("node").sortWithinPartitions("node").mapInArrow(_contract, LINKS)
+        # Many tasks find the same link between two large stars.
+        links = lowered.distinct().repartition("node").sortWithinPartitions("node").mapInArrow(_contract, LINKS)
