@@ -39,14 +39,25 @@ def count_tokens(docs: DataFrame) -> DataFrame:
     return materialize(partial.groupBy("token").agg(F.sum("times").alias("times")), "tokens")
 
 
+def _census(counts: DataFrame, frequent: int) -> tuple[int, int, DataFrame]:
+    """The numbers of all and of distinct tokens, and at most ``frequent`` of the commonest short ones.
+
+    All three follow from a histogram with eight bands to each doubling of a count, so nothing is sorted.
+    """
+    band = F.when(F.octet_length("token") <= 64, F.floor(8 * F.log2("times"))).otherwise(-1)
+    histogram = sorted(counts.groupBy(band).agg(F.count("*"), F.sum("times")).collect(), reverse=True)
+    bands, tokens, times = np.array(histogram, np.int64).reshape(-1, 3).T
+    chosen = bands[(np.cumsum(tokens) <= frequent) & (bands >= 0)]
+    return int(times.sum()), int(tokens.sum()), counts.where(band.isin(chosen.tolist()))
+
+
 def score(docs: DataFrame, counts: DataFrame, frequent: int = 1 << 18) -> DataFrame:
     """Replace ``text`` by ``n_tokens``, ``n_known``, ``train_tokens`` and ``base_score``, its log10 probability.
 
-    The ``frequent`` commonest tokens of up to 64 bytes are broadcast and looked up in place. All others are joined
+    Up to ``frequent`` of the commonest short tokens are broadcast and looked up in place. All others are joined
     to the counts, so the vocabulary may have any size and no common word becomes a hot key.
     """
-    total, distinct = counts.agg(F.coalesce(F.sum("times"), F.lit(0)), F.count("*")).first()
-    commonest = counts.where(F.octet_length("token") <= 64).orderBy(F.desc("times"), "token").limit(frequent)
+    total, distinct, commonest = _census(counts, frequent)
     shared = docs.sparkSession.sparkContext.broadcast(commonest.toArrow().combine_chunks())
 
     def look_up_batch(texts: pa.Array) -> pa.StructArray:
