@@ -11,7 +11,7 @@ import math
 from collections.abc import Mapping
 from itertools import pairwise
 
-CACHED_PAIRS = 300_000
+CACHED_PAIRS = 200_000
 
 # One stage in the making of a piece: the score of its next merge, and its first and last symbol until then.
 Stage = tuple[float, str, str]

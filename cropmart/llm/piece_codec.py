@@ -32,7 +32,7 @@ from cropmart.llm.piece_model import BYTE, CONTROL, NORMAL, SPACE_MARK, UNKNOWN,
 UNKNOWN_PENALTY = 10.0
 UNKNOWN_SURFACE = " \N{DOUBLE QUESTION MARK} "
 
-CACHED_WORDS, CACHED_WORD_LENGTH = 400_000, 40
+CACHED_WORDS, CACHED_WORD_LENGTH = 200_000, 40
 ROWS_DECODED_AT_ONCE = 256
 BATCH_BYTES = 2 << 20
 
@@ -56,20 +56,24 @@ class Encoder(dict):
             self.automaton.add_word(piece, (piece, len(piece), -1.0 if model.merges else score))
         self.automaton.make_automaton()
 
-        # Unless a piece runs on from one word into the next, the best path passes through the start of every word.
-        spans_words = any(" " in piece.lstrip(" ") for piece in scores)
-        self.words = re.compile(r"(?s).+" if spans_words else r" *[^ ]+| +").findall
+        # Every path passes between two bytes that no piece has side by side. A text can be cut into words there.
+        self.inseparable = np.zeros((256, 256), bool)
+        self.inseparable[:, 0x80:0xC0] = True
+        spelled = np.frombuffer(b"\xff".join(piece.encode() for piece in self.ids), np.uint8)
+        self.inseparable[spelled[:-1], spelled[1:]] = True
         # BPE takes a piece that the user defined wherever it occurs, and merges nothing with it.
         self.fixed = "|".join(map(re.escape, sorted(self.ids.keys() - scores.keys(), key=len, reverse=True)))
         self.normaliser = model.normaliser and sentencepiece.SentencePieceProcessor(model_proto=model.normaliser)
 
     def best_path(self, text: str) -> list[int]:
         """The ids of the best-scoring segmentation. Of equal scores, the longer last piece wins."""
-        best, last, neighbours = [0.0], [None] * (len(text) + 1), self.neighbours
+        best, last = [0.0] * (len(text) + 1), [None] * (len(text) + 1)
+        reached, neighbours, unknown_score = 0, self.neighbours, self.unknown_score
         for end, (piece, length, score) in self.automaton.iter(text):
             end += 1
-            while len(best) <= end:
-                best.append(best[-1] + self.unknown_score)
+            while reached < end:
+                best[reached + 1] = best[reached] + unknown_score
+                reached += 1
             total = best[end - length] + score
             if total > best[end] and (neighbours is None or neighbours[last[end - length], piece]):
                 best[end], last[end] = total, piece
@@ -80,33 +84,46 @@ class Encoder(dict):
                 ids.append(self.ids[piece])
             elif self.byte_ids:
                 ids.extend(self.byte_ids[byte] for byte in reversed(text[end - 1].encode()))
-            elif ids[-1:] != [self.unknown_id]:
+            else:
                 ids.append(self.unknown_id)
             end -= len(piece) if piece else 1
         return ids[::-1]
 
     def __missing__(self, word: str) -> bytes:
-        packed = array("i", self.best_path(word)).tobytes()
-        if len(word) <= CACHED_WORD_LENGTH:
-            if len(self) >= CACHED_WORDS:
-                self.clear()
+        ids = array("i")
+        for number, part in enumerate(re.split(f"({self.fixed})", word) if self.fixed else [word]):
+            ids.extend([self.ids[part]] if number % 2 else self.best_path(part))
+        packed = ids.tobytes()
+        # Common words come early, so a full cache is kept as it is.
+        if len(word) <= CACHED_WORD_LENGTH and len(self) < CACHED_WORDS:
             self[word] = packed
         return packed
 
-    def packed_ids(self, text: str) -> bytes:
+    def _normalised(self, text: str) -> bytes:
         if self.normaliser:
-            text = self.normaliser.normalize(text).replace(SPACE_MARK, " ")
-        elif text and self.model.adds_prefix:
-            text = " " + text
-        parts = re.split(f"({self.fixed})", text) if self.fixed else [text]
-        parts[::2] = [b"".join(map(self.__getitem__, self.words(part))) for part in parts[::2]]
-        parts[1::2] = [array("i", [self.ids[piece]]).tobytes() for piece in parts[1::2]]
-        return b"".join(parts)
+            return self.normaliser.normalize(text).replace(SPACE_MARK, " ").encode()
+        return (f" {text}" if text and self.model.adds_prefix else text).encode()
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        packed = [self.packed_ids(text.as_py() or "") for text in texts]
-        offsets = offsets_of(np.array([len(ids) // 4 for ids in packed]))
-        return pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(packed), np.int32), mask=texts.is_null())
+        """Cut all texts into words, search each distinct word once, and put the ids together again."""
+        encoded = [self._normalised(text.as_py() or "") for text in texts]
+        data, text_starts = np.frombuffer(b"".join(encoded), np.uint8), offsets_of([len(text) for text in encoded])
+        cuts = np.zeros(len(data) + 1, bool)
+        cuts[1:-1] = ~self.inseparable[data[:-1], data[1:]]
+        cuts[text_starts] = True
+        word_starts = np.flatnonzero(cuts)
+        buffers = [None, pa.py_buffer(word_starts), pa.py_buffer(data)]
+        words = pa.Array.from_buffers(pa.large_string(), len(word_starts) - 1, buffers).dictionary_encode()
+
+        packed = [self[word] for word in words.dictionary.to_numpy(zero_copy_only=False)]
+        flat = np.frombuffer(b"".join(packed), np.int32)
+        by_word = pa.ListArray.from_arrays(offsets_of([len(one) // 4 for one in packed]), flat).take(words.indices)
+        ids, starts = by_word.flatten().to_numpy(), by_word.offsets.to_numpy()[word_starts.searchsorted(text_starts)]
+        # Unknown characters in a row share one id.
+        surplus = np.setdiff1d(np.flatnonzero((ids[1:] == self.unknown_id) & (ids[:-1] == self.unknown_id)) + 1, starts)
+        return pa.ListArray.from_arrays(
+            starts - surplus.searchsorted(starts), np.delete(ids, surplus), mask=texts.is_null()
+        )
 
 
 class Decoder:
@@ -144,7 +161,10 @@ def encode(text: Column | str, model: PieceModel) -> Column:
 
     @F.arrow_udf("array<int>")
     def encode_pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        yield from map(Encoder(model).encode, batches)
+        encoder = Encoder(model)
+        for texts in batches:
+            slices = by_size([pa.record_batch({"text": texts})], "text", BATCH_BYTES)
+            yield pa.concat_arrays([encoder.encode(batch["text"]) for batch in slices])
 
     return encode_pieces(F.make_valid_utf8(text))
 
