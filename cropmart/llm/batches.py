@@ -8,13 +8,23 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 Batches = Iterable[pa.RecordBatch]
 PARTIAL_SUMS = "sums array<double>"
 
 
+def limit_batches(spark: SparkSession, max_bytes: int = 8 << 20) -> None:
+    """Have the session send texts to Python in small batches, unless its user has chosen a size.
+
+    Spark's default is eight times as large, and a batch is held outside the heap several times over.
+    """
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, max_bytes)
+
+
 def by_size(batches: Batches, column: str, max_bytes: int) -> Iterator[pa.RecordBatch]:
     """Slices in which ``column`` holds at most ``max_bytes``, plus the one row that crosses that line."""
     for batch in batches:
@@ -22,6 +32,8 @@ def by_size(batches: Batches, column: str, max_bytes: int) -> Iterator[pa.Record
         slots = (np.cumsum(sizes) - sizes) // max_bytes
         for start, end in pairwise([*np.flatnonzero(np.diff(slots, prepend=-1)), len(slots)]):
             yield batch.slice(start, end - start)
+        # Workers outlive their tasks, and Arrow would keep whatever the hungriest one has needed.
+        pa.default_memory_pool().release_unused()
 
 
 def by_whole_groups(batches: Batches, key: str) -> Iterator[pa.RecordBatch]:
@@ -38,7 +50,7 @@ def by_whole_groups(batches: Batches, key: str) -> Iterator[pa.RecordBatch]:
         yield held
 
 
-def offsets_of(lengths: np.ndarray) -> np.ndarray:
+def offsets_of(lengths: np.ndarray | list[int]) -> np.ndarray:
     """Where consecutive runs of these lengths start, followed by where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 

@@ -21,7 +21,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cropmart.llm.batches import PARTIAL_SUMS, Batches, add_up, by_size, offsets_of, partial_sums
+from cropmart.llm.batches import PARTIAL_SUMS, Batches, add_up, by_size, limit_batches, offsets_of, partial_sums
 from cropmart.llm.corpus import text_or_empty
 from cropmart.storage.scratch import materialize
 
@@ -36,8 +36,9 @@ BLOCK_BYTES = 128
 MIXER_RATE, MAP_RATE, MAX_STEP = 0.002, 0.005, 0.05
 PRIOR_PRECISION = 50.0
 
-GRAMS_PER_SHARD, GRAMS_PER_STEP = 100_000, 512
-COUNTING_BYTES, CODING_BYTES, STRETCH_BYTES, LANES = 4 << 20, 2 << 20, 1 << 18, 32
+# How much is handled at a time, which bounds memory. Only the first two have any bearing on the result.
+GRAMS_PER_SHARD, GRAMS_PER_STEP, GRAMS_AT_ONCE = 100_000, 512, 2_048
+COUNTING_BYTES, CODING_BYTES, STRETCH_BYTES, LANES = 4 << 20, 2 << 20, 1 << 18, 24
 
 
 @dataclass(frozen=True)
@@ -88,8 +89,8 @@ class Model:
 def _count_grams(docs: DataFrame, contexts: Contexts) -> DataFrame:
     def count(batches: Batches) -> Iterator[pa.RecordBatch]:
         for batch in by_size(batches, "text", COUNTING_BYTES):
-            grams = [contexts.grams(END * LEAD + text + END) for text in batch["text"].to_pylist()]
-            yield pa.record_batch(list(np.unique(np.concatenate(grams), return_counts=True)), ["gram", "times"])
+            grams = pa.chunked_array(contexts.grams(END * LEAD + text + END) for text in batch["text"].to_pylist())
+            yield pa.record_batch(grams.value_counts().flatten(), ["gram", "times"])
 
     texts = docs.select(text_or_empty().cast("binary").alias("text"))
     return texts.mapInArrow(count, "gram bigint, times bigint").groupBy("gram").agg(F.sum("times").alias("times"))
@@ -103,8 +104,9 @@ def _count_bits(grams: DataFrame, contexts: Contexts) -> np.ndarray:
         for batch in batches:
             cells = contexts.cells(batch["gram"].to_numpy())
             np.add.at(table, cells.ravel(), np.repeat(batch["times"].to_numpy(), 8 * len(contexts.orders)))
-        used = np.flatnonzero(table).astype(np.int32)
-        yield pa.record_batch({"cell": used, "times": table[used]})
+        for number, part in enumerate(np.split(table, 32)):
+            used = np.flatnonzero(part).astype(np.int32)
+            yield pa.record_batch({"cell": number * len(part) + used, "times": part[used]})
 
     totals = grams.mapInArrow(count, "cell int, times bigint").groupBy("cell")
     filled = totals.agg(F.sum("times").cast("float").alias("times")).toArrow()
@@ -148,6 +150,7 @@ def train(docs: DataFrame, contexts: Contexts = Contexts()) -> Model:
 
     Without any text the model knows nothing, and spends 8 bits on every byte.
     """
+    limit_batches(docs.sparkSession)
     grams = materialize(_count_grams(docs, contexts), "grams")
     counts = docs.sparkSession.sparkContext.broadcast(_count_bits(grams, contexts))
     return Model(contexts, counts, _prime_mixer(grams, contexts, counts))
@@ -171,6 +174,16 @@ def _code_block(odds: np.ndarray, gates: np.ndarray, weights: np.ndarray, maps:
     return np.log1p(against) @ np.ones(8, np.float32)
 
 
+def _predict_distinct(grams: np.ndarray, contexts: Contexts, counts: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Each gram's row among the distinct ones, and the predictors' log-odds and the gates of those rows."""
+    encoded, inputs = pa.array(grams).dictionary_encode(), len(contexts.orders)
+    distinct = encoded.dictionary.to_numpy()
+    odds, gates = np.empty((len(distinct), inputs, 8), np.float32), np.empty((len(distinct), inputs + 1), np.float32)
+    for some in (slice(first, first + GRAMS_AT_ONCE) for first in range(0, len(distinct), GRAMS_AT_ONCE)):
+        odds[some], gates[some] = contexts.predict(distinct[some], counts)
+    return encoded.indices.to_numpy(), odds.reshape(len(distinct), -1), gates
+
+
 def code_lengths(texts: list[bytes], contexts: Contexts, counts: np.ndarray, primed: np.ndarray) -> np.ndarray:
     """The bits spent on each text and its end.
 
@@ -183,14 +196,11 @@ def code_lengths(texts: list[bytes], contexts: Contexts, counts: np.ndarray, pri
     maps = np.zeros((len(texts), 2 * MAX_LOG_ODDS + 1), np.float32)
     nats = np.zeros(len(texts))
     for done in range(0, len(framed[0]) - LEAD, STRETCH_BYTES):
-        grams = [contexts.grams(text[done : done + LEAD + STRETCH_BYTES]) for text in framed if len(text) - LEAD > done]
-        lengths = np.array([len(stretch) for stretch in grams])
-        starts = offsets_of(lengths)
-        encoded = pa.array(np.concatenate(grams)).dictionary_encode()
-        rows, distinct = encoded.indices.to_numpy(), encoded.dictionary.to_numpy()
-        predictions = [contexts.predict(some, counts) for some in np.array_split(distinct, len(distinct) // 4096 + 1)]
-        odds, gates = (np.concatenate(parts).reshape(len(distinct), -1) for parts in zip(*predictions, strict=True))
-        for first in range(0, len(grams), LANES):
+        stretches = [text[done : done + LEAD + STRETCH_BYTES] for text in framed if len(text) - LEAD > done]
+        lengths = np.array([len(stretch) - LEAD for stretch in stretches])
+        starts = offsets_of(lengths + LEAD)
+        rows, odds, gates = _predict_distinct(contexts.grams(b"".join(stretches)), contexts, counts)
+        for first in range(0, len(stretches), LANES):
             for at in range(0, lengths[first], BLOCK_BYTES):
                 live = slice(first, first + np.count_nonzero(lengths[first : first + LANES] > at))
                 places = at + np.arange(BLOCK_BYTES)

@@ -23,7 +23,7 @@ import sentencepiece
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cropmart.llm.batches import Batches, by_size, offsets_of
+from cropmart.llm.batches import Batches, by_size, limit_batches, offsets_of
 from cropmart.llm.corpus import text_or_empty
 from cropmart.llm.merge_order import Neighbours
 from cropmart.llm.piece_model import BYTE, CONTROL, NORMAL, SPACE_MARK, UNKNOWN, USER_DEFINED, PieceModel
@@ -192,6 +192,7 @@ def tokenize(docs: DataFrame, model: PieceModel) -> DataFrame:
             same = pc.equal(decoder.decode(ids), batch["text"])
             yield pa.record_batch({"doc_id": batch["doc_id"], "token_ids": ids, "round_trip": same})
 
+    limit_batches(docs.sparkSession)
     texts = docs.select("doc_id", F.make_valid_utf8(text_or_empty()).alias("text"))
     schema = f"doc_id {dict(texts.dtypes)['doc_id']}, token_ids array<int>, round_trip boolean"
     return texts.mapInArrow(encode_and_check, schema).withColumn("n_tokens", F.size("token_ids").cast("long"))

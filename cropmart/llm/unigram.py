@@ -14,12 +14,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cropmart.llm.batches import Batches, by_size, offsets_of
+from cropmart.llm.batches import Batches, by_size, limit_batches, offsets_of
 from cropmart.llm.corpus import text_or_empty
 from cropmart.storage.scratch import materialize
 
 SMOOTHING = 0.1
-BATCH_BYTES = 8 << 20
+COUNTING_BYTES, LOOK_UP_BYTES = 8 << 20, 3 << 20
 
 
 def _tokens(texts: pa.Array) -> pa.ListArray:
@@ -32,9 +32,10 @@ def count_tokens(docs: DataFrame) -> DataFrame:
     """How many ``times`` each ``token`` occurs in all of ``text``, as a stored table. A null text is empty."""
 
     def count(batches: Batches) -> Iterator[pa.RecordBatch]:
-        for batch in by_size(batches, "text", BATCH_BYTES):
+        for batch in by_size(batches, "text", COUNTING_BYTES):
             yield pa.record_batch(_tokens(batch["text"]).flatten().value_counts().flatten(), ["token", "times"])
 
+    limit_batches(docs.sparkSession)
     partial = docs.select(text_or_empty().alias("text")).mapInArrow(count, "token string, times bigint")
     return materialize(partial.groupBy("token").agg(F.sum("times").alias("times")), "tokens")
 
@@ -71,12 +72,13 @@ def score(docs: DataFrame, counts: DataFrame, frequent: int = 1 << 18) -> DataFr
 
     @F.arrow_udf("size int, logs double, rare array<string>")
     def look_up(texts: pa.Array) -> pa.Array:
-        batches = by_size([pa.record_batch({"text": texts})], "text", BATCH_BYTES)
+        batches = by_size([pa.record_batch({"text": texts})], "text", LOOK_UP_BYTES)
         return pa.concat_arrays([look_up_batch(batch["text"]) for batch in batches])
 
     others = F.struct(F.lit(0).alias("text"), *(docs[f"`{name}`"] for name in docs.columns if name != "text"))
     numbered = docs.select(F.monotonically_increasing_id().alias("row"), others.alias("others"), "text")
-    rows = materialize(numbered.withColumn("found", look_up(text_or_empty())).drop("text"), "looked-up")
+    found = look_up(text_or_empty().cast("binary"))
+    rows = materialize(numbered.withColumn("found", found).drop("text"), "looked-up")
     rare = (
         rows.select("row", F.explode("found.rare").alias("token"))
         .join(counts, "token", "left")
