@@ -8,7 +8,8 @@
 
 Items of similar length share a window size, which keeps the sizes few for any benchmark. A window is never shorter
 than the share of the item that must be quoted (up to ``MAX_WINDOW`` shingles), and the item is indexed by every
-stretch of that size. An unbroken quote of that share of an item is therefore found with certainty.
+stretch of that size. An unbroken quote of that share of an item is therefore found with certainty. An edit in the
+middle often moves a fingerprint beyond the radius, so each item is also indexed by its halves, of which one is intact.
 """
 
 from __future__ import annotations
@@ -125,10 +126,17 @@ def within_radius(windows: DataFrame, stretches: DataFrame, radius: int) -> Data
     return _block_keys(windows).join(F.broadcast(index), F.expr(" AND ".join(conditions)))
 
 
+def _largest_within(sizes: list[int], length: Column) -> Column:
+    return F.array_max(F.filter(F.lit(sizes), lambda size: size <= length))
+
+
 def _item_stretches(items: DataFrame, sizes: list[int], width: int) -> DataFrame:
-    """The fingerprints of each item's stretches of its own window size, with the ``offsets`` at which they lie."""
-    hashed = items.select("item", "own_size", _hashes("words", width).alias("hashes"))
-    stretches = window_fingerprints(hashed, sizes).where("window_size = own_size")
+    """The fingerprints of each item's stretches of its own window size and of its halves, with their ``offsets``."""
+    half_size = _largest_within(sizes, (F.col("length") - width + 1) / 2).alias("half_size")
+    hashed = items.select("item", "length", "own_size", half_size, _hashes("words", width).alias("hashes"))
+    stretches = window_fingerprints(hashed, sizes).where(
+        "window_size = own_size OR (window_size = half_size AND start IN (0, length - half_size))"
+    )
     return stretches.groupBy("item", "window_size", "fingerprint").agg(F.collect_list("start").alias("offsets"))
 
 
@@ -158,7 +166,7 @@ def _verified(candidates: DataFrame, items: DataFrame, matching: Matching) -> Da
 
 def _broadcast_bytes(items: DataFrame, matching: Matching) -> int:
     """The size of the items' index entries and shingles together."""
-    entries = F.sum(F.col("length") - F.col("own_size") + 1) * BLOCKS * len(_flips(matching.radius))
+    entries = F.sum(F.col("length") - F.col("own_size") + 3) * BLOCKS * len(_flips(matching.radius))
     shingle_bytes = F.sum(F.octet_length(F.concat_ws(" ", "words"))) * matching.shingle_words + 16 * F.sum("length")
     return items.agg(entries * INDEX_ROW_BYTES + shingle_bytes).first()[0] or 0
 
@@ -179,7 +187,7 @@ def find_quotes(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matc
     longest_told_apart = math.ceil(MAX_WINDOW / matching.min_similarity)
     (lengths,) = items.agg(F.collect_set(F.least("length", F.lit(longest_told_apart)))).first()
     sizes = window_sizes(lengths, matching.min_similarity) or [1]
-    items = items.withColumn("own_size", F.array_max(F.filter(F.lit(sizes), lambda size: size <= F.col("length"))))
+    items = items.withColumn("own_size", _largest_within(sizes, F.col("length")))
     parts = math.ceil(_broadcast_bytes(items, matching) / matching.broadcast_bytes) or 1
     hashed = docs.select(*identity(), _words().alias("words")).withColumn("hashes", _hashes("words", width))
     windows = window_fingerprints(hashed, sizes)

@@ -90,6 +90,13 @@ def test_whole_restyled_and_mostly_quoted_items_are_found_but_fragments_are_not(
     assert rows_of(quotes.drop("text_hash")) == [*whole, (7, 3, 42 / 50, 0), (8, 4, 391 / 396, 20)]
 
 
+def test_one_changed_word_anywhere_does_not_hide_a_quote(spark):
+    items = [prose(random.Random(words), words).split() for words in (14, 29, 30, 41, 60)]
+    edited = [[*words[:at], "changed", *words[at + 1 :]] for words in items[1:] for at in range(len(words))]
+    benchmark = frame(spark, BENCHMARK, enumerate(map(" ".join, items)))
+    assert find_quotes(documents(spark, list(enumerate(map(" ".join, edited)))), benchmark).count() == len(edited)
+
+
 def test_a_prompt_that_many_items_share_is_no_quote(spark):
     draw = random.Random(3)
     prompt = prose(draw, 45)
