@@ -38,7 +38,8 @@ class Table:
         return rows.selectExpr(*(f"cast({column} as {kind}) as {column}" for column, kind in self.columns.items()))
 
     def empty(self, spark: SparkSession) -> DataFrame:
-        return self.conform(spark.range(0).withColumns(dict.fromkeys(self.columns, F.lit(None)))).limit(0)
+        """No rows, in a form that the optimiser recognises as such and removes from joins and unions."""
+        return self.conform(spark.range(1).withColumns(dict.fromkeys(self.columns, F.lit(None)))).limit(0)
 
 
 WEATHER_SITES = Table(
