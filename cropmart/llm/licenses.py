@@ -28,14 +28,15 @@ LEGAL_STEMS = (
 def _notices(rows: DataFrame) -> DataFrame:
     """Replace ``text`` by ``notices``: all legal sentences and blocks of legal lines.
 
-    A licence file also counts as a whole, and paragraph by paragraph. A block bridges a single line of other words.
-    It may stand anywhere, since notices also close a document.
+    A licence file also counts as a whole, and paragraph by paragraph. A block bridges a single line of other words,
+    and takes in the line that finishes its last sentence. It may stand anywhere, since notices also close a text.
     """
 
     def legal(text: str) -> str:
         return "(" + " OR ".join(f"contains({text}, '{stem}')" for stem in LEGAL_STEMS) + ")"
 
-    in_block = "flags[at] OR (get(flags, at - 1) AND get(flags, at + 1))"
+    runs_on = r"get(lines, at - 1) NOT RLIKE r'[.!?][\s*/]*+$'"
+    in_block = f"flags[at] OR (get(flags, at - 1) AND (get(flags, at + 1) OR {runs_on}))"
     return (
         rows.withColumn("text", F.lower("text"))
         .withColumn("lines", F.expr(rf"if({legal('text')}, split(text, '\n'), array())"))
