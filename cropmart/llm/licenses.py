@@ -35,6 +35,10 @@ def _notices(rows: DataFrame) -> DataFrame:
     def legal(text: str) -> str:
         return "(" + " OR ".join(f"contains({text}, '{stem}')" for stem in LEGAL_STEMS) + ")"
 
+    def sentences(block: Column) -> Column:
+        # A line break may end a notice, or only wrap it.
+        return F.concat(F.split(block, r"(?<=[.!?])\s"), F.split(block, r"\n|(?<=[.!?])\s"))
+
     runs_on = r"get(lines, at - 1) NOT RLIKE r'[.!?][\s*/]*+$'"
     in_block = f"flags[at] OR (get(flags, at - 1) AND (get(flags, at + 1) OR {runs_on}))"
     return (
@@ -45,7 +49,7 @@ def _notices(rows: DataFrame) -> DataFrame:
         .withColumn("marked", F.expr(rf"transform(lines, (line, at) -> if({in_block}, line, '\f'))"))
         .withColumn("blocks", F.split(F.array_join("marked", "\n"), "\f"))
         .withColumn("blocks", F.expr(f"filter(blocks, block -> {legal('block')})"))
-        .withColumn("sentences", F.flatten(F.transform("blocks", lambda block: F.split(block, r"\n|(?<=[.!?])\s"))))
+        .withColumn("sentences", F.flatten(F.transform("blocks", sentences)))
         .withColumn("sentences", F.expr(f"filter(sentences, sentence -> {legal('sentence')})"))
         .withColumn("whole", F.expr(r"if(is_license_file, array_append(split(text, r'\n\s*\n'), text), array())"))
         .withColumn("notices", F.concat("blocks", "sentences", "whole"))
