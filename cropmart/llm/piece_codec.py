@@ -121,9 +121,8 @@ class Encoder(dict):
         ids, starts = by_word.flatten().to_numpy(), by_word.offsets.to_numpy()[word_starts.searchsorted(text_starts)]
         # Unknown characters in a row share one id.
         surplus = np.setdiff1d(np.flatnonzero((ids[1:] == self.unknown_id) & (ids[:-1] == self.unknown_id)) + 1, starts)
-        return pa.ListArray.from_arrays(
-            starts - surplus.searchsorted(starts), np.delete(ids, surplus), mask=texts.is_null()
-        )
+        ids, starts = np.delete(ids, surplus), starts - surplus.searchsorted(starts)
+        return pa.ListArray.from_arrays(starts, ids, mask=texts.is_null())
 
 
 class Decoder:

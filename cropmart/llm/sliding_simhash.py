@@ -3,6 +3,8 @@
 A fingerprint bit is the majority of that bit over the window's hashes. Counting each of the 64 bits apart would take
 64 additions per hash. Here the counters are held as *planes*, plane k being a long with bit k of all 64 counters, so
 a few bitwise operations add a hash to all of them. Windows of several sizes from one start share their additions.
+
+Whole-stage code generation must stay on, as it is by default: without it, every window would copy its document.
 """
 
 from __future__ import annotations
