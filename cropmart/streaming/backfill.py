@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import json
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -49,40 +50,46 @@ class Backlog:
         ordered_by: str | None = None,
     ) -> None:
         self._spark, self._table, self._ordered_by = warehouse.spark, table, ordered_by
-        home = f"{warehouse.root}/_backfill/{job}/{table.name}"
-        self._takes, self._landed = f"{home}/takes", f"{home}/landed"
-        takes = files.list_names(self._spark, self._takes)
+        self._home = f"{warehouse.root}/_backfill/{job}/{table.name}"
+        self._takes, self._landed = f"{self._home}/takes", f"{self._home}/landed"
         revisions = source.folders(table.revised_by) if table.revised_by and source.has(table.revised_by) else []
         locations = source.folders(table) + revisions
         rows, present = source.read(table), files.data_files(self._spark, locations)
 
-        if takes:
-            receipt = json.loads(files.read_text(self._spark, f"{self._takes}/{takes[-1]}/{_RECEIPT}"))
-        elif files.list_names(self._spark, self._landed):
-            receipt = {"files": None, "in_place": None}
-        else:
-            in_place = isinstance(source, InputFolder) and not ordered_by and len(present) >= max(deliveries, 2)
-            receipt = {"files": {}, "in_place": files.qualified(self._spark, locations[0]) if in_place else None}
-        only_added = receipt["files"] is not None and receipt["files"].items() <= present.items()
-        added = {path: size for path, (size, _) in present.items() if not only_added or path not in receipt["files"]}
+        can_stay = isinstance(source, InputFolder) and not ordered_by and len(present) >= max(deliveries, 2)
+        taken, in_place = self._last_receipt() or ({}, files.qualified(self._spark, *locations) if can_stay else None)
+        only_added = taken is not None and taken.items() <= present.items()
+        added = {path: size for path, (size, _) in present.items() if not only_added or path not in taken}
         deliveries = max(deliveries, math.ceil(sum(added.values()) / DELIVERY_BYTES))
 
-        if not takes or present != receipt["files"]:
-            if receipt["in_place"] and not only_added:
-                raise InputChanged(f"files of {receipt['in_place']} that {job} has read were changed or are not given")
-            draft = f"{files.make_unique_folder(self._spark, home, 'draft')}/rows"
-            if not receipt["in_place"]:
-                plain = only_added and added and not revisions
-                fresh = self._spark.read.schema(table.schema).parquet(*added) if plain else self._not_taken(rows)
-                self._cut(fresh, draft, deliveries)
-            files.publish_text(self._spark, f"{draft}/{_RECEIPT}", json.dumps(receipt | {"files": present}))
-            for folder in (self._takes, self._landed):
-                files.make_folder(self._spark, folder)
-            files.move(self._spark, draft, f"{self._takes}/{len(takes):06d}")
+        if in_place and not only_added:
+            raise InputChanged(f"files of {in_place} that {job} has read were changed or are not given")
+        if present != taken or not present:
+            with self._new_take({"files": present, "in_place": in_place}) as draft:
+                if only_added and added and not (in_place or revisions):
+                    self._cut(self._spark.read.schema(table.schema).parquet(*added), draft, deliveries)
+                elif not in_place:
+                    self._cut(self._not_taken(rows), draft, deliveries)
 
         batch_bytes = math.ceil(sum(added.values()) / deliveries) or DELIVERY_BYTES
-        folder, limit = (receipt["in_place"], batch_bytes) if receipt["in_place"] else (self._landed, None)
-        self.stream = read_landing(self._spark, folder, table, limit)
+        self.stream = read_landing(self._spark, in_place or self._landed, table, batch_bytes if in_place else None)
+
+    def _last_receipt(self) -> tuple[dict | None, str | None] | None:
+        """The files taken so far, unknown if rows have landed without a receipt, and any folder streamed in place."""
+        if takes := files.list_names(self._spark, self._takes):
+            receipt = json.loads(files.read_text(self._spark, f"{self._takes}/{takes[-1]}/{_RECEIPT}"))
+            return receipt["files"], receipt["in_place"]
+        return (None, None) if files.list_names(self._spark, self._landed) else None
+
+    @contextmanager
+    def _new_take(self, receipt: dict) -> Iterator[str]:
+        """A folder for deliveries, which start to wait together with their receipt or not at all."""
+        draft = f"{files.make_unique_folder(self._spark, self._home, 'draft')}/rows"
+        yield draft
+        files.publish_text(self._spark, f"{draft}/{_RECEIPT}", json.dumps(receipt))
+        for folder in (self._takes, self._landed):
+            files.make_folder(self._spark, folder)
+        files.move(self._spark, draft, f"{self._takes}/{len(files.list_names(self._spark, self._takes)):06d}")
 
     def taken(self) -> DataFrame:
         """All rows that have been cut into deliveries, whether or not they have landed."""
