@@ -6,10 +6,10 @@
    under each block value that close to their own, and a window needs four equality lookups.
 3. Each candidate is verified on the words themselves.
 
-Items of similar length share a window size, which keeps the sizes few for any benchmark. A window is never shorter
-than the share of the item that must be quoted (up to ``MAX_WINDOW`` shingles), and the item is indexed by every
-stretch of that size. An unbroken quote of that share of an item is therefore found with certainty. An edit in the
-middle often moves a fingerprint beyond the radius, so each item is also indexed by its halves, of which one is intact.
+Items of similar length share a window size, which keeps the sizes few for any benchmark, and an item is indexed by
+every stretch of that size. Edits or a trimmed end can move such a fingerprint beyond the radius. But a passage that
+keeps enough of an item's shingles can be broken in only a few places, so it holds an intact run of a known length.
+Each item is therefore also indexed by shorter *anchors*, spaced so that every run of that length contains one.
 """
 
 from __future__ import annotations
@@ -76,6 +76,28 @@ def window_sizes(lengths: Iterable[int], coverage: float) -> list[int]:
     return sizes
 
 
+def anchor_sizes(wanted: Iterable[int], sizes: Iterable[int]) -> list[int]:
+    """``sizes``, and as few more as give each ``wanted`` size one that fits in it and spans over a third of it.
+
+    Added sizes are odd, since tied votes would crowd the fingerprints into fewer blocks.
+    """
+    chosen = set(sizes)
+    for limit in sorted(wanted):
+        if not any(size <= limit < 3 * size for size in chosen):
+            chosen.add(limit - 1 | 1)
+    return sorted(chosen)
+
+
+def _intact_run(length: Column, matching: Matching) -> Column:
+    """How many consecutive shingles of an item a passage must hold, if it holds ``min_similarity`` of them all.
+
+    Each break between two runs costs the passage the shingles that straddle it.
+    """
+    kept = F.ceil(length * matching.min_similarity - 1e-9)
+    breaks = F.floor((length - kept) / max(matching.shingle_words - 1, 1))
+    return F.greatest(F.ceil(kept / (breaks + 1)), F.lit(1))
+
+
 def _weighted_items(benchmark: DataFrame, width: int) -> DataFrame:
     """Each distinct item's words, and its distinct shingles grouped by weight: one over the items that have it."""
     items = (
@@ -130,12 +152,25 @@ def _largest_within(sizes: list[int], length: Column) -> Column:
     return F.array_max(F.filter(F.lit(sizes), lambda size: size <= length))
 
 
+def _sized_items(items: DataFrame, matching: Matching) -> tuple[DataFrame, list[int]]:
+    """The items with their ``own_size``, ``anchor_size`` and ``anchor_step``, and all window sizes in use."""
+    run = _intact_run(F.col("length"), matching)
+    # The shorter an anchor is than the run, the fewer of them are needed.
+    anchor_limit = F.least(F.ceil(2 * run / 3), F.lit(MAX_WINDOW))
+    told_apart = F.least("length", F.lit(math.ceil(MAX_WINDOW / matching.min_similarity)))
+    lengths, limits = items.agg(F.collect_set(told_apart), F.collect_set(anchor_limit)).first()
+    sizes = anchor_sizes(limits, window_sizes(lengths, matching.min_similarity)) or [1]
+    sized = items.withColumns(
+        {"own_size": _largest_within(sizes, F.col("length")), "anchor_size": _largest_within(sizes, anchor_limit)}
+    )
+    return sized.withColumn("anchor_step", run - F.col("anchor_size") + 1), sizes
+
+
 def _item_stretches(items: DataFrame, sizes: list[int], width: int) -> DataFrame:
-    """The fingerprints of each item's stretches of its own window size and of its halves, with their ``offsets``."""
-    half_size = _largest_within(sizes, (F.col("length") - width + 1) / 2).alias("half_size")
-    hashed = items.select("item", "length", "own_size", half_size, _hashes("words", width).alias("hashes"))
+    """The fingerprints of each item's stretches of its own window size and of its anchors, with their ``offsets``."""
+    hashed = items.select("item", "own_size", "anchor_size", "anchor_step", _hashes("words", width).alias("hashes"))
     stretches = window_fingerprints(hashed, sizes).where(
-        "window_size = own_size OR (window_size = half_size AND start IN (0, length - half_size))"
+        "window_size = own_size OR (window_size = anchor_size AND start % anchor_step = 0)"
     )
     return stretches.groupBy("item", "window_size", "fingerprint").agg(F.collect_list("start").alias("offsets"))
 
@@ -166,7 +201,8 @@ def _verified(candidates: DataFrame, items: DataFrame, matching: Matching) -> Da
 
 def _broadcast_bytes(items: DataFrame, matching: Matching) -> int:
     """The size of the items' index entries and shingles together."""
-    entries = F.sum(F.col("length") - F.col("own_size") + 3) * BLOCKS * len(_flips(matching.radius))
+    stretches = F.expr("length - own_size + 1 + (length - anchor_size) div anchor_step + 1")
+    entries = F.sum(stretches) * BLOCKS * len(_flips(matching.radius))
     shingle_bytes = F.sum(F.octet_length(F.concat_ws(" ", "words"))) * matching.shingle_words + 16 * F.sum("length")
     return items.agg(entries * INDEX_ROW_BYTES + shingle_bytes).first()[0] or 0
 
@@ -183,11 +219,7 @@ def find_quotes(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matc
     gives an empty result. A benchmark beyond ``broadcast_bytes`` is searched in parts, with one scan for each.
     """
     width = matching.shingle_words
-    items = materialize(_weighted_items(benchmark, width), "items")
-    longest_told_apart = math.ceil(MAX_WINDOW / matching.min_similarity)
-    (lengths,) = items.agg(F.collect_set(F.least("length", F.lit(longest_told_apart)))).first()
-    sizes = window_sizes(lengths, matching.min_similarity) or [1]
-    items = items.withColumn("own_size", _largest_within(sizes, F.col("length")))
+    items, sizes = _sized_items(materialize(_weighted_items(benchmark, width), "items"), matching)
     parts = math.ceil(_broadcast_bytes(items, matching) / matching.broadcast_bytes) or 1
     hashed = docs.select(*identity(), _words().alias("words")).withColumn("hashes", _hashes("words", width))
     windows = window_fingerprints(hashed, sizes)

@@ -11,7 +11,7 @@ from cropmart.llm.corpus import BENCHMARK, DOCUMENTS
 from cropmart.llm.decontamination import Matching, find_quotes, flag_contaminated
 from cropmart.llm.sliding_simhash import MAX_WINDOW, window_fingerprints
 from tests.llm.made_up import documents, odd_rows, prose, with_clashing_columns
-from tests.support import frame, in_order, read_records, rows_of
+from tests.support import assert_same_rows, frame, in_order, read_records, rows_of
 
 
 def signed(value):
@@ -59,8 +59,13 @@ def test_every_item_has_a_window_of_most_of_its_length():
     assert all(max(size for size in sizes if size <= n) >= min(0.8 * n, MAX_WINDOW) for n in range(1, 500))
 
 
+def test_anchors_reuse_window_sizes_and_add_only_odd_ones():
+    assert decontamination.anchor_sizes([6, 7, 11], [10, 13]) == [5, 10, 13]
+    assert decontamination.anchor_sizes([1, 2, 8, 56], [1, 30]) == [1, 7, 30]
+
+
 def test_the_widest_ladder_of_windows_still_compiles(spark, capsys):
-    sizes = decontamination.window_sizes(range(1, 500), 0.8)
+    sizes = decontamination.anchor_sizes(range(1, MAX_WINDOW + 1), decontamination.window_sizes(range(1, 500), 0.8))
     hashes = spark.range(1).selectExpr("sequence(id, 99) AS hashes")
     window_fingerprints(hashes, sizes).explain("codegen")
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8_000
@@ -91,12 +96,45 @@ def test_whole_restyled_and_mostly_quoted_items_are_found_but_fragments_are_not(
 
 
 def test_one_changed_word_anywhere_does_not_hide_a_quote(spark):
-    items = [prose(random.Random(words), words).split() for words in (14, 29, 30, 41, 60)]
-    edited = [[*words[:at], "changed", *words[at + 1 :]] for words in items[1:] for at in range(len(words))]
+    items = [prose(random.Random(words), words).split() for words in (29, 30, 41, 60)]
+    edited = [[*words[:at], "changed", *words[at + 1 :]] for words in items for at in range(len(words))]
     benchmark = frame(spark, BENCHMARK, enumerate(map(" ".join, items)))
     assert find_quotes(documents(spark, list(enumerate(map(" ".join, edited)))), benchmark).count() == len(edited)
 
 
+def best_share(item, words):
+    """The largest share of the item's shingles in any passage of its length, by trying every passage."""
+
+    def shingles(run):
+        return set(zip(*(run[step:] for step in range(5)), strict=False))
+
+    wanted = shingles(item)
+    return max(len(wanted & shingles(words[at : at + len(item)])) for at in range(len(words))) / len(wanted)
+
+
+def test_trimmed_and_edited_quotes_are_found_exactly_where_brute_force_finds_them(spark):
+    draw = random.Random(4)
+    items = [prose(draw, words).split() for words in (9, 14, 24, 29, 36, 44, 54, 60, 90, 150)]
+
+    def edited(item):
+        words, kind = list(item), draw.choice(["trim", "change", "insert", "delete"])
+        for _ in range(draw.randint(1, 1 + len(item) // 24)):
+            at = draw.randrange(len(words))
+            if kind == "trim":
+                words = words[draw.randint(0, 4) : len(words) - draw.randint(0, 4)]
+            else:
+                words[at : at + (kind != "insert")] = [] if kind == "delete" else ["edited"]
+        return [*prose(draw, 12).split(), *words, *prose(draw, 12).split()]
+
+    quotes = [(number, edited(item)) for number, item in enumerate(items) for _ in range(150)]
+    shares = [(n, number, best_share(items[number], words)) for n, (number, words) in enumerate(quotes)]
+    expected = [row for row in shares if row[2] >= 0.8]
+    docs = documents(spark, [(n, " ".join(words)) for n, (_, words) in enumerate(quotes)])
+    found = find_quotes(docs, frame(spark, BENCHMARK, enumerate(map(" ".join, items))))
+    assert 500 < len(expected) < len(quotes) - 300
+    assert_same_rows(found.select("doc_id", "item_id", "similarity"), expected)
+
+
 def test_a_prompt_that_many_items_share_is_no_quote(spark):
     draw = random.Random(3)
     prompt = prose(draw, 45)
