@@ -9,16 +9,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cropmart.functions.names import alphabetical, search_pattern
-from cropmart.mart.lookups import ALL_YEARS, ANSWER_LIMIT, Lookup
+from cropmart.mart.lookups import ALL_YEARS, ANSWER_LIMIT, DIMENSION_OF, Lookup
 from cropmart.mart.star import Mart
 from cropmart.operators.joins import join_lookup, join_salted
 from cropmart.operators.pattern_join import match_patterns
 from cropmart.operators.ranking import first_per_group, number_rows
 from cropmart.session import run_together
 from cropmart.storage.scratch import materialize
-from cropmart.tables import DIM_CROP, DIM_MUNICIPALITY, Table
+from cropmart.tables import DIM_MUNICIPALITY, Table
 
-DIMENSION_OF = {"municipality": DIM_MUNICIPALITY, "crop": DIM_CROP}
 _YEARS = ("first_year", "last_year")
 
 

@@ -78,14 +78,14 @@ def explain(mart: Mart, tool_calls: DataFrame) -> DataFrame:
     questions = materialize(calls.where("complete").select(*_QUESTION).distinct(), "questions")
 
     def match(name: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-        dimension, pattern = call_log.DIMENSION_OF[name], f"{name}_pattern"
+        dimension, pattern = lookups.DIMENSION_OF[name], f"{name}_pattern"
         members = materialize(mart.read(dimension), dimension.name)
         fitting = match_patterns(questions.where(F.col(pattern) != _NOT_TAKEN), pattern, members, name)
         matches = materialize(fitting.select(pattern, *dimension.key), "matches")
         return members, matches, _name_faults(questions, name, members, matches)
 
-    members, (places, crops), faults = zip(*run_together(calls.sparkSession, match, call_log.DIMENSION_OF), strict=True)
-    mart = mart.using(dict(zip(call_log.DIMENSION_OF.values(), members, strict=True)))
+    members, (places, crops), faults = zip(*run_together(calls.sparkSession, match, lookups.DIMENSION_OF), strict=True)
+    mart = mart.using(dict(zip(lookups.DIMENSION_OF.values(), members, strict=True)))
 
     def at_places(asked: DataFrame) -> DataFrame:
         return join_salted(places, asked, ["municipality_pattern"], "municipality_id")

@@ -2,20 +2,29 @@
 
 Names are matched by fragment, ignoring case; ``%`` and ``_`` are wildcards. Arguments enter the plan as values,
 never as SQL text. An answer is the first ``limit`` matching rows in the lookup's order.
+
+Names are resolved first. If few match, their codes become a filter on the scan, so the facts of all others are
+neither aggregated nor shuffled. A broader fragment is applied by a join, with the same answer.
 """
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from cropmart.functions.names import alphabetical, fits_pattern, search_pattern
 from cropmart.mart import views
 from cropmart.mart.star import Mart
 from cropmart.operators.ranking import first_rows
+from cropmart.session import run_together
+from cropmart.tables import DIM_CROP, DIM_MUNICIPALITY
 
+DIMENSION_OF = {"municipality": DIM_MUNICIPALITY, "crop": DIM_CROP}
+MAX_PUSHED_CODES = 1_000
 ANSWER_LIMIT = 500
 ALL_YEARS = (-(2**31), 2**31 - 1)
 
@@ -100,7 +109,18 @@ def revenue(mart: Mart, municipality: str, crop: str, year: int, limit: int = AN
 
 
 def _answer(mart: Mart, lookup: Lookup, texts: tuple[str, ...], years: tuple[int, int], limit: int) -> DataFrame:
-    rows = lookup.view(mart).where(F.col(lookup.year).between(*years))
-    for name, text in zip(lookup.names, texts, strict=True):
-        rows = rows.where(fits_pattern(F.col(name), search_pattern(F.lit(text))))
+    spark, wanted = mart.source.spark, F.col(lookup.year).between(*years)
+    matching = {
+        DIMENSION_OF[name]: mart.read(DIMENSION_OF[name]).where(fits_pattern(F.col(name), search_pattern(F.lit(text))))
+        for name, text in zip(lookup.names, texts, strict=True)
+    }
+    fetched = run_together(spark, lambda members: members.take(MAX_PUSHED_CODES + 1), matching.values())
+    for dimension, members in zip(matching, fetched, strict=True):
+        if len(members) <= MAX_PUSHED_CODES:
+            (code,) = dimension.key
+            # As a literal, the rows come back without a Python worker having to start.
+            literal = F.lit(json.dumps([member.asDict() for member in members]))
+            matching[dimension] = spark.tvf.inline(F.from_json(literal, ArrayType(matching[dimension].schema)))
+            wanted &= F.col(code).isin([member[code] for member in members])
+    rows = lookup.view(mart.using(matching)).where(wanted)
     return first_rows(rows, lookup.sort_keys(), limit, "row_no").select("row_no", *lookup.columns)

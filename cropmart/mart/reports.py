@@ -22,8 +22,10 @@ def production_by_year(mart: Mart) -> DataFrame:
 
 def top_producers(mart: Mart, crop: str = SOY_NAME, count: int = 10) -> DataFrame:
     """The largest producers of a crop, by name, in the latest year that any crop was reported for."""
+    # One row per grower and crop is enough to find the year, which then reaches the scan of the facts.
+    last_years = mart.production.groupBy("municipality_id", "crop_code").agg(F.max("crop_year").alias("crop_year"))
+    latest_year = views.with_names(mart, last_years).select(F.max("crop_year")).scalar()
     view = views.production_view(mart)
-    latest_year = view.select(F.max("crop_year")).scalar()
     harvests = view.where((F.col("crop") == crop) & (F.col("crop_year") == latest_year)).dropna(subset="quantity_t")
     totals = harvests.groupBy("municipality").agg(F.sum("quantity_t").alias("production_t"))
     order = [F.desc("production_t"), alphabetical("municipality"), "municipality"]

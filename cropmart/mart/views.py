@@ -16,11 +16,14 @@ from cropmart.operators.joins import join_few_keys
 View = Callable[[Mart], DataFrame]
 
 
+def with_names(mart: Mart, rows: DataFrame) -> DataFrame:
+    """The rows whose municipality and crop are both in their dimensions, with those names."""
+    return join_few_keys(rows.join(mart.municipalities, "municipality_id"), mart.crops, ["crop_code"])
+
+
 def production_view(mart: Mart) -> DataFrame:
     """Area, quantity and yield with municipality and crop names."""
-    located = mart.production.join(mart.municipalities, "municipality_id")
-    named = join_few_keys(located, mart.crops, ["crop_code"])
-    return named.select(
+    return with_names(mart, mart.production).select(
         "crop_year", "municipality_id", "municipality", "state_code", "crop_code", "crop", *MEASURE_CODES
     )
 

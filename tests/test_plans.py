@@ -4,13 +4,15 @@ import re
 
 import pytest
 
+from cropmart.mart import lookups
 from cropmart.mart.star import open_mart
 from cropmart.operators.sliding_quota import Quota, admitted_events
 from cropmart.plans import insights, serving
 from cropmart.session import overridden
 from cropmart.storage.inputs import read_table
-from cropmart.tables import REQUEST_LOG
+from cropmart.tables import RAW_PRODUCTION, REQUEST_LOG
 from cropmart.traffic.admission import admission_events
+from tests.support import rows_of, write_inputs
 
 
 @pytest.fixture
@@ -35,6 +37,31 @@ def test_a_lookup_pushes_its_year_to_the_scan_and_sorts_only_its_best_rows(spark
     assert "unit_name" not in plan
 
 
+def test_a_lookup_reads_only_the_facts_of_the_names_that_match(spark, input_dir, plan_of):
+    (scan,) = re.findall("FileScan.*", plan_of(serving.lookup_production(spark, input_dir)))
+    pushed = scan.partition("PushedFilters")[2]
+    assert set(re.findall(r"(?:In|EqualTo)\((\w+)", pushed)) == {"municipality_id", "crop_code"}
+
+
+@pytest.mark.parametrize("job", [serving.lookup_season_rain, serving.lookup_revenue])
+def test_a_lookup_answers_alike_when_too_many_names_match_to_push_down(spark, input_dir, job, monkeypatch):
+    pushed = rows_of(job(spark, input_dir, municipality="a"))
+    monkeypatch.setattr(lookups, "MAX_PUSHED_CODES", 2)
+    assert len(pushed) > 3 and rows_of(job(spark, input_dir, municipality="a")) == pushed
+
+
+def test_the_top_producers_year_is_the_latest_in_which_any_crop_has_both_names(spark, tmp_path):
+    def harvest(place, year, crop, tonnes):
+        return ord(place), place, year, len(crop), crop, 214, None, None, tonnes
+
+    harvests = [("A", 2022, "soy", 900), ("B", 2023, "soy", 5), ("C", 2023, "soy", None), ("A", 2023, "rice", 70)]
+    rows = [harvest(*row) for row in [*harvests, ("B", 2022, "wheat", 8)]]
+    nameless = (7, None, 2024, 3, "soy", 214, None, None, 1)
+    folder = write_inputs(tmp_path, {RAW_PRODUCTION: [*rows, nameless]})
+    assert rows_of(serving.top_producers(spark, folder, "soy")) == [(1, "B", 5)]
+    assert rows_of(serving.top_producers(spark, folder, "wheat")) == []
+
+
 def test_raw_names_are_reduced_by_hash_before_anything_is_sorted(spark, input_dir, plan_of):
     plan = plan_of(open_mart(spark, input_dir).municipalities)
     assert re.findall(r"\w+Aggregate", plan)[-1] == "HashAggregate"
