@@ -19,6 +19,7 @@ from cropmart.operators.joins import join_lookup
 from cropmart.storage.scratch import materialize
 
 LICENSE_FILE = r"(?i)^((un)?licen[cs]e|copying)([-_][a-z0-9]+([-.][0-9]+)*)?(\.(txt|md|rst|lesser|apache|bsd|mit))?\z"
+NUMBER = r"^[0-9.]+$"
 # Stems of which nearly every line of a licence header has one.
 LEGAL_STEMS = (
     "licen right permi warrant distribut condition software provided endorse contributor liab damages released cc0"
@@ -72,7 +73,7 @@ def _term_frequencies(wordings: DataFrame) -> DataFrame:
 
 
 def _postings(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> DataFrame:
-    """Each template term's ``idf``, and its weight in the unit vector of each template that has it."""
+    """Each term's ``idf``, and for each template that has it, its unit weight and the template's count of numbers."""
     texts = spark.createDataFrame(templates, "license string, text string")
     wordings = texts.select("license", _wording(F.col("text")).alias("wording")).distinct()
     having = F.count("*").over(Window.partitionBy("term"))
@@ -81,9 +82,10 @@ def _postings(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> Data
         _term_frequencies(wordings.select("wording").distinct())
         .withColumn("idf", 1 + F.log((1 + len(templates)) / (1 + having)))
         .withColumn("unit", weight / F.sqrt(F.sum(weight * weight).over(Window.partitionBy("wording"))))
+        .withColumn("numbers", F.count_if(F.col("term").rlike(NUMBER)).over(Window.partitionBy("wording")))
         .join(wordings.withColumn("wording", F.xxhash64("wording")), "wording")
         .groupBy("term", "idf")
-        .agg(F.collect_list(F.struct(F.col("wording").alias("template"), "license", "unit")).alias("postings"))
+        .agg(F.expr("collect_list(struct(wording AS template, license, numbers, unit)) AS postings"))
     )
 
 
@@ -96,6 +98,7 @@ def match_wordings(wordings: DataFrame, templates: Sequence[tuple[str, str]], mi
 
     The ``match`` is a struct that sorts by merit: a grant before a bare reservation of rights, then by cosine, then
     by name. Terms that no template has weigh most, so that prose which mentions a licence does not pass for one.
+    ``same_version`` says whether the wording has every number of the template.
     """
     # The templates are a list held by the caller, which bounds the broadcast.
     postings = F.broadcast(_postings(wordings.sparkSession, templates))
@@ -103,19 +106,21 @@ def match_wordings(wordings: DataFrame, templates: Sequence[tuple[str, str]], mi
     vectors = _term_frequencies(wordings.distinct()).join(postings, "term", "left").withColumn("weight", weight)
     norms = vectors.groupBy("wording").agg(F.sqrt(F.sum(F.pow("weight", 2))).alias("norm"))
     products = (
-        vectors.select("wording", "weight", F.inline("postings"))
-        .groupBy("wording", "template", "license")
-        .agg(F.sum(F.col("weight") * F.col("unit")).alias("product"))
+        vectors.withColumn("is_number", F.col("term").rlike(NUMBER))
+        .select("wording", "weight", "is_number", F.inline("postings"))
+        .groupBy("wording", "template", "license", "numbers")
+        .agg(F.expr("sum(weight * unit) AS product"), F.expr("count_if(is_number) = numbers AS same_version"))
     )
     cosines = products.join(norms, "wording").withColumn("cosine", F.round(F.col("product") / F.col("norm"), 9))
-    match = F.struct((F.col("license") != RIGHTS_RESERVED).alias("grants"), "cosine", "license")
+    match = F.struct((F.col("license") != RIGHTS_RESERVED).alias("grants"), "cosine", "license", "same_version")
     return cosines.where(F.col("cosine") >= min_cosine).groupBy("wording").agg(_best(match))
 
 
 def _nearest_license_files(files: DataFrame) -> DataFrame:
-    """For each ``directory`` at or below a licence file, the ``inherited`` match of the nearest and its path."""
-    governing = files.where("is_license_file").groupBy(F.col("directory").alias("ancestor"))
-    governing = governing.agg(F.max(F.struct("match", "path")).alias("inherited"))
+    """What each ``directory`` has ``inherited`` from the nearest licence files: best match, its path, all licences."""
+    named = files.where("is_license_file").withColumn("named", F.explode("licenses"))
+    inherited = F.max(F.struct("match", "path")).withField("licenses", F.sort_array(F.collect_set("named")))
+    governing = named.groupBy(F.col("directory").alias("ancestor")).agg(inherited.alias("inherited"))
     ancestors = (
         files.select("directory")
         .distinct()
@@ -127,14 +132,16 @@ def _nearest_license_files(files: DataFrame) -> DataFrame:
 
 
 def scan_licenses(
-    files: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLATES, min_cosine: float = 0.6
+    files: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLATES, min_cosine: float = 0.6, sure_cosine: float = 0.9
 ) -> DataFrame:
     """The ``license`` of every row of ``doc_id``, ``repo``, ``path`` and ``text``, with its ``cosine`` and origin.
 
     ``origin`` is ``license_file``, ``header``, ``inherited`` or ``none``, and ``license_path`` names the file that
     states the licence. A licence file that matches no template is ``NOASSERTION``, and still shields its directory
     from those above. A header that only reserves rights is a licence of its own. Of several notices in a file, or
-    licence files in a directory, the best match wins.
+    licence files in a directory, the best match wins. So that a dual licence is not lost, ``licenses`` also lists
+    every other grant that reaches ``sure_cosine`` and names its version. A file that inherits gets the licences of
+    all licence files in that directory.
 
     Null texts and paths are empty, and a null repository is one of its own. Long texts are searched whole. Repeated
     rows and null ids each get a row. Other columns are ignored, and an empty table gives an empty result.
@@ -151,7 +158,11 @@ def scan_licenses(
     notices = rows.select("row", F.explode("notices").alias("wording"))
     matches = match_wordings(notices.select("wording"), templates, min_cosine)
     own = join_lookup(notices.withColumn("wording", F.xxhash64("wording")), matches, ["wording"])
-    scanned = rows.drop("notices").join(materialize(own.groupBy("row").agg(_best()), "matches"), "row", "left")
+    is_sure = F.col("match.grants") & F.col("match.same_version") & (F.col("match.cosine") >= sure_cosine)
+    sure = F.collect_set(F.when(is_sure, F.col("match.license")))
+    found = materialize(own.groupBy("row").agg(_best(), sure.alias("sure")), "matches")
+    every = f"sort_array(array_union(array(coalesce(match.license, '{UNRECOGNISED}')), coalesce(sure, array())))"
+    scanned = rows.drop("notices").join(found, "row", "left").withColumn("licenses", F.expr(every))
 
     origin = (
         F.when(F.col("is_license_file"), "license_file")
@@ -160,7 +171,7 @@ def scan_licenses(
         .otherwise("none")
     )
     resolved = join_lookup(scanned, _nearest_license_files(scanned), ["directory"], "left").withColumn("origin", origin)
-    stated = F.expr("if(origin IN ('license_file', 'header'), struct(match, path), inherited)")
+    stated = F.expr("if(origin IN ('license_file', 'header'), struct(match, path, licenses), inherited)")
     return resolved.withColumn("stated", stated).selectExpr(
         "doc_id",
         "repo",
@@ -169,4 +180,5 @@ def scan_licenses(
         "stated.match.cosine",
         "origin",
         "stated.path AS license_path",
+        "coalesce(stated.licenses, array()) AS licenses",
     )

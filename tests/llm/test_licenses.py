@@ -27,8 +27,8 @@ def test_every_template_is_recognised_as_a_wrapped_comment_above_code(spark):
         return f"/*\n{comment}\n */\nimport rain\n\nrain.fall(3)\n"
 
     found = scan(spark, [(n, "r", f"{n}.c", source_file(wording)) for n, (_, wording) in enumerate(TEMPLATES)])
-    assert rows_of(found, "doc_id", "license", "origin") == [
-        (n, spdx, "header") for n, (spdx, _) in enumerate(TEMPLATES)
+    assert rows_of(found, "doc_id", "license", "origin", "licenses") == [
+        (n, spdx, "header", [spdx]) for n, (spdx, _) in enumerate(TEMPLATES)
     ]
 
 
@@ -73,5 +73,20 @@ def test_the_nearest_licence_file_governs_files_without_a_notice(spark):
         (None, "tie.py", "", "MIT", "inherited", "LICENSE-MIT"),
     ]
     found = scan(spark, [(None, *case[:3]) for case in cases])
-    assert rows_of(found.drop("doc_id", "cosine")) == in_order(case[:2] + case[3:] for case in cases)
+    assert rows_of(found.drop("doc_id", "cosine", "licenses")) == in_order(case[:2] + case[3:] for case in cases)
     assert scan(spark, []).isEmpty()
+
+
+def test_no_licence_of_a_dual_licensed_file_or_directory_is_lost(spark):
+    cases = [
+        ("r", "LICENSE-MIT", MIT, ["MIT"]),
+        ("r", "LICENSE-APACHE", APACHE, ["Apache-2.0"]),
+        ("r", "src/a.py", "print()", ["Apache-2.0", "MIT"]),
+        ("r", "src/b.py", f"# {MIT}\n# SPDX-License-Identifier: GPL-3.0\n# All rights reserved.", ["GPL-3.0", "MIT"]),
+        ("r", "odd/LICENSE", MIT, ["MIT"]),
+        ("r", "odd/COPYING", "Ask me first.", [UNRECOGNISED]),
+        ("r", "odd/c.py", None, ["MIT", UNRECOGNISED]),
+        ("other", "a.py", "print()", []),
+    ]
+    found = scan(spark, [(n, *case[:3]) for n, case in enumerate(cases)])
+    assert rows_of(found, "doc_id", "licenses") == [(n, case[3]) for n, case in enumerate(cases)]
