@@ -12,16 +12,35 @@ _NAMES = {
     "BSD-2-Clause": ("the BSD 2-Clause License",),
     "BSD-3-Clause": ("the BSD 3-Clause License",),
     "ISC": ("the ISC License",),
+    "BSL-1.0": ("the Boost Software License, Version 1.0",),
+    "EPL-1.0": ("the Eclipse Public License 1.0",),
+    "EPL-2.0": ("the Eclipse Public License 2.0",),
+    "MPL-1.1": ("the Mozilla Public License, version 1.1",),
     "MPL-2.0": ("the Mozilla Public License, version 2.0",),
+    "GPL-1.0": ("the GNU General Public License, version 1",),
     "GPL-2.0": ("the GNU General Public License, version 2",),
     "GPL-3.0": ("the GNU General Public License, version 3",),
+    "LGPL-2.0": ("the GNU Library General Public License, version 2",),
     "LGPL-2.1": ("the GNU Lesser General Public License, version 2.1",),
     "LGPL-3.0": ("the GNU Lesser General Public License, version 3",),
     "AGPL-3.0": ("the GNU Affero General Public License, version 3",),
+    "GFDL-1.2": ("the GNU Free Documentation License, version 1.2",),
+    "GFDL-1.3": ("the GNU Free Documentation License, version 1.3",),
     "CC0-1.0": ("CC0 1.0 Universal",),
+    "CC-BY-3.0": ("CC BY 3.0", "a Creative Commons Attribution 3.0 Unported License"),
+    "CC-BY-SA-3.0": ("CC BY-SA 3.0", "a Creative Commons Attribution-ShareAlike 3.0 Unported License"),
     "CC-BY-4.0": ("CC BY 4.0", "a Creative Commons Attribution 4.0 International License"),
     "CC-BY-SA-4.0": ("CC BY-SA 4.0", "a Creative Commons Attribution-ShareAlike 4.0 International License"),
     "CC-BY-NC-4.0": ("CC BY-NC 4.0", "a Creative Commons Attribution-NonCommercial 4.0 International License"),
+    "CC-BY-ND-4.0": ("CC BY-ND 4.0", "a Creative Commons Attribution-NoDerivatives 4.0 International License"),
+    "CC-BY-NC-SA-4.0": (
+        "CC BY-NC-SA 4.0",
+        "a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License",
+    ),
+    "CC-BY-NC-ND-4.0": (
+        "CC BY-NC-ND 4.0",
+        "a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License",
+    ),
 }
 _NOTICES = ("Licensed under {}.", "Released under {}.", "This work is licensed under {}.")
 
@@ -78,8 +97,10 @@ _HEADERS = {
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL "
         "was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."
     ),
+    "GPL-1.0": _GNU.format("General Public License", 1),
     "GPL-2.0": _GNU.format("General Public License", 2),
     "GPL-3.0": _GNU.format("General Public License", 3),
+    "LGPL-2.0": _GNU.format("Library General Public License", 2),
     "LGPL-2.1": _GNU.format("Lesser General Public License", 2.1),
     "LGPL-3.0": _GNU.format("Lesser General Public License", 3),
     "AGPL-3.0": _GNU.format("Affero General Public License", 3),
@@ -87,12 +108,20 @@ _HEADERS = {
 # The title paragraphs of the licences whose full text is long.
 _TITLES = {
     "Apache-2.0": "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/",
+    "BSL-1.0": "Boost Software License - Version 1.0 - August 17th, 2003",
+    "EPL-1.0": "Eclipse Public License - v 1.0",
+    "EPL-2.0": "Eclipse Public License - v 2.0",
+    "MPL-1.1": "Mozilla Public License Version 1.1",
     "MPL-2.0": "Mozilla Public License Version 2.0",
+    "GPL-1.0": "GNU GENERAL PUBLIC LICENSE Version 1, February 1989",
     "GPL-2.0": "GNU GENERAL PUBLIC LICENSE Version 2, June 1991",
     "GPL-3.0": "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
+    "LGPL-2.0": "GNU LIBRARY GENERAL PUBLIC LICENSE Version 2, June 1991",
     "LGPL-2.1": "GNU LESSER GENERAL PUBLIC LICENSE Version 2.1, February 1999",
     "LGPL-3.0": "GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
     "AGPL-3.0": "GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007",
+    "GFDL-1.2": "GNU Free Documentation License Version 1.2, November 2002",
+    "GFDL-1.3": "GNU Free Documentation License Version 1.3, 3 November 2008",
     "CC0-1.0": "CC0 1.0 Universal",
 }
 

@@ -141,7 +141,8 @@ def scan_licenses(
     from those above. A header that only reserves rights is a licence of its own. Of several notices in a file, or
     licence files in a directory, the best match wins. So that a dual licence is not lost, ``licenses`` also lists
     every other grant that reaches ``sure_cosine`` and names its version. A file that inherits gets the licences of
-    all licence files in that directory.
+    all licence files in that directory. Where ``same_version`` is false, the notice lacks a number of its closest
+    template, so it may state another version of that licence.
 
     Null texts and paths are empty, and a null repository is one of its own. Long texts are searched whole. Repeated
     rows and null ids each get a row. Other columns are ignored, and an empty table gives an empty result.
@@ -181,4 +182,5 @@ def scan_licenses(
         "origin",
         "stated.path AS license_path",
         "coalesce(stated.licenses, array()) AS licenses",
+        "stated.match.same_version",
     )

@@ -73,7 +73,7 @@ def test_the_nearest_licence_file_governs_files_without_a_notice(spark):
         (None, "tie.py", "", "MIT", "inherited", "LICENSE-MIT"),
     ]
     found = scan(spark, [(None, *case[:3]) for case in cases])
-    assert rows_of(found.drop("doc_id", "cosine", "licenses")) == in_order(case[:2] + case[3:] for case in cases)
+    assert rows_of(found.drop("doc_id", "cosine", "licenses", "same_version")) == in_order(case[:2] + case[3:] for case in cases)
     assert scan(spark, []).isEmpty()
 
 
@@ -90,3 +90,8 @@ def test_no_licence_of_a_dual_licensed_file_or_directory_is_lost(spark):
     ]
     found = scan(spark, [(n, *case[:3]) for n, case in enumerate(cases)])
     assert rows_of(found, "doc_id", "licenses") == [(n, case[3]) for n, case in enumerate(cases)]
+
+
+def test_a_version_without_a_template_is_told_from_its_nearest_relative(spark):
+    found = scan(spark, [(1, "r", "a.py", APACHE), (2, "r", "b.py", APACHE.replace("2.0", "1.1"))])
+    assert rows_of(found, "doc_id", "license", "same_version") == [(1, "Apache-2.0", True), (2, "Apache-2.0", False)]
