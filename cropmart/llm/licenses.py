@@ -132,7 +132,10 @@ def _nearest_license_files(files: DataFrame) -> DataFrame:
 
 
 def scan_licenses(
-    files: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLATES, min_cosine: float = 0.6, sure_cosine: float = 0.9
+    files: DataFrame,
+    templates: Sequence[tuple[str, str]] = TEMPLATES,
+    min_cosine: float = 0.6,
+    sure_cosine: float = 0.9,
 ) -> DataFrame:
     """The ``license`` of every row of ``doc_id``, ``repo``, ``path`` and ``text``, with its ``cosine`` and origin.
 

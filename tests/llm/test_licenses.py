@@ -73,7 +73,8 @@ def test_the_nearest_licence_file_governs_files_without_a_notice(spark):
         (None, "tie.py", "", "MIT", "inherited", "LICENSE-MIT"),
     ]
     found = scan(spark, [(None, *case[:3]) for case in cases])
-    assert rows_of(found.drop("doc_id", "cosine", "licenses", "same_version")) == in_order(case[:2] + case[3:] for case in cases)
+    expected = in_order(case[:2] + case[3:] for case in cases)
+    assert rows_of(found, "repo", "path", "license", "origin", "license_path") == expected
     assert scan(spark, []).isEmpty()
 
 
