@@ -1,12 +1,15 @@
 """A byte-level language model by online logistic context mixing (Mahoney, 2005).
 
-Every bit of a text is predicted by several predictors, each from a hash of the last few bytes and of the bits of the
+Every bit of a text is predicted by several predictors, each from exact counts of the last few bytes and the bits of the
 current byte. A mixer adds their log-odds with weights picked by a *gate*: the bit's position, and how many of the
 contexts are well known. An adaptive probability map then refines the mixed prediction by how such predictions fared.
 
 Training counts the bits of all texts and primes the mixer on all of them. Scoring codes each text online from that
 state: a block of bytes is predicted, and then the text's own copy of the weights and the map learns from it. No
 prediction uses a bit that comes after it, and no text affects another's score.
+
+The counts are a stored table that grows with the corpus. Those of the commonest contexts are broadcast, and all others
+are joined to the texts that need them, so a score does not depend on how much is broadcast.
 """
 
 from __future__ import annotations
@@ -14,6 +17,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +27,7 @@ from pyspark.sql import functions as F
 
 from cropmart.llm.batches import PARTIAL_SUMS, Batches, add_up, by_size, limit_batches, offsets_of, partial_sums
 from cropmart.llm.corpus import text_or_empty
+from cropmart.operators.joins import join_lookup
 from cropmart.storage.scratch import materialize
 
 # A byte that UTF-8 never uses. It ends every text, and stands in for the context before the first byte.
@@ -43,47 +48,99 @@ COUNTING_BYTES, CODING_BYTES, STRETCH_BYTES, LANES = 4 << 20, 2 << 20, 1 << 18,
 
 @dataclass(frozen=True)
 class Contexts:
-    """The predictors' context lengths in bytes, and the size of the hash table that they share.
+    """The predictors' context lengths in bytes.
 
-    A *gram* is an integer that packs a byte above its longest context.
+    A *gram* is an integer that packs a byte above its longest context. A *context* holds its bytes in full, below a
+    bit that marks their number, so no two share a count. A *pair* packs a context above the byte that follows it.
     """
 
     orders: tuple[int, ...] = (1, 2, 3, 4)
-    table_bits: int = 22
 
     def __post_init__(self) -> None:
-        if not (0 <= min(self.orders) <= max(self.orders) < LEAD and 8 <= self.table_bits <= 26):
-            raise ValueError(f"orders must lie between 0 and {LEAD - 1}, and table_bits between 8 and 26")
+        if not 0 <= min(self.orders) <= max(self.orders) < LEAD:
+            raise ValueError(f"orders must lie between 0 and {LEAD - 1}")
 
     def grams(self, data: bytes) -> np.ndarray:
         """The gram of every byte after the first ``LEAD``."""
         overlapping = np.ndarray(len(data) - LEAD, "<u8", data, strides=(1,))
         return (overlapping >> 8 * (LEAD - max(self.orders))).view(np.int64)
 
-    def cells(self, grams: np.ndarray) -> np.ndarray:
-        """By gram, order and bit: where that bit's value is counted. The other value is counted in ``cell ^ 1``."""
+    def pairs(self, grams: np.ndarray) -> np.ndarray:
+        """The pairs by gram and order."""
         depth = max(self.orders)
         contexts = np.stack([grams >> 8 * (depth - k) & (1 << 8 * k) - 1 | 1 << 8 * k for k in self.orders], axis=1)
-        slots = contexts.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> 64 - self.table_bits
-        bits_so_far = (grams >> 8 * depth | 256).astype(np.int32)[:, None] >> np.arange(7, -1, -1, dtype=np.int32)
-        return 2 * slots.astype(np.int32)[:, :, None] ^ bits_so_far[:, None, :]
+        return contexts << 8 | (grams >> 8 * depth)[:, None]
 
-    def predict(self, grams: np.ndarray, counts: np.ndarray, own: int = 0) -> tuple[np.ndarray, np.ndarray]:
-        """Each predictor's log-odds of the bits that occur, and the gate as one-hot rows, less ``own`` sightings."""
-        cells = self.cells(grams)
-        same, other = counts.take(cells) - own, counts.take(cells ^ 1)
-        known = (same[:, :, 0] + other[:, :, 0] >= WELL_KNOWN).sum(axis=1)
-        gates = np.eye(len(self.orders) + 1, dtype=np.float32)[known]
-        return np.log((same + PSEUDO_COUNT) / (other + PSEUDO_COUNT)), gates
+    def each_pair(self) -> Column:
+        """A row for every ``pair`` of the column ``gram``."""
+        depth = max(self.orders)
+        contexts = (f"shiftright(gram, {8 * (depth - k)}) & {256**k - 1}L | {256**k}L" for k in set(self.orders))
+        pairs = (F.expr(f"shiftleft({context}, 8) | shiftright(gram, {8 * depth})") for context in contexts)
+        return F.explode(F.array(*pairs)).alias("pair")
+
+
+class Counts:
+    """All counts of some contexts, from Arrow arrays. A pair that is listed again counts once."""
+
+    def __init__(self, pairs: pa.Array, times: pa.Array) -> None:
+        distinct, first = np.unique(pairs.to_numpy(), return_index=True)
+        # The last entry lies beyond all pairs, so that every search ends inside the array.
+        self.pairs = np.append(distinct, 1 << 62)
+        self.before = offsets_of(np.append(times.to_numpy()[first], 0))
+
+    def lacks(self, contexts: np.ndarray) -> np.ndarray:
+        return self.pairs[self.pairs.searchsorted(contexts << 8)] >> 8 != contexts
+
+    def sightings(self, pairs: np.ndarray) -> np.ndarray:
+        """How often each pair's context was followed by the first 0, 1, ... 8 bits of its byte."""
+        widths = 256 >> np.arange(9)
+        lowest = pairs[..., None] & -widths
+        return self.before[self.pairs.searchsorted(lowest + widths)] - self.before[self.pairs.searchsorted(lowest)]
+
+    @cached_property
+    def _predictions(self) -> tuple[np.ndarray, np.ndarray]:
+        odds, known = np.empty((len(self.pairs), 8), np.float32), np.empty(len(self.pairs), bool)
+        for some in _few_at_once(len(self.pairs)):
+            odds[some], known[some] = _log_odds(self.sightings(self.pairs[some]))
+        return odds, known
+
+    def predict(self, pairs: np.ndarray, fetched: Counts | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """The ``_log_odds`` of any pairs. Contexts that are lacking here are looked up in ``fetched``."""
+        places = self.pairs.searchsorted(pairs)
+        odds, known = (ready.take(places, axis=0) for ready in self._predictions)
+        unseen = self.pairs[places] != pairs
+        if fetched is not None:
+            elsewhere = unseen.copy()
+            elsewhere[unseen] = self.lacks(pairs[unseen] >> 8)
+            odds[elsewhere], known[elsewhere] = _log_odds(fetched.sightings(pairs[elsewhere]))
+            unseen &= ~elsewhere
+        odds[unseen], known[unseen] = _log_odds(self.sightings(pairs[unseen]))
+        return odds, known
 
 
 @dataclass(frozen=True)
 class Model:
-    """Bit counts, of ``8 << table_bits`` bytes for any corpus, and mixer weights by gate, order and bit."""
+    """The commonest contexts' ``Counts``, mixer weights by gate, order and bit, and the ``rare`` counts, if any."""
 
     contexts: Contexts
     counts: Broadcast
     weights: np.ndarray
+    rare: DataFrame | None = None
+
+
+def _few_at_once(count: int) -> Iterator[slice]:
+    return (slice(first, first + GRAMS_AT_ONCE) for first in range(0, count, GRAMS_AT_ONCE))
+
+
+def _log_odds(sightings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The log-odds of the bits that occur, and whether their context is well known."""
+    same, other = sightings[..., 1:].astype(np.float32), (-np.diff(sightings)).astype(np.float32)
+    return np.log((same + PSEUDO_COUNT) / (other + PSEUDO_COUNT)), sightings[..., 0] >= WELL_KNOWN
+
+
+def _gates(known: np.ndarray) -> np.ndarray:
+    """How many of each gram's contexts are well known, as one-hot rows."""
+    return np.eye(known.shape[1] + 1, dtype=np.float32)[known.sum(axis=1)]
 
 
 def _count_grams(docs: DataFrame, contexts: Contexts) -> DataFrame:
@@ -96,26 +153,25 @@ def _count_grams(docs: DataFrame, contexts: Contexts) -> DataFrame:
     return texts.mapInArrow(count, "gram bigint, times bigint").groupBy("gram").agg(F.sum("times").alias("times"))
 
 
-def _count_bits(grams: DataFrame, contexts: Contexts) -> np.ndarray:
-    size = 2 << contexts.table_bits
+def _count_pairs(grams: DataFrame, contexts: Contexts) -> DataFrame:
+    """A row per ``context``, with its ``total`` and the ``counts`` of its pairs, of which there are at most 256."""
+    pairs = grams.select(contexts.each_pair(), "times").groupBy("pair").agg(F.sum("times").alias("times"))
+    return pairs.groupBy(F.shiftright("pair", 8).alias("context")).agg(
+        F.sum("times").alias("total"), F.collect_list(F.struct("pair", "times")).alias("counts")
+    )
 
-    def count(batches: Batches) -> Iterator[pa.RecordBatch]:
-        table = np.zeros(size, np.int64)
-        for batch in batches:
-            cells = contexts.cells(batch["gram"].to_numpy())
-            np.add.at(table, cells.ravel(), np.repeat(batch["times"].to_numpy(), 8 * len(contexts.orders)))
-        for number, part in enumerate(np.split(table, 32)):
-            used = np.flatnonzero(part).astype(np.int32)
-            yield pa.record_batch({"cell": number * len(part) + used, "times": part[used]})
-
-    totals = grams.mapInArrow(count, "cell int, times bigint").groupBy("cell")
-    filled = totals.agg(F.sum("times").cast("float").alias("times")).toArrow()
-    counts = np.zeros(size, np.float32)
-    counts[filled["cell"].to_numpy()] = filled["times"].to_numpy()
-    return counts
-
-
-def _prime_mixer(grams: DataFrame, contexts: Contexts, counts: Broadcast) -> np.ndarray:
+
+def _divide(counts: DataFrame, frequent: int) -> tuple[Counts, DataFrame | None]:
+    """The commonest contexts, with at most ``frequent`` pairs between them, and the other rows if there are any."""
+    band = F.floor(8 * F.log2("total"))
+    histogram = sorted(counts.groupBy(band).agg(F.sum(F.size("counts"))).collect(), reverse=True)
+    bands, pairs = np.array(histogram, np.int64).reshape(-1, 2).T
+    chosen = band.isin(bands[np.cumsum(pairs) <= frequent].tolist())
+    commonest = counts.where(chosen).select(F.inline("counts")).toArrow()
+    return Counts(*commonest.columns), counts.where(~chosen) if pairs.sum() > frequent else None
+
+
+def _prime_mixer(grams: DataFrame, contexts: Contexts, counts: Broadcast, rare: DataFrame | None) -> np.ndarray:
     """Learn starting weights in one online Newton pass over each shard of all grams, and merge them by precision.
 
     A gram is predicted without its own sighting, as unseen text would be. Shards and their order come from hashes,
@@ -127,8 +183,12 @@ def _prime_mixer(grams: DataFrame, contexts: Contexts, counts: Broadcast) -> np.
 
     def learn(shard: pa.Table) -> pa.Table:
         weights, precision = even.copy(), prior.copy()
-        for step in shard.sort_by("draw").combine_chunks().to_batches(GRAMS_PER_STEP):
-            odds, gates = contexts.predict(step["gram"].to_numpy(), counts.value, own=1)
+        fetched = Counts(*shard.select(["pair", "times"]).drop_null().columns)
+        in_order = shard.select(["gram", "times", "draw"]).drop_null().sort_by("draw")
+        for step in in_order.combine_chunks().to_batches(GRAMS_PER_STEP):
+            pairs = contexts.pairs(step["gram"].to_numpy())
+            odds, known = _log_odds(counts.value.sightings(pairs) + fetched.sightings(pairs) - 1)
+            gates = _gates(known)
             for gate in np.flatnonzero(gates.any(axis=0)):
                 chosen = gates[:, gate] > 0
                 seen, times = odds[chosen].transpose(2, 0, 1), step["times"].to_numpy()[chosen, None]
@@ -140,20 +200,27 @@ def _prime_mixer(grams: DataFrame, contexts: Contexts, counts: Broadcast) -> np.
 
     shards = math.ceil(grams.count() / GRAMS_PER_SHARD) or 1
     drawn = grams.withColumn("draw", F.xxhash64("gram")).withColumn("shard", F.pmod("draw", F.lit(shards)))
-    sums = add_up(drawn.groupBy("shard").applyInArrow(learn, PARTIAL_SUMS), (inputs + 1, 8, inputs, inputs + 1))
+    rows = drawn.withColumn("pair", F.lit(None).cast("long"))
+    if rare is not None:
+        wanted = drawn.select("shard", contexts.each_pair()).select("shard", F.shiftright("pair", 8).alias("context"))
+        joined = wanted.distinct().join(rare, "context").select("shard", F.inline("counts"))
+        rows = rows.unionByName(joined, allowMissingColumns=True)
+    sums = add_up(rows.groupBy("shard").applyInArrow(learn, PARTIAL_SUMS), (inputs + 1, 8, inputs, inputs + 1))
     merged = np.linalg.solve(prior + sums[..., :-1], prior @ even + sums[..., -1:])
     return merged[..., 0].mT.astype(np.float32)
 
 
-def train(docs: DataFrame, contexts: Contexts = Contexts()) -> Model:
+def train(docs: DataFrame, contexts: Contexts = Contexts(), frequent: int = 1 << 20) -> Model:
     """Learn from every byte of every ``text``. A null text is empty, and a repeated row counts each time.
 
+    The counts of up to ``frequent`` pairs are broadcast, which bears on speed and memory but not on any score.
     Without any text the model knows nothing, and spends 8 bits on every byte.
     """
     limit_batches(docs.sparkSession)
     grams = materialize(_count_grams(docs, contexts), "grams")
-    counts = docs.sparkSession.sparkContext.broadcast(_count_bits(grams, contexts))
-    return Model(contexts, counts, _prime_mixer(grams, contexts, counts))
+    commonest, rare = _divide(materialize(_count_pairs(grams, contexts), "contexts"), frequent)
+    counts = docs.sparkSession.sparkContext.broadcast(commonest)
+    return Model(contexts, counts, _prime_mixer(grams, contexts, counts, rare), rare)
 
 
 def _code_block(odds: np.ndarray, gates: np.ndarray, weights: np.ndarray, maps: np.ndarray) -> np.ndarray:
@@ -174,17 +241,24 @@ def _code_block(odds: np.ndarray, gates: np.ndarray, weights: np.ndarray, maps:
     return np.log1p(against) @ np.ones(8, np.float32)
 
 
-def _predict_distinct(grams: np.ndarray, contexts: Contexts, counts: np.ndarray) -> tuple[np.ndarray, ...]:
+def _predict_distinct(
+    grams: np.ndarray, contexts: Contexts, counts: Counts, fetched: Counts | None
+) -> tuple[np.ndarray, ...]:
     """Each gram's row among the distinct ones, and the predictors' log-odds and the gates of those rows."""
     encoded, inputs = pa.array(grams).dictionary_encode(), len(contexts.orders)
     distinct = encoded.dictionary.to_numpy()
     odds, gates = np.empty((len(distinct), inputs, 8), np.float32), np.empty((len(distinct), inputs + 1), np.float32)
-    for some in (slice(first, first + GRAMS_AT_ONCE) for first in range(0, len(distinct), GRAMS_AT_ONCE)):
-        odds[some], gates[some] = contexts.predict(distinct[some], counts)
+    # Neighbouring contexts are looked up together, which keeps the searches within the processor's cache.
+    by_context = np.argsort(distinct & 256 ** max(contexts.orders) - 1)
+    for some in (by_context[few] for few in _few_at_once(len(distinct))):
+        odds[some], known = counts.predict(contexts.pairs(distinct[some]), fetched)
+        gates[some] = _gates(known)
     return encoded.indices.to_numpy(), odds.reshape(len(distinct), -1), gates
 
 
-def code_lengths(texts: list[bytes], contexts: Contexts, counts: np.ndarray, primed: np.ndarray) -> np.ndarray:
+def code_lengths(
+    texts: list[bytes], contexts: Contexts, counts: Counts, primed: np.ndarray, fetched: Counts | None = None
+) -> np.ndarray:
     """The bits spent on each text and its end.
 
     Texts of similar length advance side by side, and the predictors are asked once per distinct gram. A long text is
@@ -199,7 +273,7 @@ def code_lengths(texts: list[bytes], contexts: Contexts, counts: np.ndarray, pri
         stretches = [text[done : done + LEAD + STRETCH_BYTES] for text in framed if len(text) - LEAD > done]
         lengths = np.array([len(stretch) - LEAD for stretch in stretches])
         starts = offsets_of(lengths + LEAD)
-        rows, odds, gates = _predict_distinct(contexts.grams(b"".join(stretches)), contexts, counts)
+        rows, odds, gates = _predict_distinct(contexts.grams(b"".join(stretches)), contexts, counts, fetched)
         for first in range(0, len(stretches), LANES):
             for at in range(0, lengths[first], BLOCK_BYTES):
                 live = slice(first, first + np.count_nonzero(lengths[first : first + LANES] > at))
@@ -211,16 +285,49 @@ def code_lengths(texts: list[bytes], contexts: Contexts, counts: np.ndarray, pri
     return nats[np.argsort(order)] / math.log(2)
 
 
-def total_bits(model: Model, column: str = "text") -> Column:
-    """The bits that the model spends on a whole text and its end. A null text is empty, and costs only its end."""
+def _lacking_contexts(texts: list[bytes], contexts: Contexts, counts: Counts) -> Iterator[tuple[np.ndarray, ...]]:
+    """The texts' numbers beside those of their contexts that ``counts`` lacks, in stretches and with repeats."""
+    starts = offsets_of([LEAD + len(text) + 1 for text in texts])
+    grams = contexts.grams(b"".join(END * LEAD + text + END for text in texts))
+    for done in range(0, len(grams), CODING_BYTES):
+        encoded = pa.array(grams[done : done + CODING_BYTES] & 256 ** max(contexts.orders) - 1).dictionary_encode()
+        distinct, rows = contexts.pairs(encoded.dictionary.to_numpy()) >> 8, encoded.indices.to_numpy()
+        lacking = counts.lacks(distinct)
+        places = np.flatnonzero(lacking.any(axis=1)[rows])
+        numbers = starts.searchsorted(done + places, side="right") - 1
+        inside = done + places < starts[numbers + 1] - LEAD
+        at, order = np.nonzero(lacking[rows[places]] & inside[:, None])
+        yield numbers[at], distinct[rows[places[at]], order]
+
+
+def _rare_counts(texts: DataFrame, model: Model) -> DataFrame:
+    """By ``key``, the counts ``fetched`` for every context of its ``text`` that is known but not broadcast."""
+    contexts, counts = model.contexts, model.counts
+
+    def ask(batches: Batches) -> Iterator[pa.RecordBatch]:
+        for batch in by_size(batches, "text", CODING_BYTES):
+            for numbers, lacking in _lacking_contexts(batch["text"].to_pylist(), contexts, counts.value):
+                asked = pa.table({"key": batch["key"].take(numbers), "context": lacking})
+                yield from asked.group_by(["key", "context"], use_threads=False).aggregate([]).to_batches()
+
+    found = texts.mapInArrow(ask, "key bigint, context bigint").join(model.rare, "context")
+    return found.groupBy("key").agg(F.flatten(F.collect_set("counts")).alias("fetched"))
+
+
+def _total_bits(model: Model, *columns: Column | str) -> Column:
+    """The bits spent on a whole text and its end, from its bytes and, if the model has any, its rare counts."""
+    contexts, counts, weights = model.contexts, model.counts, model.weights
+
+    def code_batch(batch: pa.RecordBatch) -> np.ndarray:
+        fetched = Counts(*batch["fetched"].flatten().flatten()) if batch.num_columns > 1 else None
+        return code_lengths(batch["text"].to_pylist(), contexts, counts.value, weights, fetched)
 
     @F.arrow_udf("double")
-    def code(texts: pa.Array) -> pa.Array:
-        batches = by_size([pa.record_batch({"text": texts})], "text", CODING_BYTES)
-        state = model.contexts, model.counts.value, model.weights
-        return pa.array(np.concatenate([[], *(code_lengths(batch["text"].to_pylist(), *state) for batch in batches)]))
+    def code(*arrays: pa.Array) -> pa.Array:
+        rows = pa.record_batch(list(arrays), ["text", "fetched"][: len(arrays)])
+        return pa.array(np.concatenate([[], *map(code_batch, by_size([rows], "text", CODING_BYTES))]))
 
-    return code(text_or_empty(column).cast("binary"))
+    return code(*columns)
 
 
 def score(docs: DataFrame, model: Model) -> DataFrame:
@@ -228,6 +335,16 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
 
     Columns of those names are replaced and others kept. Every row is scored on its own, however long or repeated.
     """
-    bits = total_bits(model)
-    size = F.octet_length(text_or_empty()) + 1
-    return docs.withColumns({"score": -bits * math.log10(2), "bits_per_byte": bits / size})
+    text = text_or_empty().cast("binary")
+    key = F.xxhash64(text).alias("key")
+    rows = docs.select(F.struct("*").alias("row"), key)
+    if model.rare is None:
+        bits = _total_bits(model, text)
+    else:
+        # Texts that share a key only get each other's counts as well, which changes no prediction.
+        fetched = _rare_counts(docs.select(key, text.alias("text")), model)
+        rows, bits = join_lookup(rows, fetched, ["key"], "left"), _total_bits(model, text, "fetched")
+    coded = rows.withColumn("text", F.col("row.text")).withColumn("bits", bits)
+    results = {"score": -F.col("bits") * math.log10(2), "bits_per_byte": F.col("bits") / (F.octet_length(text) + 1)}
+    columns = {name: F.col("row")[name] for name in docs.columns} | results
+    return coded.select(*(value.alias(name) for name, value in columns.items()))

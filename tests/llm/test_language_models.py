@@ -13,7 +13,7 @@ from cropmart.llm.corpus import DOCUMENTS, WORD
 from tests.llm.made_up import documents, odd_rows, prose
 from tests.support import assert_same_rows, read_records, rows_of
 
-CONTEXTS = Contexts(table_bits=18)
+CONTEXTS = Contexts()
 TRAINING = [(n, prose(random.Random(n), 200)) for n in range(150)]
 
 
@@ -26,18 +26,30 @@ def bits(model, *texts):
     return context_mixing.code_lengths(list(texts), model.contexts, model.counts.value, model.weights).tolist()
 
 
-def coded_bit_by_bit(model, text):
+def counted_bit_by_bit(texts):
+    """How often each context was followed by each run of leading bits, which is written below a 1."""
+    counts = Counter()
+    for text in texts:
+        framed = END * LEAD + text.encode() + END
+        for at in range(LEAD, len(framed)):
+            runs = [(256 | framed[at]) >> shift for shift in range(9)]
+            counts.update((framed[at - order : at], run) for order in CONTEXTS.orders for run in runs)
+    return counts
+
+
+def coded_bit_by_bit(model, counts, text):
     """A plain coder that predicts each bit from what came before, and only then looks at it."""
-    counts, weights = model.counts.value.astype(float), model.weights.astype(float)
+    weights = model.weights.astype(float)
     refinement = np.zeros(2 * MAX_LOG_ODDS + 1)
     history, total = END * LEAD, 0
     for first in range(0, len(text) + 1, BLOCK_BYTES):
         gradient, pull = np.zeros_like(weights), np.zeros_like(refinement)
         for byte in (text + END)[first : first + BLOCK_BYTES]:
-            slots, node = model.contexts.cells(model.contexts.grams(history[-LEAD:] + b"\0"))[0, :, 0] ^ 2, 1
-            gate = sum(counts[slots ^ 2] + counts[slots ^ 3] >= context_mixing.WELL_KNOWN)
+            contexts, node = [history[-order:] for order in CONTEXTS.orders], 1
+            gate = sum(counts[context, 1] >= context_mixing.WELL_KNOWN for context in contexts)
             for position in range(8):
-                zeros, ones = (counts[slots ^ (2 * node + bit)] + context_mixing.PSEUDO_COUNT for bit in (0, 1))
+                seen = [[counts[context, 2 * node + bit] for context in contexts] for bit in (0, 1)]
+                zeros, ones = np.array(seen) + context_mixing.PSEUDO_COUNT
                 mixed = np.clip(weights[gate, :, position] @ np.log(ones / zeros), -MAX_LOG_ODDS, MAX_LOG_ODDS)
                 bucket = round(mixed) + MAX_LOG_ODDS
                 chance = 1 / (1 + math.exp(-mixed - refinement[bucket]))
@@ -67,13 +79,32 @@ def base_by_hand(texts, training):
 def test_code_lengths_equal_those_of_a_coder_that_never_looks_ahead(model, monkeypatch):
     draw = random.Random(1)
     texts = [prose(draw, 120).encode(), b"", b"x" * (BLOCK_BYTES - 1), draw.randbytes(300).hex().encode(), b"ba ce"]
-    expected = pytest.approx([coded_bit_by_bit(model, text) for text in texts], rel=1e-4)
+    counts = counted_bit_by_bit(text for _, text in TRAINING)
+    expected = pytest.approx([coded_bit_by_bit(model, counts, text) for text in texts], rel=1e-4)
     assert bits(model, *texts) == expected
     monkeypatch.setattr(context_mixing, "STRETCH_BYTES", 2 * BLOCK_BYTES)
     monkeypatch.setattr(context_mixing, "LANES", 2)
     assert bits(model, *texts) == expected
 
 
+def test_no_context_borrows_counts_however_few_are_broadcast(spark):
+    # Random characters, made up for the test, so that nearly every long context is rare or unseen.
+    draw = random.Random(5)
+    texts = ["".join(map(chr, draw.choices(range(32, 127), k=500))) for _ in range(42)]
+    training, scored = texts[:40], [*texts[39:], texts[39], "", None]
+    counts, expected = counted_bit_by_bit(training), None
+    for options in ({}, {"frequent": 10_000}, {"frequent": 0}):
+        trained = context_mixing.train(documents(spark, list(enumerate(training))), **options)
+        expected = expected or [-coded_bit_by_bit(trained, counts, (text or "").encode()) for text in scored]
+        docs = documents(spark, list(enumerate(scored)))
+        scores = context_mixing.score(docs, trained)
+        assert [score / math.log10(2) for _, score in rows_of(scores, "doc_id", "score")] == pytest.approx(
+            expected, rel=1e-4
+        )
+        assert scores.columns == [*docs.columns, "bits_per_byte"]
+        assert (trained.rare is not None) == bool(options)
+
+
 def test_unseen_prose_costs_little_more_than_its_entropy_and_far_less_than_scrambled_prose(model):
     text = prose(random.Random(999), 3_000).encode()
     # A word draws one of four lengths, and then two and a half of sixteen syllables on average.
@@ -93,7 +124,8 @@ def test_priming_and_online_adaptation_both_save_bits(model, monkeypatch):
 
 def test_training_does_not_depend_on_partitioning(spark, model):
     other = context_mixing.train(documents(spark, TRAINING[::-1]).repartition(5), CONTEXTS)
-    assert (other.counts.value == model.counts.value).all()
+    assert np.array_equal(other.counts.value.pairs, model.counts.value.pairs)
+    assert np.array_equal(other.counts.value.before, model.counts.value.before)
     assert other.weights == pytest.approx(model.weights)
 
 
