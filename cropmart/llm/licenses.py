@@ -19,6 +19,7 @@ from cropmart.operators.joins import join_lookup
 from cropmart.storage.scratch import materialize
 
 LICENSE_FILE = r"(?i)^((un)?licen[cs]e|copying)([-_][a-z0-9]+([-.][0-9]+)*)?(\.(txt|md|rst|lesser|apache|bsd|mit))?\z"
+TOKEN = r"[0-9]+\.[0-9]+|[\p{L}\p{N}]+"
 NUMBER = r"^[0-9.]+$"
 # Stems of which nearly every line of a licence header has one.
 LEGAL_STEMS = (
@@ -26,8 +27,21 @@ LEGAL_STEMS = (
 ).split()
 
 
-def _notices(rows: DataFrame) -> DataFrame:
-    """Replace ``text`` by ``notices``: all legal sentences and blocks of legal lines.
+def _telling_terms(spark: SparkSession, templates: Sequence[tuple[str, str]], min_cosine: float) -> list[str]:
+    """Words and word pairs of which a wording without a legal stem needs one to reach ``min_cosine``.
+
+    A cosine is at most the length of the part of the template's unit vector that the wording shares. So each
+    template's shortest and commonest terms are left out for as long as they stay below ``min_cosine`` together.
+    """
+    terms = _postings(spark, templates).where(~F.col("term").rlike("|".join(LEGAL_STEMS)))
+    dullest_first = Window.partitionBy("template", "license").orderBy(F.col("idf") * F.length("term"), "term")
+    reach = F.round(F.sqrt(F.sum(F.pow("unit", 2)).over(dullest_first)), 9)
+    reached = terms.select("term", "idf", F.inline("postings")).withColumn("reach", reach)
+    return sorted({term for (term,) in reached.where(F.col("reach") >= min_cosine).select("term").collect()})
+
+
+def _notices(rows: DataFrame, telling: Sequence[str]) -> DataFrame:
+    """Replace ``text`` by ``notices``: all sentences, lines and blocks of lines with a legal stem or ``telling`` term.
 
     A licence file also counts as a whole, and paragraph by paragraph. A block bridges a single line of other words,
     and takes in the line that finishes its last sentence. It may stand anywhere, since notices also close a text.
@@ -36,32 +50,44 @@ def _notices(rows: DataFrame) -> DataFrame:
     def legal(text: str) -> str:
         return "(" + " OR ".join(f"contains({text}, '{stem}')" for stem in LEGAL_STEMS) + ")"
 
+    def may_match(text: str) -> str:
+        terms, firsts = "', '".join(telling), "', '".join(sorted({term.split(" ")[0] for term in telling}))
+        pair = "concat(word, ' ', get(words, place + 1))"
+        tells = f"word IN ('{firsts}') AND (word IN ('{terms}') OR {pair} IN ('{terms}'))"
+        has_term = f"words -> size(filter(words, (word, place) -> {tells})) > 0"
+        return f"({legal(text)} OR exists(array(regexp_extract_all({text}, r'{TOKEN}', 0)), {has_term}))"
+
     def sentences(block: Column) -> Column:
         # A line break may end a notice, or only wrap it.
         return F.concat(F.split(block, r"(?<=[.!?])\s"), F.split(block, r"\n|(?<=[.!?])\s"))
 
-    runs_on = r"get(lines, at - 1) NOT RLIKE r'[.!?][\s*/]*+$'"
-    in_block = f"flags[at] OR (get(flags, at - 1) AND (get(flags, at + 1) OR {runs_on}))"
+    def blocks(flags: str) -> Column:
+        runs_on = r"get(lines, at - 1) NOT RLIKE r'[.!?][\s*/]*+$'"
+        in_block = f"{flags}[at] OR (get({flags}, at - 1) AND (get({flags}, at + 1) OR {runs_on}))"
+        marked = F.expr(rf"transform(lines, (line, at) -> if({in_block}, line, '\f'))")
+        return F.split(F.array_join(marked, "\n"), "\f")
+
     return (
         rows.withColumn("text", F.lower("text"))
-        .withColumn("lines", F.expr(rf"if({legal('text')}, split(text, '\n'), array())"))
-        .withColumn("lines", F.filter("lines", lambda line: line.rlike(r"[\p{L}\p{N}]")))
-        .withColumn("flags", F.expr(f"transform(lines, line -> {legal('line')})"))
-        .withColumn("marked", F.expr(rf"transform(lines, (line, at) -> if({in_block}, line, '\f'))"))
-        .withColumn("blocks", F.split(F.array_join("marked", "\n"), "\f"))
-        .withColumn("blocks", F.expr(f"filter(blocks, block -> {legal('block')})"))
-        .withColumn("sentences", F.flatten(F.transform("blocks", sentences)))
-        .withColumn("sentences", F.expr(f"filter(sentences, sentence -> {legal('sentence')})"))
+        .withColumn("searched", F.expr(f"if({may_match('text')}, text, '')"))
+        .withColumn("lines", F.filter(F.split("searched", "\n"), lambda line: line.rlike(r"[\p{L}\p{N}]")))
+        .withColumn("legal", F.expr(f"transform(lines, line -> {legal('line')})"))
+        .withColumn("possible", F.expr(f"transform(lines, line -> {may_match('line')})"))
+        # Blocks of legal lines also count alone, so that a neighbour with a chance term cannot dilute them.
+        .withColumn("blocks", F.array_union(blocks("legal"), blocks("possible")))
+        .withColumn("sentences", F.flatten(F.transform(F.array_append("blocks", F.col("searched")), sentences)))
+        .withColumn("pieces", F.array_distinct(F.concat("blocks", "lines", "sentences")))
+        .withColumn("pieces", F.expr(f"filter(pieces, piece -> {may_match('piece')})"))
         .withColumn("whole", F.expr(r"if(is_license_file, array_append(split(text, r'\n\s*\n'), text), array())"))
-        .withColumn("notices", F.concat("blocks", "sentences", "whole"))
+        .withColumn("notices", F.concat("pieces", "whole"))
         .withColumn("notices", F.array_distinct(F.transform("notices", lambda notice: _wording(notice))))
-        .drop("text", "lines", "flags", "marked", "blocks", "sentences", "whole")
+        .drop("text", "searched", "lines", "legal", "possible", "blocks", "sentences", "pieces", "whole")
     )
 
 
 def _wording(text: Column) -> Column:
     """Lower-case words and version numbers, without comment marks, punctuation or line breaks."""
-    return F.array_join(F.regexp_extract_all(F.lower(text), F.lit(r"[0-9]+\.[0-9]+|[\p{L}\p{N}]+"), 0), " ")
+    return F.array_join(F.regexp_extract_all(F.lower(text), F.lit(TOKEN), 0), " ")
 
 
 def _term_frequencies(wordings: DataFrame) -> DataFrame:
@@ -158,7 +184,8 @@ def scan_licenses(
             "is_license_file": F.coalesce(F.try_element_at("steps", F.lit(-1)).rlike(LICENSE_FILE), F.lit(False)),
         }
     )
-    rows = materialize(_notices(located.drop("steps")), "notices")
+    telling = _telling_terms(files.sparkSession, templates, min_cosine)
+    rows = materialize(_notices(located.drop("steps"), telling), "notices")
     notices = rows.select("row", F.explode("notices").alias("wording"))
     matches = match_wordings(notices.select("wording"), templates, min_cosine)
     own = join_lookup(notices.withColumn("wording", F.xxhash64("wording")), matches, ["wording"])

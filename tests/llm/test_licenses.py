@@ -93,6 +93,19 @@ def test_no_licence_of_a_dual_licensed_file_or_directory_is_lost(spark):
     assert rows_of(found, "doc_id", "licenses") == [(n, case[3]) for n, case in enumerate(cases)]
 
 
+def test_a_notice_without_any_legal_word_is_found_by_the_terms_of_its_template(spark):
+    own = ("LicenseRef-Own", "Frei nutzbar mit Namensnennung.")
+    cases = [
+        ("LICENSE", MIT, "MIT", "license_file"),
+        ("a.py", "# CC BY-NC 4.0\nimport rain", "CC-BY-NC-4.0", "header"),
+        ("b.txt", "It rains. Creative Commons Attribution-ShareAlike\n3.0 Unported.", "CC-BY-SA-3.0", "header"),
+        ("c.txt", own[1], own[0], "header"),
+        ("d.txt", "The creative commons of our village lie by a river and flood every spring.", "MIT", "inherited"),
+    ]
+    found = scan(spark, [(n, "r", *case[:2]) for n, case in enumerate(cases)], templates=(*TEMPLATES, own))
+    assert rows_of(found, "doc_id", "license", "origin") == [(n, *case[2:]) for n, case in enumerate(cases)]
+
+
 def test_a_version_without_a_template_is_told_from_its_nearest_relative(spark):
     found = scan(spark, [(1, "r", "a.py", APACHE), (2, "r", "b.py", APACHE.replace("2.0", "1.1"))])
     assert rows_of(found, "doc_id", "license", "same_version") == [(1, "Apache-2.0", True), (2, "Apache-2.0", False)]
