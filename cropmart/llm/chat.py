@@ -11,10 +11,10 @@ from __future__ import annotations
 import hashlib
 from bisect import bisect_left
 from collections.abc import Iterator, Sequence
-from itertools import groupby
+from itertools import groupby, pairwise
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -28,7 +28,7 @@ from cropmart.storage.scratch import materialize
 
 SAMPLE = (
     "formatted string, spans array<struct<role: string, start: int, end: int, text_start: int, text_end: int, "
-    "loss: boolean>>, first_rewrite int"
+    "loss: boolean>>, first_rewrite int, context_chars int"
 )
 AUDIT = "n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string, formatted_chars bigint"
 BATCH_BYTES = 4 << 20
@@ -60,19 +60,28 @@ def _locate_text(template: Template, turns: Sequence[Turn], index: int, output:
     return start, max(start, len(output) - after)
 
 
-def render_sample(template: Template, turns: Sequence[Turn], loss_roles: Sequence[str] = ("assistant",)) -> dict:
-    """One ``SAMPLE``. Positions count code points from 0, and ends are exclusive."""
-    escaped = [Turn(template.escape(role), template.escape(text)) for role, text in turns]
-    output, places, first_rewrite = "", [], None
-    for index in range(len(turns)):
+def _escaped(template: Template, turns: Sequence[Turn]) -> list[Turn]:
+    return [Turn(template.escape(role), template.escape(text)) for role, text in turns]
+
+
+def render_sample(
+    template: Template, turns: Sequence[Turn], loss_roles: Sequence[str] = ("assistant",), context: int = 0
+) -> dict:
+    """The ``formatted`` text, with ``spans`` and ``first_rewrite`` for all but the first ``context`` turns.
+
+    Positions count code points from 0, and ends are exclusive.
+    """
+    escaped = _escaped(template, turns)
+    output, places, first_rewrite = template.render(escaped[:context]) if context else "", [], None
+    for index in range(context, len(turns)):
         before, output = output, template.render(escaped[: index + 1])
         text = _locate_text(template, escaped[: index + 1], index, output)
         if first_rewrite is None and not output.startswith(before):
-            first_rewrite = index
+            first_rewrite = index - context
         places.append(text and (len(before), len(output), *text))
 
     spans, end = [], 0
-    for index, (place, (role, _)) in enumerate(zip(places, turns, strict=True)):
+    for index, (place, (role, _)) in enumerate(zip(places, turns[context:], strict=True), context):
         # A turn may also appear only later, as a system prompt does when it is folded into the first question.
         if first_rewrite is not None or place is None:
             place = 2 * (_locate_text(template, escaped, index, output) or (end, end))
@@ -81,18 +90,33 @@ def render_sample(template: Template, turns: Sequence[Turn], loss_roles: Sequenc
     return {"formatted": output, "spans": spans, "first_rewrite": first_rewrite}
 
 
+def _render_part(template: Template, earlier: Sequence[Turn], turns: Sequence[Turn], loss_roles: Sequence[str]) -> dict:
+    """One ``SAMPLE``, which opens with the ``earlier`` turns from their last answered question on."""
+    answers = [index for index, turn in enumerate(earlier) if turn.role in loss_roles]
+    context = earlier[max((one + 1 for one, following in pairwise(answers) if following > one + 1), default=0) :]
+    sample = render_sample(template, [*context, *turns], loss_roles, len(context))
+    return {**sample, "context_chars": len(template.render(_escaped(template, context))) if context else 0}
+
+
 def _in_parts(conversations: DataFrame, max_turns: int) -> DataFrame:
-    """Give each row its ``part``. Long conversations are numbered by a range sort, so they never gather in a task."""
+    """Give each row its ``part``, and repeat it as an ``earlier`` turn of the next one.
+
+    Long conversations are numbered by a range sort, so they never gather in a task.
+    """
     turn = F.struct(F.col("turn").isNull(), "turn", text_or_empty("role").alias("role"), text_or_empty().alias("text"))
     rows = conversations.select(F.struct("conv_id").alias("key"), turn.alias("turn"))
     long_ones = materialize(rows.groupBy("key").count().where(F.col("count") > max_turns).select("key"), "long")
-    whole = rows.withColumns({"part": F.lit(0).cast("long"), "divided": F.lit(False)})
+    whole = rows.withColumns({"part": F.lit(0).cast("long"), "divided": F.lit(False), "earlier": F.lit(False)})
     if long_ones.isEmpty():
         return whole
     numbered = number_rows(rows.join(long_ones, "key", "left_semi"), ["key", "turn"], "place")
-    firsts = numbered.groupBy("key").agg(F.min("place").alias("first"))
-    divided = join_lookup(numbered, firsts, ["key"]).selectExpr(
-        "key", "turn", f"(place - first) div {max_turns} AS part", "true AS divided"
+    bounds = numbered.groupBy("key").agg(F.min("place").alias("first"), F.max("place").alias("last"))
+    divided = (
+        join_lookup(numbered, bounds, ["key"])
+        .withColumn("earlier", F.explode(F.lit([False, True])))
+        .withColumn("part", F.expr(f"(place - first) div {max_turns} + int(earlier)"))
+        .where(f"part <= (last - first) div {max_turns}")
+        .selectExpr("key", "turn", "part", "true AS divided", "earlier")
     )
     return whole.join(long_ones, "key", "left_anti").unionByName(divided)
 
@@ -108,6 +132,8 @@ def format_conversations(
     A sample has the ``formatted`` text, one of ``spans`` per turn, and ``first_rewrite``: the first turn, from 0,
     whose arrival changed earlier output, or null. The loss mask is the text of the spans marked ``loss``. A
     conversation of over ``max_turns`` is ``divided`` into consecutive samples, numbered by ``part``, and loses no turn.
+    Each later part opens with the last exchange of the part before, so that an answer keeps its question and the
+    border is compared too. Those turns have no span and no loss, and rendered alone they are ``context_chars`` long.
 
     Null roles and texts are empty, and long texts stay whole. Null turn numbers come last, and ties are ordered by
     role and text. A repeated row is a turn each time. Rows without an id form one conversation. Other columns are
@@ -116,12 +142,19 @@ def format_conversations(
     sample_type = pa.struct(to_arrow_schema(StructType.fromDDL(SAMPLE)))
 
     @F.arrow_udf(SAMPLE)
-    def render(samples: pa.Array) -> pa.Array:
-        each = ([Turn(turn["role"], turn["text"]) for turn in turns.as_py()] for turns in samples)
-        return pa.array([render_sample(template, turns, loss_roles) for turns in each], sample_type)
+    def render(earlier: pa.Array, own: pa.Array) -> pa.Array:
+        def each(lists: pa.Array) -> Iterator[list[Turn]]:
+            return ([Turn(turn["role"], turn["text"]) for turn in turns.as_py()] for turns in lists)
+
+        parts = zip(each(earlier), each(own), strict=True)
+        return pa.array([_render_part(template, *part, loss_roles) for part in parts], sample_type)
+
+    def in_order(chosen: Column) -> Column:
+        return F.sort_array(F.collect_list(F.when(chosen, F.col("turn"))))
 
     samples = _in_parts(conversations, max_turns).groupBy("key", "part", "divided")
-    rendered = samples.agg(F.sort_array(F.collect_list("turn")).alias("turns")).withColumn("sample", render("turns"))
+    gathered = samples.agg(in_order(F.col("earlier")).alias("earlier"), in_order(~F.col("earlier")).alias("turns"))
+    rendered = gathered.withColumn("sample", render("earlier", "turns"))
     return rendered.select("key.conv_id", "part", "divided", "sample.*")
 
 
@@ -130,7 +163,8 @@ def _read_back(template: Template, samples: Iterator[dict]) -> dict:
     totals = {"n_turns": 0, "loss_chars": 0, "formatted_chars": 0, "rewrites_history": False}
     for sample in samples:
         formatted = sample["formatted"]
-        for role, text in template.parse(formatted):
+        parsed = template.parse(formatted)
+        for role, text in parsed[-len(sample["spans"]) :] if sample["part"] else parsed:
             turns.update(f"{template.unescape(role)}\n{template.unescape(text)}\n".encode())
             totals["n_turns"] += 1
         for span in sample["spans"]:
@@ -138,8 +172,11 @@ def _read_back(template: Template, samples: Iterator[dict]) -> dict:
                 learnt = template.unescape(formatted[span["text_start"] : span["text_end"]])
                 loss.update(learnt.encode())
                 totals["loss_chars"] += len(learnt)
-        totals["formatted_chars"] += len(formatted)
-        totals["rewrites_history"] |= sample["first_rewrite"] is not None
+        totals["formatted_chars"] += len(formatted) - sample["context_chars"]
+        if sample["first_rewrite"] is not None:
+            totals["rewrites_history"] = True
+        elif sample["divided"] and not totals["rewrites_history"]:
+            totals["rewrites_history"] = None
     return {**totals, "turns_sha256": turns.hexdigest(), "loss_sha256": loss.hexdigest()}
 
 
@@ -149,6 +186,9 @@ def audit(samples: DataFrame, template: Template = INSTRUCT) -> DataFrame:
     ``turns_sha256`` covers each parsed turn's role and text, each followed by a newline. ``loss_sha256`` and
     ``loss_chars`` cover the unescaped text under the loss mask. A digest cannot be computed in pieces, so the parts
     of a divided conversation stream through one task in order. Other conversations are not shuffled again.
+
+    The context that opens a part is not counted again. ``rewrites_history`` is null for a divided conversation in
+    which no rewrite was seen, since the template may still rewrite when it is given more turns than a part has.
     """
     columns = f"conv_id {dict(samples.dtypes)['conv_id']}, {AUDIT}, rewrites_history boolean"
     schema = to_arrow_schema(StructType.fromDDL(columns))

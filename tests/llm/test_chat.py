@@ -87,6 +87,25 @@ def test_conversations_read_back_as_their_sql_says(spark, input_dir, tmp_path, m
         assert_same_rows(audited, run_sql(folder, chat.CONVERSATION_DIGESTS_SQL))
 
 
+def test_a_later_part_keeps_its_question_and_counts_no_character_twice(spark):
+    rows = frame(spark, CONVERSATIONS, [(1, n, *turn) for n, turn in enumerate(TURNS * 2)])
+    samples = chat.format_conversations(rows, max_turns=7)
+    assert rows_of(samples.where("part = 1"), "formatted") == [(INSTRUCT.render(TURNS),)]
+    assert rows_of(chat.audit(samples), "n_turns", "formatted_chars", "rewrites_history") == [
+        (8, len(INSTRUCT.render(TURNS * 2)), None)
+    ]
+
+
+def test_a_rewrite_at_the_border_between_parts_is_detected(spark):
+    def render(turns):
+        return INSTRUCT.render([*(Turn(role, text.split("</think>")[-1]) for role, text in turns[:-1]), turns[-1]])
+
+    template = Template(render, parse=INSTRUCT.parse)
+    rows = [(length, n, *turn) for length in (2, 4) for n, turn in enumerate(TURNS[:length])]
+    samples = chat.format_conversations(frame(spark, CONVERSATIONS, rows), template, max_turns=2)
+    assert rows_of(chat.audit(samples, template), "conv_id", "rewrites_history") == [(2, False), (4, True)]
+
+
 def test_the_formatted_text_and_an_empty_table(spark):
     rows = frame(spark, CONVERSATIONS, [(1, 1, "assistant", "a </s> b"), (1, 0, "user", "Hi")])
     assert rows_of(chat.format_conversations(rows), "formatted") == [("<s>[INST]Hi[/INST][REPLY]a <\\/s> b</s>",)]
