@@ -40,12 +40,12 @@ RULES = {
 class Risk:
     """With probability ``confidence``, no stratum loses over ``false_rejection`` of its clean documents to the rules.
 
-    Strata with fewer than ``min_stratum`` clean labelled documents are pooled, and the guarantee is the pool's.
+    A stratum with too few clean labels for the binomial test takes fallback cutoffs. Those are certified on all
+    labelled documents, so their guarantee is that of the corpus as a whole and not of that stratum.
     """
 
     false_rejection: float = 0.05
     confidence: float = 0.9
-    min_stratum: int = 1_000
 
     def __post_init__(self) -> None:
         if not (0 < self.false_rejection < 1 and 0.5 <= self.confidence < 1):
@@ -137,8 +137,26 @@ def tolerated_errors(trials: Column, rate: float, level: float) -> Column:
     return F.aggregate(F.sequence(F.lit(0), F.floor(trials * rate)), start, add_term, lambda state: state.errors)
 
 
+def _certifiable(histogram: DataFrame, risk: Risk) -> DataFrame:
+    """The rows of those strata that have enough clean labels to certify a cutoff which rejects none of them.
+
+    Each further stratum lowers the level of all tests, so strata are admitted from the largest down.
+    """
+    sized = histogram.withColumn("n_clean", F.sum("clean").over(Window.partitionBy("stratum", "rule")))
+    # One row per distinct size, of which n labels allow only about the square root of 2n.
+    sizes = sized.groupBy("n_clean").agg(F.count_distinct("stratum")).collect()
+    tests, smallest = len(RULES), math.inf
+    for n_clean, strata in sorted(sizes, reverse=True):
+        tests += strata * len(RULES)
+        if n_clean * math.log1p(-risk.false_rejection / len(RULES)) <= math.log((1 - risk.confidence) / tests):
+            smallest = n_clean
+    return sized.where(F.col("n_clean") >= smallest).drop("n_clean")
+
+
 def certify_cutoffs(measures: DataFrame, labels: DataFrame, risk: Risk = Risk()) -> DataFrame:
-    """Each stratum's and rule's ``cutoff`` in steps of the grid, and the counts behind it. A null stratum is the pool.
+    """Each stratum's and rule's ``cutoff`` in steps of the grid, and the counts behind it.
+
+    The null stratum is the fallback, certified on all labelled documents, for strata too small to be certified.
 
     Only documents that pass the base rules count, since only they are left for a cutoff to reject. Of equally good
     cutoffs the middle one is taken, which leaves a margin on both sides. A rule that cannot be certified, or catches
@@ -146,20 +164,17 @@ def certify_cutoffs(measures: DataFrame, labels: DataFrame, risk: Risk = Risk())
     """
     steps = F.create_map(*(part for rule in RULES for part in (F.lit(rule), _step(rule))))
     labelled = with_quality(measures.where(~F.col("base_failed")), labels).where(F.col("quality").isNotNull())
-    histogram = (
+    histogram = materialize(
         labelled.select("stratum", "quality", F.explode(steps).alias("rule", "step"))
         .groupBy("stratum", "rule", "step")
-        .agg(F.sum("quality").alias("clean"), F.sum(1 - F.col("quality")).alias("junk"))
+        .agg(F.sum("quality").alias("clean"), F.sum(1 - F.col("quality")).alias("junk")),
+        "histogram",
     )
     # A test has at most one row per step of the grid, which bounds every window below.
     test = Window.partitionBy("stratum", "rule")
-    pooled = materialize(
-        histogram.withColumn("stratum", F.when(F.sum("clean").over(test) >= risk.min_stratum, F.col("stratum")))
-        .groupBy("stratum", "rule", "step")
-        .agg(F.sum("clean").alias("clean"), F.sum("junk").alias("junk")),
-        "histogram",
-    )
-    tests = pooled.groupBy("stratum", "rule").agg(
+    overall = histogram.groupBy("rule", "step").agg(F.sum("clean").alias("clean"), F.sum("junk").alias("junk"))
+    tested = _certifiable(histogram, risk).unionByName(overall, allowMissingColumns=True)
+    tests = tested.groupBy("stratum", "rule").agg(
         F.sum("clean").alias("n_clean"), F.collect_list(F.struct("step", "clean", "junk")).alias("bins")
     )
     level = (1 - risk.confidence) / max(tests.count(), 1)
@@ -185,15 +200,16 @@ def certify_cutoffs(measures: DataFrame, labels: DataFrame, risk: Risk = Risk())
 
 
 def apply_cutoffs(measures: DataFrame, cutoffs: DataFrame) -> DataFrame:
-    """Add ``failed_rules`` and ``kept``. A stratum without cutoffs of its own takes the pool's."""
+    """Add ``failed_rules`` and ``kept``. A stratum without cutoffs of its own takes the fallback."""
     by_stratum = materialize(
         cutoffs.groupBy("stratum").agg(F.map_from_entries(F.collect_list(F.struct("rule", "cutoff"))).alias("cutoffs")),
         "cutoffs",
     )
-    pool = by_stratum.where(F.col("stratum").isNull()).first()
+    fallback = by_stratum.where(F.col("stratum").isNull()).first()
 
     def fails(rule: str) -> Column:
-        return _step(rule) > F.coalesce(F.col("cutoffs")[rule], F.lit(pool.cutoffs[rule] if pool else CUTOFF_STEPS))
+        otherwise = fallback.cutoffs[rule] if fallback else CUTOFF_STEPS
+        return _step(rule) > F.coalesce(F.col("cutoffs")[rule], F.lit(otherwise))
 
     judged = measures.join(by_stratum, "stratum", "left").withColumn(
         "failed_rules", F.array_compact(F.array(*(F.when(fails(rule), rule) for rule in RULES)))

@@ -78,6 +78,30 @@ def test_each_stratum_gets_its_own_cutoff_and_keeps_its_guarantee_on_unseen_docu
     assert 0 < rejected["code", 1] <= 0.2 / len(quality_rules.RULES) * 1_200
 
 
+def labelled_corpus(spark, clean_by_language):
+    draw, rows, labels = random.Random(4), [], []
+    for lang, clean in clean_by_language.items():
+        for quality in [1] * clean + [0] * (clean // 10):
+            labels.append((len(rows), quality))
+            rows.append((len(rows), (prose if quality else junk)(draw, 30), lang))
+    return rows, frame(spark, LABELS, labels)
+
+
+def test_junk_in_a_rare_or_unknown_language_goes_when_all_labels_lie_in_large_strata(spark):
+    draw, (rows, labels) = random.Random(5), labelled_corpus(spark, {"en": 1_200})
+    rows += [(-1, junk(draw, 30), None), (-2, junk(draw, 30), "eu"), (-3, prose(draw, 30), None)]
+    verdicts = quality_rules.judge(documents(spark, rows), labels)
+    assert rows_of(verdicts.where("doc_id < 0"), "doc_id", "kept") == [(-3, True), (-2, False), (-1, False)]
+
+
+def test_a_stratum_gets_its_own_cutoffs_as_soon_as_they_can_be_certified(spark):
+    # Two strata and the fallback make twelve tests, at whose level 381 clean labels are the fewest that can pass.
+    rows, labels = labelled_corpus(spark, {"en": 500, "de": 381, "es": 380})
+    cutoffs = quality_rules.certify_cutoffs(quality_rules.measure(documents(spark, rows)), labels)
+    certified = cutoffs.where(f"rule = 'symbols' AND cutoff < {CUTOFF_STEPS}")
+    assert set(rows_of(certified, "stratum", "n_clean")) == {("en", 500), ("de", 381), (None, 1_261)}
+
+
 def test_too_few_labels_certify_nothing(spark):
     draw = random.Random(3)
     rows = [(n, prose(draw, 30) if n % 2 else junk(draw, 30), "en") for n in range(200)]
