@@ -8,7 +8,7 @@
 
 Items of similar length share a window size, which keeps the sizes few for any benchmark, and an item is indexed by
 every stretch of that size. Edits or a trimmed end can move such a fingerprint beyond the radius. But a passage that
-keeps enough of an item's shingles can be broken in only a few places, so it holds an intact run of a known length.
+keeps enough of an item's weight can be broken in only a few places, so it holds an intact run of a known length.
 Each item is therefore also indexed by shorter *anchors*, spaced so that every run of that length contains one.
 """
 
@@ -23,6 +23,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cropmart.functions.binding import let
 from cropmart.llm.corpus import IDENTITY, identity, text_or_empty
 from cropmart.llm.sliding_simhash import MAX_WINDOW, window_fingerprints
 from cropmart.operators.joins import join_lookup
@@ -88,12 +89,28 @@ def anchor_sizes(wanted: Iterable[int], sizes: Iterable[int]) -> list[int]:
     return sorted(chosen)
 
 
-def _intact_run(length: Column, matching: Matching) -> Column:
-    """How many consecutive shingles of an item a passage must hold, if it holds ``min_similarity`` of them all.
+def _weight(tiers: Column) -> Column:
+    return F.aggregate(tiers, F.lit(0.0), lambda total, tier: total + tier.weight * F.size(tier.shingles))
 
-    Each break between two runs costs the passage the shingles that straddle it.
+
+def _telling_shingles(tiers: Column, matching: Matching) -> Column:
+    """An item's heaviest shingles, of which every quote has one because all others together weigh too little."""
+    needed = _weight(tiers) * (matching.min_similarity - 1e-9)
+    return F.flatten(F.filter(tiers, lambda _, at: _weight(F.slice(tiers, 1, at + 1)) >= needed).shingles)
+
+
+def _intact_run(length: Column, tiers: Column, matching: Matching) -> Column:
+    """How many consecutive shingles of an item a passage must hold, if it holds ``min_similarity`` of their weight.
+
+    It holds fewest if it keeps the heaviest. Each break between two runs costs it the shingles that straddle it.
     """
-    kept = F.ceil(length * matching.min_similarity - 1e-9)
+
+    def keep(state: Column, tier: Column) -> Column:
+        taken = F.least(F.size(tier.shingles), F.greatest(F.ceil(state.missing / tier.weight - 1e-9), F.lit(0)))
+        return F.struct((state.missing - taken * tier.weight).alias("missing"), (state.kept + taken).alias("kept"))
+
+    start = F.struct((_weight(tiers) * matching.min_similarity).alias("missing"), F.lit(0).cast("long").alias("kept"))
+    kept = F.aggregate(F.reverse(tiers), start, keep, lambda state: state.kept)
     breaks = F.floor((length - kept) / max(matching.shingle_words - 1, 1))
     return F.greatest(F.ceil(kept / (breaks + 1)), F.lit(1))
 
@@ -153,8 +170,9 @@ def _largest_within(sizes: list[int], length: Column) -> Column:
 
 
 def _sized_items(items: DataFrame, matching: Matching) -> tuple[DataFrame, list[int]]:
-    """The items with their ``own_size``, ``anchor_size`` and ``anchor_step``, and all window sizes in use."""
-    run = _intact_run(F.col("length"), matching)
+    """The items with their ``own_size``, ``anchor_size`` and ``anchor_starts``, and all window sizes in use."""
+    tiers, run = F.col("tiers"), F.col("run")
+    items = items.withColumn("run", _intact_run(F.col("length"), tiers, matching))
     # The shorter an anchor is than the run, the fewer of them are needed.
     anchor_limit = F.least(F.ceil(2 * run / 3), F.lit(MAX_WINDOW))
     told_apart = F.least("length", F.lit(math.ceil(MAX_WINDOW / matching.min_similarity)))
@@ -163,14 +181,22 @@ def _sized_items(items: DataFrame, matching: Matching) -> tuple[DataFrame, list[
     sized = items.withColumns(
         {"own_size": _largest_within(sizes, F.col("length")), "anchor_size": _largest_within(sizes, anchor_limit)}
     )
-    return sized.withColumn("anchor_step", run - F.col("anchor_size") + 1), sizes
+    spaced = F.sequence(F.lit(0), F.col("length") - F.col("anchor_size"), (run - F.col("anchor_size") + 1).cast("int"))
+
+    def starts_of(telling: Column) -> Column:
+        shingles = _shingles("words", matching.shingle_words)
+        return F.array_compact(F.transform(shingles, lambda one, at: F.when(F.array_contains(telling, one), at)))
+
+    # Where any one shingle may be all that is intact, those of a common prompt would make every item a candidate.
+    starts = F.when(run > 1, spaced).otherwise(let(_telling_shingles(tiers, matching), starts_of))
+    return sized.withColumn("anchor_starts", starts), sizes
 
 
 def _item_stretches(items: DataFrame, sizes: list[int], width: int) -> DataFrame:
     """The fingerprints of each item's stretches of its own window size and of its anchors, with their ``offsets``."""
-    hashed = items.select("item", "own_size", "anchor_size", "anchor_step", _hashes("words", width).alias("hashes"))
+    hashed = items.select("item", "own_size", "anchor_size", "anchor_starts", _hashes("words", width).alias("hashes"))
     stretches = window_fingerprints(hashed, sizes).where(
-        "window_size = own_size OR (window_size = anchor_size AND start % anchor_step = 0)"
+        "window_size = own_size OR (window_size = anchor_size AND array_contains(anchor_starts, start))"
     )
     return stretches.groupBy("item", "window_size", "fingerprint").agg(F.collect_list("start").alias("offsets"))
 
@@ -201,7 +227,7 @@ def _verified(candidates: DataFrame, items: DataFrame, matching: Matching) -> Da
 
 def _broadcast_bytes(items: DataFrame, matching: Matching) -> int:
     """The size of the items' index entries and shingles together."""
-    stretches = F.expr("length - own_size + 1 + (length - anchor_size) div anchor_step + 1")
+    stretches = F.expr("length - own_size + 1 + size(anchor_starts)")
     entries = F.sum(stretches) * BLOCKS * len(_flips(matching.radius))
     shingle_bytes = F.sum(F.octet_length(F.concat_ws(" ", "words"))) * matching.shingle_words + 16 * F.sum("length")
     return items.agg(entries * INDEX_ROW_BYTES + shingle_bytes).first()[0] or 0

@@ -2,6 +2,7 @@
 
 import random
 import re
+from collections import Counter
 from functools import reduce
 
 import pytest
@@ -135,6 +136,34 @@ def test_trimmed_and_edited_quotes_are_found_exactly_where_brute_force_finds_the
     assert_same_rows(found.select("doc_id", "item_id", "similarity"), expected)
 
 
+def test_quotes_of_items_with_a_shared_prompt_are_found_exactly_where_brute_force_finds_them(spark):
+    def shingles(run):
+        return set(zip(*(run[step:] for step in range(5)), strict=False))
+
+    draw = random.Random(5)
+    prompt = prose(draw, 45).split()
+    items = [[*prompt, *prose(draw, (5, 12, 60)[n % 3]).split()] for n in range(300)]
+    having = Counter(shingle for item in items for shingle in shingles(item))
+
+    def best_weighted_share(item, words):
+        wanted = shingles(item)
+        shared = (wanted & shingles(words[at : at + len(item)]) for at in range(len(words)))
+        return max(sum(1 / having[one] for one in some) for some in shared) / sum(1 / having[one] for one in wanted)
+
+    quotes = [
+        (number, [*prose(draw, 12).split(), *item[start : len(item) - cut], *prose(draw, 12).split()])
+        for number, item in enumerate(items[:9])
+        for start in (0, 30, 39, 41, 42, 43, 50)
+        for cut in (0, 1, 2, 9)
+    ]
+    shares = [(n, number, best_weighted_share(items[number], words)) for n, (number, words) in enumerate(quotes)]
+    expected = [row for row in shares if row[2] >= 0.8]
+    docs = documents(spark, [(n, " ".join(words)) for n, (_, words) in enumerate(quotes)])
+    found = find_quotes(docs, frame(spark, BENCHMARK, enumerate(map(" ".join, items))))
+    assert 50 < len(expected) < len(quotes) - 50
+    assert_same_rows(found.select("doc_id", "item_id", "similarity"), expected)
+
+
 def test_a_prompt_that_many_items_share_is_no_quote(spark):
     draw = random.Random(3)
     prompt = prose(draw, 45)
