@@ -1,18 +1,24 @@
 """Finding the licence of every file in a collection of repositories.
 
-Licence files, and the notices in all files, become sparse TF-IDF vectors of words and word pairs. A join on the terms
-gives their cosine to each template, and each distinct wording is scored once however many files carry it. A file
-without a licence of its own inherits from the nearest directory above it that has a licence file.
+Licence files, and the notices in all files, become sparse TF-IDF vectors of words and word pairs. An upper bound on
+the cosine rules out ordinary prose where it is read. For the rest, a join on the terms gives the cosine to each
+template, and each distinct wording is scored once however many files carry it. A file without a licence of its own
+inherits from the nearest directory above it that has a licence file.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cropmart.llm.batches import Batches, by_size, limit_batches, offsets_of
 from cropmart.llm.corpus import text_or_empty
 from cropmart.llm.license_templates import RIGHTS_RESERVED, TEMPLATES, UNRECOGNISED
 from cropmart.operators.joins import join_lookup
@@ -20,20 +26,24 @@ from cropmart.storage.scratch import materialize
 
 LICENSE_FILE = r"(?i)^((un)?licen[cs]e|copying)([-_][a-z0-9]+([-.][0-9]+)*)?(\.(txt|md|rst|lesser|apache|bsd|mit))?\z"
 TOKEN = r"[0-9]+\.[0-9]+|[\p{L}\p{N}]+"
+# Tokens with single spaces between them, which are far cheaper to extract together than one by one.
+PHRASE = f"(?:{TOKEN})(?: (?:{TOKEN}))*+"
+SENTENCE_END = r"\s(?<=[.!?]\s)"
 NUMBER = r"^[0-9.]+$"
 # Stems of which nearly every line of a licence header has one.
 LEGAL_STEMS = (
     "licen right permi warrant distribut condition software provided endorse contributor liab damages released cc0"
 ).split()
+SLICE_BYTES = 256 << 10
 
 
-def _telling_terms(spark: SparkSession, templates: Sequence[tuple[str, str]], min_cosine: float) -> list[str]:
+def _telling_terms(postings: DataFrame, min_cosine: float) -> list[str]:
     """Words and word pairs of which a wording without a legal stem needs one to reach ``min_cosine``.
 
     A cosine is at most the length of the part of the template's unit vector that the wording shares. So each
     template's shortest and commonest terms are left out for as long as they stay below ``min_cosine`` together.
     """
-    terms = _postings(spark, templates).where(~F.col("term").rlike("|".join(LEGAL_STEMS)))
+    terms = postings.where(~F.col("term").rlike("|".join(LEGAL_STEMS)))
     dullest_first = Window.partitionBy("template", "license").orderBy(F.col("idf") * F.length("term"), "term")
     reach = F.round(F.sqrt(F.sum(F.pow("unit", 2)).over(dullest_first)), 9)
     reached = terms.select("term", "idf", F.inline("postings")).withColumn("reach", reach)
@@ -41,10 +51,12 @@ def _telling_terms(spark: SparkSession, templates: Sequence[tuple[str, str]], mi
 
 
 def _notices(rows: DataFrame, telling: Sequence[str]) -> DataFrame:
-    """Replace ``text`` by ``notices``: all sentences, lines and blocks of lines with a legal stem or ``telling`` term.
+    """Replace ``text`` by ``notices``, which holds the wording of one possible notice per line.
 
-    A licence file also counts as a whole, and paragraph by paragraph. A block bridges a single line of other words,
-    and takes in the line that finishes its last sentence. It may stand anywhere, since notices also close a text.
+    These are the lines and blocks of lines with a legal stem or ``telling`` term, their sentences, and all sentences
+    that span lines. A licence file also counts as a whole, and paragraph by paragraph. A block bridges a single line
+    of other words, and takes in the line that finishes its last sentence. It may stand anywhere, since notices also
+    close a text.
     """
 
     def legal(text: str) -> str:
@@ -55,11 +67,12 @@ def _notices(rows: DataFrame, telling: Sequence[str]) -> DataFrame:
         pair = "concat(word, ' ', get(words, place + 1))"
         tells = f"word IN ('{firsts}') AND (word IN ('{terms}') OR {pair} IN ('{terms}'))"
         has_term = f"words -> size(filter(words, (word, place) -> {tells})) > 0"
-        return f"({legal(text)} OR exists(array(regexp_extract_all({text}, r'{TOKEN}', 0)), {has_term}))"
+        words = f"split(array_join(regexp_extract_all({text}, r'{PHRASE}', 0), ' '), ' ')"
+        return f"({legal(text)} OR exists(array({words}), {has_term}))"
 
     def sentences(block: Column) -> Column:
         # A line break may end a notice, or only wrap it.
-        return F.concat(F.split(block, r"(?<=[.!?])\s"), F.split(block, r"\n|(?<=[.!?])\s"))
+        return F.concat(F.split(block, SENTENCE_END), F.split(block, rf"\n|{SENTENCE_END}"))
 
     def blocks(flags: str) -> Column:
         runs_on = r"get(lines, at - 1) NOT RLIKE r'[.!?][\s*/]*+$'"
@@ -69,25 +82,65 @@ def _notices(rows: DataFrame, telling: Sequence[str]) -> DataFrame:
 
     return (
         rows.withColumn("text", F.lower("text"))
-        .withColumn("searched", F.expr(f"if({may_match('text')}, text, '')"))
-        .withColumn("lines", F.filter(F.split("searched", "\n"), lambda line: line.rlike(r"[\p{L}\p{N}]")))
+        .withColumn("lines", F.filter(F.split("text", "\n"), lambda line: line.rlike(r"[\p{L}\p{N}]")))
         .withColumn("legal", F.expr(f"transform(lines, line -> {legal('line')})"))
         .withColumn("possible", F.expr(f"transform(lines, line -> {may_match('line')})"))
         # Blocks of legal lines also count alone, so that a neighbour with a chance term cannot dilute them.
         .withColumn("blocks", F.array_union(blocks("legal"), blocks("possible")))
-        .withColumn("sentences", F.flatten(F.transform(F.array_append("blocks", F.col("searched")), sentences)))
-        .withColumn("pieces", F.array_distinct(F.concat("blocks", "lines", "sentences")))
-        .withColumn("pieces", F.expr(f"filter(pieces, piece -> {may_match('piece')})"))
+        .withColumn("blocks", F.array_union("blocks", F.expr("filter(lines, (line, at) -> possible[at])")))
+        .withColumn("sentences", F.flatten(F.transform("blocks", sentences)))
+        .withColumn("wrapped", F.filter(F.split("text", SENTENCE_END), lambda sentence: sentence.contains("\n")))
         .withColumn("whole", F.expr(r"if(is_license_file, array_append(split(text, r'\n\s*\n'), text), array())"))
-        .withColumn("notices", F.concat("pieces", "whole"))
-        .withColumn("notices", F.array_distinct(F.transform("notices", lambda notice: _wording(notice))))
-        .drop("text", "searched", "lines", "legal", "possible", "blocks", "sentences", "pieces", "whole")
+        .withColumn("pieces", F.array_distinct(F.concat("blocks", "sentences", "wrapped", "whole")))
+        .withColumn("notices", F.array_join(F.array_distinct(F.transform("pieces", _wording)), "\n"))
+        .drop("text", "lines", "legal", "possible", "blocks", "sentences", "wrapped", "pieces", "whole")
     )
 
 
+def _within_reach(rows: DataFrame, postings: DataFrame, unseen_idf: float, min_cosine: float) -> DataFrame:
+    """Turn ``notices`` into an array, without the wordings that provably stay below ``min_cosine``."""
+    limit_batches(rows.sparkSession)
+    vocabulary = postings.select("term", "idf", F.array_max("postings.unit").alias("unit")).toArrow()
+    worker = partial(_keep_reachable, vocabulary=vocabulary, unseen_idf=unseen_idf, min_cosine=min_cosine)
+    return rows.mapInArrow(worker, rows.withColumn("notices", F.split("notices", "\n")).schema.toNullable())
+
+
+def _keep_reachable(
+    batches: Batches, vocabulary: pa.Table, unseen_idf: float, min_cosine: float
+) -> Iterator[pa.RecordBatch]:
+    for batch in by_size(batches, "notices", SLICE_BYTES):
+        notices = pc.split_pattern(batch["notices"], "\n")
+        # The slack covers the rounding of cosines.
+        reachable = _cosine_bounds(notices.values, vocabulary, unseen_idf) >= min_cosine - 1e-6
+        kept = pa.ListArray.from_arrays(offsets_of(reachable)[notices.offsets], notices.values.filter(reachable))
+        yield batch.set_column(batch.schema.get_field_index("notices"), "notices", kept)
+
+
+def _cosine_bounds(wordings: pa.Array, vocabulary: pa.Table, unseen_idf: float) -> np.ndarray:
+    """For each wording, a cosine that no template can exceed.
+
+    Its product with a template is at most the length of its part within the ``vocabulary``, and at most what it would
+    be if that template had the largest ``unit`` weight of every term.
+    """
+    split = pc.split_pattern(wordings, " ")
+    words, owner = split.values, pc.list_parent_indices(split).to_numpy()
+    paired = owner[:-1] == owner[1:]
+    pairs = pc.binary_join_element_wise(words[:-1], words[1:], pa.scalar(" ", words.type)).filter(paired)
+    terms = pa.concat_arrays([words, pairs]).dictionary_encode()
+    cells = np.concatenate([owner, owner[1:][paired]]) * len(terms.dictionary) + terms.indices.to_numpy()
+    cells, times = np.unique(cells, return_counts=True)
+    wording, term = np.divmod(cells, len(terms.dictionary))
+
+    known = pc.index_in(terms.dictionary, vocabulary["term"])
+    idf, unit = (vocabulary[name].take(known).fill_null(0).to_numpy()[term] for name in ("idf", "unit"))
+    weight = (1 + np.log(times)) * np.where(unit > 0, idf, unseen_idf)
+    shared, norm = (np.sqrt(np.bincount(wording, part**2)) for part in (weight * (unit > 0), weight))
+    return np.minimum(shared, np.bincount(wording, weight * unit)) / norm
+
+
 def _wording(text: Column) -> Column:
     """Lower-case words and version numbers, without comment marks, punctuation or line breaks."""
-    return F.array_join(F.regexp_extract_all(F.lower(text), F.lit(TOKEN), 0), " ")
+    return F.array_join(F.regexp_extract_all(F.lower(text), F.lit(PHRASE), 0), " ")
 
 
 def _term_frequencies(wordings: DataFrame) -> DataFrame:
@@ -100,7 +153,8 @@ def _term_frequencies(wordings: DataFrame) -> DataFrame:
 
 def _postings(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> DataFrame:
     """Each term's ``idf``, and for each template that has it, its unit weight and the template's count of numbers."""
-    texts = spark.createDataFrame(templates, "license string, text string")
+    listed = pa.table({"license": [name for name, _ in templates], "text": [text for _, text in templates]})
+    texts = spark.createDataFrame(listed, "license string, text string")
     wordings = texts.select("license", _wording(F.col("text")).alias("wording")).distinct()
     having = F.count("*").over(Window.partitionBy("term"))
     weight = F.col("tf") * F.col("idf")
@@ -115,6 +169,10 @@ def _postings(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> Data
     )
 
 
+def _unseen_idf(templates: Sequence[tuple[str, str]]) -> float:
+    return 1 + math.log(1 + len(templates))
+
+
 def _best(match: Column | str = "match") -> Column:
     return F.max(match).alias("match")
 
@@ -128,7 +186,7 @@ def match_wordings(wordings: DataFrame, templates: Sequence[tuple[str, str]], mi
     """
     # The templates are a list held by the caller, which bounds the broadcast.
     postings = F.broadcast(_postings(wordings.sparkSession, templates))
-    weight = F.col("tf") * F.coalesce("idf", F.lit(1 + math.log(1 + len(templates))))
+    weight = F.col("tf") * F.coalesce("idf", F.lit(_unseen_idf(templates)))
     vectors = _term_frequencies(wordings.distinct()).join(postings, "term", "left").withColumn("weight", weight)
     norms = vectors.groupBy("wording").agg(F.sqrt(F.sum(F.pow("weight", 2))).alias("norm"))
     products = (
@@ -184,8 +242,9 @@ def scan_licenses(
             "is_license_file": F.coalesce(F.try_element_at("steps", F.lit(-1)).rlike(LICENSE_FILE), F.lit(False)),
         }
     )
-    telling = _telling_terms(files.sparkSession, templates, min_cosine)
-    rows = materialize(_notices(located.drop("steps"), telling), "notices")
+    postings = _postings(files.sparkSession, templates)
+    worded = _notices(located.drop("steps"), _telling_terms(postings, min_cosine))
+    rows = materialize(_within_reach(worded, postings, _unseen_idf(templates), min_cosine), "notices")
     notices = rows.select("row", F.explode("notices").alias("wording"))
     matches = match_wordings(notices.select("wording"), templates, min_cosine)
     own = join_lookup(notices.withColumn("wording", F.xxhash64("wording")), matches, ["wording"])

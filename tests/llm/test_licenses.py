@@ -8,6 +8,7 @@ from collections import Counter
 
 import pytest
 
+from cropmart.llm import licenses
 from cropmart.llm.license_templates import RIGHTS_RESERVED, TEMPLATES, UNRECOGNISED
 from cropmart.llm.licenses import scan_licenses
 from tests.llm.made_up import prose, with_clashing_columns
@@ -109,3 +110,28 @@ def test_a_notice_without_any_legal_word_is_found_by_the_terms_of_its_template(s
 def test_a_version_without_a_template_is_told_from_its_nearest_relative(spark):
     found = scan(spark, [(1, "r", "a.py", APACHE), (2, "r", "b.py", APACHE.replace("2.0", "1.1"))])
     assert rows_of(found, "doc_id", "license", "same_version") == [(1, "Apache-2.0", True), (2, "Apache-2.0", False)]
+
+
+def test_prose_that_merely_uses_legal_words_never_reaches_the_join_on_terms(spark, monkeypatch):
+    draw, joined, match_wordings = random.Random(3), [], licenses.match_wordings
+
+    def watched(wordings, *arguments):
+        joined.extend(rows_of(wordings))
+        return match_wordings(wordings, *arguments)
+
+    monkeypatch.setattr(licenses, "match_wordings", watched)
+    texts = [MIT] + [f"{prose(draw, 30)} the right conditions {prose(draw, 30)}".replace(".", "") for _ in range(50)]
+    found = scan(spark, [(n, "r", f"{n}.txt", " ".join(text.split())) for n, text in enumerate(texts)])
+    assert rows_of(found, "doc_id", "license") == [(n, None if n else "MIT") for n in range(len(texts))]
+    assert joined == [("released under the mit license",)]
+
+
+def test_a_threshold_keeps_exactly_the_notices_whose_cosine_reaches_it(spark):
+    draw = random.Random(4)
+    wordings = [re.findall(r"\w+", text) for _, text in TEMPLATES[:-1]]
+    diluted = [words + draw.choices(["rain", "soy", *words], k=added) for words in wordings for added in (0, 3, 9, 27)]
+    files = [(n, "r", f"{n}.txt", " ".join(words)) for n, words in enumerate(diluted)]
+    every = rows_of(scan(spark, files, min_cosine=0.0), "doc_id", "license", "cosine")
+    middle = sorted(cosine for *_, cosine in every)[len(every) // 2]
+    found = scan(spark, files, min_cosine=middle).where("license IS NOT NULL")
+    assert rows_of(found, "doc_id", "license", "cosine") == [row for row in every if row[2] >= middle]
