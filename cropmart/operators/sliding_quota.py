@@ -1,8 +1,9 @@
 """An exact sliding-window quota over a log of events.
 
 An event is admitted if fewer than ``cap`` *admitted* events of its key lie within the window before it. Every
-decision depends on earlier ones, so no window function can state the rule, and sorting a key's events into one
-task would not survive a flood. The work is arranged so that the events themselves never gather:
+decision depends on earlier ones, so no window function can state the rule. The events of ordinary keys are shuffled
+once, sorted, and decided as they stream through their task. That would not survive a flood, so for busy keys the work
+is arranged so that the events themselves never gather:
 
 1. Events are counted per key and instant, and the counts are packed into one row per frame, a frame being one window
    long. The clock's resolution bounds the size of such a row, however heavy the traffic.
@@ -13,8 +14,9 @@ task would not survive a flood. The work is arranged so that the events themselv
    hands to the next is its last frame's grants, at most ``cap`` slots.
 5. Each event looks up its frame's grants. If its instant got only some of the slots it asked for, ids decide.
 
-Events have a unique ``event_id``, a timestamp ``ts`` and non-null keys, and are decided in order of ``ts``, then
-``event_id``. They are read more than once, so they should come from a stored table.
+Events have an ``event_id``, a timestamp ``ts`` and non-null keys, and are decided in order of ``ts``, then
+``event_id``. Rows with equal ids are copies, and count as one. They are read more than once, so they should come from
+a stored table.
 """
 
 from __future__ import annotations
@@ -31,6 +33,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cropmart.functions.dates import frame_number, micros
+from cropmart.operators.busy_keys import by_key_size
 from cropmart.operators.merge import union_all
 from cropmart.operators.ranking import first_per_group
 from cropmart.storage.scratch import materialize
@@ -53,7 +56,7 @@ class Quota:
 
 def admitted_events(events: DataFrame, keys: Sequence[str], quota: Quota) -> DataFrame:
     """The ``event_id`` of each admitted event, with the ``slots_used`` by its key when it came."""
-    placed = _with_grants(events, keys, quota, calm_too=True)
+    placed = _with_grants(materialize(events.distinct(), "events"), keys, quota, calm_too=True)
     return _winners(placed.where("grant.slots > 0"), keys, quota).selectExpr(
         "event_id", "grant.in_use + place - 1 AS slots_used"
     )
@@ -61,11 +64,53 @@ def admitted_events(events: DataFrame, keys: Sequence[str], quota: Quota) -> Dat
 
 def with_admitted(events: DataFrame, keys: Sequence[str], quota: Quota) -> DataFrame:
     """Add ``admitted`` to every event. This is the cheaper question, since calm frames need no grants."""
-    placed = _with_grants(events, keys, quota, calm_too=False)
-    divided = _winners(placed.where("grant.slots < grant.asked"), keys, quota)
-    last_winners = divided.groupBy(*keys, "ts").agg(F.max("event_id").alias("last_winner"))
-    admitted = "lucky IS NULL OR (grant IS NOT NULL AND event_id <= coalesce(last_winner, event_id)) AS admitted"
-    return placed.join(materialize(last_winners, "ties"), [*keys, "ts"], "left").selectExpr(*events.columns, admitted)
+
+    def ordinary(rows: DataFrame) -> DataFrame:
+        return _with_slots_used(rows, keys, quota).selectExpr(*rows.columns, f"slots_used < {quota.cap} AS admitted")
+
+    def busy(rows: DataFrame) -> DataFrame:
+        placed = _with_grants(materialize(rows.distinct(), "events"), keys, quota, calm_too=False)
+        divided = _winners(placed.where("grant.slots < grant.asked"), keys, quota)
+        last_winners = divided.groupBy(*keys, "ts").agg(F.max("event_id").alias("last_winner"))
+        admitted = "lucky IS NULL OR (grant IS NOT NULL AND event_id <= coalesce(last_winner, event_id)) AS admitted"
+        return placed.join(materialize(last_winners, "ties"), [*keys, "ts"], "left").selectExpr(*rows.columns, admitted)
+
+    return by_key_size(events, keys, "event_id", ordinary, busy)
+
+
+def _with_slots_used(events: DataFrame, keys: Sequence[str], quota: Quota) -> DataFrame:
+    """Add ``slots_used`` to events that are partitioned by key, and drop their copies."""
+    # A leading hash spares the sort most comparisons of keys that begin alike.
+    hashed = events.withColumn("_hash", F.xxhash64(*keys))
+    in_order = hashed.sortWithinPartitions("_hash", *keys, "ts", "event_id").drop("_hash")
+    schema = events.withColumn("slots_used", F.lit(0)).schema.toNullable()
+    return in_order.mapInArrow(partial(replay_events, keys=keys, cap=quota.cap, window=micros(quota.window)), schema)
+
+
+def replay_events(
+    batches: Iterator[pa.RecordBatch], keys: Sequence[str], cap: int, window: int
+) -> Iterator[pa.RecordBatch]:
+    """Count the slots in use along a partition's sorted events. Only the held slots pass from batch to batch."""
+    held, before = np.empty(0, dtype=np.int64), None
+    for batch in filter(len, batches):
+        earlier = pa.concat_batches([(before or batch)[:1], batch[:-1]])
+        is_first = batch["event_id"].to_numpy() != earlier["event_id"].to_numpy()
+        is_first[0] |= before is None
+
+        # Lay all keys on one time line, a window apart. Held slots ask again, and fit under the cap.
+        waited = pc.subtract(batch["ts"], earlier["ts"]).cast(pa.int64()).to_numpy()
+        gaps = np.where(_agree(earlier, batch, keys), np.minimum(waited, window), window)
+        clock = np.concatenate([held, gaps.cumsum()])
+        asked = np.concatenate([np.ones_like(held), is_first])
+        edges = np.concatenate([[0], np.flatnonzero(np.diff(clock // window)) + 1, [len(clock)]])
+        crowded = np.flatnonzero(clock[cap:] - clock[:-cap] < window) + cap
+        contested = np.unique(edges.searchsorted(crowded, side="right") - 1)
+        granted = _grant_frames(clock, asked, edges, contested, held[:0], cap, window)
+
+        slots = clock[granted > 0]
+        in_use = granted.cumsum() - granted - slots.searchsorted(clock - window, side="right")
+        yield batch.append_column("slots_used", pa.array(in_use[len(held) :], pa.int32())).filter(is_first)
+        held, before = slots[slots > clock[-1] - window] - clock[-1], batch.slice(len(batch) - 1)
 
 
 def _winners(placed: DataFrame, keys: Sequence[str], quota: Quota) -> DataFrame:
@@ -174,8 +219,11 @@ def _follows(before: pa.RecordBatch | None, batch: pa.RecordBatch, keys: Sequenc
     """Whether each row is the frame right after the row before it, in the same chunk of the same key."""
     names = ["frame", "chunk", *keys]
     earlier = pa.concat_batches([(before or batch).select(names)[:1], batch.select(names)[:-1]])
-    same = [pc.equal(earlier[name], batch[name]).to_numpy(zero_copy_only=False) for name in names[1:]]
-    return np.all(same, axis=0) & (earlier["frame"].to_numpy() + 1 == batch["frame"].to_numpy())
+    return _agree(earlier, batch, names[1:]) & (earlier["frame"].to_numpy() + 1 == batch["frame"].to_numpy())
+
+
+def _agree(one: pa.RecordBatch, other: pa.RecordBatch, names: Sequence[str]) -> np.ndarray:
+    return np.all([pc.equal(one[name], other[name]).to_numpy(zero_copy_only=False) for name in names], axis=0)
 
 
 def _grant_frames(

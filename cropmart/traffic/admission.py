@@ -13,7 +13,7 @@ from cropmart.operators.merge import union_all
 from cropmart.operators.sliding_quota import Quota, admitted_events, with_admitted
 from cropmart.storage.scratch import materialize
 from cropmart.tables import Table
-from cropmart.traffic.events import distinct_events
+from cropmart.traffic.events import describe
 
 EXEMPT = "exempt"
 CLIENT_LIMITED = "client_limited"
@@ -48,8 +48,8 @@ DEFAULT_RULES = AdmissionRules()
 
 
 def admission_events(request_log: DataFrame) -> DataFrame:
-    """The log's distinct events, stored once in the narrow form that the quotas read several times."""
-    return materialize(distinct_events(request_log, *CLIENT, "is_health_check", "authorized"), "events")
+    """The log's events in the narrow form that the quotas read. Copies stay, since a quota's own sort drops them."""
+    return describe(request_log).select("event_id", "ts", *CLIENT, "is_health_check", "authorized")
 
 
 def label_outcomes(events: DataFrame, rules: AdmissionRules = DEFAULT_RULES) -> DataFrame:
@@ -58,7 +58,7 @@ def label_outcomes(events: DataFrame, rules: AdmissionRules = DEFAULT_RULES) ->
     entitled = F.col("accepted") & F.col("authorized")
     decided = with_admitted(screened.where(entitled), INSTANCE, rules.per_instance)
     parts = (
-        (events.where("is_health_check"), F.lit(EXEMPT)),
+        (events.where("is_health_check").distinct(), F.lit(EXEMPT)),
         (screened.where(~entitled), F.when(F.col("accepted"), UNAUTHORIZED).otherwise(CLIENT_LIMITED)),
         (decided, F.when(F.col("admitted"), ACCEPTED).otherwise(INSTANCE_LIMITED)),
     )
@@ -74,7 +74,7 @@ def client_decisions(events: DataFrame, quota: Quota) -> DataFrame:
 def shared_quota_decisions(events: DataFrame, quota: Quota) -> DataFrame:
     """Like ``client_decisions`` with one quota over all instances, and the ``slots_used`` when each event came."""
     counted = events.where(~F.col("is_health_check"))
-    return counted.join(admitted_events(counted, ["client_key"], quota), "event_id", "left").select(
+    return counted.distinct().join(admitted_events(counted, ["client_key"], quota), "event_id", "left").select(
         "event_id",
         "client_key",
         F.col("slots_used").isNotNull().alias("accepted"),

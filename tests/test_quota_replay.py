@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from cropmart.operators import sliding_quota
-from cropmart.operators.sliding_quota import CHUNK_FRAMES, RUN_UP_FRAMES, Quota, replay_chunks
+from cropmart.operators.sliding_quota import CHUNK_FRAMES, RUN_UP_FRAMES, Quota, replay_chunks, replay_events
 from tests.brute_force import slots_seen
 from tests.support import at, frame, rows_of
 
@@ -71,3 +71,23 @@ def test_a_chunk_holds_one_day_of_a_key_and_its_run_up(spark):
     sizes = dict(rows_of(sliding_quota.in_chunks(frames).groupBy("chunk").count()))
     assert sorted(sizes) == list(range(-1, 31))
     assert max(sizes.values()) == CHUNK_FRAMES + RUN_UP_FRAMES
+
+
+@settings(max_examples=500, deadline=None, database=None, derandomize=True)
+@given(
+    st.lists(st.tuples(st.integers(0, 2), st.integers(-WINDOW, 3 * WINDOW), st.integers(1, 3)), max_size=60),
+    st.integers(1, 6),
+    st.integers(1, 40),
+)
+def test_sorted_events_follow_the_rule_and_copies_count_once(hits, cap, batch_rows):
+    rows, expected, admitted = [], [], []
+    for event_id, (key, instant, copies) in enumerate(sorted(hits)):
+        rows += [dict(event_id=event_id, key=key, ts=instant)] * copies
+        in_use = sum(key == other and instant - earlier < WINDOW for other, earlier in admitted)
+        admitted += [(key, instant)] * (in_use < cap)
+        expected.append((event_id, in_use))
+
+    schema = pa.schema({"event_id": pa.int64(), "key": pa.int64(), "ts": pa.timestamp("us", "UTC")})
+    batches = pa.Table.from_pylist(rows, schema).to_batches(batch_rows)
+    replayed = [row for batch in replay_events(iter(batches), ["key"], cap, WINDOW) for row in batch.to_pylist()]
+    assert [(row["event_id"], row["slots_used"]) for row in replayed] == expected
