@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cropmart.functions.dates import frame_number
+from cropmart.operators.busy_keys import by_key_size
 from cropmart.operators.joins import join_salted
 from cropmart.operators.merge import union_all
 from cropmart.operators.sliding_quota import Quota, admitted_events, with_admitted
@@ -85,32 +86,40 @@ def shared_quota_decisions(events: DataFrame, quota: Quota) -> DataFrame:
 def refusal_runs(outcomes: DataFrame, min_length: int = 10, rules: AdmissionRules = DEFAULT_RULES) -> DataFrame:
     """Each client's unbroken series of refusals on an instance. Only an accepted request ends one.
 
-    Refusals belong to the same run if equally many of the client's requests were accepted before them. That count
-    comes from a summary per client and quota window, whose list of acceptances the quota itself bounds, so the
-    refusals of a client never have to meet in one task.
+    Refusals belong to the same run if equally many of the client's requests were accepted before them. For an
+    ordinary client that is a running count. For a busy one it comes from a summary per quota window, whose list of
+    acceptances the quota itself bounds, so that its refusals never have to meet in one task.
     """
     position = F.struct("ts", "event_id")
     is_accepted = F.col("outcome") == ACCEPTED
-    framed = outcomes.where(F.col("outcome") != EXEMPT).withColumn(
-        "frame", frame_number(F.col("ts"), rules.per_client.window)
-    )
-    so_far = Window.partitionBy(*CLIENT).orderBy("frame")
-    frames = (
-        framed.groupBy(*CLIENT, "frame")
-        .agg(F.collect_list(F.when(is_accepted, position)).alias("accepted"), F.bool_and(is_accepted).alias("calm"))
-        .withColumn("accepted_by_end", F.sum(F.size("accepted")).over(so_far))
-        .where(~F.col("calm"))
-    )
-    run = F.col("accepted_by_end") - F.size(F.filter("accepted", lambda accepted: accepted > position))
-    runs = (
-        join_salted(framed.where(~is_accepted), frames, [*CLIENT, "frame"], "event_id", rows_per_salt=20_000)
-        .groupBy(*CLIENT, run.alias("run"))
-        .agg(
+
+    def summarise(refusals: DataFrame) -> DataFrame:
+        return refusals.groupBy(*CLIENT, "run").agg(
             F.min(position)["event_id"].alias("first_event_id"),
             F.min("ts").alias("first_ts"),
             F.max("ts").alias("last_ts"),
             F.count_if(F.col("outcome") == UNAUTHORIZED).alias("unauthorized"),
             F.count_if(F.col("outcome") != UNAUTHORIZED).alias("rate_limited"),
         )
-    )
+
+    def ordinary(rows: DataFrame) -> DataFrame:
+        in_order = Window.partitionBy(F.xxhash64(*CLIENT), *CLIENT).orderBy("ts", "event_id")
+        run = F.count_if(is_accepted).over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        return summarise(rows.withColumn("run", run).where(~is_accepted))
+
+    def busy(rows: DataFrame) -> DataFrame:
+        framed = materialize(rows, "busy").withColumn("frame", frame_number(F.col("ts"), rules.per_client.window))
+        so_far = Window.partitionBy(*CLIENT).orderBy("frame")
+        frames = (
+            framed.groupBy(*CLIENT, "frame")
+            .agg(F.collect_list(F.when(is_accepted, position)).alias("accepted"), F.bool_and(is_accepted).alias("calm"))
+            .withColumn("accepted_by_end", F.sum(F.size("accepted")).over(so_far))
+            .where(~F.col("calm"))
+        )
+        run = F.col("accepted_by_end") - F.size(F.filter("accepted", lambda accepted: accepted > position))
+        refusals = join_salted(framed.where(~is_accepted), frames, [*CLIENT, "frame"], "event_id", rows_per_salt=20_000)
+        return summarise(refusals.withColumn("run", run))
+
+    counted = outcomes.where(F.col("outcome") != EXEMPT).select(*REQUEST_OUTCOMES.columns)
+    runs = by_key_size(counted, CLIENT, "event_id", ordinary, busy)
     return runs.where(F.col("unauthorized") + F.col("rate_limited") >= min_length).drop("run")

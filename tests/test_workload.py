@@ -51,3 +51,8 @@ def test_a_busy_key_is_spread_and_the_others_get_more_tasks_as_they_grow(spark,
 def test_labelling_ordinary_traffic_stores_one_table_before_its_result(spark, even_log, written):
     assert service.label_request_outcomes(spark, even_log).count() == EVENTS
     assert written.total() == 2 * EVENTS
+
+
+def test_the_refusal_runs_of_ordinary_clients_take_one_shuffle(spark, even_log, capsys):
+    service.refusal_runs(spark, even_log).explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
