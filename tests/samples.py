@@ -31,3 +31,12 @@ def weather_body(dates, rain, et0):
 
 def price_body(*points):
     return json.dumps({"value": [{"VALDATA": date, "VALVALOR": price} for date, price in points]})
+
+
+class BatchSizeEncoder:
+    """Fills every vector with the number of texts that it was asked to encode at once."""
+
+    identity = "batch size"
+
+    def load(self):
+        return lambda texts: [[len(texts)] * 384] * len(texts)

@@ -6,9 +6,12 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from cropmart import tables
 from cropmart.operators import busy_keys
-from cropmart.plans import service
+from cropmart.plans import loading, service
+from cropmart.storage.warehouse import Warehouse
 from cropmart.tables import REQUEST_LOG
+from tests.samples import BatchSizeEncoder
 from tests.support import at, rows_of, write_inputs
 
 EVENTS = 6_000
@@ -56,3 +59,12 @@ def test_labelling_ordinary_traffic_stores_one_table_before_its_result(spark, ev
 def test_the_refusal_runs_of_ordinary_clients_take_one_shuffle(spark, even_log, capsys):
     service.refusal_runs(spark, even_log).explain()
     assert capsys.readouterr().out.count("Exchange") == 1
+
+
+def test_a_rebuild_encodes_its_dictionary_a_few_texts_at_a_time(spark, tmp_path, warehouse):
+    feeds = (tables.PRODUCTION_PAYLOADS, tables.WEATHER_PAYLOADS, tables.PRICE_PAYLOADS, tables.PRICE_SERIES)
+    entries = [(n, "object", f"text {n}") for n in range(2_000)]
+    folder = write_inputs(tmp_path / "input", dict.fromkeys(feeds, ()) | {tables.DICTIONARY_ENTRIES: entries})
+    loading.rebuild_warehouse(spark, folder, warehouse.root, encoder=BatchSizeEncoder())
+    index = Warehouse(spark, warehouse.root).read(tables.DATA_DICTIONARY)
+    assert rows_of(index.selectExpr("count(*)", "max(embedding[0]) <= 256")) == [(2_000, True)]
