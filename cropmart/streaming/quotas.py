@@ -128,13 +128,14 @@ class QuotaStream(ABC):
 
         # Slot holders are earlier than every new event and within the caps, so they win their slots again.
         holders = self.warehouse.read(self.slots).withColumn("is_health_check", F.lit(False))
-        admitted = self._decide(changes, union_all([events.where(settled & ~late), holders]), is_new, late_events)
+        due = union_all([events.where(settled & ~late).drop("received_at"), holders])
         window = max(self.rules.per_client.window, self.rules.per_instance.window)
-        changes.replace(self.slots, admitted.where(settles_at + micros(window) > clock))
+        recent = settles_at + micros(window) > clock
+        changes.replace(self.slots, self._decide(changes, due, is_new, recent, late_events))
 
     @abstractmethod
-    def _decide(self, changes: Transaction, due: DataFrame, is_new: Column, late: DataFrame) -> DataFrame:
-        """Decide ``due``, stage the results of its new events, and return the rows of ``slots`` that it took."""
+    def _decide(self, changes: Transaction, due: DataFrame, new: Column, recent: Column, late: DataFrame) -> DataFrame:
+        """Decide ``due``, stage the results of its ``new`` events, and return the ``slots`` of its ``recent`` ones."""
 
 
 class ClientQuotaStream(QuotaStream):
@@ -143,10 +144,10 @@ class ClientQuotaStream(QuotaStream):
     name = "client_quota"
     results = CLIENT_DECISIONS
 
-    def _decide(self, changes: Transaction, due: DataFrame, is_new: Column, late: DataFrame) -> DataFrame:
+    def _decide(self, changes: Transaction, due: DataFrame, new: Column, recent: Column, late: DataFrame) -> DataFrame:
         decided = materialize(admission.client_decisions(due, self.rules.per_client), "decided")
-        changes.append(CLIENT_DECISIONS, decided.where(is_new))
-        return decided.where("accepted").withColumn("authorized", F.lit(False))
+        changes.append(CLIENT_DECISIONS, decided.where(new))
+        return decided.where(F.col("accepted") & recent).withColumn("authorized", F.lit(False))
 
 
 class OutcomeStream(QuotaStream):
@@ -155,11 +156,14 @@ class OutcomeStream(QuotaStream):
     name = "outcomes"
     results = HOURLY_OUTCOMES
 
-    def _decide(self, changes: Transaction, due: DataFrame, is_new: Column, late: DataFrame) -> DataFrame:
-        decided = materialize(admission.label_outcomes(due, self.rules), "decided")
-        news = union_all([decided.where(is_new), late.withColumn("outcome", F.lit(LATE))])
-        tallies = news.withColumns({"hour_start": frame_start(F.col("ts"), timedelta(hours=1)), "requests": F.lit(1)})
-        changes.add_to(HOURLY_OUTCOMES, tallies)
-
-        holders = decided.where(~F.col("outcome").isin(admission.EXEMPT, admission.CLIENT_LIMITED))
-        return holders.withColumn("authorized", F.col("outcome") == admission.ACCEPTED)
+    def _decide(self, changes: Transaction, due: DataFrame, new: Column, recent: Column, late: DataFrame) -> DataFrame:
+        outcome = F.col("outcome")
+        decided = union_all([admission.label_outcomes(due, self.rules), late.withColumn("outcome", F.lit(LATE))])
+        # Only the events that still hold a slot keep a row of their own. All others are stored as counts.
+        holds_slot = recent & ~outcome.isin(admission.EXEMPT, admission.CLIENT_LIMITED, LATE)
+        holder = [F.when(holds_slot, F.col(name)).alias(name) for name in ("event_id", "ts", "client_key")]
+        hour = frame_start(F.col("ts"), timedelta(hours=1)).alias("hour_start")
+        requests = F.count_if(new | (outcome == LATE)).alias("requests")
+        tallies = materialize(decided.groupBy("instance_name", hour, "outcome", *holder).agg(requests), "tallies")
+        changes.add_to(HOURLY_OUTCOMES, tallies.where("requests > 0"))
+        return tallies.where("event_id IS NOT NULL").withColumn("authorized", outcome == admission.ACCEPTED)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from cropmart import tables
 from cropmart.operators import busy_keys
-from cropmart.plans import loading, service
+from cropmart.plans import backfills, loading, service
 from cropmart.storage.warehouse import Warehouse
 from cropmart.tables import REQUEST_LOG
 from tests.samples import BatchSizeEncoder
@@ -68,3 +68,10 @@ def test_a_rebuild_encodes_its_dictionary_a_few_texts_at_a_time(spark, tmp_path,
     loading.rebuild_warehouse(spark, folder, warehouse.root, encoder=BatchSizeEncoder())
     index = Warehouse(spark, warehouse.root).read(tables.DATA_DICTIONARY)
     assert rows_of(index.selectExpr("count(*)", "max(embedding[0]) <= 256")) == [(2_000, True)]
+
+
+def test_streamed_outcomes_are_counted_before_they_are_stored(spark, even_log, written):
+    counts = backfills.stream_request_outcomes(spark, even_log, deliveries=1)
+    assert rows_of(counts.groupBy("outcome").sum("requests")) == [("accepted", EVENTS)]
+    # The delivery, the batch, and the client quota's decisions.
+    assert sum(rows > EVENTS / 2 for rows in written.values()) == 3
