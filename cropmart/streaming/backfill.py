@@ -127,7 +127,8 @@ class Backlog:
 def _by_time(rows: DataFrame, instant: Column, deliveries: int) -> Column:
     shares = [step / deliveries for step in range(1, deliveries)]
     cuts = rows.select(instant.alias("instant")).approxQuantile("instant", shares, 0.03 / deliveries) if shares else []
-    return F.size(F.filter(F.lit([int(cut) for cut in cuts]).cast("array<bigint>"), lambda cut: instant > cut))
+    passed = [F.when(instant > int(cut), number) for number, cut in enumerate(cuts, start=1)]
+    return F.coalesce(*reversed(passed), F.lit(0))
 
 
 def backfill(start: Callable[..., StreamingQuery], *backlogs: Backlog) -> None:

@@ -107,7 +107,8 @@ class QuotaStream(ABC):
             self._settle(changes, self.warehouse.read(self.unsettled), -_NEVER)
 
     def _gather(self, arrivals: DataFrame) -> DataFrame:
-        return arrivals.unionByName(self.warehouse.read(self.unsettled)).distinct()
+        """All events that are still to be settled. Copies stay, since a quota's own sort drops them."""
+        return arrivals.unionByName(self.warehouse.read(self.unsettled))
 
     def _take(self, changes: Transaction, events: DataFrame) -> None:
         latest = events.agg(F.max(F.unix_micros("received_at"))).first()[0]
@@ -122,8 +123,8 @@ class QuotaStream(ABC):
         is_new = settles_at >= self._clock
         late = is_late(self.lateness) | ~is_new
         settled = F.when(late, F.unix_micros("received_at")).otherwise(settles_at) < clock
-        late_events = events.where(settled & late)
-        changes.replace(self.unsettled, events.where(~settled))
+        late_events = events.where(settled & late).distinct()
+        changes.replace(self.unsettled, events.where(~settled).distinct())
         changes.append(self.late_events, late_events)
 
         # Slot holders are earlier than every new event and within the caps, so they win their slots again.

@@ -10,9 +10,10 @@ from cropmart import tables
 from cropmart.operators import busy_keys
 from cropmart.plans import backfills, loading, service
 from cropmart.storage.warehouse import Warehouse
+from cropmart.streaming import quotas
 from cropmart.tables import REQUEST_LOG
 from tests.samples import BatchSizeEncoder
-from tests.support import at, rows_of, write_inputs
+from tests.support import at, frame, rows_of, write_inputs
 
 EVENTS = 6_000
 
@@ -75,3 +76,15 @@ def test_streamed_outcomes_are_counted_before_they_are_stored(spark, even_log, w
     assert rows_of(counts.groupBy("outcome").sum("requests")) == [("accepted", EVENTS)]
     # The delivery, the batch, and the client quota's decisions.
     assert sum(rows > EVENTS / 2 for rows in written.values()) == 3
+
+
+def test_a_streamed_batch_is_stored_without_a_shuffle_yet_its_copies_count_once(spark, tmp_path, warehouse, capsys):
+    job = quotas.ClientQuotaStream(warehouse)
+    job._gather(frame(spark, job.unsettled, [(1, at(0))])).explain()
+    assert "Exchange" not in capsys.readouterr().out
+
+    times = [(0, 0), (0, 700), (2_000, 2_000)]
+    log = [(n, at(sent), at(came), "a", "c", None, "/mcp", True) for n, (sent, came) in enumerate(times)]
+    decided = backfills.stream_client_quota(spark, write_inputs(tmp_path, {REQUEST_LOG: log * 40}), warehouse.root, 1)
+    assert rows_of(decided, "event_id", "accepted") == [(0, True), (2, True)]
+    assert rows_of(Warehouse(spark, warehouse.root).read(job.late_events), "event_id") == [(1,)]
