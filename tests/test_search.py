@@ -12,7 +12,7 @@ from cropmart.search import cell_index, dictionary, routing
 from cropmart.search.encoders import HashingEncoder
 from cropmart.storage.inputs import read_table
 from cropmart.storage.warehouse import Warehouse
-from tests.samples import harvest
+from tests.samples import BatchSizeEncoder, harvest
 from tests.support import at, frame, read_records, rows_of, tuples, write_inputs
 
 
@@ -171,3 +171,12 @@ def test_the_last_72_hours_of_the_whole_log_are_held_out(spark):
         (3, "unlabelled", "prices"),
     ]
     assert rows_of(routing.route(searches, routing.train_router(searches.limit(0))), "predicted_tool") == [(None,)] * 3
+
+
+def test_a_large_dictionary_is_encoded_a_few_texts_at_a_time_and_stays_in_order(spark, tmp_path):
+    texts = [f"rain in year {n % 1_500}" for n in range(2_000)]
+    folder = write_inputs(tmp_path, {tables.DICTIONARY_ENTRIES: [(n, "object", text) for n, text in enumerate(texts)]})
+    sizes = questions.index_dictionary(spark, folder, encoder=BatchSizeEncoder())
+    assert rows_of(sizes.selectExpr("count(*)", "max(embedding[0]) <= 256")) == [(2_000, True)]
+    vectors = HashingEncoder().load()(texts).round(6).astype(np.float32).tolist()
+    assert rows_of(questions.index_dictionary(spark, folder), "entry_id", "embedding") == list(enumerate(vectors))
