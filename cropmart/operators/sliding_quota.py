@@ -54,12 +54,21 @@ class Quota:
             raise ValueError(f"a quota needs a positive cap and window, got {self}")
 
 
-def admitted_events(events: DataFrame, keys: Sequence[str], quota: Quota) -> DataFrame:
-    """The ``event_id`` of each admitted event, with the ``slots_used`` by its key when it came."""
-    placed = _with_grants(materialize(events.distinct(), "events"), keys, quota, calm_too=True)
-    return _winners(placed.where("grant.slots > 0"), keys, quota).selectExpr(
-        "event_id", "grant.in_use + place - 1 AS slots_used"
-    )
+def admitted_events(events: DataFrame, keys: Sequence[str], quota: Quota, refused_too: bool = False) -> DataFrame:
+    """The ``event_id`` of each admitted event, with the ``slots_used`` by its key when it came.
+
+    With ``refused_too`` it gives every event and all its columns. A refused one is one that found all slots used.
+    """
+
+    def busy(rows: DataFrame) -> DataFrame:
+        stored = materialize(rows.distinct(), "events")
+        placed = _with_grants(stored, keys, quota, calm_too=True)
+        winners = _winners(placed.where("grant.slots > 0"), keys, quota)
+        counts = winners.selectExpr("event_id", "grant.in_use + place - 1 AS slots_used")
+        return stored.join(counts, "event_id", "left").fillna(quota.cap, "slots_used")
+
+    counted = by_key_size(events, keys, "event_id", partial(_with_slots_used, keys=keys, quota=quota), busy)
+    return counted if refused_too else counted.where(F.col("slots_used") < quota.cap).select("event_id", "slots_used")
 
 
 def with_admitted(events: DataFrame, keys: Sequence[str], quota: Quota) -> DataFrame:

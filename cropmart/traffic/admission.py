@@ -74,12 +74,9 @@ def client_decisions(events: DataFrame, quota: Quota) -> DataFrame:
 
 def shared_quota_decisions(events: DataFrame, quota: Quota) -> DataFrame:
     """Like ``client_decisions`` with one quota over all instances, and the ``slots_used`` when each event came."""
-    counted = events.where(~F.col("is_health_check"))
-    return counted.distinct().join(admitted_events(counted, ["client_key"], quota), "event_id", "left").select(
-        "event_id",
-        "client_key",
-        F.col("slots_used").isNotNull().alias("accepted"),
-        F.coalesce("slots_used", F.lit(quota.cap)).alias("slots_used"),
+    counted = events.where(~F.col("is_health_check")).select("event_id", "ts", "client_key")
+    return admitted_events(counted, ["client_key"], quota, refused_too=True).select(
+        "event_id", "client_key", (F.col("slots_used") < quota.cap).alias("accepted"), "slots_used"
     )
 
 

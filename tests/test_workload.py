@@ -88,3 +88,9 @@ def test_a_streamed_batch_is_stored_without_a_shuffle_yet_its_copies_count_once(
     decided = backfills.stream_client_quota(spark, write_inputs(tmp_path, {REQUEST_LOG: log * 40}), warehouse.root, 1)
     assert rows_of(decided, "event_id", "accepted") == [(0, True), (2, True)]
     assert rows_of(Warehouse(spark, warehouse.root).read(job.late_events), "event_id") == [(1,)]
+
+
+def test_a_shared_quota_decides_ordinary_clients_in_one_shuffle_and_stores_nothing(spark, even_log, written, capsys):
+    service.client_quota_decisions(spark, even_log).explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+    assert not written
