@@ -15,7 +15,7 @@ from cropmart.operators.merge import union_all
 from cropmart.session import run_together
 from cropmart.sources import fetch, mirror, requests
 from cropmart.sources.feeds import FEEDS, PRICES, PRODUCTION, WEATHER, Feed
-from cropmart.sources.responses import HTTP_OK, Responses, attempts, parse, read_all_responses
+from cropmart.sources.responses import HTTP_OK, Responses, attempts, parse
 from cropmart.storage.inputs import TableSource, open_tables
 from cropmart.storage.scratch import output_folder
 from cropmart.storage.warehouse import Warehouse
@@ -119,9 +119,7 @@ def fetch_and_refresh_feeds(
     warehouse, region = open_for_loading(spark, warehouse_dir, None)
 
     def write_mirror() -> str:
-        return address or mirror.write_best_responses(
-            source, read_all_responses(source), output_folder(spark, "mirror")
-        )
+        return address or mirror.write_best_responses(source, output_folder(spark, "mirror"))
 
     def adopt() -> None:
         refresh.in_loading_order(spark, lambda feed: refresh.adopt_mart(warehouse, source, feed, region))

@@ -26,6 +26,7 @@ log = logging.getLogger(__name__)
 TIMEOUT_SECONDS = 90.0
 # The public services are free, and are not to be called by every core at once.
 WEB_CONNECTIONS = 4
+HANDOVER_BYTES = 1 << 20
 
 # Takes an address and a timeout, and returns a status and a body. It raises OSError if no answer came.
 Transport = Callable[[str, float], tuple[int, bytes | None]]
@@ -77,20 +78,26 @@ def fetch(
 def _fetch_each(
     batches: Iterator[pa.RecordBatch], address: str, timeout: float, transport: Transport
 ) -> Iterator[pa.RecordBatch]:
-    """Hand over each response as it comes, so that a task holds one body at a time."""
+    """Hand responses over as soon as they fill ``HANDOVER_BYTES``, so that a task holds at most one body more."""
     for batch in batches:
-        for position, target in enumerate(batch["target"].to_pylist()):
+        answers, held = [], 0
+        for done, target in enumerate(batch["target"].to_pylist(), start=1):
             try:
                 status, body = transport(address + target, timeout)
             except (OSError, HTTPException) as error:
                 logging.getLogger(__name__).warning("no answer for %s: %s", target, error)
                 status, body = None, None
-            yield (
-                batch.slice(position, 1)
-                .append_column("fetched_at", pa.array([datetime.now(UTC)], pa.timestamp("us", "UTC")))
-                .append_column("http_status", pa.array([status], pa.int32()))
-                .append_column("body", pa.array([body], pa.binary()))
-            )
+            answers.append((datetime.now(UTC), status, body))
+            held += len(body or b"")
+            if held >= HANDOVER_BYTES or done == len(batch):
+                times, statuses, bodies = zip(*answers, strict=True)
+                yield (
+                    batch.slice(done - len(answers), len(answers))
+                    .append_column("fetched_at", pa.array(times, pa.timestamp("us", "UTC")))
+                    .append_column("http_status", pa.array(statuses, pa.int32()))
+                    .append_column("body", pa.array(bodies, pa.binary()))
+                )
+                answers, held = [], 0
 
 
 def save_responses(warehouse: Warehouse, feed: Feed, responses: DataFrame) -> DataFrame:

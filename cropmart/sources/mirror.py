@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from functools import partial
 from urllib.parse import quote
 
@@ -14,10 +14,12 @@ from pyspark.sql import functions as F
 
 from cropmart.operators.joins import join_lookup
 from cropmart.operators.merge import union_all
-from cropmart.sources.feeds import PRICES, PRODUCTION, WEATHER, Feed
-from cropmart.sources.responses import HTTP_OK, Responses, recency
+from cropmart.session import run_together
+from cropmart.sources.feeds import FEEDS, PRICES, PRODUCTION, WEATHER, Feed
+from cropmart.sources.responses import HTTP_OK, parse, recency, saved_attempts
 from cropmart.storage import files
 from cropmart.storage.inputs import TableSource
+from cropmart.storage.scratch import materialize
 
 
 def _target(feed: Feed) -> Column:
@@ -49,16 +51,24 @@ def write_mirror(payloads: DataFrame, folder: str) -> str:
     return _write(_contents(WEATHER, served, latest), folder)
 
 
-def write_best_responses(source: TableSource, parsed: Iterable[Responses], folder: str) -> str:
-    """Write each request's chosen response, or else its latest successful one with a body, and return the address."""
+def write_best_responses(source: TableSource, folder: str) -> str:
+    """Write each request's chosen response, or else its latest successful one with a body, and return the address.
 
-    def contents(responses: Responses) -> DataFrame:
-        feed, usable = responses.feed, F.col("fault").isNull()
-        served = responses.parsed.where(usable | ((F.col("http_status") == HTTP_OK) & (F.col("body") != "")))
-        best = F.max(F.struct(usable, "fetched_at", "payload_id"))["payload_id"].alias("payload_id")
-        return _contents(feed, source.read(feed.payloads), served.groupBy(*feed.request_key).agg(best))
-
-    return _write(union_all(map(contents, parsed)), folder)
+    A request's only successful body is its best whether or not it is usable, so only rival bodies need a verdict.
+    """
+    is_served = (F.col("http_status") == HTTP_OK) & (F.col("body") != "")
+
+    def contents(feed: Feed) -> DataFrame:
+        payloads, key = source.read(feed.payloads), list(feed.request_key)
+        tally = F.count("*").alias("bodies"), F.max("payload_id").alias("payload_id")
+        served = materialize(payloads.where(is_served).groupBy(*key).agg(*tally), "served")
+        rivals = saved_attempts(source, feed).where(is_served).join(served.where("bodies > 1"), key, "left_semi")
+        best = F.max(F.struct(F.col("fault").isNull(), "fetched_at", "payload_id"))["payload_id"].alias("payload_id")
+        winners = parse(feed, rivals).parsed.groupBy(*key).agg(best)
+        wanted = union_all([served.where("bodies = 1"), winners]).select("payload_id")
+        return _contents(feed, payloads, materialize(wanted, "wanted"))
+
+    return _write(union_all(run_together(source.spark, contents, FEEDS)), folder)
 
 
 def _contents(feed: Feed, payloads: DataFrame, wanted: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ import urllib.error
 import urllib.request
 from urllib.response import addinfourl
 
+import pyarrow as pa
 import pytest
 
 from cropmart import tables
@@ -114,3 +115,36 @@ def test_each_feed_goes_from_its_service_to_the_mart_and_a_failure_changes_nothi
     stored = Warehouse(spark, warehouse.root)
     assert rows_of(stored.read(tables.PRICE_PAYLOADS), "http_status") == [(200,), (503,)]
     assert rows_of(stored.read(feeds.PRICES.quarantine), "verdict") == [("http_error",)]
+
+
+def test_small_responses_are_handed_over_together_and_a_large_one_at_once():
+    def transport(address, timeout):
+        return 200, address.encode() * (1 << 20 if address == "/2" else 1)
+
+    targets = [f"/{n}" for n in range(100)]
+    batches = list(fetch._fetch_each(iter([pa.record_batch({"target": targets})]), "", 1.0, transport))
+    assert [len(batch) for batch in batches] == [3, 97]
+    answers = [(row["target"], row["http_status"], row["body"]) for batch in batches for row in batch.to_pylist()]
+    assert answers == [(target, *transport(target, 1.0)) for target in targets]
+
+
+def test_a_mirror_gets_the_best_body_of_each_request_by_parsing_rivals_alone(spark, tmp_path, monkeypatch):
+    tries = [(1, 200, "{}"), (1, 200, "{cut"), (2, 200, "{old"), (2, 200, "{new"), (3, 200, "{only"), (3, 500, "{}")]
+    tries += [(4, 200, "{ }"), (4, 200, ""), (5, 200, None), (5, None, "{}")]
+    payloads = [
+        dict(payload_id=n, fetched_at=at(n), municipality_id=site, http_status=status, body=body)
+        for n, (site, status, body) in enumerate(tries)
+    ]
+    others = dict.fromkeys((tables.PRODUCTION_PAYLOADS, tables.PRICE_PAYLOADS, tables.PRICE_SERIES), ())
+    source = open_tables(spark, write_inputs(tmp_path / "input", others | {tables.WEATHER_PAYLOADS: payloads}))
+    parsed, parse = [], mirror.parse
+
+    def watched(feed, tried):
+        parsed.extend(rows_of(tried, "payload_id"))
+        return parse(feed, tried)
+
+    monkeypatch.setattr(mirror, "parse", watched)
+    mirror.write_best_responses(source, str(tmp_path / "mirror"))
+    served = {file.name: file.read_text() for file in (tmp_path / "mirror").iterdir()}
+    assert served == {"1.json": "{}", "2.json": "{new", "3.json": "{only", "4.json": "{ }"}
+    assert parsed == [(0,), (1,), (2,), (3,)]
