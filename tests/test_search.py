@@ -1,4 +1,6 @@
+import hashlib
 import re
+import tracemalloc
 from dataclasses import dataclass
 
 import numpy as np
@@ -180,3 +182,19 @@ def test_a_large_dictionary_is_encoded_a_few_texts_at_a_time_and_stays_in_order(
     assert rows_of(sizes.selectExpr("count(*)", "max(embedding[0]) <= 256")) == [(2_000, True)]
     vectors = HashingEncoder().load()(texts).round(6).astype(np.float32).tolist()
     assert rows_of(questions.index_dictionary(spark, folder), "entry_id", "embedding") == list(enumerate(vectors))
+
+
+def test_a_description_of_many_different_words_is_encoded_whole_in_little_memory():
+    def pattern(feature):
+        return np.unpackbits(np.frombuffer(hashlib.shake_128(feature.encode()).digest(48), np.uint8)) * 2.0 - 1
+
+    vocabulary = [f"{n:05d}word" for n in range(20_000)]
+    tracemalloc.start()
+    try:
+        (vector,) = HashingEncoder().load()([" ".join(vocabulary)])
+        _, peak_bytes = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    total = sum(2 * pattern(word) + pattern(f"{word[:5]}*") for word in vocabulary)
+    assert vector == pytest.approx(total / np.linalg.norm(total), abs=1e-12)
+    assert peak_bytes < 20_000_000
