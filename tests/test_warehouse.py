@@ -125,3 +125,13 @@ def test_publishing_round_trips_text_and_vectors_and_is_all_or_nothing(spark):
         publish([], [(-1, "refused")])
     assert rows_of(database.read(DATA_DICTIONARY)) == entries
     assert rows_of(database.read(NOTES), "text") == [("kept",)]
+
+
+@pytest.mark.parametrize("root", ["{folder}", "file:{folder}", "file://{folder}", "viewfs://elsewhere/shared"])
+def test_a_rehearsal_works_wherever_the_checkpoint_folder_is(spark, tmp_path, monkeypatch, root):
+    # A mount table stands in for a remote file system, which the embedded database cannot open.
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.elsewhere.link./shared", tmp_path.as_uri())
+    monkeypatch.setattr(scratch, "shared_root", lambda _: root.format(folder=tmp_path))
+    database = Database.for_rehearsal(spark)
+    database.replace({NOTES: frame(spark, NOTES, [(1, "kept")])})
+    assert rows_of(database.read(NOTES), "text") == [("kept",)]
